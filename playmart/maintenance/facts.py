@@ -1,0 +1,26 @@
+"""Adding to the stored fact table.
+
+Facts are only ever appended, and only if no equal fact is stored. A rerun after a stop therefore
+adds just what is still missing, and months without new facts keep their files.
+"""
+
+from pyspark.sql import DataFrame
+
+from playmart.plans.star import build_songplays
+from playmart.sources.scratch import materialize
+from playmart.sources.tables import ParquetTable
+
+
+def merge_log_delivery(songplays: ParquetTable, delivery: DataFrame, catalog: DataFrame) -> None:
+    """Add the facts of newly delivered events, late and redelivered ones included."""
+    songplays.append_missing(build_songplays(delivery, catalog))
+
+
+def backfill_catalog_delivery(
+    songplays: ParquetTable, log: DataFrame, delivery: DataFrame
+) -> DataFrame:
+    """Add, and return, the facts that earlier plays gain from newly delivered catalog records."""
+    candidates = materialize(build_songplays(log, delivery))
+    added = materialize(songplays.missing(candidates, songplays.partitions_of(candidates)))
+    songplays.append(added)
+    return added
