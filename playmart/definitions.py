@@ -1,16 +1,45 @@
-"""Plain SQL statements of what the exact queries return.
+"""The named queries, and plain SQL statements of what the exact ones return.
 
-Each lies in the `sql` folder of its query's package, under the query's name, and is written for
-DuckDB over views named like the tables of a delivery folder. They favour clarity over speed and
-share no code with the Spark jobs, which the tests compare against them.
+A query is a function of `(spark, data_dir)` in the `queries` module of one of the packages below.
+Its SQL lies in that package's `sql` folder under the query's name, and is written for DuckDB over
+views named like the tables of a delivery folder. The statements favour clarity over speed and share
+no code with the Spark jobs, which the tests compare against them.
 """
 
+import inspect
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
 
-def sql_definition(query: Callable) -> str | None:
-    """The complete SQL for a query function, or None if its result is an estimate."""
+Query = Callable[[SparkSession, str], DataFrame]
+
+QUERY_PACKAGES = (
+    "plans",
+    "maintenance",
+    "quality",
+    "matching",
+    "analytics",
+    "similarity",
+    "streaming",
+    "sketches",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name."""
+    return {
+        name: member
+        for package in QUERY_PACKAGES
+        for name, member in vars(import_module(f"playmart.{package}.queries")).items()
+        if inspect.isfunction(member) and "data_dir" in inspect.signature(member).parameters
+    }
+
+
+def sql_definition(query: Query) -> str | None:
+    """The complete SQL for a query, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_terms(statement.read_text()) if statement.is_file() else None

@@ -4,6 +4,7 @@ Each load first stores the table from the first delivery in a new scratch folder
 change to what is stored.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from playmart.sources.tables import ParquetTable
 
 def songplays_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log delta into the stored facts, and return the whole table."""
-    data, table = Delivery(spark, data_dir), new_warehouse(spark).table("songplays")
+    data, table = Delivery(spark, data_dir), new_warehouse(spark, "monthly").table("songplays")
     table.replace(star.build_songplays(data.log, data.catalog))
     facts.merge_log_delivery(table, data.log_delta, data.catalog)
     return table.read()
@@ -28,14 +29,14 @@ def songplays_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 def songplays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the facts that the catalog delta recovers to the stored ones, and return those added."""
-    data, table = Delivery(spark, data_dir), new_warehouse(spark).table("songplays")
+    data, table = Delivery(spark, data_dir), new_warehouse(spark, "monthly").table("songplays")
     table.replace(star.build_songplays(data.log, data.catalog))
     return facts.backfill_catalog_delivery(table, data.log, data.catalog_delta)
 
 
 def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the catalog delta to the stored songs, and return them with what happened to each."""
-    data, table = Delivery(spark, data_dir), new_warehouse(spark, "compact").table("songs")
+    data, table = Delivery(spark, data_dir), new_warehouse(spark, "monthly").table("songs")
     rejected = ParquetTable(spark, f"{table.path}_rejected", Layout(schemas.SONGS))
     table.replace(star.build_songs(data.catalog))
     changes = songs.upsert_songs(table, data.catalog_delta, rejected)
@@ -63,7 +64,7 @@ def artists_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase closed accounts from the stored users and facts, and count what was removed."""
-    data, warehouse = Delivery(spark, data_dir), new_warehouse(spark, "compact")
+    data, warehouse = Delivery(spark, data_dir), new_warehouse(spark, "monthly")
     warehouse.store(
         {
             "users": star.build_users(data.log),
@@ -72,12 +73,10 @@ def purge_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     closed = materialize(erasure.closed_accounts(data.log))
     report = [
-        (name, *erasure.erase_accounts(warehouse.table(name), user_column, closed))
-        for name, user_column in (("users", "userid"), ("songplays", "user_id"))
+        {"table_name": name, **erasure.erase_accounts(warehouse.table(name), key, closed)._asdict()}
+        for name, key in (("users", "userid"), ("songplays", "user_id"))
     ]
-    return spark.createDataFrame(
-        report, "table_name string, rows_before long, rows_after long, accounts_removed long"
-    )
+    return spark.createDataFrame(pa.Table.from_pylist(report))
 
 
 def _with_change(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:

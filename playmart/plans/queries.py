@@ -23,7 +23,11 @@ _AT_SCALE = jobs.JobOptions(layout="compact")
 
 def restored_feeds(*archives: DataFrame) -> str:
     """Restore archived JSON files to a new scratch folder, and return it as an input root."""
-    root = scratch_folder(archives[0].sparkSession, "feeds").path
+    spark = archives[0].sparkSession
+    root = scratch_folder(spark, "feeds").path
+    # A missing feed folder is an error to the readers, while an archive without files is not.
+    for feed in (feeds.CATALOG_FEED, feeds.LOG_FEED):
+        files.make_folder(spark, feed.folder(root))
     restore_files(union_all(archives), root)
     return root
 

@@ -33,17 +33,18 @@ def monthly_artist_listeners(facts: DataFrame) -> DataFrame:
 
 def add_daily_audiences(audiences: ParquetTable, log: DataFrame) -> None:
     """Fold the listeners of `log` into a table of `DAILY_AUDIENCES`, about 16 KB per day."""
-
-    def unite(days: DataFrame) -> DataFrame:
-        return days.groupBy("day_start").agg(F.hll_union_agg("audience").alias("audience"))
-
-    delivered = (
+    delivered = materialize(
         timed_user_events(log)
         .where(is_play())
         .groupBy(floor_to("ts", DAY_MS).alias("day_start"))
         .agg(F.hll_sketch_agg("user_id", _FEW_SKETCHES_LG).alias("audience"))
     )
-    audiences.fold(materialize(delivered), unite)
+
+    def unite(stored: DataFrame) -> DataFrame:
+        days = stored.unionByName(delivered).groupBy("day_start")
+        return days.agg(F.hll_union_agg("audience").alias("audience"))
+
+    audiences.merge(delivered, unite)
 
 
 def listeners_by_period(audiences: DataFrame) -> DataFrame:

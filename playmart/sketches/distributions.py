@@ -43,20 +43,17 @@ def heavy_tracks(log: DataFrame, one_in: int = 500) -> DataFrame:
     that tracks m items errs by less than 3.5 / m of all rows, here a fifth of the share at most.
     """
     tracked = F.lit(20 * one_in)
-    tracks = log.where(names_track()).select(
-        F.to_json(F.array("artist", "song")).alias("track"),
-        F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("merger"),
-    )
+    start = F.call_function("approx_top_k_accumulate", F.col("track"), tracked)
+    merge = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     summary = (
-        tracks.groupBy("merger")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("track"), tracked).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-            F.sum("rows").alias("rows"),
-        )
+        log.where(names_track())
+        .withColumn("track", F.to_json(F.array("artist", "song")))
+        .withColumn("merger", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+        .groupBy("merger")
+        .agg(start.alias("sketch"), F.count("*").alias("rows"))
+        # With a constant key, an empty log gives no row rather than a merge of no sketches.
+        .groupBy(F.lit("all"))
+        .agg(merge.alias("sketch"), F.sum("rows").alias("rows"))
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     track = F.from_json("item", "array<string>")

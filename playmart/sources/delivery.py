@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from playmart import schemas
 from playmart.sources.archive import ARCHIVE
-from playmart.sources.files import join_path
+from playmart.sources.files import join_path, stream_reader
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class Delivery:
         """The activity log as a stream of arriving files."""
         # A stream must be given a folder or a pattern; the braces make one name a pattern.
         pattern = join_path(self.folder, "{activity_log.parquet}")
-        return self.spark.readStream.schema(schemas.LOG).parquet(pattern)
+        return stream_reader(self.spark).schema(schemas.LOG).parquet(pattern)
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Read a table with a declared schema, or with the one that its files carry."""

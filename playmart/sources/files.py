@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -39,6 +40,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small marker file."""
     file_system, hadoop_path = resolve(spark, path)
@@ -64,3 +71,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, hadoop_path = resolve(spark, path)
     if not file_system.rename(hadoop_path, resolve(spark, new_path)[1]):
         raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for arriving files that takes every file, however old its time of modification."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -1,16 +1,23 @@
 """How tables are arranged in folders and files."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from playmart import schemas
 from playmart.functions.epoch import epoch_day, utc_month, utc_year
 
+# The folder values of one partition, for layouts that have few partitions.
+Partition = tuple[int | None, ...]
+
+# Folders that are numbered periods or buckets; more rows do not make more of them.
 _BOUNDED_FOLDERS = ("year", "month", "epoch_day", "bucket", "batch")
+# The folder value that Spark writes for null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -45,6 +52,11 @@ def by_month(time: str) -> tuple[Folder, ...]:
     return (Folder("year", time, utc_year), Folder("month", time, utc_month))
 
 
+def by_date_text(text: str) -> tuple[Folder, ...]:
+    """A folder for each date of a column of text such as `2021-01-01 00:00:00`."""
+    return (Folder("date", text, lambda value: F.substring_index(value, " ", 1), schemas.STRING),)
+
+
 def by_bucket(key: str, buckets: int) -> tuple[Folder, ...]:
     """A fixed number of folders by the hash of a key. It must not change once a table exists."""
     return (Folder("bucket", key, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets))),)
@@ -54,19 +66,80 @@ def by_bucket(key: str, buckets: int) -> tuple[Folder, ...]:
 class Layout:
     """A table's columns, its partition folders and the column by which each file is sorted.
 
-    With `rows_per_file`, rows are counted before they are written, and a partition gets one file
-    for each full `rows_per_file` that it holds. Otherwise Spark sizes the files by itself.
+    With `whole_days`, `sort_by` is a time and a day's rows are kept together, so that the files of
+    a month cover different days. With `rows_per_file`, rows are counted before they are written,
+    and a partition gets one file for each full `rows_per_file`. Otherwise Spark sizes the files.
     """
 
     schema: StructType
     folders: tuple[Folder, ...] = ()
     sort_by: str | None = None
+    whole_days: bool = False
     rows_per_file: int | None = None
 
     @property
     def has_few_partitions(self) -> bool:
-        """Whether all folders are numbered periods or buckets, which more rows do not multiply."""
-        return all(folder.name in _BOUNDED_FOLDERS for folder in self.folders)
+        """Whether the partitions can be listed and handled one by one, however large the table."""
+        return all(name in _BOUNDED_FOLDERS for name in self.folder_names)
+
+    @property
+    def folder_names(self) -> list[str]:
+        """The partition columns, outermost first."""
+        return [folder.name for folder in self.folders]
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The table's columns followed by the derived folder values."""
+        derived = (StructField(f.name, f.data_type) for f in self.folders if f.derive)
+        return StructType([*self.schema, *derived])
+
+    def folder_values(self) -> dict[str, Column]:
+        """The partition columns as expressions over the table's columns."""
+        return {folder.name: folder.value_of(F.col(folder.source)) for folder in self.folders}
+
+    def path_of(self, partition: Partition) -> str:
+        """A partition's folder below the table."""
+        return "/".join(
+            f"{name}={_NULL_FOLDER if value is None else value}"
+            for name, value in zip(self.folder_names, partition, strict=True)
+        )
+
+    def belongs_in(self, partitions: Iterable[Partition]) -> Column:
+        """Whether a row belongs in one of the `partitions`."""
+        return self._path_of_row().isin([self.path_of(partition) for partition in partitions])
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with their folder values, spread over tasks and sorted for writing."""
+        placed = rows.select(*self.schema.names).withColumns(self.folder_values())
+        # Rebalancing brings the rows of a key together, and splits a key that is too large.
+        if self.rows_per_file:
+            placed = self._one_task_per_file(placed)
+        elif self.whole_days:
+            dated = placed.withColumn("_day", epoch_day(self.sort_by))
+            placed = dated.hint("rebalance", "_day").drop("_day")
+        else:
+            placed = placed.hint("rebalance", *self.folder_names)
+        if self.sort_by:
+            return placed.sortWithinPartitions(*self.folder_names, self.sort_by)
+        return placed
+
+    def _one_task_per_file(self, rows: DataFrame) -> DataFrame:
+        """Give each partition a run of tasks that fits its row count, and deal its rows to them."""
+        folder = self._path_of_row()
+        runs, tasks = {}, 0
+        for path, count in rows.groupBy(folder).count().collect():
+            runs[path] = {"first": tasks, "files": max(1, count // self.rows_per_file)}
+            tasks += runs[path]["files"]
+        run = F.from_json(F.lit(json.dumps(runs)), "map<string, map<string, int>>")[folder]
+        task = run["first"] + F.pmod(F.hash(*self.schema.names), run["files"])
+        return rows.repartitionById(max(tasks, 1), task)
+
+    def _path_of_row(self) -> Column:
+        levels = (
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
+            for name, value in self.folder_values().items()
+        )
+        return F.concat_ws("/", *levels)
 
 
 # Rows of a star table are distinct, and take from about 6 to 100 bytes each in Parquet.
@@ -77,29 +150,36 @@ KEYED = {
     "songs": Layout(schemas.SONGS, by_columns("year", "artist_id")),
     "artists": Layout(schemas.ARTISTS, by_columns("artist_id")),
     "users": Layout(schemas.USERS, by_columns("userid")),
-    "time": Layout(schemas.TIME, by_columns("year", "month"), "start_time"),
-    "songplays": Layout(schemas.SONGPLAYS, by_columns("year", "month"), "start_time"),
+    "time": Layout(schemas.TIME, by_columns("year", "month"), "start_time", whole_days=True),
+    "songplays": Layout(
+        schemas.SONGPLAYS, by_columns("year", "month"), "start_time", whole_days=True
+    ),
 }
 
 # Few folders with large files, sorted so that Parquet statistics still find a key quickly.
 COMPACT = {
     name: replace(layout, rows_per_file=COMPACT_ROWS_PER_FILE)
     for name, layout in {
-        **KEYED,
         "songs": Layout(schemas.SONGS, by_columns("year"), "artist_id"),
         "artists": Layout(schemas.ARTISTS, sort_by="artist_id"),
         "users": Layout(schemas.USERS, sort_by="userid"),
+        "time": Layout(schemas.TIME, by_columns("year", "month"), "start_time"),
+        "songplays": Layout(schemas.SONGPLAYS, by_columns("year", "month"), "start_time"),
     }.items()
 }
 
+# For a star that is updated often: folders only for months, and no pass to count rows.
+MONTHLY = {
+    **KEYED,
+    "songs": Layout(schemas.SONGS, sort_by="song_id"),
+    "artists": Layout(schemas.ARTISTS, sort_by="artist_id"),
+    "users": Layout(schemas.USERS, sort_by="userid"),
+}
+
 # For fetching single moments: a folder per day, and the fact table without `month` and `year`.
 DAILY = {
-    **COMPACT,
-    "time": Layout(
-        schemas.TIME,
-        (Folder("date", "timestamp", lambda text: F.substring_index(text, " ", 1), schemas.STRING),),
-        "timestamp",
-    ),
+    **MONTHLY,
+    "time": Layout(schemas.TIME, by_date_text("timestamp"), "timestamp"),
     "songplays": Layout(schemas.FACT, by_day("start_time"), "start_time"),
 }
 
@@ -110,4 +190,10 @@ INSTANT = {
     "songplays": Layout(schemas.FACT, by_columns("start_time")),
 }
 
-STAR_LAYOUTS = {"keyed": KEYED, "compact": COMPACT, "daily": DAILY, "instant": INSTANT}
+STAR_LAYOUTS = {
+    "keyed": KEYED,
+    "compact": COMPACT,
+    "monthly": MONTHLY,
+    "daily": DAILY,
+    "instant": INSTANT,
+}

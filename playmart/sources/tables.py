@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables, and the ways of changing them that are safe to repeat after a stop.
+"""Partitioned Parquet tables, and ways of changing them that are safe to repeat after a stop.
 
 A table has one writer at a time.
 """
@@ -6,26 +6,19 @@ A table has one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from playmart.operators.joins import fits_broadcast, rows_not_in
 from playmart.sources import files
-from playmart.sources.layouts import Layout
+from playmart.sources.layouts import Layout, Partition
 from playmart.sources.scratch import OwnFolder, cached
 
 logger = logging.getLogger(__name__)
 
-# The folder values of one partition. Methods that take or return partitions are for layouts with
-# whole-number folders (periods or hash buckets), whose count does not grow with the rows.
-Partition = tuple[int | None, ...]
-
-# The folder value that Spark writes for null.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -37,7 +30,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether the table has been written, even if with no rows."""
-        return files.exists(self.spark, self.path) or self._unfinished_rewrite() is not None
+        return files.exists(self.spark, self.path) or self._stopped_rewrite() is not None
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, with the original types and column order.
@@ -51,7 +44,7 @@ class ParquetTable:
         """`read`, for a table that a stream may not have started to fill."""
         return self.read() if self.exists() else self.read([])
 
-    def find(self, column: str, value) -> DataFrame:
+    def find(self, column: str, value: object) -> DataFrame:
         """The rows where `column` equals `value`, read only from the folders that can hold them."""
         wanted = F.lit(value).cast(self.layout.schema[column].dataType)
         rows = self._read_with_folders(None).where(F.col(column).eqNullSafe(wanted))
@@ -64,17 +57,14 @@ class ParquetTable:
         """The partitions in which `rows` belong."""
         if not self.layout.has_few_partitions:
             raise ValueError(f"{self.path} has a folder per key and can only be changed as a whole")
-        values = rows.select(*self._folder_values().values())
+        values = rows.select(*self.layout.folder_values().values())
         return [tuple(partition) for partition in values.distinct().collect()]
 
-    def belongs_in(self, partitions: Iterable[Partition]) -> Column:
-        """Whether a row with the table's columns belongs in one of the `partitions`."""
-        return self._folder_text().isin([self._folder_of(partition) for partition in partitions])
-
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, whatever its earlier layout. `rows` must not read the table."""
         self.finish_rewrite()
-        self._write(rows, "overwrite")
+        with cached(rows) if self.layout.rows_per_file else nullcontext():
+            self._write(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[Partition] = ()) -> None:
         """Replace just the partitions in which `rows` belong. `rows` must not read the table.
@@ -82,7 +72,7 @@ class ParquetTable:
         The partitions in `also` are replaced even if no row belongs there, and are then empty.
         """
         self.finish_rewrite()
-        self._write_partitions(rows, set(also))
+        self._write_partitions(rows, also)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving all stored files as they are."""
@@ -106,6 +96,9 @@ class ParquetTable:
 
         Returns the partitions of all `rows`, new or not, so a rerun reports the same ones.
         """
+        if not self.exists():
+            self.append(rows)
+            return self.partitions_of(self.read())
         with cached(rows):
             partitions = self.partitions_of(rows)
             self.append(self.missing(rows, partitions))
@@ -113,19 +106,21 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Let `rows` replace the stored rows with their `key`, which must decide the partition."""
-        self.finish_rewrite()
-        partitions = self.partitions_of(rows)
-        others = self.read(partitions).join(rows.select(key), key, "left_anti")
-        self.rewrite(others.unionByName(rows.select(*others.columns)), partitions)
+        rows = rows.select(*self.layout.schema.names)
+        self.merge(rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions of `rows` by `combine` of their stored rows and the new ones.
+    def merge(self, rows: DataFrame, into: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions in which `rows` belong by `into` of their stored rows.
 
-        This is safe to repeat if `combine` ignores repeats, as a maximum or a set union does.
+        A new table is just `rows`. This is safe to repeat if merging twice is the same as merging
+        once, as with a maximum or a set union.
         """
+        if not self.exists():
+            self.append(rows)
+            return
         self.finish_rewrite()
         partitions = self.partitions_of(rows)
-        self.rewrite(combine(self.read(partitions).unionByName(rows)), partitions)
+        self.rewrite(into(self.read(partitions)), partitions)
 
     def rewrite(self, rows: DataFrame, partitions: list[Partition] | None = None) -> None:
         """Replace some partitions, or the whole table, by rows computed from the table itself.
@@ -136,18 +131,19 @@ class ParquetTable:
         """
         if partitions == []:
             return
-        if self._unfinished_rewrite():
+        if self._stopped_rewrite():
             raise RuntimeError(f"an earlier rewrite of {self.path} must be finished first")
         stage = OwnFolder(self.spark, self._staging_root, "rewrite")
         rows.select(*self.layout.schema.names).write.parquet(f"{stage.path}/rows")
-        files.write_text(self.spark, f"{stage.path}/_DRAFT", json.dumps(partitions))
+        plan = json.dumps(partitions if self.layout.folders else None)
+        files.write_text(self.spark, f"{stage.path}/_DRAFT", plan)
         files.rename(self.spark, f"{stage.path}/_DRAFT", f"{stage.path}/_READY")
         self._copy_in(stage.path)
         stage.remove()
 
     def finish_rewrite(self) -> None:
         """Complete a `rewrite` that was stopped, if there is one."""
-        if stage := self._unfinished_rewrite():
+        if stage := self._stopped_rewrite():
             self._copy_in(stage)
             logger.warning("finished a stopped rewrite; its copy in %s can be removed", stage)
 
@@ -155,39 +151,35 @@ class ParquetTable:
     def _staging_root(self) -> str:
         return f"{files.join_path(self.path)}.staged"
 
-    def _unfinished_rewrite(self) -> str | None:
+    def _stopped_rewrite(self) -> str | None:
         markers = files.matching(self.spark, f"{self._staging_root}/*/_READY")
         return markers[0].removesuffix("/_READY") if markers else None
 
     def _staged(self, stage: str) -> tuple[DataFrame, list[Partition] | None]:
-        partitions = json.loads(files.read_text(self.spark, f"{stage}/_READY"))
         rows = self.spark.read.schema(self.layout.schema).parquet(f"{stage}/rows")
-        if partitions is None or not self.layout.folders:
-            return rows, None
-        return rows, [tuple(partition) for partition in partitions]
+        return rows, json.loads(files.read_text(self.spark, f"{stage}/_READY"))
 
     def _copy_in(self, stage: str) -> None:
         rows, partitions = self._staged(stage)
         if partitions is None:
             self._write(rows, "overwrite")
         else:
-            self._write_partitions(rows, set(partitions))
+            self._write_partitions(rows, partitions)
         files.rename(self.spark, f"{stage}/_READY", f"{stage}/_DONE")
 
     def _read_with_folders(self, partitions: Iterable[Partition] | None) -> DataFrame:
         partitions = None if partitions is None else set(partitions)
-        stage = self._unfinished_rewrite()
+        stage = self._stopped_rewrite()
         if stage is None:
             return self._scan(partitions)
         rows, replaced = self._staged(stage)
-        rows = rows.withColumns(self._folder_values())
-        if replaced is not None and files.exists(self.spark, self.path):
-            rows = rows.unionByName(self._scan(partitions).where(~self.belongs_in(replaced)))
-        return rows if partitions is None else rows.where(self.belongs_in(partitions))
-
-    def _scan(self, partitions: set[Partition] | None) -> DataFrame:
-        derived = [StructField(f.name, f.data_type) for f in self.layout.folders if f.derive]
-        schema = StructType([*self.layout.schema, *derived])
+        rows = rows.withColumns(self.layout.folder_values())
+        if replaced is not None:
+            rows = rows.unionByName(self._scan(partitions).where(~self.layout.belongs_in(replaced)))
+        return rows if partitions is None else rows.where(self.layout.belongs_in(partitions))
+
+    def _scan(self, partitions: Iterable[Partition] | None) -> DataFrame:
+        schema = self.layout.stored_schema
         if partitions is None:
             return self.spark.read.schema(schema).parquet(self.path)
         if folders := self._existing_folders(partitions):
@@ -195,62 +187,19 @@ class ParquetTable:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _write_partitions(self, rows: DataFrame, also: set[Partition]) -> None:
-        stale = self._existing_folders(also)
+    def _existing_folders(self, partitions: Iterable[Partition]) -> list[str]:
+        names = sorted(self.layout.path_of(partition) for partition in partitions)
+        return files.existing_children(self.spark, self.path, names)
+
+    def _write_partitions(self, rows: DataFrame, also: Iterable[Partition]) -> None:
+        stale = set(self._existing_folders(also))
         self._write(rows, "overwrite", overwrite_scope="dynamic")
         if stale:
             # Spark only replaces the partitions that receive a row.
-            filled = self._existing_folders(self.partitions_of(rows))
-            for folder in set(stale) - set(filled):
-                self._scan(set()).drop(*self._folder_names).write.mode("overwrite").parquet(folder)
+            no_rows = self._scan([]).drop(*self.layout.folder_names)
+            for folder in stale - set(self._existing_folders(self.partitions_of(rows))):
+                no_rows.write.mode("overwrite").parquet(folder)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
-        def save(distributed: DataFrame) -> None:
-            if self.layout.sort_by:
-                distributed = distributed.sortWithinPartitions(*names, self.layout.sort_by)
-            writer = distributed.write.mode(mode).partitionBy(*names)
-            writer.option("partitionOverwriteMode", overwrite_scope).parquet(self.path)
-
-        names = self._folder_names
-        placed = rows.select(*self.layout.schema.names).withColumns(self._folder_values())
-        if self.layout.rows_per_file:
-            with cached(rows):
-                save(self._one_task_per_file(placed))
-        else:
-            # Rebalancing brings a partition's rows together, and splits one that is too large.
-            save(placed.hint("rebalance", *names))
-
-    def _one_task_per_file(self, rows: DataFrame) -> DataFrame:
-        """Give each partition a run of tasks that fits its row count, and deal its rows to them."""
-        folder = self._folder_text()
-        tasks, total = {}, 0
-        for name, count in rows.groupBy(folder).count().collect():
-            tasks[name] = [total, max(1, count // self.layout.rows_per_file)]
-            total += tasks[name][1]
-        run = F.from_json(F.lit(json.dumps(tasks)), "map<string, array<int>>")[folder]
-        task = run[0] + F.pmod(F.hash(*self.layout.schema.names), run[1])
-        return rows.repartitionById(max(total, 1), task)
-
-    @property
-    def _folder_names(self) -> list[str]:
-        return [folder.name for folder in self.layout.folders]
-
-    def _folder_values(self) -> dict[str, Column]:
-        return {f.name: f.value_of(F.col(f.source)) for f in self.layout.folders}
-
-    def _folder_of(self, partition: Partition) -> str:
-        return "/".join(
-            f"{name}={_NULL_FOLDER if value is None else value}"
-            for name, value in zip(self._folder_names, partition, strict=True)
-        )
-
-    def _folder_text(self) -> Column:
-        levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
-            for name, value in self._folder_values().items()
-        )
-        return F.concat_ws("/", *levels)
-
-    def _existing_folders(self, partitions: Iterable[Partition]) -> list[str]:
-        names = sorted(self._folder_of(partition) for partition in partitions)
-        return files.existing_children(self.spark, self.path, names)
+        writer = self.layout.arrange(rows).write.mode(mode).partitionBy(*self.layout.folder_names)
+        writer.option("partitionOverwriteMode", overwrite_scope).parquet(self.path)

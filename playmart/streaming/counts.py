@@ -9,14 +9,15 @@ from playmart.functions.values import all_known
 from playmart.operators.ranking import top_per_group
 from playmart.plans.star import build_songplays
 from playmart.schemas import DOUBLE, LOG, LONG, STRING, schema_of
-from playmart.sources.layouts import Layout, by_day
+from playmart.sources.layouts import Layout, by_day, by_month
+from playmart.sources.scratch import materialize
 from playmart.streaming.ingest import LiveSongplays
 from playmart.streaming.job import StreamJob, days_around
 
 PLAYS = Layout(LOG, by_day("ts"), sort_by="ts")
 HOURS = Layout(
     schema_of(hour_start=LONG, level=STRING, plays=LONG, listeners=LONG, seconds=DOUBLE),
-    by_day("hour_start"),
+    by_month("hour_start"),
 )
 WINDOWS = Layout(schema_of(window_start=LONG, song_id=STRING, plays=LONG), by_day("window_start"))
 
@@ -36,7 +37,7 @@ class HourlyPlays(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.plays.append_missing(batch.distinct())
-        self.hours.replace_partitions(
+        hours = materialize(
             self.plays.read(days)
             .groupBy(floor_to("ts", HOUR_MS).alias("hour_start"), "level")
             .agg(
@@ -45,6 +46,7 @@ class HourlyPlays(StreamJob):
                 sum_seconds().alias("seconds"),
             )
         )
+        self.hours.upsert(hours, "hour_start")
 
     def result(self) -> DataFrame:
         """The stored hours."""
@@ -71,7 +73,7 @@ class TrendingSongs(LiveSongplays):
         starts = F.sequence(F.col("slot") - (DAY_MS - SLIDE_MS), F.col("slot"), F.lit(SLIDE_MS))
         self.windows.replace_partitions(
             slots.withColumn("window_start", F.explode(starts))
-            .where(self.windows.belongs_in(start_days))
+            .where(WINDOWS.belongs_in(start_days))
             .groupBy("window_start", "song_id")
             .agg(F.sum("count").alias("plays"))
         )

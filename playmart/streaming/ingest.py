@@ -13,7 +13,7 @@ from playmart.sources.layouts import STAR_LAYOUTS, Layout, by_columns, by_month
 from playmart.sources.scratch import materialize
 from playmart.streaming.job import StreamJob
 
-EVENTS = Layout(schemas.LOG, by_month("ts"), sort_by="ts")
+EVENTS = Layout(schemas.LOG, by_month("ts"), sort_by="ts", whole_days=True)
 QUARANTINE = Layout(schemas.schema_of(line=schemas.STRING, batch=schemas.LONG), by_columns("batch"))
 
 

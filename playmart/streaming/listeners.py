@@ -70,7 +70,8 @@ class UserStates(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.users.fold(materialize(self._combine(batch)), self._combine)
+        changed = materialize(self._combine(batch))
+        self.users.merge(changed, lambda stored: self._combine(stored.unionByName(changed)))
 
     def result(self) -> DataFrame:
         """The stored users."""
@@ -138,7 +139,7 @@ class ListeningSessions(StreamJob):
         start_days = sorted({*days_around(days, after=1), *self.sessions.partitions_of(reaching)})
 
         within_day = self.pieces.read(start_days).where(~near_midnight)
-        rows = within_day.unionByName(overnight.where(self.sessions.belongs_in(start_days)))
+        rows = within_day.unionByName(overnight.where(SPANS.belongs_in(start_days)))
         self.sessions.replace_partitions(rows, start_days)
 
 
@@ -163,7 +164,7 @@ class PlayFeedback(StreamJob):
         days = days_around(self.events.append_missing(batch.distinct()), after=1)
         stored = self.events.read(days_around(days, before=1))
         plays = stored.where(is_play()).drop("page")
-        reactions = stored.where(~is_play() & self.events.belongs_in(days))
+        reactions = stored.where(~is_play() & SESSION_EVENTS.belongs_in(days))
         reactions = reactions.select(*SESSION, "ts", "page").distinct()
         self.reactions.replace_partitions(
             as_of(reactions, plays, SESSION, "ts", REACTION_DELAY_MS).select(
