@@ -21,9 +21,13 @@ from playmart.plans.star import Star
 
 
 class Attribute(NamedTuple):
-    """A property of a fact: the star table that holds it, and its expression over that table."""
+    """A property of a fact: the star table that holds it, and its expression over that table.
+
+    `via` is the fact's own column from which it follows.
+    """
 
     table: str
+    via: str
     value: Callable[[], Column]
 
 
@@ -31,23 +35,37 @@ def _release_year() -> Column:
     return F.when(F.col("year") > 0, F.col("year"))
 
 
+def _of_time(part: Callable[[str], Column]) -> Attribute:
+    return Attribute("songplays", "start_time", partial(part, "start_time"))
+
+
+_of_song = partial(Attribute, "songs", "song_id")
+_of_artist = partial(Attribute, "artists", "artist_id")
+
 ATTRIBUTES = {
-    **{name: Attribute("songplays", partial(F.col, name)) for name in schemas.FACT.names},
-    "year": Attribute("songplays", lambda: epoch.utc_year("start_time")),
-    "month": Attribute("songplays", lambda: epoch.month_text("start_time")),
-    "week_start": Attribute("songplays", lambda: epoch.week_start("start_time")),
-    "day": Attribute("songplays", lambda: epoch.utc_date("start_time")),
-    "weekday": Attribute("songplays", lambda: epoch.utc_weekday("start_time")),
-    "hour": Attribute("songplays", lambda: epoch.utc_hour("start_time")),
-    "title": Attribute("songs", lambda: F.col("title")),
-    "release_year": Attribute("songs", _release_year),
-    "decade": Attribute("songs", lambda: _release_year() - _release_year() % 10),
-    "artist_name": Attribute("artists", lambda: present_or_null("artist_name")),
-    "artist_location": Attribute("artists", lambda: present_or_null("artist_location")),
-    "gender": Attribute("users", lambda: F.col("gender")),
+    **{name: Attribute("songplays", name, partial(F.col, name)) for name in schemas.FACT.names},
+    "year": _of_time(epoch.utc_year),
+    "month": _of_time(epoch.month_text),
+    "week_start": _of_time(epoch.week_start),
+    "day": _of_time(epoch.utc_date),
+    "weekday": _of_time(epoch.utc_weekday),
+    "hour": _of_time(epoch.utc_hour),
+    "title": _of_song(lambda: F.col("title")),
+    "release_year": _of_song(_release_year),
+    "decade": _of_song(lambda: _release_year() - _release_year() % 10),
+    "artist_name": _of_artist(lambda: present_or_null("artist_name")),
+    "artist_location": _of_artist(lambda: present_or_null("artist_location")),
+    "gender": Attribute("users", "user_id", lambda: F.col("gender")),
 }
 
 
+def fact_columns(attributes: Sequence[str]) -> list[str]:
+    """The columns of the fact table that a breakdown by these `ATTRIBUTES` reads."""
+    if unknown := [name for name in attributes if name not in ATTRIBUTES]:
+        raise ValueError(f"unknown attributes {unknown}; choose from {list(ATTRIBUTES)}")
+    return sorted({"user_id", *(ATTRIBUTES[name].via for name in attributes)})
+
+
 def plays_by(star: Star, attributes: Sequence[str], top: int | None = None) -> DataFrame:
     """Plays and distinct listeners per combination of `ATTRIBUTES`; or only the `top` by plays."""
     counts = _per_listener(star, attributes).groupBy(*attributes).agg(*_totals())
@@ -69,8 +87,6 @@ def plays_cube(star: Star, attributes: Sequence[str]) -> DataFrame:
 
 def _per_listener(star: Star, attributes: Sequence[str]) -> DataFrame:
     """Facts counted per user and attributes. Only the dimensions that are asked for are read."""
-    if unknown := [name for name in attributes if name not in ATTRIBUTES]:
-        raise ValueError(f"unknown attributes {unknown}; choose from {list(ATTRIBUTES)}")
 
     def held_by(table: str) -> dict[str, Column]:
         return {a: ATTRIBUTES[a].value() for a in attributes if ATTRIBUTES[a].table == table}
@@ -81,7 +97,7 @@ def _per_listener(star: Star, attributes: Sequence[str]) -> DataFrame:
             return rows
         return lookup(rows, dimension.groupBy(key).agg(*smallest), [key], "left")
 
-    facts = star.songplays.withColumns(held_by("songplays"))
+    facts = star.songplays.select(*fact_columns(attributes)).withColumns(held_by("songplays"))
     facts = attach(facts, "songs", star.songs, "song_id")
     facts = attach(facts, "artists", star.artists, "artist_id")
     others = [name for name in attributes if name not in ("user_id", *held_by("users"))]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.events import PAID, count_listeners
-from playmart.functions.epoch import day_to_date, epoch_day, week_start
+from playmart.functions.epoch import day_to_date, epoch_day, utc_month, utc_year, week_start
 from playmart.functions.values import all_known, is_present
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import number_rows, top_per_group, top_rows
@@ -109,8 +109,9 @@ def paid_share_by_month(songplays: DataFrame) -> DataFrame:
     """
     month = ["year", "month"]
     counts = (
-        songplays.where((F.col("level") == PAID) & all_known(*month))
+        songplays.where((F.col("level") == PAID) & F.isnotnull("start_time"))
         .where(is_present("user_id") & is_present("artist_id"))
+        .withColumns({"year": utc_year("start_time"), "month": utc_month("start_time")})
         .groupBy(*month, "user_id", "artist_id")
         .agg(F.count("*").alias("plays"))
     )

@@ -1,18 +1,19 @@
 """Listening reports on a delivery folder."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import breakdown, charts, listeners, sessions, usage
-from playmart.plans.queries import dim_songs, fact_songplays, stage_plays
-from playmart.plans.star import build_star
+from playmart.plans.star import Star, build_star, select_facts, select_plays
 from playmart.sources.delivery import Delivery
 
 
 def top_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most played songs, and how many listeners each had."""
-    return charts.top_songs(fact_songplays(spark, data_dir), dim_songs(spark, data_dir), k)
+    data = Delivery(spark, data_dir)
+    return charts.top_songs(_facts(data, "song_id", "user_id"), data.catalog, k)
 
 
 def analyze_song_plays(
@@ -22,8 +23,7 @@ def analyze_song_plays(
     top: int | None = None,
 ) -> DataFrame:
     """Plays and listeners by attributes of the star; by default, what each level listens to."""
-    data = Delivery(spark, data_dir)
-    return breakdown.plays_by(build_star(data.log, data.catalog), attributes, top)
+    return breakdown.plays_by(_star_for(Delivery(spark, data_dir), attributes), attributes, top)
 
 
 def plays_cube(
@@ -32,38 +32,41 @@ def plays_cube(
     attributes: Sequence[str] = ("month", "level", "gender", "decade"),
 ) -> DataFrame:
     """Plays and listeners for every combination of the attributes, with all subtotals."""
-    data = Delivery(spark, data_dir)
-    return breakdown.plays_cube(build_star(data.log, data.catalog), attributes)
+    return breakdown.plays_cube(_star_for(Delivery(spark, data_dir), attributes), attributes)
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played artists in each place where users listen."""
-    return charts.top_artists_by_location(fact_songplays(spark, data_dir))
+    facts = _facts(Delivery(spark, data_dir), "location", "artist_id")
+    return charts.top_artists_by_location(facts)
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly top 40, with each song's chart history."""
-    return charts.weekly_chart(fact_songplays(spark, data_dir))
+    return charts.weekly_chart(_facts(Delivery(spark, data_dir), "start_time", "song_id"))
 
 
 def artist_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly share of paid listening, by plays and by listeners."""
-    return charts.paid_share_by_month(fact_songplays(spark, data_dir))
+    facts = _facts(Delivery(spark, data_dir), "start_time", "level", "user_id", "artist_id")
+    return charts.paid_share_by_month(facts)
 
 
 def catalog_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog ranked by plays, down to the songs that nobody plays."""
-    return charts.long_tail(fact_songplays(spark, data_dir), dim_songs(spark, data_dir))
+    data = Delivery(spark, data_dir)
+    return charts.long_tail(_facts(data, "song_id"), data.catalog)
 
 
 def song_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a song is played far more than in the week before."""
-    return charts.daily_spikes(fact_songplays(spark, data_dir))
+    return charts.daily_spikes(_facts(Delivery(spark, data_dir), "start_time", "song_id"))
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week free and paying users listen."""
-    return usage.by_weekday_and_hour(stage_plays(spark, data_dir))
+    plays = select_plays(Delivery(spark, data_dir).log, "ts", "level", "userId")
+    return usage.by_weekday_and_hour(plays)
 
 
 def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +76,14 @@ def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_song_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each week's listening is new to the listener."""
-    return usage.discovery_by_week(fact_songplays(spark, data_dir))
+    facts = _facts(Delivery(spark, data_dir), "start_time", "user_id", "song_id", "artist_id")
+    return usage.discovery_by_week(facts)
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each listener."""
-    return listeners.profiles(stage_plays(spark, data_dir))
+    plays = select_plays(Delivery(spark, data_dir).log, "ts", "userId", "artist", "length")
+    return listeners.profiles(plays)
 
 
 def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +119,12 @@ def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each track is skipped within 30 seconds."""
     return sessions.skip_rates(Delivery(spark, data_dir).log)
+
+
+def _facts(data: Delivery, *columns: str) -> DataFrame:
+    return select_facts(data.log, data.catalog, *columns)
+
+
+def _star_for(data: Delivery, attributes: Sequence[str]) -> Star:
+    facts = _facts(data, *breakdown.fact_columns(attributes))
+    return replace(build_star(data.log, data.catalog), songplays=facts)

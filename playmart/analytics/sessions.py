@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmart.events import SESSION, is_play, session_events
 from playmart.functions.epoch import HOUR_MS
 from playmart.functions.values import all_known, is_present
+from playmart.operators.distinct import distinct_then_select
 from playmart.operators.ordered import Running, scan
 
 
@@ -13,8 +14,7 @@ def summarize_sessions(log: DataFrame) -> DataFrame:
     """One row per session with its span, its distinct events and plays, and its outer pages."""
     in_order = F.struct("ts", "itemInSession", "page")
     return (
-        session_events(log)
-        .distinct()
+        distinct_then_select(session_events(log), *SESSION, "ts", "itemInSession", "page")
         .groupBy(*SESSION)
         .agg(
             F.min("ts").alias("start_time"),

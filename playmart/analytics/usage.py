@@ -7,6 +7,7 @@ from playmart.events import count_listeners, is_play
 from playmart.functions.epoch import utc_hour, utc_weekday, week_start
 from playmart.functions.text import client_platform
 from playmart.functions.values import is_present
+from playmart.operators.distinct import distinct_then_select
 
 
 def by_weekday_and_hour(plays: DataFrame) -> DataFrame:
@@ -22,10 +23,12 @@ def by_weekday_and_hour(plays: DataFrame) -> DataFrame:
 
 def by_platform(log: DataFrame) -> DataFrame:
     """Distinct events, plays, failed requests and listeners per client platform and level."""
+    labelled = log.withColumns(
+        {"platform": client_platform("userAgent"), "listener": F.when(is_play(), F.col("userId"))}
+    )
     return (
-        log.distinct()
-        .withColumn("listener", F.when(is_play(), F.col("userId")))
-        .groupBy(client_platform("userAgent").alias("platform"), "level")
+        distinct_then_select(labelled, "platform", "level", "page", "status", "listener")
+        .groupBy("platform", "level")
         .agg(
             F.count("*").alias("events"),
             F.count_if(is_play()).alias("plays"),

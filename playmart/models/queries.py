@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.epoch import midnight_ms
 from playmart.models import forecast, genres, propensity, recommend, release_years, segments
-from playmart.plans.queries import join_plays_catalog, stage_plays
+from playmart.plans.queries import join_plays_catalog
+from playmart.plans.star import select_plays
 from playmart.sources.delivery import Delivery
 
 
@@ -33,14 +34,15 @@ def predict_upgrade(
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of listeners by the time of day at which they listen."""
-    return segments.segment_listeners(stage_plays(spark, data_dir))
+    return segments.segment_listeners(select_plays(Delivery(spark, data_dir).log, "ts", "userId"))
 
 
 def forecast_hourly_plays(
     spark: SparkSession, data_dir: str, cutoff: date = date(2021, 1, 11)
 ) -> DataFrame:
     """Expected plays in each hour of the two weeks from the cutoff."""
-    return forecast.forecast_hours(stage_plays(spark, data_dir), midnight_ms(cutoff))
+    plays = select_plays(Delivery(spark, data_dir).log, "ts")
+    return forecast.forecast_hours(plays, midnight_ms(cutoff))
 
 
 def impute_release_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,34 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.values import uniform_hash
+
 ROWS_PER_SALT = 200_000
 MAX_SALTS = 65_536
 # Bounds the broadcast list of hot keys, which holds two numbers per key, to about a megabyte.
 MAX_SALTED_KEYS = 50_000
+# Hot keys are found in a sample that holds about this many rows for each salt.
+SAMPLED_PER_SALT = 2_000
+# Sparing the raw events a shuffle is worth a larger broadcast than Spark would choose by itself.
+MAX_BROADCAST_BYTES = 256 * 1024**2
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    """Whether a table of numbers and text is small enough to copy to every executor.
+
+    It is if Spark's estimate is within `spark.sql.autoBroadcastJoinThreshold`. Estimates come from
+    compressed files, so a somewhat larger table is measured against `MAX_BROADCAST_BYTES`. A
+    negative threshold turns both off.
+    """
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate <= threshold:
+        return True
+    if threshold < 0 or estimate > MAX_BROADCAST_BYTES / 4:
+        return False
+    texts = (F.octet_length(name) for name, data_type in table.dtypes if data_type == "string")
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(16 * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,17 +59,21 @@ def salted_lookup(
 ) -> DataFrame:
     """Join raw events to a table, when some keys are known to be very frequent among the events.
 
-    A small `table` is broadcast. Otherwise the keys are counted first; the rows of each frequent
-    key are dealt over several partitions by the column `spread_by`, and only the table rows of
-    those keys are copied to them. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    A small `table` is broadcast. Otherwise the keys of a sample are counted first; the rows of each
+    frequent key are dealt over several partitions by the column `spread_by`, and only the table
+    rows of those keys are copied to them. The sample decides where rows meet, never which ones do.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
     rows, table = _with_key_hash(rows, table, keys)
+    share = min(SAMPLED_PER_SALT / rows_per_salt, 1.0)
+    needed = F.ceil(F.count("*") / (share * rows_per_salt))
     hot_keys = F.broadcast(
-        rows.groupBy("_key_hash")
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
+        rows.where(uniform_hash(spread_by) < share)
+        .groupBy("_key_hash")
+        .agg(F.least(needed, F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_SALTED_KEYS)

@@ -7,11 +7,12 @@ whole, so a job that was stopped is completed by running it again.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from playmart.concurrency import side_by_side
 from playmart.plans import star
 from playmart.plans.warehouse import EXPORT_SCHEMAS, Warehouse
 from playmart.quality.conformance import require_schema
@@ -80,17 +81,12 @@ def _run(
         _refuse_existing(warehouse, [name for name in outputs if name not in unfinished])
 
     with scratch_scope(spark):
-        catalog = cache(lambda: materialize(read_feed(spark, input_root, options.catalog_feed)))
-        log = cache(lambda: materialize(read_feed(spark, input_root, options.log_feed)))
-        builders = {
-            "songs": lambda: star.build_songs(catalog(), options.keep_duplicates),
-            "artists": lambda: star.build_artists(catalog(), options.keep_duplicates),
-            "plays": lambda: star.build_plays(log()),
-            "users": lambda: star.build_users(log(), options.keep_duplicates),
-            "time": lambda: star.build_time(log()),
-            "songplays": lambda: star.build_songplays(log(), catalog()),
-        }
-        tables = {name: builders[name]() for name in outputs}
+        feeds = [options.catalog_feed]
+        if set(outputs) & set(ACTIVITY_OUTPUTS):
+            feeds.append(options.log_feed)
+        parsing = (partial(materialize, read_feed(spark, input_root, feed)) for feed in feeds)
+        defined = _define_tables(options, *side_by_side(spark, parsing))
+        tables = {name: defined[name] for name in outputs}
         for name, rows in tables.items():
             require_schema(rows, EXPORT_SCHEMAS[name], name)
 
@@ -101,6 +97,21 @@ def _run(
     return warehouse
 
 
+def _define_tables(
+    options: JobOptions, catalog: DataFrame, log: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    tables = {
+        "songs": star.build_songs(catalog, options.keep_duplicates),
+        "artists": star.build_artists(catalog, options.keep_duplicates),
+    }
+    if log is not None:
+        tables["plays"] = star.build_plays(log)
+        tables["users"] = star.build_users(log, options.keep_duplicates)
+        tables["time"] = star.build_time(log)
+        tables["songplays"] = star.build_songplays(log, catalog)
+    return tables
+
+
 def _refuse_existing(warehouse: Warehouse, outputs: Sequence[str]) -> None:
     paths = [path for name in outputs for path in warehouse.output_paths(name)]
     if found := [path for path in paths if files.exists(warehouse.spark, path)]:

@@ -1,7 +1,7 @@
 """Building and publishing the star from a delivery folder.
 
 Queries that store something write to a new scratch folder and return what they read back. The
-jobs run with the compact layout, the one meant for large data.
+jobs run with the monthly layout, whose number of folders does not grow with the data.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from playmart.sources.archive import restore_files
 from playmart.sources.delivery import Delivery
 from playmart.sources.scratch import scratch_folder, scratch_scope
 
-_AT_SCALE = jobs.JobOptions(layout="compact")
+_AT_SCALE = jobs.JobOptions(layout="monthly")
 
 
 def restored_feeds(*archives: DataFrame) -> str:

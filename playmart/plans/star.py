@@ -14,6 +14,7 @@ from playmart import schemas
 from playmart.events import is_play
 from playmart.functions import epoch
 from playmart.functions.values import all_known, content_key
+from playmart.operators.distinct import condense, distinct_then_select
 from playmart.operators.joins import salted_lookup
 
 # A play carries no song id. These catalog columns must equal these log columns, exactly.
@@ -67,6 +68,11 @@ def build_plays(log: DataFrame) -> DataFrame:
     return log.where(is_play()).distinct()
 
 
+def select_plays(log: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of `build_plays`, without shuffling the others."""
+    return distinct_then_select(log.where(is_play()), *columns)
+
+
 def build_time(log: DataFrame) -> DataFrame:
     """The time dimension: UTC calendar parts of every instant with a play, matched or not."""
     return with_calendar(_play_instants(log), "start_time")
@@ -101,22 +107,18 @@ def build_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_month(match_plays(log, catalog).distinct())
 
 
+def select_facts(log: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """Some of the eight own columns of `build_songplays`, without shuffling the others."""
+    plays = condense(_play_side(log), [*TRACK, "start_time", *columns])
+    return _with_songs(plays, catalog).distinct().select(*columns)
+
+
 def match_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact's eight own columns for each matching log row, repeats included.
 
     Work that ignores repeats anyway starts here and saves the fact table's wide shuffle.
     """
-    songs = catalog_tracks(catalog, "song_id", "artist_id")
-    return salted_lookup(log.where(is_play()), songs, TRACK, spread_by="ts").select(
-        F.col("ts").alias("start_time"),
-        F.col("userId").alias("user_id"),
-        "level",
-        "song_id",
-        "artist_id",
-        F.col("sessionId").alias("session_id"),
-        "location",
-        F.col("userAgent").alias("user_agent"),
-    )
+    return _with_songs(_play_side(log), catalog).select(*schemas.FACT.names)
 
 
 def catalog_tracks(catalog: DataFrame, *columns: str) -> DataFrame:
@@ -152,5 +154,23 @@ def _dimension(source: DataFrame, schema: StructType, keep_duplicates: bool) ->
     return rows if keep_duplicates else rows.distinct()
 
 
+def _play_side(log: DataFrame) -> DataFrame:
+    """What a fact takes from its play, and the track by which the play is matched."""
+    return log.where(is_play()).select(
+        *TRACK,
+        F.col("ts").alias("start_time"),
+        F.col("userId").alias("user_id"),
+        "level",
+        F.col("sessionId").alias("session_id"),
+        "location",
+        F.col("userAgent").alias("user_agent"),
+    )
+
+
+def _with_songs(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    songs = catalog_tracks(catalog, "song_id", "artist_id")
+    return salted_lookup(plays, songs, TRACK, spread_by="start_time")
+
+
 def _play_instants(log: DataFrame) -> DataFrame:
     return log.where(is_play()).select(F.col("ts").alias("start_time")).distinct()

@@ -1,14 +1,14 @@
 """The stored star: Parquet tables in `<root>/<table>` and CSV exports in `<root>/csv/<table>`."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.concurrency import side_by_side
 from playmart.functions.values import present_or_null
 from playmart.operators.joins import lookup
 from playmart.operators.unions import stack
@@ -16,7 +16,7 @@ from playmart.plans.star import Star
 from playmart.sources import exports
 from playmart.sources.files import join_path
 from playmart.sources.layouts import STAR_LAYOUTS, by_columns
-from playmart.sources.scratch import cached
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.tables import ParquetTable
 
 # What can be exported as CSV: the star, and the deduplicated play events.
@@ -60,20 +60,13 @@ class Warehouse:
 
     def store(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named Parquet tables."""
-        self._side_by_side(lambda name, rows: self.table(name).replace(rows), tables)
+        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
+        side_by_side(self.spark, writes)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the CSV export and, for star tables, the Parquet table, computing each once."""
-
-        def publish_one(name: str, rows: DataFrame) -> None:
-            if name not in schemas.STAR_TABLES:
-                exports.write_csv(rows, self.export_path(name), replace=True)
-                return
-            with cached(rows):
-                exports.write_csv(rows, self.export_path(name), replace=True)
-                self.table(name).replace(rows)
-
-        self._side_by_side(publish_one, tables)
+        with scratch_scope(self.spark):
+            side_by_side(self.spark, (partial(self._publish, *table) for table in tables.items()))
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table with its original types and column order."""
@@ -138,14 +131,11 @@ class Warehouse:
             .agg(F.count("*").alias("row_count"), F.count_distinct("file").alias("file_count"))
         )
 
-    def _side_by_side(
-        self, write: Callable[[str, DataFrame], None], tables: Mapping[str, DataFrame]
-    ) -> None:
-        """Submit the writes together, so that small tables fill the gaps that large ones leave."""
-        with ThreadPoolExecutor(len(EXPORT_SCHEMAS)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write), name, rows)
-                for name, rows in tables.items()
-            ]
-        for finished in writes:
-            finished.result()
+    def _publish(self, name: str, rows: DataFrame) -> None:
+        if name in schemas.STAR_TABLES:
+            table = self.table(name)
+            lossless = table.layout.preserves(rows.columns)
+            rows = rows if lossless else materialize(rows)
+            table.replace(rows)
+            rows = table.read() if lossless else rows
+        exports.write_csv(rows, self.export_path(name), replace=True)

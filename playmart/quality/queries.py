@@ -1,5 +1,7 @@
 """Quality reports on a delivery folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
@@ -36,7 +38,9 @@ def check_expected_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the keys of the four dimensions against the facts."""
     data = Delivery(spark, data_dir)
-    return audits.key_report(star.build_star(data.log, data.catalog))
+    references = (column for _, column in audits.DIMENSION_KEYS.values())
+    facts = star.select_facts(data.log, data.catalog, *references)
+    return audits.key_report(replace(star.build_star(data.log, data.catalog), songplays=facts))
 
 
 def daily_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans.queries import fact_songplays, join_plays_catalog
+from playmart.plans.queries import join_plays_catalog
+from playmart.plans.star import select_facts
 from playmart.sketches import audiences, distributions, lookalikes, sampling
 from playmart.sources.delivery import Delivery
 from playmart.sources.scratch import scratch_folder
@@ -25,7 +26,8 @@ def approx_listener_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated listeners in common for each pair of the 50 most played artists."""
-    return audiences.audience_overlap(fact_songplays(spark, data_dir))
+    data = Delivery(spark, data_dir)
+    return audiences.audience_overlap(select_facts(data.log, data.catalog, "user_id", "artist_id"))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,11 @@ class Layout:
         derived = (StructField(f.name, f.data_type) for f in self.folders if f.derive)
         return StructType([*self.schema, *derived])
 
+    def preserves(self, columns: list[str]) -> bool:
+        """Whether these columns read back unchanged. A folder named by text loses empty text."""
+        plain = (self.schema[folder.name] for folder in self.folders if not folder.derive)
+        return columns == self.schema.names and all(f.dataType != schemas.STRING for f in plain)
+
     def folder_values(self) -> dict[str, Column]:
         """The partition columns as expressions over the table's columns."""
         return {folder.name: folder.value_of(F.col(folder.source)) for folder in self.folders}
