@@ -1,28 +1,42 @@
 """The command line: `python -m playmart --help`. Every path may be a storage URI."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.definitions import all_queries
+from playmart.maintenance.jobs import run_erasure, run_merge
 from playmart.plans import jobs, views
-from playmart.plans.warehouse import Warehouse
+from playmart.plans.warehouse import UnfinishedOutput, Warehouse
+from playmart.quality.audits import key_report
 from playmart.session import build_session
-from playmart.sources import exports
-from playmart.sources.feeds import BAD_LINE_CHOICES, CATALOG_FEED, LOG_FEED
+from playmart.sources import exports, feeds
 from playmart.sources.layouts import STAR_LAYOUTS
 from playmart.sources.scratch import scratch_scope
+from playmart.streaming.counts import HourlyPlays, TrendingSongs
+from playmart.streaming.ingest import LiveSongplays, LogIngest
+from playmart.streaming.listeners import ListeningSessions, PlayFeedback, UserStates
 
-_JOBS = {
+_PUBLISHING_JOBS = {
     "refresh": jobs.run_full_refresh,
     "catalog": jobs.run_catalog_job,
     "activity": jobs.run_activity_job,
 }
+_MAINTENANCE_JOBS = {"merge": run_merge, "erase": run_erasure}
+_STREAMS = {
+    "ingest": LogIngest,
+    "songplays": LiveSongplays,
+    "hourly": HourlyPlays,
+    "trending": TrendingSongs,
+    "sessions": ListeningSessions,
+    "users": UserStates,
+    "feedback": PlayFeedback,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,66 +53,107 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (FileExistsError, AnalysisException) as error:
+    except (FileExistsError, FileNotFoundError, UnfinishedOutput, AnalysisException) as error:
         parser.exit(1, f"playmart: {error}\n")
 
 
-def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("playmart", description="A star schema of music listening.")
+def _build_parser() -> ArgumentParser:
+    parser = ArgumentParser("playmart", description="A star schema of music listening.")
     parser.add_argument("--master", help="Spark master URL; by default spark-submit decides")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    for name, job in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
-        command.add_argument("input_root", help="holds the JSON feeds")
-        command.add_argument("output_root", help="receives the tables and exports")
+    def add(name: str, summary: str, run: Callable, options: ArgumentParser) -> ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary, parents=[options])
+        command.set_defaults(run=run)
+        return command
+
+    for name, job in _PUBLISHING_JOBS.items():
+        command = add(name, _summary(job), _publish, _feed_arguments())
         command.add_argument("--layout", choices=STAR_LAYOUTS, default="keyed")
         command.add_argument("--if-exists", choices=jobs.IF_EXISTS_CHOICES, default="replace")
-        command.add_argument("--bad-lines", choices=BAD_LINE_CHOICES, default="keep")
         command.add_argument("--keep-duplicates", action="store_true", help="in the dimensions")
-        command.add_argument("--catalog-pattern", default=CATALOG_FEED.pattern)
-        command.add_argument("--log-pattern", default=LOG_FEED.pattern)
-        command.set_defaults(run=_run_job)
+    for name, job in _MAINTENANCE_JOBS.items():
+        add(name, _summary(job), _maintain, _feed_arguments())
+
+    stream = add("stream", "Update a table as log files arrive.", _stream, _feed_arguments())
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
 
-    sql = commands.add_parser("sql", help="Answer SQL over the tables of a stored star.")
-    sql.add_argument("root", help="an output root of the jobs")
+    sql = add("sql", "Answer SQL over the tables of a stored star.", _sql, _result_arguments())
+    audit = add("audit", "Report on the keys of a stored star.", _audit, _result_arguments())
+    for command in (sql, audit):
+        command.add_argument("root", help="an output root of the jobs")
     sql.add_argument("statement")
-    sql.add_argument("--layout", choices=STAR_LAYOUTS, default="keyed")
-    sql.set_defaults(run=_run_sql)
 
-    query = commands.add_parser("query", help="Run a named query on a delivery folder.")
+    query = add("query", "Run a named query on a delivery folder.", _query, _result_arguments())
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `playmart list`")
     query.add_argument("data_dir", help="holds the catalog and the log as Parquet tables")
-    query.set_defaults(run=_run_query)
-
-    for command in (sql, query):
-        command.add_argument("--output", help="a new folder for the result; else it is shown")
-        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     commands.add_parser("list", help="List the named queries.")
     return parser
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = jobs.JobOptions(
-        layout=args.layout,
-        if_exists=args.if_exists,
-        keep_duplicates=args.keep_duplicates,
-        catalog_feed=replace(CATALOG_FEED, pattern=args.catalog_pattern, bad_lines=args.bad_lines),
-        log_feed=replace(LOG_FEED, pattern=args.log_pattern, bad_lines=args.bad_lines),
+def _feed_arguments() -> ArgumentParser:
+    arguments = ArgumentParser(add_help=False)
+    arguments.add_argument("input_root", help="holds the JSON feeds")
+    arguments.add_argument("output_root", help="holds the tables")
+    arguments.add_argument("--catalog-pattern", default=feeds.CATALOG_FEED.pattern)
+    arguments.add_argument("--log-pattern", default=feeds.LOG_FEED.pattern)
+    arguments.add_argument("--bad-lines", choices=feeds.BAD_LINE_CHOICES, default="keep")
+    return arguments
+
+
+def _result_arguments() -> ArgumentParser:
+    arguments = ArgumentParser(add_help=False)
+    arguments.add_argument("--output", help="a new folder for the result; else it is shown")
+    arguments.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    return arguments
+
+
+def _job_options(args: Namespace, **writing) -> jobs.JobOptions:
+    catalog = replace(feeds.CATALOG_FEED, pattern=args.catalog_pattern, bad_lines=args.bad_lines)
+    log = replace(feeds.LOG_FEED, pattern=args.log_pattern, bad_lines=args.bad_lines)
+    return jobs.JobOptions(catalog_feed=catalog, log_feed=log, **writing)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    options = _job_options(
+        args, layout=args.layout, if_exists=args.if_exists, keep_duplicates=args.keep_duplicates
     )
-    _JOBS[args.command](spark, args.input_root, args.output_root, options)
+    _PUBLISHING_JOBS[args.command](spark, args.input_root, args.output_root, options)
+
+
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    _MAINTENANCE_JOBS[args.command](spark, args.input_root, args.output_root, _job_options(args))
 
 
-def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    views.register_views(Warehouse(spark, args.root, args.layout).read_star().tables())
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    options, job_type = _job_options(args), _STREAMS[args.job]
+    if job_type is LogIngest:
+        source = feeds.stream_lines(spark, args.input_root, args.log_pattern)
+    else:
+        source = feeds.stream_feed(spark, args.input_root, options.log_feed)
+    if job_type in (LiveSongplays, TrendingSongs):
+        (catalog,) = jobs.parse_feeds(spark, args.input_root, options.catalog_feed)
+        job = job_type(spark, args.output_root, catalog)
+    else:
+        job = job_type(spark, args.output_root)
+    job.start(source, args.every).awaitTermination()
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    views.register_views(Warehouse(spark, args.root).read_star().tables())
     _deliver(spark.sql(args.statement), args)
 
 
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    _deliver(key_report(Warehouse(spark, args.root).read_star()), args)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data_dir), args)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if not args.output:
         result.show(truncate=60)
     elif args.format == "csv":
@@ -107,5 +162,5 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
 
 
-def _summary(function) -> str:
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

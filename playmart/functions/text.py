@@ -11,7 +11,9 @@ from playmart.functions.values import ColumnOrName, as_column, present_or_null
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether text is empty or only white space."""
-    return ~as_column(text).rlike(r"(?U)\S")
+    text = as_column(text)
+    # The first test spares nearly every line of JSON the regular expression.
+    return ~text.startswith("{") & ~text.rlike(r"(?U)\S")
 
 
 def fold_case_and_spacing(text: ColumnOrName) -> Column:
@@ -26,13 +28,18 @@ def compose_unicode(text: ColumnOrName) -> Column:
     def nfc(values: pd.Series) -> pd.Series:
         return values.str.normalize("NFC")
 
-    return nfc(text)
+    # ASCII is in that form already and stays in the JVM.
+    text = as_column(text)
+    return F.coalesce(nfc(F.when(F.octet_length(text) > F.length(text), text)), text)
 
 
 def client_platform(user_agent: ColumnOrName) -> Column:
     """The first entry in a user agent's first parenthesis, or `unknown`."""
-    entry = F.trim(F.regexp_extract(user_agent, r"\A[^(]*+\(([^;)]*+)[;)]", 1))
-    return F.coalesce(present_or_null(entry), F.lit("unknown"))
+    opening = F.instr(user_agent, "(")
+    rest = F.substr(user_agent, opening + 1)
+    entry = F.substring_index(F.substring_index(rest, ";", 1), ")", 1)
+    is_enclosed = (opening > 0) & (entry != rest)
+    return F.coalesce(F.when(is_enclosed, present_or_null(F.trim(entry))), F.lit("unknown"))
 
 
 def matches_glob(path: ColumnOrName, pattern: str) -> Column:

@@ -1,14 +1,22 @@
 """Erasing people who closed their accounts."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import schemas
+from playmart.concurrency import side_by_side
 from playmart.events import CLOSE_ACCOUNT, user_events
 from playmart.operators.joins import lookup
+from playmart.plans.warehouse import Warehouse
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.tables import ParquetTable
 
+# The outputs that hold personal data, with the column that names the account.
+USER_COLUMNS = {"users": "userid", "songplays": "user_id", "plays": "userId"}
+
 
 class Erased(NamedTuple):
     """What `erase_accounts` did to one table."""
@@ -23,6 +31,18 @@ def closed_accounts(log: DataFrame) -> DataFrame:
     return user_events(log).where(F.col("page") == CLOSE_ACCOUNT).select("user_id").distinct()
 
 
+def erase_from_warehouse(warehouse: Warehouse, accounts: DataFrame) -> dict[str, Erased]:
+    """Erase the `accounts` from the users and the facts, and from any CSV exports."""
+    tables = {name: warehouse.table(name) for name in USER_COLUMNS if name in schemas.STAR_TABLES}
+    with scratch_scope(warehouse.spark):
+        accounts = materialize(accounts)
+        erasures = (partial(erase_accounts, tables[n], USER_COLUMNS[n], accounts) for n in tables)
+        erased = side_by_side(warehouse.spark, erasures)
+        for name, user_column in USER_COLUMNS.items():
+            warehouse.revise_export(name, partial(_without, accounts, user_column))
+    return dict(zip(tables, erased, strict=True))
+
+
 def erase_accounts(table: ParquetTable, user_column: str, accounts: DataFrame) -> Erased:
     """Rewrite a table so that none of its files holds a row of the `accounts`.
 
@@ -30,10 +50,14 @@ def erase_accounts(table: ParquetTable, user_column: str, accounts: DataFrame) -
     """
     table.finish_rewrite()
     stored = table.read()
-    accounts = accounts.select(F.col("user_id").alias(user_column))
-    theirs = lookup(stored, accounts, [user_column], "left_semi")
+    theirs = lookup(stored, accounts.toDF(user_column), [user_column], "left_semi")
     rows_before, accounts_removed = stored.count(), theirs.select(user_column).distinct().count()
     if accounts_removed:
-        touched = table.partitions_of(theirs) if table.layout.has_few_partitions else None
-        table.rewrite(lookup(table.read(touched), accounts, [user_column], "left_anti"), touched)
+        touched = table.partitions_of(theirs)
+        table.rewrite(_without(accounts, user_column, table.read(touched)), touched)
     return Erased(rows_before, table.read().count(), accounts_removed)
+
+
+def _without(accounts: DataFrame, user_column: str, rows: DataFrame) -> DataFrame:
+    others = lookup(rows, accounts.toDF(user_column), [user_column], "left_anti")
+    return others.select(*rows.columns)

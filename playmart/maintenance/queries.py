@@ -9,34 +9,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.maintenance import erasure, facts, songs, users
+from playmart.maintenance import erasure, merges, songs, users
 from playmart.operators.joins import lookup
 from playmart.plans import star
-from playmart.plans.queries import new_warehouse
+from playmart.plans.warehouse import Warehouse
 from playmart.sources.delivery import Delivery
 from playmart.sources.layouts import Layout
-from playmart.sources.scratch import materialize, scratch_folder
+from playmart.sources.scratch import scratch_folder
 from playmart.sources.tables import ParquetTable
 
 
 def songplays_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log delta into the stored facts, and return the whole table."""
-    data, table = Delivery(spark, data_dir), new_warehouse(spark, "monthly").table("songplays")
+    data, table = Delivery(spark, data_dir), Warehouse.in_scratch(spark).table("songplays")
     table.replace(star.build_songplays(data.log, data.catalog))
-    facts.merge_log_delivery(table, data.log_delta, data.catalog)
+    merges.merge_log_delivery(table, data.log_delta, data.catalog)
     return table.read()
 
 
 def songplays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the facts that the catalog delta recovers to the stored ones, and return those added."""
-    data, table = Delivery(spark, data_dir), new_warehouse(spark, "monthly").table("songplays")
+    data, table = Delivery(spark, data_dir), Warehouse.in_scratch(spark).table("songplays")
     table.replace(star.build_songplays(data.log, data.catalog))
-    return facts.backfill_catalog_delivery(table, data.log, data.catalog_delta)
+    return merges.backfill_catalog_delivery(table, data.log, data.catalog_delta)
+
+
+def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both deltas into all five stored tables, and count their rows and keys."""
+    data, warehouse = Delivery(spark, data_dir), Warehouse.in_scratch(spark)
+    warehouse.store(star.build_star(data.log, data.catalog).tables())
+    merges.merge_star(warehouse, data.log_delta, data.catalog.union(data.catalog_delta))
+    merges.backfill_catalog_delivery(warehouse.table("songplays"), data.log, data.catalog_delta)
+    return warehouse.count_tables()
 
 
 def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the catalog delta to the stored songs, and return them with what happened to each."""
-    data, table = Delivery(spark, data_dir), new_warehouse(spark, "monthly").table("songs")
+    data, table = Delivery(spark, data_dir), Warehouse.in_scratch(spark).table("songs")
     rejected = ParquetTable(spark, f"{table.path}_rejected", Layout(schemas.SONGS))
     table.replace(star.build_songs(data.catalog))
     changes = songs.upsert_songs(table, data.catalog_delta, rejected)
@@ -64,18 +73,15 @@ def artists_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase closed accounts from the stored users and facts, and count what was removed."""
-    data, warehouse = Delivery(spark, data_dir), new_warehouse(spark, "monthly")
+    data, warehouse = Delivery(spark, data_dir), Warehouse.in_scratch(spark)
     warehouse.store(
         {
             "users": star.build_users(data.log),
             "songplays": star.build_songplays(data.log, data.catalog),
         }
     )
-    closed = materialize(erasure.closed_accounts(data.log))
-    report = [
-        {"table_name": name, **erasure.erase_accounts(warehouse.table(name), key, closed)._asdict()}
-        for name, key in (("users", "userid"), ("songplays", "user_id"))
-    ]
+    erased = erasure.erase_from_warehouse(warehouse, erasure.closed_accounts(data.log))
+    report = [{"table_name": name, **counts._asdict()} for name, counts in erased.items()]
     return spark.createDataFrame(pa.Table.from_pylist(report))
 
 

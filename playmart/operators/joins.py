@@ -17,6 +17,8 @@ MAX_SALTED_KEYS = 50_000
 SAMPLED_PER_SALT = 2_000
 # Sparing the raw events a shuffle is worth a larger broadcast than Spark would choose by itself.
 MAX_BROADCAST_BYTES = 256 * 1024**2
+# Bounds the broadcast set of hashes in `prefilter` to about a hundred megabytes.
+MAX_PREFILTER_ROWS = 2_000_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -26,8 +28,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     compressed files, so a somewhat larger table is measured against `MAX_BROADCAST_BYTES`. A
     negative threshold turns both off.
     """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    threshold, estimate = _broadcast_threshold(table), _estimated_bytes(table)
     if estimate <= threshold:
         return True
     if threshold < 0 or estimate > MAX_BROADCAST_BYTES / 4:
@@ -89,12 +90,34 @@ def salted_lookup(
     return joined.drop("_key_hash", "_salt")
 
 
+def prefilter(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A part of `table` that holds every row that agrees with a row of `wanted` in its columns.
+
+    When a few new rows meet a large table, their hashes thin out the table as it is read, so the
+    join that follows shuffles little. In any other case the table is returned whole.
+    """
+    is_large = 0 <= _broadcast_threshold(table) < _estimated_bytes(table)
+    if not is_large or wanted.count() > MAX_PREFILTER_ROWS:
+        return table
+    row_hash = F.xxhash64(*wanted.columns)
+    hashes = F.broadcast(wanted.select(row_hash.alias("_wanted")).distinct())
+    return table.join(hashes, row_hash == F.col("_wanted"), "left_semi")
+
+
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The `rows` that equal none of `others` in all their columns, nulls being equal."""
     equal = (F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in rows.columns)
     return rows.alias("rows").join(others.alias("others"), reduce(and_, equal), "left_anti")
 
 
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _with_key_hash(
     rows: DataFrame, table: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

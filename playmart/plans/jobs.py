@@ -16,7 +16,6 @@ from playmart.concurrency import side_by_side
 from playmart.plans import star
 from playmart.plans.warehouse import EXPORT_SCHEMAS, Warehouse
 from playmart.quality.conformance import require_schema
-from playmart.sources import files
 from playmart.sources.feeds import CATALOG_FEED, LOG_FEED, Feed, read_feed
 from playmart.sources.scratch import materialize, scratch_scope
 
@@ -68,6 +67,12 @@ def run_full_refresh(
     return _run(spark, input_root, output_root, options, CATALOG_OUTPUTS + ACTIVITY_OUTPUTS)
 
 
+def parse_feeds(spark: SparkSession, input_root: str, *feeds: Feed) -> list[DataFrame]:
+    """Parse feeds into scratch tables, from which any number of tables can be built cheaply."""
+    parsing = (partial(materialize, read_feed(spark, input_root, feed)) for feed in feeds)
+    return side_by_side(spark, parsing)
+
+
 def _run(
     spark: SparkSession,
     input_root: str,
@@ -76,23 +81,18 @@ def _run(
     outputs: Sequence[str],
 ) -> Warehouse:
     warehouse = Warehouse(spark, output_root, options.layout)
-    unfinished = _read_unfinished(warehouse)
     if options.if_exists == "refuse":
-        _refuse_existing(warehouse, [name for name in outputs if name not in unfinished])
+        _refuse_existing(warehouse, outputs)
 
     with scratch_scope(spark):
         feeds = [options.catalog_feed]
         if set(outputs) & set(ACTIVITY_OUTPUTS):
             feeds.append(options.log_feed)
-        parsing = (partial(materialize, read_feed(spark, input_root, feed)) for feed in feeds)
-        defined = _define_tables(options, *side_by_side(spark, parsing))
+        defined = _define_tables(options, *parse_feeds(spark, input_root, *feeds))
         tables = {name: defined[name] for name in outputs}
         for name, rows in tables.items():
             require_schema(rows, EXPORT_SCHEMAS[name], name)
-
-        _write_unfinished(warehouse, unfinished | set(outputs))
         warehouse.publish(tables)
-        _write_unfinished(warehouse, unfinished - set(outputs))
     logger.info("published %s to %s", ", ".join(outputs), output_root)
     return warehouse
 
@@ -113,19 +113,5 @@ def _define_tables(
 
 
 def _refuse_existing(warehouse: Warehouse, outputs: Sequence[str]) -> None:
-    paths = [path for name in outputs for path in warehouse.output_paths(name)]
-    if found := [path for path in paths if files.exists(warehouse.spark, path)]:
+    if found := [path for name in outputs for path in warehouse.finished_paths(name)]:
         raise FileExistsError(f"outputs exist already: {', '.join(found)}")
-
-
-def _read_unfinished(warehouse: Warehouse) -> set[str]:
-    """The outputs that a stopped job left half written; even `refuse` may write over those."""
-    marker = files.join_path(warehouse.root, "_UNFINISHED")
-    if not files.exists(warehouse.spark, marker):
-        return set()
-    return set(files.read_text(warehouse.spark, marker).split())
-
-
-def _write_unfinished(warehouse: Warehouse, outputs: set[str]) -> None:
-    marker = files.join_path(warehouse.root, "_UNFINISHED")
-    files.write_text(warehouse.spark, marker, "\n".join(sorted(outputs)))

@@ -10,38 +10,22 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions import epoch
 from playmart.functions.values import present_or_null
-from playmart.operators.unions import stack, union_all
+from playmart.operators.unions import stack
 from playmart.plans import jobs, star, views
 from playmart.plans.warehouse import Warehouse
-from playmart.sources import exports, feeds, files
-from playmart.sources.archive import restore_files
+from playmart.sources import exports, feeds
+from playmart.sources.archive import restore_feeds
 from playmart.sources.delivery import Delivery
 from playmart.sources.scratch import scratch_folder, scratch_scope
 
 _AT_SCALE = jobs.JobOptions(layout="monthly")
 
 
-def restored_feeds(*archives: DataFrame) -> str:
-    """Restore archived JSON files to a new scratch folder, and return it as an input root."""
-    spark = archives[0].sparkSession
-    root = scratch_folder(spark, "feeds").path
-    # A missing feed folder is an error to the readers, while an archive without files is not.
-    for feed in (feeds.CATALOG_FEED, feeds.LOG_FEED):
-        files.make_folder(spark, feed.folder(root))
-    restore_files(union_all(archives), root)
-    return root
-
-
-def new_warehouse(spark: SparkSession, layout: str = "keyed") -> Warehouse:
-    """An empty warehouse in a new scratch folder, addressed by its full URI."""
-    return Warehouse(spark, files.qualified(spark, scratch_folder(spark, "star").path), layout)
-
-
 def catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish songs and artists from the JSON catalog, and return both stored tables."""
-    output_root = new_warehouse(spark).root
+    output_root = Warehouse.in_scratch(spark).root
     with scratch_scope(spark):
-        input_root = restored_feeds(Delivery(spark, data_dir).catalog_archive)
+        input_root = restore_feeds(Delivery(spark, data_dir).catalog_archive)
         warehouse = jobs.run_catalog_job(spark, input_root, output_root, _AT_SCALE)
     stored = stack({name: warehouse.read(name) for name in jobs.CATALOG_OUTPUTS})
     # Folders by artist cannot tell an empty id from null, so no layout reports the difference.
@@ -50,37 +34,37 @@ def catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish plays, users, time and songplays from the JSON feeds, and return the stored facts."""
-    data, output_root = Delivery(spark, data_dir), new_warehouse(spark).root
+    data, output_root = Delivery(spark, data_dir), Warehouse.in_scratch(spark).root
     with scratch_scope(spark):
-        input_root = restored_feeds(data.catalog_archive, data.log_archive)
+        input_root = restore_feeds(data.catalog_archive, data.log_archive)
         warehouse = jobs.run_activity_job(spark, input_root, output_root, _AT_SCALE)
     return warehouse.read("songplays")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole star from the JSON feeds, and count the rows and keys of every output."""
-    data, output_root = Delivery(spark, data_dir), new_warehouse(spark).root
+    data, output_root = Delivery(spark, data_dir), Warehouse.in_scratch(spark).root
     with scratch_scope(spark):
-        input_root = restored_feeds(data.catalog_archive, data.log_archive)
+        input_root = restore_feeds(data.catalog_archive, data.log_archive)
         warehouse = jobs.run_full_refresh(spark, input_root, output_root, _AT_SCALE)
     return warehouse.count_outputs()
 
 
 def scan_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JSON catalog with its declared schema, showing the lines that do not fit."""
-    root = restored_feeds(Delivery(spark, data_dir).catalog_archive)
+    root = restore_feeds(Delivery(spark, data_dir).catalog_archive)
     return feeds.scan_feed(spark, root, feeds.CATALOG_FEED)
 
 
 def scan_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JSON log with its declared schema, showing the lines that do not fit."""
-    root = restored_feeds(Delivery(spark, data_dir).log_archive)
+    root = restore_feeds(Delivery(spark, data_dir).log_archive)
     return feeds.scan_feed(spark, root, feeds.LOG_FEED)
 
 
 def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JSON catalog with an inferred schema, undeclared fields included."""
-    root = restored_feeds(Delivery(spark, data_dir).catalog_archive)
+    root = restore_feeds(Delivery(spark, data_dir).catalog_archive)
     return feeds.read_inferred(spark, root, feeds.CATALOG_FEED.pattern)
 
 
@@ -177,7 +161,7 @@ def read_star_month(
     spark: SparkSession, data_dir: str, year: int = 2020, month: int = 12
 ) -> DataFrame:
     """Store all facts and instants by month, and read one month back."""
-    warehouse = new_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     warehouse.store(
         {"songplays": fact_songplays(spark, data_dir), "time": dim_time(spark, data_dir)}
     )
@@ -186,7 +170,7 @@ def read_star_month(
 
 def publish_compact_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star in few large files, and count the rows and files of each partition."""
-    data, warehouse = Delivery(spark, data_dir), new_warehouse(spark, "compact")
+    data, warehouse = Delivery(spark, data_dir), Warehouse.in_scratch(spark, "compact")
     warehouse.store(star.build_star(data.log, data.catalog).tables())
     return warehouse.count_files()
 
@@ -196,7 +180,7 @@ def fact_by_start_time(spark: SparkSession, data_dir: str, layout: str = "daily"
 
     The layout `instant` makes one partition per start time instead of one per day.
     """
-    table = new_warehouse(spark, layout).table("songplays")
+    table = Warehouse.in_scratch(spark, layout).table("songplays")
     table.replace(fact_songplays(spark, data_dir))
     return table.read()
 
@@ -206,6 +190,6 @@ def time_by_timestamp(spark: SparkSession, data_dir: str, layout: str = "daily")
 
     The layout `instant` makes one partition per timestamp instead of one per day.
     """
-    table = new_warehouse(spark, layout).table("time")
+    table = Warehouse.in_scratch(spark, layout).table("time")
     table.replace(dim_time(spark, data_dir))
     return table.read()

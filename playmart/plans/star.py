@@ -15,7 +15,7 @@ from playmart.events import is_play
 from playmart.functions import epoch
 from playmart.functions.values import all_known, content_key
 from playmart.operators.distinct import condense, distinct_then_select
-from playmart.operators.joins import salted_lookup
+from playmart.operators.joins import prefilter, salted_lookup
 
 # A play carries no song id. These catalog columns must equal these log columns, exactly.
 TRACK_NAMES = {"artist_name": "artist", "title": "song", "duration": "length"}
@@ -107,10 +107,15 @@ def build_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_month(match_plays(log, catalog).distinct())
 
 
+def condensed_facts(log: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """One row per fact with its time, song, artist and `columns`, and a fingerprint of the rest."""
+    plays = condense(_play_side(log), [*TRACK, "start_time", *columns])
+    return _with_songs(plays, catalog).distinct()
+
+
 def select_facts(log: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
     """Some of the eight own columns of `build_songplays`, without shuffling the others."""
-    plays = condense(_play_side(log), [*TRACK, "start_time", *columns])
-    return _with_songs(plays, catalog).distinct().select(*columns)
+    return condensed_facts(log, catalog, *columns).select(*columns)
 
 
 def match_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -127,6 +132,18 @@ def catalog_tracks(catalog: DataFrame, *columns: str) -> DataFrame:
     return tracks.where(all_known(*TRACK)).distinct()
 
 
+def fact_inputs(log: DataFrame) -> DataFrame:
+    """The rows and columns of the log from which facts are made."""
+    columns = ["page", "ts", "userId", "level", "sessionId", "location", "userAgent"]
+    return log.where(is_play()).select(*TRACK, *columns)
+
+
+def catalog_for(delivery: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A part of the catalog that holds all that a delivery of log events can match."""
+    played = delivery.where(is_play()).select(*TRACK).toDF(*TRACK_NAMES)
+    return prefilter(catalog, played)
+
+
 def with_calendar(rows: DataFrame, time: str) -> DataFrame:
     """Append the time dimension's columns, for the whole second of the milliseconds in `time`."""
     timed = rows.withColumn("_second", epoch.whole_second(time))
@@ -169,7 +186,7 @@ def _play_side(log: DataFrame) -> DataFrame:
 
 def _with_songs(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     songs = catalog_tracks(catalog, "song_id", "artist_id")
-    return salted_lookup(plays, songs, TRACK, spread_by="start_time")
+    return salted_lookup(plays, songs, TRACK, spread_by="start_time").drop(*TRACK)
 
 
 def _play_instants(log: DataFrame) -> DataFrame:

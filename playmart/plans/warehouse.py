@@ -1,6 +1,11 @@
-"""The stored star: Parquet tables in `<root>/<table>` and CSV exports in `<root>/csv/<table>`."""
+"""The stored star: Parquet tables in `<root>/<table>` and CSV exports in `<root>/csv/<table>`.
 
-from collections.abc import Callable, Mapping
+A small file `<root>/_state/<table>` records each output's layout and whether it is finished.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,10 +18,10 @@ from playmart.functions.values import present_or_null
 from playmart.operators.joins import lookup
 from playmart.operators.unions import stack
 from playmart.plans.star import Star
-from playmart.sources import exports
+from playmart.sources import exports, files
 from playmart.sources.files import join_path
 from playmart.sources.layouts import STAR_LAYOUTS, by_columns
-from playmart.sources.scratch import materialize, scratch_scope
+from playmart.sources.scratch import materialize, scratch_folder, scratch_scope
 from playmart.sources.tables import ParquetTable
 
 # What can be exported as CSV: the star, and the deduplicated play events.
@@ -33,9 +38,17 @@ KEY_COLUMNS = {
 }
 
 
+class UnfinishedOutput(RuntimeError):
+    """A job was stopped while it replaced an output, and has to be run again."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A star stored below `root`, in one of the `STAR_LAYOUTS`."""
+    """A star stored below `root`.
+
+    Tables are written anew in `layout`, one of the `STAR_LAYOUTS`. Those that are stored already
+    are read and changed in the layout that they have.
+    """
 
     spark: SparkSession
     root: str
@@ -45,35 +58,54 @@ class Warehouse:
         if self.layout not in STAR_LAYOUTS:
             raise ValueError(f"layout must be one of {list(STAR_LAYOUTS)}: {self.layout!r}")
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, layout: str = "monthly") -> "Warehouse":
+        """An empty warehouse in a new scratch folder, addressed by its full URI."""
+        return cls(spark, files.qualified(spark, scratch_folder(spark, "star").path), layout)
+
     def table(self, name: str) -> ParquetTable:
         """One of the five Parquet tables."""
-        return ParquetTable(self.spark, join_path(self.root, name), STAR_LAYOUTS[self.layout][name])
+        return self._table(name, self._finished_layout(name))
 
     def export_path(self, name: str) -> str:
         """The folder of a CSV export."""
         return join_path(self.root, "csv", name)
 
-    def output_paths(self, name: str) -> list[str]:
-        """The folders that `publish` writes for a table."""
-        stored = [self.table(name).path] if name in schemas.STAR_TABLES else []
-        return [self.export_path(name), *stored]
+    def finished_paths(self, name: str) -> list[str]:
+        """The existing folders of an output, unless a stopped job left it half written."""
+        if self._state(name).get("unfinished"):
+            return []
+        paths = [self.export_path(name), join_path(self.root, name)]
+        return [path for path in paths if files.exists(self.spark, path)]
 
     def store(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named Parquet tables."""
-        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
-        side_by_side(self.spark, writes)
+        writes = (partial(self._table(n, self.layout).replace, rows) for n, rows in tables.items())
+        with self._replacing(tables, self.layout):
+            side_by_side(self.spark, writes)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the CSV export and, for star tables, the Parquet table, computing each once."""
-        with scratch_scope(self.spark):
+        with self._replacing(tables, self.layout), scratch_scope(self.spark):
             side_by_side(self.spark, (partial(self._publish, *table) for table in tables.items()))
 
+    def revise_export(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a CSV export, if there is one, by a `change` of its rows."""
+        layout = self._finished_layout(name)
+        if not files.exists(self.spark, self.export_path(name)):
+            return
+        with scratch_scope(self.spark):
+            rows = materialize(change(self.read_export(name)))
+            with self._replacing([name], layout):
+                exports.write_csv(rows, self.export_path(name), replace=True)
+
     def read(self, name: str) -> DataFrame:
         """A Parquet table with its original types and column order."""
         return self.table(name).read()
 
     def read_export(self, name: str) -> DataFrame:
         """A CSV export with its original types."""
+        self._finished_layout(name)
         return exports.read_csv(self.spark, self.export_path(name), EXPORT_SCHEMAS[name])
 
     def read_star(self) -> Star:
@@ -90,30 +122,18 @@ class Warehouse:
         facts = lookup(songplays.read([(year, month)]), instants, ["start_time"], "left")
         return facts.select(*schemas.SONGPLAYS.names, *attributes)
 
+    def count_tables(self) -> DataFrame:
+        """Rows and distinct non-blank keys of the five Parquet tables."""
+        return _count_rows_and_keys(self.read_star().tables())
+
     def count_outputs(self) -> DataFrame:
         """Rows and distinct non-blank keys of all eleven outputs, as read back from storage."""
-
-        def keys(read: Callable[[str], DataFrame], names) -> DataFrame:
-            key = {name: F.col(KEY_COLUMNS[name]).cast("string").alias("key") for name in names}
-            # The row that counts for nothing keeps an empty output in the report.
-            nothing = self.spark.range(1).select(F.lit("").alias("key"), F.lit(0).alias("rows"))
-            return stack({n: nothing.union(read(n).select(key[n], F.lit(1))) for n in names})
-
-        outputs = {
-            "csv": keys(self.read_export, EXPORT_SCHEMAS),
-            "parquet": keys(self.read, schemas.STAR_TABLES),
-        }
-        return (
-            stack(outputs, "format")
-            .groupBy("table_name", "format")
-            .agg(
-                F.sum("rows").alias("row_count"),
-                F.count_distinct(present_or_null("key")).alias("key_count"),
-            )
-        )
+        exported = _count_rows_and_keys({name: self.read_export(name) for name in EXPORT_SCHEMAS})
+        counts = stack({"csv": exported, "parquet": self.count_tables()}, "format")
+        return counts.select("table_name", "format", "row_count", "key_count")
 
     def count_files(self) -> DataFrame:
-        """Rows and data files of each Parquet table, by year and month where it has such folders."""
+        """Rows and data files of each Parquet table, by year and month if it has such folders."""
 
         def files_of(name: str) -> DataFrame:
             table = self.table(name)
@@ -131,11 +151,60 @@ class Warehouse:
             .agg(F.count("*").alias("row_count"), F.count_distinct("file").alias("file_count"))
         )
 
+    def _table(self, name: str, layout: str) -> ParquetTable:
+        return ParquetTable(self.spark, join_path(self.root, name), STAR_LAYOUTS[layout][name])
+
     def _publish(self, name: str, rows: DataFrame) -> None:
         if name in schemas.STAR_TABLES:
-            table = self.table(name)
+            table = self._table(name, self.layout)
             lossless = table.layout.preserves(rows.columns)
             rows = rows if lossless else materialize(rows)
             table.replace(rows)
             rows = table.read() if lossless else rows
         exports.write_csv(rows, self.export_path(name), replace=True)
+
+    @contextmanager
+    def _replacing(self, names: Iterable[str], layout: str) -> Iterator[None]:
+        """Mark outputs as unfinished until the block has ended without an error."""
+
+        def record(unfinished: bool) -> None:
+            state = json.dumps({"layout": layout, "unfinished": unfinished})
+            for name in names:
+                files.write_text(self.spark, self._state_path(name), state)
+
+        record(unfinished=True)
+        yield
+        record(unfinished=False)
+
+    def _finished_layout(self, name: str) -> str:
+        state = self._state(name)
+        if state.get("unfinished"):
+            raise UnfinishedOutput(f"{name} in {self.root} is half written; publish it again")
+        return state.get("layout", self.layout)
+
+    def _state(self, name: str) -> dict:
+        if not files.exists(self.spark, self._state_path(name)):
+            return {}
+        text = files.read_text(self.spark, self._state_path(name))
+        return json.loads(text) if text else {"unfinished": True}
+
+    def _state_path(self, name: str) -> str:
+        return join_path(self.root, "_state", name)
+
+
+def _count_rows_and_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    def keys_of(name: str) -> DataFrame:
+        rows = tables[name]
+        # The row that counts for nothing keeps an empty table in the report.
+        nothing = rows.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0))
+        keys = rows.select(F.col(KEY_COLUMNS[name]).cast("string"), F.lit(1))
+        return keys.union(nothing).toDF("key", "rows")
+
+    return (
+        stack({name: keys_of(name) for name in tables})
+        .groupBy("table_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count_distinct(present_or_null("key")).alias("key_count"),
+        )
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart import schemas
 from playmart.operators.unions import stack
 from playmart.plans import star
-from playmart.plans.queries import restored_feeds
 from playmart.quality import audits, conformance, feed_checks
+from playmart.sources.archive import restore_feeds
 from playmart.sources.delivery import Delivery
 from playmart.sources.feeds import CATALOG_FEED, LOG_FEED, read_lines
 
@@ -62,7 +62,7 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema of both JSON feeds and set it beside the declared one."""
     data = Delivery(spark, data_dir)
-    root = restored_feeds(data.catalog_archive, data.log_archive)
+    root = restore_feeds(data.catalog_archive, data.log_archive)
     drifts = {
         name: feed_checks.schema_drift(read_lines(spark, root, feed.pattern), feed.schema)
         for name, feed in (("catalog", CATALOG_FEED), ("log", LOG_FEED))

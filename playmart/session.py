@@ -11,6 +11,10 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark reports only the average block size, which hides a
     # hot key from the skew join. This keeps exact sizes for blocks over five times the median.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column expression slows down building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat more generated code than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The library never reads this; it makes analysts' own SQL agree with the stored tables.
     "spark.sql.session.timeZone": "UTC",
 }
@@ -19,6 +23,8 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. Without `master`, spark-submit decides."""
+    """Start a session, unless one is running. Without `master`, spark-submit decides."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("playmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -18,42 +18,50 @@ from playmart.sources.scratch import materialize
 _BINS = 3
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed less.
 _MISS_RATE = 0.02
+# A listener with more songs than this is hashed by several tasks.
+_SONGS_PER_TASK = 5_000
 
 
 def similar_listeners(facts: DataFrame, min_jaccard: float = 0.5, min_songs: int = 10) -> DataFrame:
     """Pairs of listeners whose sets of songs have a Jaccard similarity of `min_jaccard` or more.
 
-    Every pair returned has exact values. A few pairs near the threshold may be missed.
+    Every pair returned has exact values. A few pairs near the threshold may be missed. Accounts
+    with the very same songs, as in a play farm, are searched and verified as one.
     """
     heard = materialize(
         facts.where(is_present("user_id") & F.isnotnull("song_id"))
         .select("user_id", "song_id")
         .distinct()
     )
-    sizes = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
-    eligible = lookup(heard, sizes.where(F.col("songs") >= min_songs), ["user_id"])
+    listeners = materialize(_with_leaders(heard, min_songs))
+    leaders = listeners.where(F.col("user_id") == F.col("leader"))
+    buckets = _buckets(lookup(heard, leaders.select("user_id", "songs"), ["user_id"]), min_jaccard)
+    alike = _verify(_candidates(buckets, min_jaccard), heard).where(F.col("jaccard") >= min_jaccard)
+    same = leaders.where(F.col("accounts") > 1).select("leader", "leader", "songs", F.lit(1.0))
 
-    # `low` is the listener with fewer songs. Sets too different in size cannot be similar.
-    candidates = (
-        pairs_within(_buckets(eligible, min_jaccard), ["bucket"], "listener")
-        .where(F.col("low.songs") >= min_jaccard * F.col("high.songs"))
-        .select("low.user_id", "high.user_id", F.col("low.songs") + F.col("high.songs"))
-        .toDF("user_id", "other_id", "both_sizes")
-        .distinct()
+    members = listeners.select("leader", "user_id")
+    pairs = lookup(alike.union(same), members.toDF("leader", "a"), ["leader"])
+    pairs = lookup(pairs, members.toDF("other_leader", "b"), ["other_leader"])
+    return pairs.where("leader <> other_leader OR a < b").select(
+        F.least("a", "b").alias("user_id"),
+        F.greatest("a", "b").alias("other_user_id"),
+        "shared_songs",
+        "jaccard",
     )
-    songs_to_find = lookup(candidates, heard, ["user_id"])
-    found = lookup(songs_to_find, heard.toDF("other_id", "song_id"), ["other_id", "song_id"])
-    return (
-        found.groupBy("user_id", "other_id", "both_sizes")
-        .count()
-        .select(
-            F.least("user_id", "other_id").alias("user_id"),
-            F.greatest("user_id", "other_id").alias("other_user_id"),
-            F.col("count").alias("shared_songs"),
-            (F.col("count") / (F.col("both_sizes") - F.col("count"))).alias("jaccard"),
-        )
-        .where(F.col("jaccard") >= min_jaccard)
+
+
+def _with_leaders(heard: DataFrame, min_songs: int) -> DataFrame:
+    """Each listener with the number of `accounts` that have just their songs, and the first one."""
+    song_set = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "song_id")) for seed in (0, 1)))
+    listeners = (
+        heard.groupBy("user_id")
+        .agg(F.count("*").alias("songs"), song_set.alias("song_set"))
+        .where(F.col("songs") >= min_songs)
+    )
+    groups = listeners.groupBy("songs", "song_set").agg(
+        F.min("user_id").alias("leader"), F.count("*").alias("accounts")
     )
+    return lookup(listeners, groups, ["songs", "song_set"]).drop("song_set")
 
 
 def _buckets(heard: DataFrame, min_jaccard: float) -> DataFrame:
@@ -61,12 +69,39 @@ def _buckets(heard: DataFrame, min_jaccard: float) -> DataFrame:
     # Small sets agree on several different songs a little less often than independence suggests.
     agreement = 0.8 * min_jaccard**_BINS
     bands = ceil(log(_MISS_RATE) / log(1 - agreement))
-    place = F.xxhash64("song", "band")
+    place = F.col("place")
     firsts = (F.min(F.when(F.pmod(place, F.lit(_BINS)) == b, place)) for b in range(_BINS))
     return (
-        heard.withColumn("song", F.xxhash64("song_id"))
+        heard.select("user_id", "songs", F.xxhash64("song_id").alias("song"))
+        # With a listener's songs in one task, the copies for the bands are merged before a shuffle.
+        .repartition("user_id", F.pmod("song", F.ceil(F.col("songs") / _SONGS_PER_TASK)))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("place", F.xxhash64("song", "band"))
         .groupBy("user_id", "songs", "band")
         .agg(F.xxhash64("band", *firsts).alias("bucket"))
         .select("bucket", F.struct("songs", "user_id").alias("listener"))
     )
+
+
+def _candidates(buckets: DataFrame, min_jaccard: float) -> DataFrame:
+    """Listeners who met in a bucket and are close enough in size, the smaller as `leader`."""
+    return (
+        pairs_within(buckets, ["bucket"], "listener")
+        .where(F.col("low.songs") >= min_jaccard * F.col("high.songs"))
+        .select("low.user_id", "high.user_id", F.col("low.songs") + F.col("high.songs"))
+        .toDF("leader", "other_leader", "both_sizes")
+        .distinct()
+    )
+
+
+def _verify(candidates: DataFrame, heard: DataFrame) -> DataFrame:
+    """Look up each song of the smaller set in the larger, for `shared_songs` and `jaccard`."""
+    sought = lookup(candidates, heard.toDF("leader", "song_id"), ["leader"])
+    found = lookup(sought, heard.toDF("other_leader", "song_id"), ["other_leader", "song_id"])
+    shared = F.count("*")
+    jaccard = shared / (F.col("both_sizes") - shared)
+    return (
+        found.groupBy("leader", "other_leader", "both_sizes")
+        .agg(shared.alias("shared_songs"), jaccard.alias("jaccard"))
+        .drop("both_sizes")
+    )

@@ -4,12 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import floor_div
+from playmart.operators.unions import union_all
 from playmart.schemas import LONG, STRING, schema_of
 from playmart.sources import files
+from playmart.sources.feeds import CATALOG_FEED, LOG_FEED
+from playmart.sources.scratch import scratch_folder
 
 ARCHIVE = schema_of(file_path=STRING, line_no=LONG, line=STRING)
 
-LINES_PER_PIECE = 100_000
+LINES_PER_PIECE = 50_000
+
+
+def restore_feeds(*archives: DataFrame) -> str:
+    """Restore archived JSON files to a new scratch folder, and return it as an input root."""
+    spark = archives[0].sparkSession
+    root = scratch_folder(spark, "feeds").path
+    # A missing feed folder is an error to the readers, while an archive without files is not.
+    for feed in (CATALOG_FEED, LOG_FEED):
+        files.make_folder(spark, feed.folder(root))
+    restore_files(union_all(archives), root)
+    return root
 
 
 def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> None:

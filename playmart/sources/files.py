@@ -3,6 +3,9 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# The most input that a stream has to process again after a stop.
+BYTES_PER_BATCH = 1024**4
+
 
 def join_path(root: str, *parts: str) -> str:
     """Append names to a path or URI."""
@@ -74,6 +77,11 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for arriving files that takes every file, however old its time of modification."""
+    """A reader for arriving files that takes every file, however old its time of modification.
+
+    A backlog is worked off in batches of `files_per_batch` files, or else of `BYTES_PER_BATCH`.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)

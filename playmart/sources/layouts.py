@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from playmart import schemas
 from playmart.functions.epoch import epoch_day, utc_month, utc_year
+from playmart.functions.values import present_or_null
 
 # The folder values of one partition, for layouts that have few partitions.
 Partition = tuple[int | None, ...]
@@ -93,10 +94,20 @@ class Layout:
         derived = (StructField(f.name, f.data_type) for f in self.folders if f.derive)
         return StructType([*self.schema, *derived])
 
-    def preserves(self, columns: list[str]) -> bool:
-        """Whether these columns read back unchanged. A folder named by text loses empty text."""
+    @property
+    def text_folders(self) -> list[str]:
+        """The text columns that name a folder. Such a name cannot tell empty text from null."""
         plain = (self.schema[folder.name] for folder in self.folders if not folder.derive)
-        return columns == self.schema.names and all(f.dataType != schemas.STRING for f in plain)
+        return [field.name for field in plain if field.dataType == schemas.STRING]
+
+    def preserves(self, columns: list[str]) -> bool:
+        """Whether these columns read back unchanged."""
+        return columns == self.schema.names and not self.text_folders
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows as they would read back."""
+        lossy = {name: present_or_null(name) for name in self.text_folders}
+        return rows.select(*self.schema.names).withColumns(lossy)
 
     def folder_values(self) -> dict[str, Column]:
         """The partition columns as expressions over the table's columns."""
@@ -147,8 +158,8 @@ class Layout:
         return F.concat_ws("/", *levels)
 
 
-# Rows of a star table are distinct, and take from about 6 to 100 bytes each in Parquet.
-COMPACT_ROWS_PER_FILE = 2_000_000
+# Rows of a star table are distinct, and take from about 4 to 100 bytes each in Parquet.
+COMPACT_ROWS_PER_FILE = 2_500_000
 
 # A folder per artist and per user: fetching one is trivial, but large tables get very many files.
 KEYED = {

@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+They are removed at the end of the enclosing `scratch_scope`, or else when the application ends.
+"""
 
 import tempfile
 import uuid
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.sources import files
 
 _enclosing_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 class OwnFolder:
@@ -37,10 +40,25 @@ class OwnFolder:
         file_system, hadoop_path = files.resolve(self._spark, self.path)
         file_system.delete(hadoop_path, True)
 
+    def remove_at_exit(self) -> None:
+        """Create the folder, and `remove` it when the application ends."""
+        file_system, hadoop_path = files.resolve(self._spark, self.path)
+        file_system.mkdirs(hadoop_path)
+        file_system.deleteOnExit(hadoop_path)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in the enclosing `scratch_scope`, or else directly in the shared folder."""
-    return OwnFolder(spark, _enclosing_scope.get() or shared_folder(spark), label)
+    """A new folder in the enclosing `scratch_scope`, or else in the application's own folder."""
+    return OwnFolder(spark, _enclosing_scope.get() or _application_folder(spark), label)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        folder = OwnFolder(spark, shared, "playmart")
+        folder.remove_at_exit()
+        _application_folders[shared] = folder.path
+    return _application_folders[shared]
 
 
 @contextmanager

@@ -5,6 +5,7 @@ A table has one writer at a time.
 
 import json
 import logging
+import secrets
 from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import fits_broadcast, rows_not_in
+from playmart.operators.joins import prefilter, rows_not_in
 from playmart.sources import files
 from playmart.sources.layouts import Layout, Partition
 from playmart.sources.scratch import OwnFolder, cached
@@ -53,16 +54,18 @@ class ParquetTable:
                 rows = rows.where(F.col(folder.name).eqNullSafe(folder.value_of(wanted)))
         return rows.select(*self.layout.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions in which `rows` belong."""
+    def partitions_of(self, rows: DataFrame) -> list[Partition] | None:
+        """The partitions in which `rows` belong; None, for all, if there is a folder per key."""
         if not self.layout.has_few_partitions:
-            raise ValueError(f"{self.path} has a folder per key and can only be changed as a whole")
+            return None
         values = rows.select(*self.layout.folder_values().values())
         return [tuple(partition) for partition in values.distinct().collect()]
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, whatever its earlier layout. `rows` must not read the table."""
-        self.finish_rewrite()
+        if stage := self._stopped_rewrite():
+            self._close(stage)
+            logger.warning("gave up a stopped rewrite; its copy in %s can be removed", stage)
         with cached(rows) if self.layout.rows_per_file else nullcontext():
             self._write(rows, "overwrite")
 
@@ -79,19 +82,13 @@ class ParquetTable:
         self.finish_rewrite()
         self._write(rows, "append")
 
-    def missing(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
+    def missing(self, rows: DataFrame, partitions: Iterable[Partition] | None) -> DataFrame:
         """Those of `rows`, all of which belong in `partitions`, that are not stored yet."""
         self.finish_rewrite()
-        stored = self.read(partitions)
-        if key := self.layout.sort_by:
-            # A small delivery filters the stored rows as they are read, sparing their shuffle.
-            wanted = rows.select(F.col(key).alias("_wanted"))
-            if fits_broadcast(wanted):
-                is_wanted = F.col(key).eqNullSafe(F.col("_wanted"))
-                stored = stored.join(F.broadcast(wanted), is_wanted, "left_semi")
-        return rows_not_in(rows.select(*stored.columns), stored)
-
-    def append_missing(self, rows: DataFrame) -> list[Partition]:
+        rows = self.layout.as_stored(rows)
+        return rows_not_in(rows, prefilter(self.read(partitions), rows))
+
+    def append_missing(self, rows: DataFrame) -> list[Partition] | None:
         """Add those of the distinct `rows` that are not stored yet; a rerun adds only the rest.
 
         Returns the partitions of all `rows`, new or not, so a rerun reports the same ones.
@@ -165,6 +162,9 @@ class ParquetTable:
             self._write(rows, "overwrite")
         else:
             self._write_partitions(rows, partitions)
+        self._close(stage)
+
+    def _close(self, stage: str) -> None:
         files.rename(self.spark, f"{stage}/_READY", f"{stage}/_DONE")
 
     def _read_with_folders(self, partitions: Iterable[Partition] | None) -> DataFrame:
@@ -202,4 +202,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
         writer = self.layout.arrange(rows).write.mode(mode).partitionBy(*self.layout.folder_names)
+        # Hadoop commits every finished task that it finds under the attempt's number, also those
+        # that a killed job left behind. A number of its own keeps them out of this write.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.option("partitionOverwriteMode", overwrite_scope).parquet(self.path)

@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from playmart.events import count_listeners, is_play, sum_seconds
 from playmart.functions.epoch import DAY_MS, HOUR_MS, floor_to
-from playmart.functions.values import all_known
+from playmart.operators.distinct import FINGERPRINT, condense
 from playmart.operators.ranking import top_per_group
-from playmart.plans.star import build_songplays
+from playmart.plans.star import catalog_for, condensed_facts, fact_inputs
 from playmart.schemas import DOUBLE, LOG, LONG, STRING, schema_of
 from playmart.sources.layouts import Layout, by_day, by_month
 from playmart.sources.scratch import materialize
-from playmart.streaming.ingest import LiveSongplays
 from playmart.streaming.job import StreamJob, days_around
 
-PLAYS = Layout(LOG, by_day("ts"), sort_by="ts")
+# Of a play or fact that was seen, the jobs keep what they count and enough to recognize it again.
+PLAYS = Layout(
+    schema_of(ts=LONG, level=STRING, userId=STRING, length=DOUBLE, **FINGERPRINT), by_day("ts")
+)
+FACTS = Layout(
+    schema_of(start_time=LONG, song_id=STRING, artist_id=STRING, **FINGERPRINT),
+    by_day("start_time"),
+)
 HOURS = Layout(
     schema_of(hour_start=LONG, level=STRING, plays=LONG, listeners=LONG, seconds=DOUBLE),
     by_month("hour_start"),
@@ -29,11 +35,12 @@ class HourlyPlays(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.plays = self.table("plays", PLAYS)
+        self.plays = self.table("seen_plays", PLAYS)
         self.hours = self.table("hours", HOURS)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_play() & F.isnotnull("ts"))
+        plays = stream.where(is_play() & F.isnotnull("ts")).select(*LOG.names)
+        return condense(plays, PLAYS.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.plays.append_missing(batch.distinct())
@@ -53,20 +60,25 @@ class HourlyPlays(StreamJob):
         return self.hours.read_or_empty()
 
 
-class TrendingSongs(LiveSongplays):
+class TrendingSongs(StreamJob):
     """Plays per song in windows of 24 hours that start every six hours, from log events."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame, k: int = 5):
-        super().__init__(spark, root, catalog, layout="daily")
+        super().__init__(spark, root)
+        self.catalog = catalog.where(F.isnotnull("song_id"))
         self.k = k
+        self.facts = self.table("seen_facts", FACTS)
         self.windows = self.table("windows", WINDOWS)
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return fact_inputs(stream.where(F.isnotnull("ts")))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = build_songplays(batch, self.catalog).where(all_known("start_time", "song_id"))
+        facts = condensed_facts(batch, catalog_for(batch, self.catalog))
         # A fact lies in windows that start on its own day or on the day before.
-        start_days = days_around(self.songplays.append_missing(facts), before=1)
+        start_days = days_around(self.facts.append_missing(facts), before=1)
         slots = (
-            self.songplays.read(days_around(start_days, after=1))
+            self.facts.read(days_around(start_days, after=1))
             .groupBy(floor_to("start_time", SLIDE_MS).alias("slot"), "song_id")
             .count()
         )

@@ -7,9 +7,10 @@ from playmart import schemas
 from playmart.events import is_play
 from playmart.functions.epoch import utc_date
 from playmart.functions.jsonlines import parse_lines
+from playmart.maintenance.merges import merge_log_delivery
 from playmart.operators.unions import stack
-from playmart.plans.star import TRACK, build_songplays
-from playmart.sources.layouts import STAR_LAYOUTS, Layout, by_columns, by_month
+from playmart.plans.star import fact_inputs
+from playmart.sources.layouts import MONTHLY, Layout, by_columns, by_month
 from playmart.sources.scratch import materialize
 from playmart.streaming.job import StreamJob
 
@@ -50,17 +51,16 @@ class LogIngest(StreamJob):
 class LiveSongplays(StreamJob):
     """Appends each new fact of a stream of log events to `<root>/songplays`."""
 
-    def __init__(self, spark: SparkSession, root: str, catalog: DataFrame, layout: str = "keyed"):
+    def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         super().__init__(spark, root)
         self.catalog = catalog
-        self.songplays = self.table("songplays", STAR_LAYOUTS[layout]["songplays"])
+        self.songplays = self.table("songplays", MONTHLY["songplays"])
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        columns = ["page", "ts", "userId", "level", "sessionId", "location", "userAgent"]
-        return stream.where(is_play()).select(*TRACK, *columns)
+        return fact_inputs(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.songplays.append_missing(build_songplays(batch, self.catalog))
+        merge_log_delivery(self.songplays, batch, self.catalog)
 
     def result(self) -> DataFrame:
         """The stored fact table."""

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.sources.files import join_path
-from playmart.sources.layouts import Layout
+from playmart.sources.layouts import Layout, Partition
 from playmart.sources.scratch import scratch_scope
-from playmart.sources.tables import ParquetTable, Partition
+from playmart.sources.tables import ParquetTable
 
 
 class StreamJob(ABC):
-    """Keeps tables below `root` up to date. A job started again on the same root resumes."""
+    """Keeps tables below `root` up to date. A job started again on the same root resumes.
+
+    Different jobs use different table names, so they can share a root.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -40,7 +43,8 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.narrow(stream).writeStream.foreachBatch(apply_in_scope).trigger(**trigger)
-        return writer.option("checkpointLocation", join_path(self.root, "progress")).start()
+        progress = join_path(self.root, "_progress", type(self).__name__)
+        return writer.option("checkpointLocation", progress).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the `result`."""

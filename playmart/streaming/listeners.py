@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from playmart import events
 from playmart.events import SESSION, is_play, names_track, timed_user_events
 from playmart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, epoch_day, floor_div
-from playmart.operators.ordered import as_of, merge_spans
+from playmart.operators.ordered import as_of_within, merge_spans
 from playmart.schemas import LONG, STRING, schema_of
-from playmart.sources.layouts import Layout, by_bucket, by_day
+from playmart.sources.layouts import Layout, by_bucket, by_day, by_month
 from playmart.sources.scratch import materialize
-from playmart.sources.tables import Partition
 from playmart.streaming.job import StreamJob, days_around
 
 USER_STATES = Layout(
@@ -28,6 +27,10 @@ INSTANTS = Layout(schema_of(user_id=STRING, ts=LONG), by_day("ts"), sort_by="ts"
 SPANS = Layout(
     schema_of(user_id=STRING, start_time=LONG, end_time=LONG, plays=LONG), by_day("start_time")
 )
+LOOSE_ENDS = Layout(
+    schema_of(user_id=STRING, start_time=LONG, end_time=LONG, plays=LONG, day=LONG),
+    by_month("start_time"),
+)
 SESSION_EVENTS = Layout(
     schema_of(user_id=STRING, session_id=LONG, ts=LONG, page=STRING, artist=STRING, song=STRING),
     by_day("ts"),
@@ -58,7 +61,7 @@ class UserStates(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.users = self.table("users", USER_STATES)
+        self.users = self.table("user_states", USER_STATES)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return timed_user_events(stream).select(
@@ -94,14 +97,14 @@ class ListeningSessions(StreamJob):
     """Each user's runs of plays without a silence of over 30 minutes, from log events.
 
     A late play can extend a session or unite two, however long they are. So that this never means
-    rereading a user's history, each day's plays are cut into `pieces` on their own, and only the
-    pieces that come close to midnight are joined across days.
+    rereading a user's history, each day's plays are cut into pieces on their own. The few pieces
+    that come close to midnight are kept as `loose_ends`, and only those are joined across days.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.instants = self.table("instants", INSTANTS)
-        self.pieces = self.table("pieces", SPANS)
+        self.instants = self.table("seen_instants", INSTANTS)
+        self.loose_ends = self.table("loose_ends", LOOSE_ENDS)
         self.sessions = self.table("sessions", SPANS)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
@@ -109,39 +112,38 @@ class ListeningSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.instants.append_missing(batch.distinct())
-        self.pieces.replace_partitions(self._cut_days(self.instants.read(days)))
-        self._publish(days)
-
-    def result(self) -> DataFrame:
-        """The stored sessions, including those that may still go on."""
-        return self.sessions.read_or_empty()
-
-    @staticmethod
-    def _cut_days(instants: DataFrame) -> DataFrame:
-        spans = instants.select("user_id", "ts", "ts", F.lit(1)).toDF(*SPANS.schema.names)
-        # An hour holds a bounded number of instants, and leaves at most two spans for the day.
-        for period_ms in (HOUR_MS, DAY_MS):
-            spans = spans.withColumn("period", floor_div("start_time", period_ms))
-            spans = merge_spans(spans, ["user_id", "period"], "plays", SESSION_GAP_MS)
-        return spans
-
-    def _publish(self, days: list[Partition]) -> None:
-        """Replace the sessions of each start day that a change on one of the `days` can affect."""
+        pieces = materialize(self._cut_days(self.instants.read(days)))
         near_midnight = (F.pmod("start_time", F.lit(DAY_MS)) < SESSION_GAP_MS) | (
             F.pmod("end_time", F.lit(DAY_MS)) >= DAY_MS - SESSION_GAP_MS
         )
-        loose_ends = self.pieces.read_or_empty().where(near_midnight)
-        overnight = materialize(merge_spans(loose_ends, ["user_id"], "plays", SESSION_GAP_MS))
+        self.loose_ends.upsert(pieces.where(near_midnight), "day")
+        joined = merge_spans(self.loose_ends.read(), ["user_id"], "plays", SESSION_GAP_MS)
+        overnight = materialize(joined)
 
+        # A changed day can lengthen a session that began earlier, or swallow one of the next day.
         spanned = F.sequence(epoch_day("start_time"), epoch_day("end_time"))
         changed = F.lit([day for (day,) in days]).cast("array<long>")
         reaching = overnight.where(F.arrays_overlap(spanned, changed))
-        start_days = sorted({*days_around(days, after=1), *self.sessions.partitions_of(reaching)})
+        start_days = {*days_around(days, after=1), *self.sessions.partitions_of(reaching)}
 
-        within_day = self.pieces.read(start_days).where(~near_midnight)
+        pieces = pieces.unionByName(self._cut_days(self.instants.read(start_days - set(days))))
+        within_day = pieces.where(~near_midnight).drop("day")
         rows = within_day.unionByName(overnight.where(SPANS.belongs_in(start_days)))
         self.sessions.replace_partitions(rows, start_days)
 
+    def result(self) -> DataFrame:
+        """The stored sessions, including those that may still go on."""
+        return self.sessions.read_or_empty()
+
+    @staticmethod
+    def _cut_days(instants: DataFrame) -> DataFrame:
+        spans = instants.select("user_id", "ts", "ts", F.lit(1)).toDF(*SPANS.schema.names)
+        # An hour holds a bounded number of instants, and leaves at most two spans for the day.
+        for period, period_ms in (("hour", HOUR_MS), ("day", DAY_MS)):
+            spans = spans.withColumn(period, floor_div("start_time", period_ms))
+            spans = merge_spans(spans, ["user_id", period], "plays", SESSION_GAP_MS)
+        return spans
+
 
 class PlayFeedback(StreamJob):
     """Likes and dislikes, each tied to the last song started in the ten minutes before it.
@@ -152,7 +154,7 @@ class PlayFeedback(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = self.table("events", SESSION_EVENTS)
+        self.events = self.table("seen_session_events", SESSION_EVENTS)
         self.reactions = self.table("reactions", REACTIONS)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
@@ -165,9 +167,9 @@ class PlayFeedback(StreamJob):
         stored = self.events.read(days_around(days, before=1))
         plays = stored.where(is_play()).drop("page")
         reactions = stored.where(~is_play() & SESSION_EVENTS.belongs_in(days))
-        reactions = reactions.select(*SESSION, "ts", "page").distinct()
+        reactions = reactions.select(*SESSION, "ts", "page")
         self.reactions.replace_partitions(
-            as_of(reactions, plays, SESSION, "ts", REACTION_DELAY_MS).select(
+            as_of_within(reactions, plays, SESSION, "ts", REACTION_DELAY_MS).select(
                 *SESSION,
                 F.col("ts").alias("reaction_time"),
                 F.col("page").alias("reaction"),

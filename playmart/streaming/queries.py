@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans.queries import restored_feeds
+from playmart.sources.archive import restore_feeds
 from playmart.sources.delivery import Delivery
 from playmart.sources.feeds import LOG_FEED, stream_lines
 from playmart.sources.scratch import scratch_folder, scratch_scope
@@ -15,7 +15,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the JSON log files, and count the stored events and quarantined lines."""
     job = LogIngest(spark, _new_root(spark))
     with scratch_scope(spark):
-        input_root = restored_feeds(Delivery(spark, data_dir).log_archive)
+        input_root = restore_feeds(Delivery(spark, data_dir).log_archive)
         return job.catch_up(stream_lines(spark, input_root, LOG_FEED.pattern))
 
 

@@ -65,6 +65,7 @@ ODD_LINES = [
     '{"ts": 5} and more',
     '{"ts": 5}{"ts": 6}',
     "{'ts': 5}",
+    '{"ts":\r5, "year":\r5}\r',
     ' {"ts": "soon", "year": "long ago", "page": "NextSong", "title": "kept"} ',
     '{"ts": 1.5, "year": 99999999999999999999, "length": 7, "duration": 7}',
     '{"userId": 7, "song_id": true, "status": [1], "num_songs": {"n": 1}}',
@@ -78,6 +79,9 @@ def tables(seed: int, log_rows: int = 1_500) -> dict[str, list]:
     random = Random(seed)
     catalog, catalog_delta = _songs(random, 90), _songs(random, 25)
     log = _events(random, log_rows, catalog + catalog_delta)
+    # One song listed under two titles and played under both at once is still one fact.
+    catalog += [song(song_id="S-twice", title=title) for title in ("One", "Other")]
+    log += [event(song=title) for title in ("One", "Other")]
     closing = event(page=events.CLOSE_ACCOUNT, userId="007")
     return {
         "song_catalog": catalog,
@@ -94,7 +98,7 @@ def tables(seed: int, log_rows: int = 1_500) -> dict[str, list]:
             random,
             log[:400],
             ["log-data/2021-01-01-a.json", "log-data/2021-02-30-b.json", "log-data/c 100%.json"],
-            ["log-data/old/2021-01-02.json", "log-data/d.json.tmp", "log-data/e.json/f.json"],
+            ["log-data/try=1/2021-01-02.json", "log-data/d.json.tmp", "log-data/e.json/f.json"],
         ),
     }
 
@@ -162,7 +166,7 @@ def _spoil(random: Random, rows: list[dict]) -> list[dict]:
     return rows + random.choices(rows, k=len(rows) // 10)
 
 
-def _lines(random: Random, records: list[dict], wanted: list[str], strays: list[str]) -> list[tuple]:
+def _lines(random: Random, records: list[dict], wanted: list[str], strays: list[str]) -> list:
     def as_json(record: dict) -> str:
         finite = {k: v for k, v in record.items() if not isinstance(v, float) or math.isfinite(v)}
         return json.dumps(finite, ensure_ascii=random.random() < 0.5)
