@@ -1,11 +1,13 @@
 """The Spark session and the delivery folders that tests share."""
 
+from itertools import count
+
 import pytest
 
 from playmart.session import build_session
 from playmart.sources.scratch import scratch_scope
 from tests import awkward
-from tests.support import sample_dir
+from tests.support import Stopped, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tests run many tiny queries, for which quick compilation matters more than fast code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
@@ -51,6 +57,25 @@ def no_broadcast(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make one call of a function raise `Stopped`, after it has done its work if `after`."""
+
+    def arm(owner, name: str, call: int = 1, after: bool = False) -> None:
+        original, calls = getattr(owner, name), count(1)
+
+        def stopping(*args, **kwargs):
+            if next(calls) != call:
+                return original(*args, **kwargs)
+            if after:
+                original(*args, **kwargs)
+            raise Stopped(name)
+
+        monkeypatch.setattr(owner, name, stopping)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return sample_dir("sf0.001")

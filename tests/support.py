@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import json
 import math
 import os
 from collections import Counter
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,10 @@ TABLES = {
 NEW_YEAR = 1_609_459_200_000
 
 
+class Stopped(Exception):
+    """Stands for a job that was stopped half way."""
+
+
 def sample_dir(name: str) -> str:
     """One of the sample delivery folders."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -98,6 +104,13 @@ def catalog_of(spark: SparkSession, songs: list[dict]) -> DataFrame:
     return frame(spark, songs, schemas.CATALOG)
 
 
+def write_lines(path: Path, lines: list) -> None:
+    """Write a feed file. Dictionaries become JSON, and text is written as it is."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    path.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+
+
 def bag(rows: DataFrame | list) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -134,6 +147,11 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of a query's last stage returns."""
+    return list(bag(rows.select(F.spark_partition_id())).values())
+
+
 def data_files(folder) -> dict[str, int]:
     """The data files below a folder, with their times of modification."""
     return {
@@ -142,6 +160,11 @@ def data_files(folder) -> dict[str, int]:
     }
 
 
+def data_folders(folder) -> set[str]:
+    """The folders below a table that hold data files."""
+    return {str(Path(name).parent) for name in data_files(folder)}
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

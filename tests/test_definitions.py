@@ -6,12 +6,40 @@ from playmart.definitions import all_queries, sql_definition
 from tests.support import assert_same_table, run_sql
 
 EXACT = {name: query for name, query in all_queries().items() if sql_definition(query)}
+# Queries that loop, store tables or promise rows even when there is no input.
+WITH_EMPTY_CASE = [
+    "full_refresh",
+    "publish_compact_star",
+    "read_star_month",
+    "check_schema",
+    "check_star_keys",
+    "purge_closed_accounts",
+    "song_flow_rank",
+    "artist_identity_groups",
+    "stream_log_ingest",
+    "stream_listening_sessions",
+]
+# Queries whose plan takes another shape once the catalog is too large to broadcast.
+WITH_SALTED_PLAN = ["fact_songplays", "top_songs", "daily_load_reconciliation", "stream_songplays"]
+
+
+def check(spark, name: str, data_dir: str) -> int:
+    expected = run_sql(data_dir, sql_definition(EXACT[name]))
+    assert_same_table(EXACT[name](spark, data_dir).toArrow(), expected)
+    return expected.num_rows
 
 
-@pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_query_equals_its_sql(spark, request, folder, name):
-    data_dir, query = request.getfixturevalue(folder), EXACT[name]
-    expected = run_sql(data_dir, sql_definition(query))
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+@pytest.mark.parametrize("name", EXACT)
+def test_query_equals_its_sql(spark, request, name, folder):
+    assert check(spark, name, request.getfixturevalue(folder)) > 0
+
+
+@pytest.mark.parametrize("name", WITH_EMPTY_CASE)
+def test_query_equals_its_sql_without_input(spark, empty_dir, name):
+    check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SALTED_PLAN)
+def test_query_equals_its_sql_without_broadcasts(spark, no_broadcast, awkward_dir, name):
+    assert check(spark, name, awkward_dir) > 0
