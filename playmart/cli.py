@@ -10,10 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.definitions import all_queries
+from playmart.maintenance.compaction import compact
 from playmart.maintenance.jobs import run_erasure, run_merge
 from playmart.plans import jobs, views
 from playmart.plans.warehouse import UnfinishedOutput, Warehouse
 from playmart.quality.audits import key_report
+from playmart.schemas import STAR_TABLES
 from playmart.session import build_session
 from playmart.sources import exports, feeds
 from playmart.sources.layouts import STAR_LAYOUTS
@@ -62,8 +64,8 @@ def _build_parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default spark-submit decides")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, summary: str, run: Callable, options: ArgumentParser) -> ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary, parents=[options])
+    def add(name: str, summary: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary, parents=shared)
         command.set_defaults(run=run)
         return command
 
@@ -81,7 +83,8 @@ def _build_parser() -> ArgumentParser:
 
     sql = add("sql", "Answer SQL over the tables of a stored star.", _sql, _result_arguments())
     audit = add("audit", "Report on the keys of a stored star.", _audit, _result_arguments())
-    for command in (sql, audit):
+    tidy = add("compact", "Merge the small files of a stored star.", _compact)
+    for command in (sql, audit, tidy):
         command.add_argument("root", help="an output root of the jobs")
     sql.add_argument("statement")
 
@@ -149,6 +152,12 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     _deliver(key_report(Warehouse(spark, args.root).read_star()), args)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    for name in STAR_TABLES:
+        rewritten = compact(Warehouse(spark, args.root).table(name))
+        print(f"{name}: {len(rewritten)} partitions rewritten")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data_dir), args)
 

@@ -32,7 +32,7 @@ _PAGES = [
 
 
 def predict_churn(log: DataFrame, cutoff_ms: int) -> DataFrame:
-    """For each recent listener, the `probability` of playing nothing, and whether they `churned`."""
+    """For each recent listener, the `probability` of going silent, and whether they `churned`."""
     listeners = _snapshots(log, cutoff_ms).where(_visits("before", events.PLAY) > 0)
     return _predict(listeners, (_visits("after", events.PLAY) == 0), "churned")
 
@@ -66,7 +66,8 @@ def _snapshots(log: DataFrame, cutoff_ms: int) -> DataFrame:
     before = day < 0
 
     def visits_if(condition: Column) -> Column:
-        return F.array(*(F.sum(F.when(condition, _visits("visits", p)).otherwise(0)) for p in _PAGES))
+        counted = (F.when(condition, _visits("visits", page)).otherwise(0) for page in _PAGES)
+        return F.array(*map(F.sum, counted))
 
     return (
         days.withColumn("shift", F.explode(F.lit([0, *_TRAINING_SHIFTS])))

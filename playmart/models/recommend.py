@@ -21,11 +21,12 @@ _NO_GENRE = -1
 
 
 def recommend_songs(facts: DataFrame, cutoff_ms: int, k: int = 10) -> DataFrame:
-    """For each listener, the `k` best songs that others played before the cutoff but they did not."""
+    """For each listener, the `k` best songs that only others had played before the cutoff."""
     known = facts.where(
         (F.col("start_time") < cutoff_ms) & is_present("user_id") & F.isnotnull("song_id")
     )
-    heard = materialize(known.groupBy("user_id", "song_id").agg(F.min("artist_id").alias("artist_id")))
+    artist = F.min("artist_id").alias("artist_id")
+    heard = materialize(known.groupBy("user_id", "song_id").agg(artist))
     charts = _genre_charts(heard, communities_by_play_order(known))
     ranks = materialize(lookup(heard, charts, ["song_id"]).select("user_id", "genre", "rank"))
     tastes = _tastes(ranks, charts)

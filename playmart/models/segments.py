@@ -1,5 +1,9 @@
 """Segments of listeners by the time of day at which they listen."""
 
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +15,14 @@ from playmart.sources.scratch import materialize
 
 # Each part of the day, with its first and last UTC hour.
 DAY_PARTS = {"night": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}
+_CLUSTERS_PER_SEGMENT = 5
 
 
 def segment_listeners(plays: DataFrame, segments: int = 4, min_plays: int = 10) -> DataFrame:
-    """Each listener's share of plays in each part of the day, and their k-means `segment`.
+    """Each listener's share of plays in each part of the day, and their `segment`.
 
-    Segments are numbered from 0, from the earliest listening to the latest.
+    K-means finds small clusters, which are merged into the segments. Those are numbered from 0,
+    from the earliest listening to the latest.
     """
     hour = utc_hour("ts")
     shares = (F.count_if(hour.between(*hours)) / F.count("*") for hours in DAY_PARTS.values())
@@ -27,15 +33,43 @@ def segment_listeners(plays: DataFrame, segments: int = 4, min_plays: int = 10)
         .toDF("user_id", "plays", *DAY_PARTS)
         .where(F.col("plays") >= min_plays)
     )
-    features = array_to_vector(F.array(*DAY_PARTS))
+    features = array_to_vector(F.array(*DAY_PARTS)).alias("features")
     # Equal habits are one weighted point, so that no two clusters can start in the same place.
-    habits = listeners.groupBy(*DAY_PARTS).agg(F.count("*").alias("weight"))
-    model = fit_kmeans(habits.withColumn("features", features), list(DAY_PARTS), segments, restarts=3)
+    habits = listeners.groupBy(*DAY_PARTS).agg(F.count("*").alias("weight"), features)
+    model = fit_kmeans(habits, list(DAY_PARTS), _CLUSTERS_PER_SEGMENT * segments, steps=10)
     if model is None:
         return listeners.select("user_id", *DAY_PARTS, F.lit(0).alias("segment"))
 
-    lateness = [centre @ range(len(DAY_PARTS)) for centre in model.clusterCenters()]
-    in_order = sorted(range(len(lateness)), key=lateness.__getitem__)
-    segment = F.lit([in_order.index(cluster) for cluster in range(len(lateness))])[F.col("cluster")]
-    clustered = model.transform(listeners.withColumn("features", features))
-    return clustered.select("user_id", *DAY_PARTS, segment.alias("segment"))
+    clustered = model.transform(listeners.select("*", features))
+    totals = clustered.groupBy("cluster").agg(F.count("*"), F.array(*map(F.avg, DAY_PARTS)))
+    groups = [_Group([n], size, np.array(centre)) for n, size, centre in sorted(totals.collect())]
+    in_order = sorted(_merge_closest(groups, segments), key=_Group.lateness)
+    segment = (F.when(F.col("cluster").isin(g.clusters), n) for n, g in enumerate(in_order))
+    return clustered.select("user_id", *DAY_PARTS, F.coalesce(*segment).alias("segment"))
+
+
+@dataclass(eq=False)
+class _Group:
+    """Some k-means clusters, with the number and the mean shares of their listeners."""
+
+    clusters: list[int]
+    size: int
+    centre: np.ndarray
+
+    def lateness(self) -> float:
+        return self.centre @ np.arange(len(DAY_PARTS))
+
+
+def _merge_closest(groups: list[_Group], wanted: int) -> list[_Group]:
+    """Ward's method: keep uniting the two groups that add the least to the squared distances."""
+
+    def added_cost(pair: tuple[_Group, _Group]) -> float:
+        a, b = pair
+        return ((a.centre - b.centre) ** 2).sum() * a.size * b.size / (a.size + b.size)
+
+    while len(groups) > wanted:
+        a, b = min(combinations(groups, 2), key=added_cost)
+        centre = np.average([a.centre, b.centre], axis=0, weights=[a.size, b.size])
+        united = _Group(a.clusters + b.clusters, a.size + b.size, centre)
+        groups = [united, *(group for group in groups if group not in (a, b))]
+    return groups

@@ -7,11 +7,12 @@ any number of edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, sized_lookup
 from playmart.sources.scratch import Iterate, materialize
 
 # Steps planned as one query share the shuffle of the edges; longer plans are slow to optimize.
 _STEPS_PER_PLAN = 5
+_BYTES_PER_SCORE = 32
 _HUB = -1
 
 
@@ -48,14 +49,16 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         F.lit(0.0).alias("base"),
     )
     from_hub = initial.select(hub, "src", damping * F.col("score"), (1 - damping) * F.col("score"))
-    links = materialize(flows.union(from_hub))
+    # Links to one node lie together, so that a task adds them up before the shuffle.
+    links = materialize(flows.union(from_hub).hint("rebalance", "dst"))
 
     scores, loop = initial, Iterate()
     received = F.sum(F.col("base") + F.col("rate") * F.col("score")).alias("score")
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = loop.advance(scores)
-        scores = lookup(links, scores, ["src"]).groupBy(F.col("dst").alias("src")).agg(received)
+        passed = sized_lookup(links, scores, ["src"], size * _BYTES_PER_SCORE)
+        scores = passed.groupBy(F.col("dst").alias("src")).agg(received)
     return nodes.join(scores.withColumnRenamed("src", "id"), "id").select("node", "score")
 
 

@@ -50,6 +50,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int
+) -> DataFrame:
+    """`lookup` for the steps of a loop, which has counted its state and knows how large it is."""
+    if _broadcast_threshold(table) >= 0 and table_bytes <= MAX_BROADCAST_BYTES / 4:
+        return rows.join(F.broadcast(table), list(keys))
+    return lookup(rows, table, keys)
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -21,23 +21,15 @@ def in_stable_order(rows: DataFrame, keys: Sequence[str], count: int) -> DataFra
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
-def fit_kmeans(
-    points: DataFrame, keys: Sequence[str], k: int, restarts: int = 1, steps: int = 20
-) -> KMeansModel | None:
-    """The best of several k-means fits on `features` and `weight`; None if there are no points.
+def fit_kmeans(points: DataFrame, keys: Sequence[str], k: int, steps: int) -> KMeansModel | None:
+    """Fit k-means to `features` and `weight`; None if there are no points.
 
-    A fit that uses more of the `k` clusters is preferred, and then the one with the least cost.
-    The model writes the column `cluster`.
+    The model writes the column `cluster`. Random starts can miss a group altogether, so callers
+    ask for more clusters than they want and merge them afterwards.
     """
     count = points.count()
     if count == 0:
         return None
-    kmeans = KMeans(
-        k=k, initMode="random", maxIter=steps, tol=1e-3, weightCol="weight", predictionCol="cluster"
-    )
+    kmeans = KMeans(k=k, initMode="random", maxIter=steps, tol=1e-3, seed=0, weightCol="weight")
     with cached(in_stable_order(points, keys, count)) as training:
-        models = [kmeans.fit(training, {kmeans.seed: seed}) for seed in range(restarts)]
-        models.sort(key=lambda model: model.summary.trainingCost)
-        if restarts == 1:
-            return models[0]
-        return next((model for model in models if all(model.summary.clusterSizes)), models[0])
+        return kmeans.fit(training).setPredictionCol("cluster")

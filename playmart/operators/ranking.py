@@ -35,7 +35,8 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], /, **totals: str
     """
     amounts = {"position": F.lit(1), **{name: F.col(column) for name, column in totals.items()}}
     # Range bounds come from a sample, so they are fixed on disk before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
     # One row per shuffle partition, which bounds both this window and the broadcast.
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

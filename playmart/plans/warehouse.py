@@ -137,18 +137,15 @@ class Warehouse:
 
         def files_of(name: str) -> DataFrame:
             table = self.table(name)
-            folders = {folder.name for folder in table.layout.folders}
+            folders = table.layout.folder_names
             year, month = (F.col(p) if p in folders else F.lit(None) for p in ("year", "month"))
-            return table.read().select(
-                year.cast("long").alias("year"),
-                month.cast("int").alias("month"),
-                F.col("_metadata.file_path").alias("file"),
-            )
+            period = [year.cast("long").alias("year"), month.cast("int").alias("month")]
+            return table.data_files().select(*period, "rows")
 
         return (
             stack({name: files_of(name) for name in schemas.STAR_TABLES})
             .groupBy("table_name", "year", "month")
-            .agg(F.count("*").alias("row_count"), F.count_distinct("file").alias("file_count"))
+            .agg(F.sum("rows").alias("row_count"), F.count("*").alias("file_count"))
         )
 
     def _table(self, name: str, layout: str) -> ParquetTable:

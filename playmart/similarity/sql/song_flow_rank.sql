@@ -7,7 +7,8 @@ WITH RECURSIVE nodes AS (
     SELECT 0, song_id, leaving, size, 1 / size FROM nodes
     UNION ALL
     SELECT step + 1, song_id, leaving, size,
-           0.15 / size + 0.85 * (coalesce(passed, 0) + sum(if(leaving = 0, score, 0)) OVER () / size)
+           0.15 / size
+           + 0.85 * (coalesce(passed, 0) + sum(if(leaving = 0, score, 0)) OVER () / size)
     FROM steps
     LEFT JOIN (SELECT next_song_id, sum(score * transitions / leaving) AS passed
                FROM steps JOIN transitions USING (song_id) GROUP BY ALL)

@@ -2,12 +2,13 @@
 
 Each band shuffles the songs into a few bins and takes a listener's first song of every bin (one
 permutation hashing, Li, Owen and Zhang, 2012). Two listeners meet in a band only if they agree on
-several different songs, so a hit that everyone plays does not put everyone in one bucket.
+several different songs, so a hit that everyone plays does not put everyone in one bucket. Where
+several hits together crowd a bucket, it is split further by its listeners' rarer songs.
 """
 
 from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.values import is_present
@@ -20,6 +21,8 @@ _BINS = 3
 _MISS_RATE = 0.02
 # A listener with more songs than this is hashed by several tasks.
 _SONGS_PER_TASK = 5_000
+# Up to this many listeners, pairing a bucket up is cheaper than splitting it.
+CROWDED_ABOVE = 128
 
 
 def similar_listeners(facts: DataFrame, min_jaccard: float = 0.5, min_songs: int = 10) -> DataFrame:
@@ -36,7 +39,8 @@ def similar_listeners(facts: DataFrame, min_jaccard: float = 0.5, min_songs: int
     listeners = materialize(_with_leaders(heard, min_songs))
     leaders = listeners.where(F.col("user_id") == F.col("leader"))
     buckets = _buckets(lookup(heard, leaders.select("user_id", "songs"), ["user_id"]), min_jaccard)
-    alike = _verify(_candidates(buckets, min_jaccard), heard).where(F.col("jaccard") >= min_jaccard)
+    candidates = _candidates(materialize(buckets), heard, min_jaccard)
+    alike = _verify(candidates, heard).where(F.col("jaccard") >= min_jaccard)
     same = leaders.where(F.col("accounts") > 1).select("leader", "leader", "songs", F.lit(1.0))
 
     members = listeners.select("leader", "user_id")
@@ -83,17 +87,50 @@ def _buckets(heard: DataFrame, min_jaccard: float) -> DataFrame:
     )
 
 
-def _candidates(buckets: DataFrame, min_jaccard: float) -> DataFrame:
+def _candidates(buckets: DataFrame, heard: DataFrame, min_jaccard: float) -> DataFrame:
     """Listeners who met in a bucket and are close enough in size, the smaller as `leader`."""
+    crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > CROWDED_ABOVE))
+    calm = lookup(buckets, crowded, ["bucket"], "left_anti")
+    pairs = pairs_within(calm, ["bucket"], "listener").select("low", "high")
+    if not crowded.isEmpty():
+        crowds = lookup(buckets, crowded, ["bucket"], "left_semi").select("*", "listener.user_id")
+        pairs = pairs.union(_pairs_in_crowds(crowds, heard, min_jaccard))
     return (
-        pairs_within(buckets, ["bucket"], "listener")
-        .where(F.col("low.songs") >= min_jaccard * F.col("high.songs"))
+        pairs.where(F.col("low.songs") >= min_jaccard * F.col("high.songs"))
         .select("low.user_id", "high.user_id", F.col("low.songs") + F.col("high.songs"))
         .toDF("leader", "other_leader", "both_sizes")
         .distinct()
     )
 
 
+def _pairs_in_crowds(crowds: DataFrame, heard: DataFrame, min_jaccard: float) -> DataFrame:
+    """The listeners of a crowded bucket who also share one of their rarer songs.
+
+    This is the prefix filter of PPJoin (Xiao, Wang, Lin and Yu, 2008), and loses no similar pair.
+    At similarity t, the shared songs are at least t of the larger set and 2t / (1 + t) of the
+    smaller. So large a `share` of each set is at least as popular as the rarest shared song.
+    """
+    popularity = heard.groupBy("song_id").agg(F.floor(F.log2(F.count("*"))).alias("popularity"))
+    theirs = lookup(heard, crowds.select("user_id").distinct(), ["user_id"])
+    theirs = materialize(lookup(theirs, popularity, ["song_id"]))
+
+    # A listener has one row in this window for each doubling of popularity.
+    whole, level = Window.partitionBy("user_id"), ["user_id", "popularity"]
+    share = F.sum("count").over(whole.orderBy(F.desc("popularity"))) / F.sum("count").over(whole)
+    shares = theirs.groupBy(*level).count().select(*level, share.alias("share"))
+    rarer = lookup(theirs, shares.where(F.col("share") >= min_jaccard), level)
+    larger = materialize(lookup(crowds, rarer, ["user_id"]))
+    smaller = larger.where(F.col("share") >= 2 * min_jaccard / (1 + min_jaccard))
+
+    meeting = ["bucket", "song_id"]
+    pairs = lookup(
+        larger.select(*meeting, F.col("listener").alias("high")),
+        smaller.select(*meeting, F.col("listener").alias("low")),
+        meeting,
+    )
+    return pairs.where("low < high").select("low", "high")
+
+
 def _verify(candidates: DataFrame, heard: DataFrame) -> DataFrame:
     """Look up each song of the smaller set in the larger, for `shared_songs` and `jaccard`."""
     sought = lookup(candidates, heard.toDF("leader", "song_id"), ["leader"])

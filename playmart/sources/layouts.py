@@ -1,8 +1,8 @@
 """How tables are arranged in folders and files."""
 
-import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ class Layout:
 
     With `whole_days`, `sort_by` is a time and a day's rows are kept together, so that the files of
     a month cover different days. With `rows_per_file`, rows are counted before they are written,
-    and a partition gets one file for each full `rows_per_file`. Otherwise Spark sizes the files.
+    and a partition gets up to one file per full `rows_per_file`. Otherwise Spark sizes the files.
     """
 
     schema: StructType
@@ -140,15 +140,20 @@ class Layout:
         return placed
 
     def _one_task_per_file(self, rows: DataFrame) -> DataFrame:
-        """Give each partition a run of tasks that fits its row count, and deal its rows to them."""
-        folder = self._path_of_row()
-        runs, tasks = {}, 0
-        for path, count in rows.groupBy(folder).count().collect():
-            runs[path] = {"first": tasks, "files": max(1, count // self.rows_per_file)}
-            tasks += runs[path]["files"]
-        run = F.from_json(F.lit(json.dumps(runs)), "map<string, map<string, int>>")[folder]
-        task = run["first"] + F.pmod(F.hash(*self.schema.names), run["files"])
-        return rows.repartitionById(max(tasks, 1), task)
+        """Deal each partition's rows to as many files as its row count fills."""
+        partition = F.xxhash64(F.lit(0), *self.folder_names)
+        # The count reads the same shuffle as the rows, and lists only the few large partitions.
+        large = (
+            rows.groupBy(partition.alias("partition"))
+            .agg(F.floor(F.count("*") / self.rows_per_file).alias("files"))
+            .where(F.col("files") > 1)
+            .agg(F.map_from_entries(F.collect_list(F.struct("partition", "files"))))
+        )
+        files = F.coalesce(F.try_element_at(large.scalar(), partition), F.lit(1))
+        dealt = rows.withColumn("_file", F.pmod(F.xxhash64(*self.schema.names), files))
+        # Many small folders take long to write, so Spark must not merge their tasks by size.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return dealt.repartition(tasks, *self.folder_names, "_file").drop("_file")
 
     def _path_of_row(self) -> Column:
         levels = (
@@ -159,13 +164,13 @@ class Layout:
 
 
 # Rows of a star table are distinct, and take from about 4 to 100 bytes each in Parquet.
-COMPACT_ROWS_PER_FILE = 2_500_000
+_counted = partial(Layout, rows_per_file=2_500_000)
 
 # A folder per artist and per user: fetching one is trivial, but large tables get very many files.
 KEYED = {
-    "songs": Layout(schemas.SONGS, by_columns("year", "artist_id")),
-    "artists": Layout(schemas.ARTISTS, by_columns("artist_id")),
-    "users": Layout(schemas.USERS, by_columns("userid")),
+    "songs": _counted(schemas.SONGS, by_columns("year", "artist_id")),
+    "artists": _counted(schemas.ARTISTS, by_columns("artist_id")),
+    "users": _counted(schemas.USERS, by_columns("userid")),
     "time": Layout(schemas.TIME, by_columns("year", "month"), "start_time", whole_days=True),
     "songplays": Layout(
         schemas.SONGPLAYS, by_columns("year", "month"), "start_time", whole_days=True
@@ -174,14 +179,11 @@ KEYED = {
 
 # Few folders with large files, sorted so that Parquet statistics still find a key quickly.
 COMPACT = {
-    name: replace(layout, rows_per_file=COMPACT_ROWS_PER_FILE)
-    for name, layout in {
-        "songs": Layout(schemas.SONGS, by_columns("year"), "artist_id"),
-        "artists": Layout(schemas.ARTISTS, sort_by="artist_id"),
-        "users": Layout(schemas.USERS, sort_by="userid"),
-        "time": Layout(schemas.TIME, by_columns("year", "month"), "start_time"),
-        "songplays": Layout(schemas.SONGPLAYS, by_columns("year", "month"), "start_time"),
-    }.items()
+    "songs": _counted(schemas.SONGS, by_columns("year"), "artist_id"),
+    "artists": _counted(schemas.ARTISTS, sort_by="artist_id"),
+    "users": _counted(schemas.USERS, sort_by="userid"),
+    "time": _counted(schemas.TIME, by_columns("year", "month"), "start_time"),
+    "songplays": _counted(schemas.SONGPLAYS, by_columns("year", "month"), "start_time"),
 }
 
 # For a star that is updated often: folders only for months, and no pass to count rows.
@@ -202,8 +204,8 @@ DAILY = {
 # As above, but with a folder per moment. That is about one folder per row: small tables only.
 INSTANT = {
     **KEYED,
-    "time": Layout(schemas.TIME, by_columns("timestamp")),
-    "songplays": Layout(schemas.FACT, by_columns("start_time")),
+    "time": _counted(schemas.TIME, by_columns("timestamp")),
+    "songplays": _counted(schemas.FACT, by_columns("start_time")),
 }
 
 STAR_LAYOUTS = {

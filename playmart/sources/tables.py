@@ -7,7 +7,6 @@ import json
 import logging
 import secrets
 from collections.abc import Callable, Iterable
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +53,12 @@ class ParquetTable:
                 rows = rows.where(F.col(folder.name).eqNullSafe(folder.value_of(wanted)))
         return rows.select(*self.layout.schema.names)
 
+    def data_files(self) -> DataFrame:
+        """One row for each file that holds rows: its folder values, its `bytes` and its `rows`."""
+        size = F.col("_metadata.file_size").alias("bytes")
+        per_file = self._scan(None).groupBy(*self.layout.folder_names, "_metadata.file_path", size)
+        return per_file.agg(F.count("*").alias("rows"))
+
     def partitions_of(self, rows: DataFrame) -> list[Partition] | None:
         """The partitions in which `rows` belong; None, for all, if there is a folder per key."""
         if not self.layout.has_few_partitions:
@@ -66,8 +71,7 @@ class ParquetTable:
         if stage := self._stopped_rewrite():
             self._close(stage)
             logger.warning("gave up a stopped rewrite; its copy in %s can be removed", stage)
-        with cached(rows) if self.layout.rows_per_file else nullcontext():
-            self._write(rows, "overwrite")
+        self._write(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[Partition] = ()) -> None:
         """Replace just the partitions in which `rows` belong. `rows` must not read the table.

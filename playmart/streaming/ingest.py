@@ -10,7 +10,8 @@ from playmart.functions.jsonlines import parse_lines
 from playmart.maintenance.merges import merge_log_delivery
 from playmart.operators.unions import stack
 from playmart.plans.star import fact_inputs
-from playmart.sources.layouts import MONTHLY, Layout, by_columns, by_month
+from playmart.plans.warehouse import Warehouse
+from playmart.sources.layouts import Layout, by_columns, by_month
 from playmart.sources.scratch import materialize
 from playmart.streaming.job import StreamJob
 
@@ -49,12 +50,15 @@ class LogIngest(StreamJob):
 
 
 class LiveSongplays(StreamJob):
-    """Appends each new fact of a stream of log events to `<root>/songplays`."""
+    """Appends each new fact of a stream of log events to `<root>/songplays`.
+
+    The root may be that of a published star, whose fact table is then continued.
+    """
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         super().__init__(spark, root)
         self.catalog = catalog
-        self.songplays = self.table("songplays", MONTHLY["songplays"])
+        self.songplays = Warehouse(spark, root).table("songplays")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return fact_inputs(stream)

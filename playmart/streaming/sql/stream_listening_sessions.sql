@@ -1,5 +1,6 @@
 WITH instants AS (
-    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800000, true) AS opens
+    SELECT *,
+           coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800000, true) AS opens
     FROM (SELECT DISTINCT user_id, ts FROM user_events WHERE page = 'NextSong')
 )
 SELECT user_id, min(ts) AS start_time, max(ts) AS end_time, count(*) AS plays

@@ -127,16 +127,19 @@ def test_a_fatal_line_stops_a_job_before_it_writes(source, target):
     assert not Path(target).exists()
 
 
-def test_merging_new_files_equals_a_refresh(spark, source, target, tmp_path):
-    jobs.run_full_refresh(spark, source, target)
+@pytest.mark.parametrize("layout", ["keyed", "compact"])
+def test_merging_new_files_equals_a_refresh(spark, source, target, tmp_path, layout):
+    options = jobs.JobOptions(layout)
+    jobs.run_full_refresh(spark, source, target, options)
     write_lines(Path(source, "log-data/next.json"), [event(), event(userId="9", ts=0)])
     cli.main(["merge", source, target, "--log-pattern", "log-data/next.json"])
     write_lines(Path(source, "song-data/N/E/W/a.json"), [song(song_id="S3", title="Unlisted")])
     cli.main(["merge", source, target, "--catalog-pattern", "song-data/N/E/W/*"])
+    cli.main(["compact", target])
 
-    refreshed = jobs.run_full_refresh(spark, source, str(tmp_path / "again"))
+    refreshed = jobs.run_full_refresh(spark, source, str(tmp_path / "again"), options)
     assert contents(Warehouse(spark, target)) == contents(refreshed)
-    assert refreshed.read("songplays").count() == 4
+    assert len(data_files(f"{target}/songplays")) == 3
 
 
 def test_merging_needs_a_published_star(source, target, capsys):

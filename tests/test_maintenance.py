@@ -4,7 +4,7 @@ import pytest
 
 from playmart import schemas
 from playmart.functions.epoch import DAY_MS
-from playmart.maintenance import erasure, merges, songs, users
+from playmart.maintenance import compaction, erasure, merges, songs, users
 from playmart.plans import star
 from playmart.plans.warehouse import Warehouse
 from playmart.sources.layouts import Layout
@@ -42,6 +42,18 @@ def test_late_facts_land_in_their_month_once(spark, songplays):
     assert data_files(f"{songplays.path}/year=2020/month=11") == november
 
 
+def test_compaction_merges_small_files_and_keeps_every_row(spark, songplays):
+    delivery = log_of(spark, [event(ts=DECEMBER + 1), event(ts=None, userId="8")])
+    merges.merge_log_delivery(songplays, delivery, catalog_of(spark, [song()]))
+    rows, november = bag(songplays.read()), data_files(f"{songplays.path}/year=2020/month=11")
+
+    assert compaction.compact(songplays, small_file_bytes=10) == []
+    assert set(compaction.compact(songplays)) == {(2020, 12), (None, None)}
+    assert bag(songplays.read()) == rows and len(data_files(songplays.path)) == 3
+    assert data_files(f"{songplays.path}/year=2020/month=11") == november
+    assert compaction.compact(songplays) == []
+
+
 def test_a_second_backfill_adds_nothing(spark, songplays):
     log, delivery = log_of(spark, EVENTS), catalog_of(spark, [song(), song(title="New")])
     added = merges.backfill_catalog_delivery(songplays, log, delivery)

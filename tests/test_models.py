@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, or on structure planted in made-up plays."""
+"""Models are measured on held-out data, or on structure planted in made-up plays."""
 
 import statistics
 from collections import Counter, defaultdict
@@ -118,7 +118,8 @@ def test_propensities_do_not_see_past_the_cutoff(spark, medium_dir, predict):
 
 def test_the_forecast_beats_last_week(spark, large_dir):
     hours = queries.forecast_hourly_plays(spark, large_dir).collect()
-    counts = Counter(dict(ask(large_dir, "SELECT ts - ts % 3600000, count(*) FROM plays GROUP BY 1")))
+    sql = "SELECT ts - ts % 3600000, count(*) FROM plays GROUP BY 1"
+    counts = Counter(dict(ask(large_dir, sql)))
     starts = range(LISTENING_CUTOFF, LISTENING_CUTOFF + 2 * WEEK_MS, HOUR_MS)
     last_week = [counts[start - WEEK_MS] for start in starts[:168]] * 2
     expected = list(zip(starts, last_week, (counts[start] for start in starts)))

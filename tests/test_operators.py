@@ -119,7 +119,7 @@ def test_scan_equals_a_pass_over_each_whole_key(spark, rows):
         "min": lambda seen: min(seen, default=None),
         "max": lambda seen: max(seen, default=None),
     }
-    columns = {f"{fold}_{side}": Running(fold, F.col("v"), side) for fold in folds for side in SIDES}
+    columns = {fold + side: Running(fold, F.col("v"), side) for fold in folds for side in SIDES}
 
     def seen(key, time, side):
         return [v for k, t, v in rows if k == key and v is not None and SIDES[side](t, time)]

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -59,7 +60,8 @@ def test_listeners_by_period(spark, data_dir):
 
 def test_audience_overlap(spark, data_dir):
     sql = """SELECT artist_id, list(DISTINCT user_id) FROM songplays
-             WHERE user_id <> '' AND artist_id <> '' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 50"""
+             WHERE user_id <> '' AND artist_id <> ''
+             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 50"""
     audiences = {artist: set(users) for artist, users in ask(data_dir, sql)}
     rows = queries.approx_audience_overlap(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(audiences), 2))
@@ -122,6 +124,26 @@ def test_a_play_farm_and_pairs_at_the_threshold_are_found(spark):
     assert len(found) >= 105 + 92
 
 
+def test_buckets_crowded_by_hits_are_split_without_losing_pairs(spark, monkeypatch):
+    # Everybody plays the same seven hits. Only couples share a further song, which makes 8 of 16.
+    heard = [
+        (f"{side}{couple}", song)
+        for couple in range(300)
+        for side in "ab"
+        for song in [*"ABCDEFG", f"both{couple}", *(f"{side}{couple}-{n}" for n in range(4))]
+    ]
+    verify = Mock(wraps=lookalikes._verify)
+    monkeypatch.setattr(lookalikes, "_verify", verify)
+    pair_up = Mock(wraps=lookalikes.pairs_within)
+    monkeypatch.setattr(lookalikes, "pairs_within", pair_up)
+
+    exact = similar_pairs(heard)
+    found = bag(lookalikes.similar_listeners(frame(spark, heard, "user_id string, song_id string")))
+    assert len(exact) == 300 and found <= bag(list(exact)) and len(found) >= 285
+    assert max(bag(pair_up.call_args.args[0].select("bucket")).values()) <= lookalikes.CROWDED_ABOVE
+    assert verify.call_args.args[0].count() < math.comb(600, 2) / 2
+
+
 def test_a_sample_keeps_whole_histories(spark, data_dir):
     sql = """
         SELECT userId, count(*), count(*) FILTER (page = 'NextSong' AND EXISTS (

@@ -35,7 +35,8 @@ def test_only_the_exact_page_is_a_play(spark):
 
 def test_time_covers_unmatched_plays_and_cuts_fractions_toward_zero(spark):
     times = [NEW_YEAR, NEW_YEAR + 999, -1_500, None]
-    log = log_of(spark, [event(ts=ts, song="Unlisted") for ts in times] + [event(page="Home", ts=1)])
+    plays = [event(ts=ts, song="Unlisted") for ts in times]
+    log = log_of(spark, [*plays, event(page="Home", ts=1)])
     assert bag(star.build_time(log)) == bag(
         [
             (NEW_YEAR, "2021-01-01 00:00:00", 0, 1, 53, 1, 2021, 6),
@@ -94,7 +95,8 @@ def test_a_songplay_id_does_not_depend_on_other_rows(spark):
 
 
 def test_binding_a_view_again_replaces_it(spark):
-    catalog, sql = catalog_of(spark, [song()]), "SELECT userid FROM users JOIN log_data USING (userid)"
+    catalog = catalog_of(spark, [song()])
+    sql = "SELECT userid FROM users JOIN log_data USING (userid)"
     assert bag(views.query_star(log_of(spark, [event()]), catalog, sql)) == {("7",): 1}
     assert bag(views.query_star(log_of(spark, [event(userId="8")]), catalog, sql)) == {("8",): 1}
 

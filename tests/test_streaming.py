@@ -46,7 +46,7 @@ def feed(job, events: list[dict]):
 
 
 @pytest.mark.parametrize("job_type", QUERIES)
-def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, awkward_dir, stop_at, job_type):
+def test_disorder_and_a_stop_change_nothing(spark, tmp_path, awkward_dir, stop_at, job_type):
     events = awkward.tables(seed=1)["activity_log"]
     Random(0).shuffle(events)
     inbox = tmp_path / "inbox"
@@ -97,5 +97,6 @@ def test_a_late_play_unites_sessions_across_days(spark, tmp_path):
 def test_a_late_play_corrects_a_reaction_of_the_next_day(spark, tmp_path):
     job, reaction = PlayFeedback(spark, str(tmp_path)), ("7", 1, NEW_YEAR, LIKE)
     oldest = NEW_YEAR - 10 * MINUTE_MS
-    assert feed(job, [event(page=LIKE), event(ts=oldest - 1)]) == bag([(*reaction, None, None, None)])
+    unattributed = bag([(*reaction, None, None, None)])
+    assert feed(job, [event(page=LIKE), event(ts=oldest - 1)]) == unattributed
     assert feed(job, [event(ts=oldest)]) == bag([(*reaction, oldest, "Ann", "Alpha")])
