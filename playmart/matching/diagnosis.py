@@ -1,6 +1,7 @@
 """Why plays match no catalog song, or more than one.
 
-Plays are counted per track first, so even the most popular track enters each join as one row.
+Only the plays in question are deduplicated and counted. From then on even the most popular track is
+one row.
 """
 
 from collections.abc import Sequence
@@ -8,25 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
-from playmart.plans.star import TRACK, TRACK_NAMES, catalog_tracks
+from playmart.operators.joins import lookup, salted_lookup
+from playmart.plans.star import TRACK, TRACK_NAMES, catalog_tracks, condensed_plays
+from playmart.sources.scratch import materialize
 
 
 def count_tracks(plays: DataFrame, columns: Sequence[str] = TRACK) -> DataFrame:
-    """The number of `plays` for each distinct value of the track columns."""
-    return plays.groupBy(*columns).agg(F.count("*").alias("plays"))
+    """The number of distinct `plays` for each track among some `condensed_plays`."""
+    return plays.distinct().groupBy(*columns).agg(F.count("*").alias("plays"))
 
 
-def unmatched_tracks(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+def unmatched_tracks(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played tracks that never reach the fact table, each with the first reason why."""
     listed = catalog.withColumnsRenamed(TRACK_NAMES)
     titles = listed.select("artist", "song", F.lit(True).alias("title_known")).distinct()
     artists = listed.select("artist", F.lit(True).alias("artist_known")).distinct()
 
-    tracks = count_tracks(plays).join(
-        catalog_tracks(catalog).withColumn("track_known", F.lit(True)), TRACK, "left"
-    )
-    tracks = lookup(tracks.where(F.isnull("track_known")), titles, ["artist", "song"], "left")
+    plays = condensed_plays(log, *TRACK)
+    tracks = count_tracks(salted_lookup(plays, catalog_tracks(catalog), TRACK, "ts", "left_anti"))
+    tracks = lookup(tracks, titles, ["artist", "song"], "left")
     tracks = lookup(tracks, artists, ["artist"], "left")
     reason = (
         F.when(F.isnull("artist") | F.isnull("song") | F.isnull("length"), "missing_field")
@@ -37,9 +38,9 @@ def unmatched_tracks(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return tracks.select(*TRACK, reason.alias("reason"), "plays")
 
 
-def ambiguous_tracks(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+def ambiguous_tracks(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog tracks listed under several song ids, with the plays that each of them multiplies."""
-    ambiguous = (
+    ambiguous = materialize(
         catalog_tracks(catalog.where(F.col("song_id").isNotNull()), "song_id")
         .groupBy(*TRACK)
         .agg(
@@ -48,7 +49,9 @@ def ambiguous_tracks(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .where(F.col("song_count") > 1)
     )
-    return ambiguous.join(count_tracks(plays), TRACK, "left").select(
+    plays = condensed_plays(log, *TRACK)
+    theirs = salted_lookup(plays, ambiguous.select(*TRACK), TRACK, "ts", "left_semi")
+    return ambiguous.join(count_tracks(theirs), TRACK, "left").select(
         *(F.col(log_name).alias(name) for name, log_name in TRACK_NAMES.items()),
         "song_count",
         "song_ids",

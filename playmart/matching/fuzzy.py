@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import all_known
 from playmart.matching.diagnosis import count_tracks
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
+from playmart.plans.star import condensed_plays
 
 
-def suggest_titles(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
+def suggest_titles(log: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each unlisted title of a known artist, the artist's nearest title within `max_edits`.
 
     The distance counts insertions, deletions and substitutions between the lower-cased titles.
@@ -22,13 +23,10 @@ def suggest_titles(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) ->
     """
     named = ["artist", "song"]
     listed = catalog.withColumnRenamed("artist_name", "artist")
-    known = listed.select("artist", F.col("title").alias("song"), F.lit(True).alias("known"))
-    typed = (
-        count_tracks(plays.where(all_known(*named)), named)
-        .join(known.distinct(), named, "left")
-        .where(F.isnull("known"))
-        .select(*named, "plays", F.lower("song").alias("text"))
-    )
+    known = listed.select("artist", F.col("title").alias("song")).distinct()
+    plays = condensed_plays(log, *named).where(all_known(*named))
+    unlisted = salted_lookup(plays, known, named, "ts", "left_anti")
+    typed = count_tracks(unlisted, named).withColumn("text", F.lower("song"))
     titles = (
         listed.where(all_known("artist", "title", "song_id"))
         .groupBy("artist", F.lower("title").alias("listed_text"))

@@ -8,13 +8,13 @@ from playmart.functions.values import all_known, is_finite
 from playmart.matching.diagnosis import count_tracks
 from playmart.operators.ordered import Running, scan
 from playmart.operators.unions import union_all
-from playmart.plans.star import TRACK, catalog_tracks
+from playmart.plans.star import TRACK, catalog_tracks, condensed_plays
 from playmart.sources.scratch import materialize
 
 _SLICE_SECONDS = 4
 
 
-def match_leniently(plays: DataFrame, catalog: DataFrame, max_seconds: float = 2.0) -> DataFrame:
+def match_leniently(log: DataFrame, catalog: DataFrame, max_seconds: float = 2.0) -> DataFrame:
     """Give each fully named track that was played the one catalog song nearest in duration.
 
     Names and titles are compared in Unicode form NFC, lower-cased and with single spaces. Ties go
@@ -24,7 +24,7 @@ def match_leniently(plays: DataFrame, catalog: DataFrame, max_seconds: float = 2
     its nearest listed neighbour on either side. A title with very many versions therefore costs a
     sort, not a comparison of every version with every play.
     """
-    played = count_tracks(plays.where(all_known(*TRACK)))
+    played = count_tracks(condensed_plays(log, *TRACK).where(all_known(*TRACK)))
     listed = catalog_tracks(catalog.where(all_known("song_id") & is_finite("duration")), "song_id")
     keys = {f"{n}_key": fold_case_and_spacing(compose_unicode(n)) for n in ("artist", "song")}
     tracks = materialize(union_all([played, listed]).withColumns(keys))

@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.matching import diagnosis, fuzzy, lenient
-from playmart.plans.star import TRACK, select_plays
 from playmart.sources.delivery import Delivery
 
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was played but never reaches the fact table, and why."""
     data = Delivery(spark, data_dir)
-    return diagnosis.unmatched_tracks(select_plays(data.log, *TRACK), data.catalog)
+    return diagnosis.unmatched_tracks(data.log, data.catalog)
 
 
 def ambiguous_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries that matching cannot tell apart, and the plays that they multiply."""
     data = Delivery(spark, data_dir)
-    return diagnosis.ambiguous_tracks(select_plays(data.log, *TRACK), data.catalog)
+    return diagnosis.ambiguous_tracks(data.log, data.catalog)
 
 
 def match_plays_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalog song for each played track, forgiving spelling variants and two seconds."""
     data = Delivery(spark, data_dir)
-    return lenient.match_leniently(select_plays(data.log, *TRACK), data.catalog)
+    return lenient.match_leniently(data.log, data.catalog)
 
 
 def match_titles_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intended catalog song for titles with up to two typing errors."""
     data = Delivery(spark, data_dir)
-    return fuzzy.suggest_titles(select_plays(data.log, "artist", "song"), data.catalog)
+    return fuzzy.suggest_titles(data.log, data.catalog)

@@ -23,8 +23,8 @@ def condense(rows: DataFrame, keep: Collection[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in keep]
     # Spark's hash passes over nulls, so which values are null is hashed too.
     parts = [*map(F.col, others), *map(F.isnull, others)]
-    halves = {name: F.xxhash64(F.lit(seed), *parts) for seed, name in enumerate(FINGERPRINT)}
-    return rows.withColumns(halves).drop(*others)
+    halves = (F.xxhash64(F.lit(seed), *parts).alias(name) for seed, name in enumerate(FINGERPRINT))
+    return rows.select(*(name for name in rows.columns if name in keep), *halves)
 
 
 def distinct_then_select(rows: DataFrame, *columns: str) -> DataFrame:

@@ -68,6 +68,11 @@ def build_plays(log: DataFrame) -> DataFrame:
     return log.where(is_play()).distinct()
 
 
+def condensed_plays(log: DataFrame, *columns: str) -> DataFrame:
+    """The play rows with `ts`, `columns` and a fingerprint of the others, repeats included."""
+    return condense(log.where(is_play()), ["ts", *columns])
+
+
 def select_plays(log: DataFrame, *columns: str) -> DataFrame:
     """Some columns of `build_plays`, without shuffling the others."""
     return distinct_then_select(log.where(is_play()), *columns)
@@ -108,9 +113,9 @@ def build_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def condensed_facts(log: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
-    """One row per fact with its time, song, artist and `columns`, and a fingerprint of the rest."""
+    """One row per fact with some of its eight own `columns`, and a fingerprint of the others."""
     plays = condense(_play_side(log), [*TRACK, "start_time", *columns])
-    return _with_songs(plays, catalog).distinct()
+    return condense(_with_songs(plays, catalog), columns).distinct()
 
 
 def select_facts(log: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:

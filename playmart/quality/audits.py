@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from playmart.events import SESSION, in_session, is_play, user_events
 from playmart.functions.epoch import utc_date
 from playmart.functions.values import present_or_null
-from playmart.operators.distinct import condense
+from playmart.operators.distinct import distinct_then_select
 from playmart.operators.joins import salted_lookup
 from playmart.operators.ordered import missing_runs
 from playmart.operators.unions import stack, union_all
-from playmart.plans.star import TRACK, Star, catalog_tracks, select_facts
+from playmart.plans.star import TRACK, Star, catalog_tracks, condensed_plays, select_facts
 
 # For each dimension: its key, and the fact column that refers to it.
 DIMENSION_KEYS = {
@@ -68,8 +68,8 @@ def key_report(star: Star) -> DataFrame:
 def reconcile_by_day(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each UTC day, the number of rows at each step from the raw log to the fact table."""
     listed = catalog_tracks(catalog).withColumn("listed", F.lit(True))
-    plays = condense(log.where(is_play()), ["ts", *TRACK])
-    plays = salted_lookup(plays, listed, TRACK, "ts", "left").distinct()
+    plays = salted_lookup(condensed_plays(log, *TRACK), listed, TRACK, "ts", "left")
+    plays = distinct_then_select(plays, "ts", "listed")
     day = utc_date("ts").alias("day")
     steps = union_all(
         [

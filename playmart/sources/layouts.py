@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from playmart import schemas
-from playmart.functions.epoch import epoch_day, utc_month, utc_year
+from playmart.functions.epoch import DAY_MS, epoch_day, utc_month, utc_year
 from playmart.functions.values import present_or_null
 
 # The folder values of one partition, for layouts that have few partitions.
@@ -19,6 +20,9 @@ Partition = tuple[int | None, ...]
 _BOUNDED_FOLDERS = ("year", "month", "epoch_day", "bucket", "batch")
 # The folder value that Spark writes for null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Rows that are more scattered than this, or beyond any date, are looked for in all files.
+_MAX_DAY_RANGES = 64
+_MAX_DAY = 2**31
 
 
 @dataclass(frozen=True)
@@ -124,6 +128,19 @@ class Layout:
         """Whether a row belongs in one of the `partitions`."""
         return self._path_of_row().isin([self.path_of(partition) for partition in partitions])
 
+    def near(self, rows: DataFrame) -> Column:
+        """A test that any stored copy of `rows` passes, by which a scan can skip whole files."""
+        if not self.whole_days:
+            return F.lit(True)
+        time = F.col(self.sort_by)
+        days = {day for (day,) in rows.select(epoch_day(time)).dropna().distinct().collect()}
+        firsts = sorted(day for day in days if day - 1 not in days)
+        lasts = sorted(day for day in days if day + 1 not in days)
+        if len(firsts) > _MAX_DAY_RANGES or any(abs(day) > _MAX_DAY for day in days):
+            return F.lit(True)
+        ranges = (time.between(a * DAY_MS, (b + 1) * DAY_MS - 1) for a, b in zip(firsts, lasts))
+        return reduce(or_, ranges, time.isNull())
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows with their folder values, spread over tasks and sorted for writing."""
         placed = rows.select(*self.schema.names).withColumns(self.folder_values())
@@ -150,7 +167,7 @@ class Layout:
             .agg(F.map_from_entries(F.collect_list(F.struct("partition", "files"))))
         )
         files = F.coalesce(F.try_element_at(large.scalar(), partition), F.lit(1))
-        dealt = rows.withColumn("_file", F.pmod(F.xxhash64(*self.schema.names), files))
+        dealt = rows.withColumn("_file", F.spark_partition_id() % files)
         # Many small folders take long to write, so Spark must not merge their tasks by size.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return dealt.repartition(tasks, *self.folder_names, "_file").drop("_file")

@@ -90,7 +90,8 @@ class ParquetTable:
         """Those of `rows`, all of which belong in `partitions`, that are not stored yet."""
         self.finish_rewrite()
         rows = self.layout.as_stored(rows)
-        return rows_not_in(rows, prefilter(self.read(partitions), rows))
+        stored = self.read(partitions).where(self.layout.near(rows))
+        return rows_not_in(rows, prefilter(stored, rows))
 
     def append_missing(self, rows: DataFrame) -> list[Partition] | None:
         """Add those of the distinct `rows` that are not stored yet; a rerun adds only the rest.

@@ -17,10 +17,7 @@ from playmart.streaming.job import StreamJob, days_around
 PLAYS = Layout(
     schema_of(ts=LONG, level=STRING, userId=STRING, length=DOUBLE, **FINGERPRINT), by_day("ts")
 )
-FACTS = Layout(
-    schema_of(start_time=LONG, song_id=STRING, artist_id=STRING, **FINGERPRINT),
-    by_day("start_time"),
-)
+FACTS = Layout(schema_of(start_time=LONG, song_id=STRING, **FINGERPRINT), by_day("start_time"))
 HOURS = Layout(
     schema_of(hour_start=LONG, level=STRING, plays=LONG, listeners=LONG, seconds=DOUBLE),
     by_month("hour_start"),
@@ -74,7 +71,7 @@ class TrendingSongs(StreamJob):
         return fact_inputs(stream.where(F.isnotnull("ts")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = condensed_facts(batch, catalog_for(batch, self.catalog))
+        facts = condensed_facts(batch, catalog_for(batch, self.catalog), "start_time", "song_id")
         # A fact lies in windows that start on its own day or on the day before.
         start_days = days_around(self.facts.append_missing(facts), before=1)
         slots = (

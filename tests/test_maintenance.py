@@ -16,6 +16,7 @@ from tests.support import (
     catalog_of,
     data_files,
     event,
+    final_plan,
     frame,
     log_of,
     song,
@@ -42,6 +43,21 @@ def test_late_facts_land_in_their_month_once(spark, songplays):
     assert data_files(f"{songplays.path}/year=2020/month=11") == november
 
 
+def test_a_merge_asks_the_stored_files_for_the_delivered_days_only(spark, configure, songplays):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    delivery = log_of(spark, [event(ts=DECEMBER + 5)])
+    facts = star.build_songplays(delivery, catalog_of(spark, [song()]))
+    missing = songplays.missing(facts, [(2020, 12)])
+    assert f"GreaterThanOrEqual(start_time,{DECEMBER})" in final_plan(missing)
+
+
+def test_times_beyond_any_calendar_are_merged_once(spark, songplays):
+    delivery = log_of(spark, [event(ts=2**63 - 1), event(ts=-(2**63))])
+    for _ in range(2):
+        merges.merge_log_delivery(songplays, delivery, catalog_of(spark, [song()]))
+    assert songplays.read().count() == 5
+
+
 def test_compaction_merges_small_files_and_keeps_every_row(spark, songplays):
     delivery = log_of(spark, [event(ts=DECEMBER + 1), event(ts=None, userId="8")])
     merges.merge_log_delivery(songplays, delivery, catalog_of(spark, [song()]))

@@ -1,6 +1,7 @@
 """The meaning of the five tables, on rows that are easy to get wrong, and the plans behind them."""
 
 import math
+import re
 from datetime import date
 
 import pytest
@@ -112,5 +113,5 @@ def test_the_fact_plan_filters_and_prunes_at_the_source(spark, configure, small_
 def test_reports_shuffle_neither_tracks_nor_user_agents(spark, small_dir):
     data = Delivery(spark, small_dir)
     plan = final_plan(star.select_facts(data.log, data.catalog, "song_id"))
-    (shuffle,) = (line for line in plan.splitlines() if "Exchange" in line and "start_time" in line)
+    (shuffle,) = re.findall(r"Exchange hashpartitioning.*fingerprint.*", plan)
     assert "user_agent" not in shuffle and "length" not in shuffle
