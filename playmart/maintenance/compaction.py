@@ -1,8 +1,10 @@
 """Merging the small files that incremental loads and streams leave behind."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
-from playmart.sources.layouts import Partition
+from playmart.sources.layouts import ROWS_PER_FILE, Partition
 from playmart.sources.tables import ParquetTable
 
 SMALL_FILE_BYTES = 4 * 1024**2
@@ -25,5 +27,6 @@ def compact(table: ParquetTable, small_file_bytes: int = SMALL_FILE_BYTES) -> li
         .where((F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes))
     )
     partitions = [tuple(partition) for partition in fragmented.select(*folders).collect()]
-    table.rewrite(table.read(partitions), partitions)
+    counted = replace(table, layout=replace(table.layout, rows_per_file=ROWS_PER_FILE))
+    counted.rewrite(table.read(partitions), partitions)
     return partitions

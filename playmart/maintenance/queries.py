@@ -62,12 +62,18 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's free and paid periods."""
+    """Each user's free and paid periods.
+
+    Exactly one period is valid at any moment since the user's first event, unlike in `dim_users`.
+    """
     return users.level_history(Delivery(spark, data_dir).log)
 
 
 def artists_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist dimension reduced to one row per artist."""
+    """The artist dimension reduced to one row per artist.
+
+    Unlike `dim_artists`, it can be joined to the facts without counting any of them twice.
+    """
     return songs.resolve_artists(Delivery(spark, data_dir).catalog)
 
 

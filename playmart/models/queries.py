@@ -46,7 +46,10 @@ def forecast_hourly_plays(
 
 
 def impute_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated release year for every song."""
+    """An estimated release year for every song.
+
+    About an eighth of the known years are held out, so that the result shows its own error.
+    """
     return release_years.impute_release_years(Delivery(spark, data_dir).catalog)
 
 

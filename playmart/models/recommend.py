@@ -8,6 +8,7 @@ songs are found exactly from the first gaps in each genre's chart, without scori
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.events import SESSION
 from playmart.functions.values import is_present
 from playmart.models.genres import communities_by_play_order
 from playmart.operators.joins import lookup
@@ -22,8 +23,10 @@ _NO_GENRE = -1
 
 def recommend_songs(facts: DataFrame, cutoff_ms: int, k: int = 10) -> DataFrame:
     """For each listener, the `k` best songs that only others had played before the cutoff."""
-    known = facts.where(
-        (F.col("start_time") < cutoff_ms) & is_present("user_id") & F.isnotnull("song_id")
+    known = materialize(
+        facts.where(F.col("start_time") < cutoff_ms)
+        .where(is_present("user_id") & F.isnotnull("song_id"))
+        .select(*SESSION, "start_time", "song_id", "artist_id")
     )
     artist = F.min("artist_id").alias("artist_id")
     heard = materialize(known.groupBy("user_id", "song_id").agg(artist))

@@ -69,22 +69,22 @@ def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The song dimension."""
+    """The song dimension: each distinct song record, so an id with two variants has two rows."""
     return star.build_songs(Delivery(spark, data_dir).catalog)
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist dimension."""
+    """The artist dimension: each distinct combination of an artist id, a name and a home."""
     return star.build_artists(Delivery(spark, data_dir).catalog)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user dimension, from events of every page."""
+    """The user dimension: each distinct name, gender and level of a user, seen on any page."""
     return star.build_users(Delivery(spark, data_dir).log)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension, in UTC."""
+    """The time dimension: UTC calendar parts of each millisecond in which a song was played."""
     return star.build_time(Delivery(spark, data_dir).log)
 
 
@@ -132,7 +132,7 @@ def join_plays_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The song-play fact table."""
+    """The fact table: each distinct play with each song of the same artist, title and duration."""
     data = Delivery(spark, data_dir)
     return star.build_songplays(data.log, data.catalog)
 

@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A small shuffle often feeds slow work, such as writing many folders; idle cores should help.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Beyond 2,000 shuffle partitions Spark reports only the average block size, which hides a
     # hot key from the skew join. This keeps exact sizes for blocks over five times the median.
     "spark.shuffle.accurateBlockSkewedFactor": "5",

@@ -11,12 +11,18 @@ from playmart.sources.tables import ParquetTable
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every artist's estimated monthly listeners."""
+    """Every artist's estimated monthly listeners.
+
+    Small audiences are counted almost exactly, and large ones with a standard error of 1.6%.
+    """
     return audiences.monthly_artist_listeners(join_plays_catalog(spark, data_dir))
 
 
 def approx_listener_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily audiences of the log, fold in the delta, and estimate every period from them."""
+    """Store daily audiences of the log, fold in the delta, and estimate every period from them.
+
+    No period needs the log again, and redelivered rows inflate nothing. The standard error is 0.8%.
+    """
     data = Delivery(spark, data_dir)
     table = ParquetTable(spark, scratch_folder(spark, "audiences").path, audiences.DAILY_AUDIENCES)
     audiences.add_daily_audiences(table, data.log)
@@ -25,23 +31,35 @@ def approx_listener_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated listeners in common for each pair of the 50 most played artists."""
+    """Estimated listeners in common for each pair of the 50 most played artists.
+
+    The artists are chosen exactly. The standard error is below 1% of a pair's combined audience.
+    """
     data = Delivery(spark, data_dir)
     return audiences.audience_overlap(select_facts(data.log, data.catalog, "user_id", "artist_id"))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of session duration in each week."""
+    """The estimated median and tail of session duration in each week.
+
+    Each value is a real duration, whose rank is off by at most 0.05% of the week's sessions.
+    """
     return distributions.session_duration_quantiles(Delivery(spark, data_dir).log)
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracks that dominate the raw log, with estimated counts."""
+    """The tracks that dominate the raw log, with estimated counts.
+
+    Every track with at least one in 500 play rows is listed. These are the keys that skew a load.
+    """
     return distributions.heavy_tracks(Delivery(spark, data_dir).log)
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that play nearly the same songs."""
+    """Pairs of accounts that play nearly the same songs.
+
+    They point to shared playlists or play farms. About one pair in 50 at the threshold is missed.
+    """
     return lookalikes.similar_listeners(join_plays_catalog(spark, data_dir))
 
 

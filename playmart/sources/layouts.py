@@ -181,7 +181,8 @@ class Layout:
 
 
 # Rows of a star table are distinct, and take from about 4 to 100 bytes each in Parquet.
-_counted = partial(Layout, rows_per_file=2_500_000)
+ROWS_PER_FILE = 2_500_000
+_counted = partial(Layout, rows_per_file=ROWS_PER_FILE)
 
 # A folder per artist and per user: fetching one is trivial, but large tables get very many files.
 KEYED = {

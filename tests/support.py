@@ -141,10 +141,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(ours) == len(theirs)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended with, for a query that has run."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
-    """Run a query and return the physical plan that adaptive execution ended with."""
+    """Run a query and return its `executed_plan`."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(rows)
 
 
 def rows_per_task(rows: DataFrame) -> list[int]:

@@ -1,9 +1,13 @@
-"""Every exact query returns what its plain SQL definition returns."""
+"""Every exact query returns what its plain SQL returns, without cross joins or per-row Python."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from playmart.definitions import all_queries, sql_definition
-from tests.support import assert_same_table, run_sql
+from playmart.sources.scratch import scratch_scope
+from tests.support import assert_same_table, executed_plan, run_sql
 
 EXACT = {name: query for name, query in all_queries().items() if sql_definition(query)}
 # Queries that loop, store tables or promise rows even when there is no input.
@@ -25,14 +29,28 @@ WITH_SALTED_PLAN = ["fact_songplays", "top_songs", "daily_load_reconciliation",
 
 def check(spark, name: str, data_dir: str) -> int:
     expected = run_sql(data_dir, sql_definition(EXACT[name]))
-    assert_same_table(EXACT[name](spark, data_dir).toArrow(), expected)
+    with scratch_scope(spark):
+        result = EXACT[name](spark, data_dir)
+        assert_same_table(result.toArrow(), expected)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", executed_plan(result))
     return expected.num_rows
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_sql(spark, request, name, folder):
-    assert check(spark, name, request.getfixturevalue(folder)) > 0
+@pytest.fixture(scope="class", params=["medium_dir", "awkward_dir"])
+def checks(spark, request):
+    """The checks of all selected queries on one folder. Small queries finish sooner together."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if "checks" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, name, data_dir) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("name", EXACT)
+    def test_query_equals_its_sql(self, checks, name):
+        assert checks[name].result() > 0
 
 
 @pytest.mark.parametrize("name", WITH_EMPTY_CASE)

@@ -3,6 +3,7 @@
 The broken line in the log is made up for the tests.
 """
 
+import re
 from pathlib import Path
 
 import pytest
@@ -180,6 +181,11 @@ def test_streams_share_an_output_root(spark, source, target):
     assert spark.read.parquet(f"{target}/events").count() == 4
 
 
+def test_every_named_query_is_documented():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(all_queries())
+
+
 def test_named_queries_are_listed_and_run(small_dir, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

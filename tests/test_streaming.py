@@ -67,6 +67,12 @@ def test_disorder_and_a_stop_change_nothing(spark, tmp_path, awkward_dir, stop_a
     assert_same_table(run().toArrow(), run_sql(awkward_dir, sql_definition(QUERIES[job_type])))
 
 
+def test_a_delivered_log_may_be_a_folder_of_files(spark, tmp_path):
+    log = log_of(spark, [event(userId=str(user)) for user in range(5)])
+    log.repartition(3).write.parquet(str(tmp_path / "activity_log.parquet"))
+    assert queries.stream_user_state(spark, str(tmp_path)).count() == 5
+
+
 def test_ingest_resumes_and_keeps_broken_lines(spark, tmp_path, stop_at):
     job = LogIngest(spark, str(tmp_path / "out"))
     # The broken lines are made up for the test.
