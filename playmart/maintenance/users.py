@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.events import timed_user_events
 from playmart.functions.epoch import HOUR_MS
-from playmart.operators.ordered import Running, scan
+from playmart.operators.ordered import Running, scan, with_previous
 from playmart.schemas import LONG, STRING, WAREHOUSE_NAMES, schema_of
 from playmart.sources.layouts import Layout, by_bucket
 from playmart.sources.scratch import materialize
@@ -70,9 +70,8 @@ def level_history(log: DataFrame) -> DataFrame:
         .groupBy("user_id", "ts")
         .agg(F.max("level").alias("level"))
     )
-    previous = Running("max", F.struct("ts", "level"), "before")
     changes = materialize(
-        scan(instants, ["user_id"], "ts", HOUR_MS, previous=previous)
+        with_previous(instants, ["user_id"], "ts", HOUR_MS)
         .where(~F.col("level").eqNullSafe(F.col("previous.level")))
         .select("user_id", "level", F.col("ts").alias("valid_from"))
     )

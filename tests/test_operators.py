@@ -137,6 +137,16 @@ def test_scan_spreads_a_hot_key(fixed_partitions, skewed):
     assert max(rows_per_task(scanned.where("n > 0"))) < 5_500
 
 
+def test_every_row_of_a_hot_key_meets_its_predecessor_without_a_join(fixed_partitions, skewed):
+    last, expected = {}, []
+    for number, key in sorted(skewed.collect()):
+        expected.append((key, number, last.get(key)))
+        last[key] = (number,)
+    linked = ordered.with_previous(skewed, ["key"], "id", 100)
+    assert bag(linked) == bag(expected)
+    assert "Join" not in final_plan(linked) and max(rows_per_task(linked)) < 5_500
+
+
 @pytest.mark.parametrize("max_age", [None, HOUR_MS])
 def test_as_of_finds_the_latest_event(spark, max_age):
     random = Random(1)
