@@ -74,6 +74,8 @@ def _candidates(points: DataFrame, wanted: int, max_metres: int) -> DataFrame:
         probes = probes.withColumn(f"cell_{axis}", F.explode(touched))
 
     targets = placed.select(*_CELL, F.struct(*_POINT, *_AXES, "residents").alias("other"))
+    # Spark's size estimate overlooks the copy for each grid, so it must not pick a broadcast.
+    targets = targets.hint("merge")
     metres = great_circle_metres(*_POINT, "other.latitude", "other.longitude")
     return (
         lookup(probes, targets, _CELL)
