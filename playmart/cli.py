@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.definitions import all_queries
@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (FileExistsError, FileNotFoundError, UnfinishedOutput, AnalysisException) as error:
+    except (FileExistsError, FileNotFoundError, UnfinishedOutput, PySparkException) as error:
         parser.exit(1, f"playmart: {error}\n")
 
 

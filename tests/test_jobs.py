@@ -122,9 +122,10 @@ def test_a_rerun_completes_a_stopped_refresh(spark, source, target, stop_at, if_
     assert_complete(jobs.run_full_refresh(spark, source, target, options))
 
 
-def test_a_fatal_line_stops_a_job_before_it_writes(source, target):
-    with pytest.raises(Exception, match="bad line in log-data"):
+def test_a_fatal_line_stops_a_job_before_it_writes(source, target, capsys):
+    with pytest.raises(SystemExit):
         cli.main(["refresh", source, target, "--bad-lines", "fail"])
+    assert "bad line in log-data" in capsys.readouterr().err
     assert not Path(target).exists()
 
 

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions.epoch import HOUR_MS, MINUTE_MS, WEEK_MS, midnight_ms
-from playmart.models import forecast, genres, propensity, queries, release_years, segments
+from playmart.models import (
+    forecast,
+    genres,
+    propensity,
+    queries,
+    recommend,
+    release_years,
+    segments,
+)
 from playmart.sources.delivery import Delivery
 from tests.support import ask, bag, catalog_of, event, frame, log_of, song
 
@@ -91,6 +99,13 @@ def test_recommendations_run_out_with_the_catalog(spark, awkward_dir):
     assert min(map(len, recommended.values())) < 10 == max(map(len, recommended.values()))
 
 
+def test_recommendations_depend_neither_on_later_plays_nor_on_row_order(planted_facts):
+    cutoff = 6 * MINUTE_MS
+    past = planted_facts.where(F.col("start_time") < cutoff).repartition(3)
+    whole, cut = (bag(recommend.recommend_songs(facts, cutoff)) for facts in (planted_facts, past))
+    assert whole == cut and len(whole) == 90 * 10
+
+
 @pytest.mark.parametrize(("name", "least_area"), [("predict_churn", 0.7), ("predict_upgrade", 0.6)])
 def test_propensities_rank_what_happened_later(spark, large_dir, name, least_area):
     result = getattr(queries, name)(spark, large_dir)
