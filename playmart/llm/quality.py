@@ -68,8 +68,8 @@ def judge_documents(
     proposes = F.pmod(F.xxhash64("doc_id"), F.lit(risk.folds)) == 0
 
     worst = _worst_rule(propose_cutoffs(labelled.where(proposes), risk.loss_ratio))
-    holdout = labelled.where(~proposes & F.col("good")).select("stratum", worst["excess"])
-    slacks, pooled_slack = certify_slacks(holdout.toDF("stratum", "excess"), risk)
+    holdout = labelled.where(~proposes).select("stratum", "good", worst["excess"].alias("excess"))
+    slacks, pooled_slack = certify_slacks(holdout, risk)
 
     fails_rule = worst["excess"] > F.coalesce("slack", F.lit(pooled_slack))
     rejected = F.when(F.col("base_failed"), False).otherwise(fails_rule)
@@ -94,7 +94,7 @@ def text_signals(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     rows = documents.select("doc_id", F.to_json(F.array(stratum)).alias("stratum"), whole_text())
     split = rows.withColumns(
         {
-            "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
+            "words": F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
         }
     )
@@ -108,7 +108,9 @@ def text_signals(documents: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
     }
-    signals = split.withColumn("triples", _sorted_triples(words)).select(
+    # Each array is a column of its own, since Spark would compute an inlined one for every element.
+    keyed = split.withColumn("keys", _triple_keys(words))
+    signals = keyed.withColumn("triples", _suspect_triples(words, F.col("keys"))).select(
         "doc_id", "stratum", *(count.cast("long").alias(name) for name, count in counts.items())
     )
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -137,30 +139,36 @@ def propose_cutoffs(labelled: DataFrame, loss_ratio: float) -> dict[str, float]:
 
 
 def certify_slacks(holdout: DataFrame, risk: Risk) -> tuple[DataFrame, int]:
-    """The least certified `slack` of each large `stratum`, and that of all others together.
+    """The best certified `slack` of each large `stratum`, and that of all others together.
 
-    `holdout` has the `excess` of good documents, which are rejected when it is above the slack.
-    Less slack only rejects more, so testing from loose to tight and stopping at the first failure
-    needs no correction within a stratum.
+    A document of the `holdout` is `good` or not, and is rejected if its `excess` is above the
+    slack. Less slack only rejects more, so testing from loose to tight and stopping at the first
+    failure needs no correction within a stratum. Any slack before that stop may then be chosen.
     """
-    histogram = materialize(holdout.groupBy("stratum", "excess").count())
-    sizes = histogram.groupBy("stratum").agg(F.sum("count").alias("size"))
+    counts = F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+    histogram = materialize(holdout.groupBy("stratum", "excess").agg(*counts))
+    sizes = histogram.groupBy("stratum").agg(F.sum("good").alias("size"))
     level = (1 - risk.confidence) / (sizes.count() + 1)
     least_size = math.log(level) / math.log1p(-risk.max_false_rejection)
     pooled = (
         lookup(histogram, sizes, ["stratum"])
         .groupBy(F.when(F.col("size") >= least_size, F.col("stratum")).alias("stratum"), "excess")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     )
     downward = Window.partitionBy("stratum").orderBy(F.desc("excess"))
-    tails = pooled.withColumn("at_least", F.sum("count").over(downward))
-    limits = tails.groupBy("stratum").agg(
-        F.collect_list(F.struct("excess", "at_least")).alias("tail"),
-        tolerated_rejections(F.sum("count"), risk.max_false_rejection, level).alias("tolerated"),
+    lost, caught = (F.sum(name).over(downward) - F.col(name) for name in ("good", "bad"))
+    option = F.struct((risk.loss_ratio * lost - caught).alias("cost"), "excess", lost.alias("lost"))
+    strata = (
+        pooled.withColumn("option", option)
+        .groupBy("stratum")
+        .agg(
+            F.collect_list("option").alias("options"),
+            tolerated_rejections(F.sum("good"), risk.max_false_rejection, level).alias("tolerated"),
+        )
     )
-    too_many = F.filter("tail", lambda entry: entry["at_least"] > F.col("tolerated"))
-    slack = F.when(F.col("tolerated") < 0, _STEPS).otherwise(F.array_max(too_many["excess"]))
-    slacks = materialize(limits.select("stratum", slack.alias("slack")))
+    certified = F.filter("options", lambda option: option["lost"] <= F.col("tolerated"))
+    slack = F.coalesce(F.array_min(certified)["excess"], F.lit(_STEPS))
+    slacks = materialize(strata.select("stratum", slack.alias("slack")))
     rest = slacks.where(F.col("stratum").isNull()).first()
     return slacks, rest.slack if rest else _STEPS
 
@@ -193,15 +201,33 @@ def _worst_rule(cutoffs: dict[str, float]) -> Column:
     return F.array_max(F.array(entry(F.lit(0.0), ""), *over))
 
 
-def _sorted_triples(words: Column) -> Column:
-    """Each run of three words with its `start`, in an order that puts equal runs side by side."""
+def _triple_keys(words: Column) -> Column:
+    """A number for each run of three words, sorted: its hash above, its start in the low half."""
 
-    def triple(first: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", first, words[start + 1], words[start + 2])
-        return F.struct(joined.alias("text"), start.alias("start"))
+    def key(first: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, words[start + 1], words[start + 2]), 32) + start
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, triple))
+    return F.sort_array(F.transform(_all_but_last(words, 2), key))
+
+
+def _suspect_triples(words: Column, keys: Column) -> Column:
+    """The runs of three words whose hash occurs twice, with equal `text` side by side."""
+
+    def triple(start: Column) -> Column:
+        text = F.array_join(F.slice(words, start + 1, 3), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def with_twin(key: Column, place: Column) -> Column:
+        following = keys[place + 1]
+        return F.when(F.shiftright(key.bitwiseXOR(following), 32) == 0, F.array(key, following))
+
+    twins = F.flatten(F.array_compact(F.transform(_all_but_last(keys, 1), with_twin)))
+    starts = F.transform(F.array_distinct(twins), lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
+    return F.sort_array(F.transform(starts, triple))
+
+
+def _all_but_last(values: Column, count: int) -> Column:
+    return F.slice(values, 1, F.greatest(F.size(values) - count, F.lit(0)))
 
 
 def _words_in_repeats(triples: Column) -> Column:

@@ -56,7 +56,10 @@ def test_certified_slacks_keep_their_promise_in_every_stratum(spark):
     chance = random.Random(2)
     scales = {f"s{i}": 100 + 20 * i for i in range(30)}
     rows = [(name, 1 + chance.randrange(top)) for name, top in scales.items() for _ in range(600)]
-    holdout = frame(spark, [*rows, *[("tiny", 0)] * 5], "stratum string, excess long")
+    rows += [("tiny", 0), ("tiny", 5)]
+    # Bad documents outnumber good ones everywhere, so only the guarantee holds the cutoffs back.
+    labelled = [(*row, copy == 0) for row in rows for copy in range(6)]
+    holdout = frame(spark, labelled, "stratum string, excess long, good boolean")
     slacks, pooled = quality.certify_slacks(holdout, quality.Risk())
     true_rates = [1 - slack / scales[name] for name, slack in slacks.dropna().collect()]
     assert len(true_rates) == 30 and 0.02 < max(true_rates) <= 0.05
@@ -68,7 +71,7 @@ def test_a_stratum_whose_good_texts_break_a_rule_gets_slack(spark):
     rows, labels = [], []
     for i in range(1500):
         lang, is_marked = (None, True) if i % 8 == 0 else ("en", i % 8 < 6)
-        text = prose(i, 60).replace(" ", " ## " if is_marked else " ")
+        text = prose(i, 60).replace(" ", "## " if is_marked else " ")
         rows.append((i, text, lang, "web", len(text)))
         labels.append((i, int(lang is None or not is_marked)))
     documents = frame(spark, rows, corpus.DOCUMENTS)
