@@ -1,9 +1,10 @@
 """Which items occur together in a group, for groups of any size.
 
-Three things keep the number of pairs in check, and none of them changes a count:
+Four things keep the number of pairs in check, and none of them changes a count:
 
 * items too rare to reach the wanted count are dropped first;
-* the very largest groups are never paired up at all, but kept as one bit per item (`Baskets`);
+* the very largest groups yield no pair rows, but are kept as one bit per item (`Baskets`);
+* groups with the same items are paired once, with a weight;
 * other large groups are cut into tiles of bounded size that different tasks work on.
 """
 
@@ -11,15 +12,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
+from playmart.operators.ranking import top_rows
 from playmart.sources.scratch import materialize
 
 TILE_ITEMS = 256
 GIANT_ITEMS = 1_000
-MASK_BITS = 62
+# Bounds a mask to 512 bytes, and the broadcast list of giants to as many rows.
+MAX_GIANTS = 4_096
+WORD_BITS = 64
+# A set of items, with the number of groups that hold just that set.
+BASKET = ["content_high", "content_low", "weight"]
 
 
 def pairs_within(
@@ -36,15 +42,15 @@ def pairs_within(
         .where(F.col("_blocks") > 1)
     )
     blocks, own, other = F.coalesce("_blocks", F.lit(1)), F.col("_own"), F.col("_other")
-    tiles = (
+    placed = (
         lookup(members, large, group, "left")
         .withColumn("_own", F.pmod(F.xxhash64(item), blocks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy(*group, F.least(own, other).alias("_row"), F.greatest(own, other).alias("_column"))
-        .agg(
-            F.collect_list(F.when(own <= other, F.col(item))).alias("_row_items"),
-            F.collect_list(F.when(own > other, F.col(item))).alias("_column_items"),
-        )
+        .withColumns({"_row": F.least(own, other), "_column": F.greatest(own, other)})
+    )
+    tiles = _by_tile(placed, group).agg(
+        F.collect_list(F.when(own <= other, F.col(item))).alias("_row_items"),
+        F.collect_list(F.when(own > other, F.col(item))).alias("_column_items"),
     )
     on_diagonal = F.col("_row") == F.col("_column")
     partners = F.when(on_diagonal, F.col("_row_items")).otherwise(F.col("_column_items"))
@@ -56,13 +62,56 @@ def pairs_within(
     )
 
 
+def tiles_between(
+    left: DataFrame, right: DataFrame, group: Sequence[str], tile_items: int = TILE_ITEMS
+) -> DataFrame:
+    """An equi-join on `group`, left unexpanded: each matching pair of rows lies in one tile.
+
+    Besides `group`, each side has one column, named `left` and `right`. A tile has both as arrays
+    of about `tile_items` values.
+    """
+    both = left.unionByName(right, allowMissingColumns=True)
+    shapes = both.groupBy(*group).agg(
+        *(F.ceil(F.count(side) / tile_items).alias(f"_{side}s") for side in ("left", "right"))
+    )
+
+    def blocks_of(side: str) -> Column:
+        blocks = F.col(f"_{side}s")
+        own = F.array(F.pmod(F.xxhash64(side), blocks))
+        return F.explode(F.when(F.isnotnull(side), own).otherwise(F.sequence(F.lit(0), blocks - 1)))
+
+    placed = (
+        lookup(both, shapes.where("_lefts > 0 AND _rights > 0"), group)
+        .withColumn("_row", blocks_of("left"))
+        .withColumn("_column", blocks_of("right"))
+    )
+    sides = (F.collect_list(side).alias(side) for side in ("left", "right"))
+    return _by_tile(placed, group).agg(*sides).select("left", "right")
+
+
+def merge_equal_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Distinct rows of `group`, `weight` and `code` as stored rows of `BASKET` and `code`.
+
+    Groups with the same codes, told by a 128-bit fingerprint, become one with their total weight.
+    """
+    content = (F.bit_xor(F.xxhash64(F.lit(seed), "code")).alias(f"_{seed}") for seed in (0, 1))
+    kept = (
+        members.groupBy(*group, "weight")
+        .agg(*content)
+        .groupBy(F.col("_0").alias(BASKET[0]), F.col("_1").alias(BASKET[1]))
+        .agg(F.sum("weight").alias("weight"), F.min(F.struct(*group)).alias("_group"))
+    )
+    named = members.select(F.struct(*group).alias("_group"), "code")
+    return materialize(lookup(named, kept, ["_group"]).select(*BASKET, "code"))
+
+
 @dataclass(frozen=True)
 class Baskets:
     """Groups of items, prepared for counting the sets that at least `min_baskets` of them hold.
 
     `items` has `item`, its number of `baskets`, a whole-number `code` that grows with that number,
-    and a `mask` with one bit for each of the `giants` that holds it. `members` has the group
-    columns and `code` for all other groups.
+    and a `mask`: an array of words with one bit for each of the `giants` that holds it. `members`
+    has the columns `BASKET` and `code` for all other groups.
     """
 
     items: DataFrame
@@ -70,17 +119,23 @@ class Baskets:
     giants: int
     min_baskets: int
 
-    def complete(self, counts: DataFrame, codes: Sequence[str]) -> DataFrame:
-        """Add the giants to the counts `shared` of sets, and keep the sets that are frequent.
+    def in_giants(self, *masks: str) -> Column:
+        """The number of giants that are in all of the masks."""
+        words = range(_mask_words(self.giants))
+        common = (reduce(_bits_of_both, (F.col(mask)[word] for mask in masks)) for word in words)
+        return sum(map(F.bit_count, common))
+
+    def complete(self, occurrences: DataFrame, codes: Sequence[str]) -> DataFrame:
+        """Count as `shared` the `weight` of each set and its giants, and keep the frequent sets.
 
         For each of the columns `codes`, the item's row is attached as the struct `<code>_item`.
         """
+        counts = occurrences.groupBy(*codes).agg(F.sum("weight").alias("shared"))
         sets = counts.where(F.col("shared") >= self.min_baskets - self.giants)
         for code in codes:
             item = F.struct("item", "baskets", "mask").alias(f"{code}_item")
             sets = lookup(sets, self.items.select(F.col("code").alias(code), item), [code])
-        masks = (F.col(f"{code}_item.mask") for code in codes)
-        in_giants = F.bit_count(reduce(lambda a, b: a.bitwiseAND(b), masks))
+        in_giants = self.in_giants(*(f"{code}_item.mask" for code in codes))
         completed = sets.withColumn("shared", F.col("shared") + in_giants)
         return completed.where(F.col("shared") >= self.min_baskets)
 
@@ -90,34 +145,43 @@ def index_baskets(
     group: Sequence[str],
     item: str,
     min_baskets: int,
-    max_giants: int = MASK_BITS,
+    max_giants: int = MAX_GIANTS,
     giant_items: int = GIANT_ITEMS,
 ) -> Baskets:
     """Prepare distinct, materialized (group, item) rows.
 
     Up to `max_giants` of the largest groups with over `giant_items` items become bits of the mask.
     """
-    giants = (
-        members.groupBy(*group)
-        .count()
-        .where(F.col("count") > giant_items)
-        .orderBy(F.desc("count"), *group)
-        .take(min(max_giants, MASK_BITS))
-    )
-    bit = F.when(F.lit(False), 0)
-    for place, giant in enumerate(giants):
-        key = F.struct(*(F.lit(giant[name]).alias(name) for name in group))
-        bit = bit.when(F.struct(*group) == key, 1 << place)
-    flagged = members.select(
-        *group, F.col(item).alias("item"), bit.otherwise(0).cast("long").alias("bit")
-    )
-
+    large = members.groupBy(*group).count().where(F.col("count") > giant_items)
+    largest = materialize(top_rows(large, [F.desc("count"), *group], min(max_giants, MAX_GIANTS)))
+    giants, place = largest.count(), F.col("position") - 1
+    named = members.withColumnRenamed(item, "item")
+    flagged = named.join(F.broadcast(largest), list(group), "left")
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % WORD_BITS)
+    in_word = (F.floor(place / WORD_BITS) == word for word in range(_mask_words(giants)))
+    mask = F.array(*(F.bit_or(F.when(here, bit).otherwise(0)) for here in in_word))
     items = materialize(
         flagged.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
+        .agg(F.count("*").alias("baskets"), mask.alias("mask"))
         .where(F.col("baskets") >= min_baskets)
         .orderBy("baskets", "item")
         .withColumn("code", F.monotonically_increasing_id())
     )
-    regular = lookup(flagged.where(F.col("bit") == 0), items.select("item", "code"), ["item"])
-    return Baskets(items, regular.select(*group, "code"), len(giants), min_baskets)
+    regular = lookup(flagged.where(place.isNull()), items.select("item", "code"), ["item"])
+    merged = merge_equal_groups(regular.withColumn("weight", F.lit(1)), group)
+    return Baskets(items, merged, giants, min_baskets)
+
+
+def _by_tile(placed: DataFrame, group: Sequence[str]) -> GroupedData:
+    """Few bytes stand for many pairs here, so Spark must not merge tasks by their size."""
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, *group, "_row", "_column").groupBy(*group, "_row", "_column")
+
+
+def _mask_words(giants: int) -> int:
+    return giants // WORD_BITS + 1
+
+
+def _bits_of_both(one: Column, other: Column) -> Column:
+    return one.bitwiseAND(other)

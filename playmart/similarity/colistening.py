@@ -2,17 +2,31 @@
 
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import SESSION, in_session
 from playmart.functions.values import is_present
 from playmart.operators.joins import lookup
-from playmart.operators.pairs import GIANT_ITEMS, Baskets, index_baskets, pairs_within
+from playmart.operators.pairs import (
+    BASKET,
+    GIANT_ITEMS,
+    WORD_BITS,
+    Baskets,
+    index_baskets,
+    merge_equal_groups,
+    pairs_within,
+    tiles_between,
+)
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import materialize
 
 MIN_SHARED = 2
+# The side of a matrix of masks that is multiplied at once.
+_TILE_MASKS = 1_000
 
 
 def session_members(facts: DataFrame, item: str) -> DataFrame:
@@ -28,11 +42,9 @@ def similar_songs(facts: DataFrame, k: int = 10, giant_items: int = GIANT_ITEMS)
     """
     members = session_members(facts, "song_id")
     baskets = index_baskets(members, SESSION, "song_id", MIN_SHARED, giant_items=giant_items)
-    pairs = pairs_within(baskets.members, SESSION, "code")
-    pairs = pairs.select("low", "high", F.lit(1).alias("shared"))
+    pairs = pairs_within(baskets.members, BASKET, "code").select("low", "high", "weight")
     if baskets.giants >= MIN_SHARED:
-        pairs = pairs.union(_contenders_in_giants(baskets, k).withColumn("shared", F.lit(0)))
-    counts = pairs.groupBy("low", "high").agg(F.sum("shared").alias("shared"))
+        pairs = pairs.union(_contenders_in_giants(baskets, k).withColumn("weight", F.lit(0)))
 
     both_ways = F.array(
         F.struct(F.col("low_item").alias("song"), F.col("high_item").alias("other")),
@@ -40,7 +52,7 @@ def similar_songs(facts: DataFrame, k: int = 10, giant_items: int = GIANT_ITEMS)
     )
     shared, other_sessions = F.col("shared").cast("double"), F.col("other.baskets").cast("double")
     scored = (
-        baskets.complete(counts, ["low", "high"])
+        baskets.complete(pairs, ["low", "high"])
         .select("shared", F.inline(both_ways))
         .select(
             F.col("song.item").alias("song_id"),
@@ -59,21 +71,57 @@ def _contenders_in_giants(baskets: Baskets, k: int) -> DataFrame:
     """The pairs that can reach a top `k` although they meet in giant sessions only.
 
     Songs with the same mask share the same giants with any song, so among them the rarest score
-    best. Only the `k` rarest of each mask can make a list, and one more in case the list is for
-    one of those. They are matched with songs through a pair of giants that both lie in.
+    best, and all of them get the same list. Only the `k` rarest of each mask can make a list, and
+    one more in case the list is for one of those. Within each giant, the distinct masks meet these
+    contenders in tiles, which count shared giants by a matrix product and pass on only the best.
     """
-    two_giants = [(1 << a) | (1 << b) for a in range(baskets.giants) for b in range(a)]
-    held = F.filter(F.lit(two_giants), lambda two: F.col("mask").bitwiseAND(two) == two)
-    rarest = top_per_group(baskets.items, ["mask"], ["code"], k + 1)
-    songs = baskets.items.select("code", "mask", F.explode(held).alias("two"))
-    contenders = rarest.select("code", "mask", F.explode(held)).toDF("other", "other_mask", "two")
-
-    # Of all the pairs of giants that two songs share, only the lowest reports them.
-    others_shared = F.col("mask").bitwiseAND(F.col("other_mask")) - F.col("two")
-    is_lowest = (others_shared == 0) | (others_shared.bitwiseAND(-others_shared) > F.col("two"))
+    items = baskets.items.where(baskets.in_giants("mask") >= MIN_SHARED)
+    rarest = materialize(top_per_group(items, ["mask"], ["code"], k + 1))
+    leaders = rarest.where(F.col("position") == 1)
+    held = F.filter(
+        F.sequence(F.lit(0), F.lit(baskets.giants - 1)),
+        lambda giant: F.getbit(F.col("mask")[F.floor(giant / WORD_BITS)], giant % WORD_BITS) == 1,
+    )
+    # Of two or more shared giants, one is the first of neither song.
+    giant = F.explode(F.slice(held, 2, baskets.giants)).alias("giant")
+    tiles = tiles_between(
+        leaders.select(giant, F.struct("code", "mask").alias("left")),
+        rarest.select(giant, F.struct("code", "mask", "item", "baskets").alias("right")),
+        ["giant"],
+        _TILE_MASKS,
+    )
+
+    def bits_of(songs: pa.StructArray) -> np.ndarray:
+        words = songs.field("mask").flatten().to_numpy().reshape(len(songs), -1)
+        return np.unpackbits(words.view(np.uint8), axis=1).astype(np.float32)
+
+    def best_in_tiles(batches):
+        for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+            masks, others = tile["left"].values, tile["right"].values
+            others = others.take(pc.sort_indices(others.field("item")))
+            shared = (bits_of(masks) @ bits_of(others).T).astype(float)
+            closeness = (shared >= MIN_SHARED) * shared**2 / others.field("baskets").to_numpy()
+            # Each pass takes the first maximum of every row, which is the smallest id of a tie.
+            for _ in range(k + 1):
+                best = closeness.argmax(axis=1)
+                rows = np.flatnonzero(closeness[np.arange(len(best)), best])
+                chosen = others.take(best[rows])
+                yield pa.record_batch(
+                    {
+                        "code": masks.field("code").take(rows),
+                        "other": chosen.field("code"),
+                        "item": chosen.field("item"),
+                        "closeness": closeness[rows, best[rows]],
+                    }
+                )
+                closeness[rows, best[rows]] = 0
+
+    found = tiles.mapInArrow(best_in_tiles, "code long, other long, item string, closeness double")
+    lists = top_per_group(found.distinct(), ["code"], [F.desc("closeness"), "item"], k + 1)
+    by_mask = lists.join(leaders, "code").select("mask", "other")
     return (
-        lookup(songs, contenders, ["two"])
-        .where(is_lowest & (F.col("code") != F.col("other")))
+        lookup(items, by_mask, ["mask"])
+        .where(F.col("code") != F.col("other"))
         .select(F.least("code", "other").alias("low"), F.greatest("code", "other").alias("high"))
     )
 
@@ -92,10 +140,6 @@ def frequent_artist_sets(
     # With fewer giants than the threshold, every frequent set also occurs in some other session.
     baskets = index_baskets(members, SESSION, "artist_id", threshold, threshold - 1, giant_items)
 
-    def frequent(occurrences: DataFrame, codes: list[str]) -> DataFrame:
-        counts = occurrences.groupBy(*codes).agg(F.count("*").alias("shared"))
-        return baskets.complete(counts, codes)
-
     def describe(sets: DataFrame, codes: list[str]) -> DataFrame:
         support = lift = F.col("shared") / sessions
         for code in codes:
@@ -108,14 +152,16 @@ def frequent_artist_sets(
         )
 
     pair, triple = ["low", "high"], ["rarest", "low", "high"]
-    heard_pairs = pairs_within(baskets.members, SESSION, "code")
-    pairs = materialize(frequent(heard_pairs, pair))
+    pairs = materialize(baskets.complete(pairs_within(baskets.members, BASKET, "code"), pair))
 
     def only_frequent(occurrences: DataFrame) -> DataFrame:
         return lookup(occurrences, pairs.select(*pair), pair, "left_semi")
 
-    partners = materialize(
-        only_frequent(heard_pairs).withColumnsRenamed({"low": "rarest", "high": "code"})
-    )
-    triples = frequent(only_frequent(pairs_within(partners, [*SESSION, "rarest"], "code")), triple)
+    # A frequent triple's artists are in two frequent pairs. Without the others, more baskets merge.
+    ends = pairs.select(F.explode(F.array(*pair)).alias("code")).groupBy("code").count()
+    hopeful = lookup(baskets.members, ends.where(F.col("count") > 1), ["code"], "left_semi")
+    heard = only_frequent(pairs_within(merge_equal_groups(hopeful, BASKET[:2]), BASKET, "code"))
+    partners = materialize(heard.withColumnsRenamed({"low": "rarest", "high": "code"}))
+    closed = only_frequent(pairs_within(partners, [*BASKET, "rarest"], "code"))
+    triples = baskets.complete(closed, triple)
     return describe(pairs, pair).union(describe(triples, triple))

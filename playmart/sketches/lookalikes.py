@@ -3,7 +3,8 @@
 Each band shuffles the songs into a few bins and takes a listener's first song of every bin (one
 permutation hashing, Li, Owen and Zhang, 2012). Two listeners meet in a band only if they agree on
 several different songs, so a hit that everyone plays does not put everyone in one bucket. Where
-several hits together crowd a bucket, it is split further by its listeners' rarer songs.
+several hits together crowd a bucket, it is split further by its listeners' rarer songs. Listeners
+who meet are first compared by small signatures, so that few pairs are shuffled and verified.
 """
 
 from math import ceil, log
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import is_present
 from playmart.operators.joins import lookup
-from playmart.operators.pairs import pairs_within
+from playmart.operators.pairs import WORD_BITS, pairs_within, tiles_between
 from playmart.sources.scratch import materialize
 
 _BINS = 3
@@ -23,6 +24,7 @@ _MISS_RATE = 0.02
 _SONGS_PER_TASK = 5_000
 # Up to this many listeners, pairing a bucket up is cheaper than splitting it.
 CROWDED_ABOVE = 128
+_SIGNATURE_WORDS = 3
 
 
 def similar_listeners(facts: DataFrame, min_jaccard: float = 0.5, min_songs: int = 10) -> DataFrame:
@@ -38,7 +40,9 @@ def similar_listeners(facts: DataFrame, min_jaccard: float = 0.5, min_songs: int
     )
     listeners = materialize(_with_leaders(heard, min_songs))
     leaders = listeners.where(F.col("user_id") == F.col("leader"))
+    listener = F.struct("songs", "user_id", "signature").alias("listener")
     buckets = _buckets(lookup(heard, leaders.select("user_id", "songs"), ["user_id"]), min_jaccard)
+    buckets = buckets.join(leaders.select("user_id", listener), "user_id").drop("user_id")
     candidates = _candidates(materialize(buckets), heard, min_jaccard)
     alike = _verify(candidates, heard).where(F.col("jaccard") >= min_jaccard)
     same = leaders.where(F.col("accounts") > 1).select("leader", "leader", "songs", F.lit(1.0))
@@ -55,11 +59,19 @@ def similar_listeners(facts: DataFrame, min_jaccard: float = 0.5, min_songs: int
 
 
 def _with_leaders(heard: DataFrame, min_songs: int) -> DataFrame:
-    """Each listener with the number of `accounts` that have just their songs, and the first one."""
+    """Each listener with the number of `accounts` that have just their songs, and the first one.
+
+    Each song flips one bit of the listener's `signature`. So two signatures differ in no more bits
+    than there are songs that only one of the two has.
+    """
+    place = F.pmod(F.xxhash64("song_id"), F.lit(_SIGNATURE_WORDS * WORD_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % WORD_BITS)
+    in_word = (F.floor(place / WORD_BITS) == word for word in range(_SIGNATURE_WORDS))
+    signature = F.array(*(F.bit_xor(F.when(here, bit).otherwise(0)) for here in in_word))
     song_set = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "song_id")) for seed in (0, 1)))
     listeners = (
         heard.groupBy("user_id")
-        .agg(F.count("*").alias("songs"), song_set.alias("song_set"))
+        .agg(F.count("*").alias("songs"), song_set.alias("song_set"), signature.alias("signature"))
         .where(F.col("songs") >= min_songs)
     )
     groups = listeners.groupBy("songs", "song_set").agg(
@@ -81,23 +93,29 @@ def _buckets(heard: DataFrame, min_jaccard: float) -> DataFrame:
         .repartition("user_id", F.pmod("song", F.ceil(F.col("songs") / _SONGS_PER_TASK)))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("place", F.xxhash64("song", "band"))
-        .groupBy("user_id", "songs", "band")
+        .groupBy("user_id", "band")
         .agg(F.xxhash64("band", *firsts).alias("bucket"))
-        .select("bucket", F.struct("songs", "user_id").alias("listener"))
+        .select("bucket", "user_id")
     )
 
 
 def _candidates(buckets: DataFrame, heard: DataFrame, min_jaccard: float) -> DataFrame:
-    """Listeners who met in a bucket and are close enough in size, the smaller as `leader`."""
+    """Listeners who met in a bucket and may be similar, the smaller as `leader`."""
     crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > CROWDED_ABOVE))
     calm = lookup(buckets, crowded, ["bucket"], "left_anti")
     pairs = pairs_within(calm, ["bucket"], "listener").select("low", "high")
     if not crowded.isEmpty():
         crowds = lookup(buckets, crowded, ["bucket"], "left_semi").select("*", "listener.user_id")
         pairs = pairs.union(_pairs_in_crowds(crowds, heard, min_jaccard))
+    both_sizes = F.col("low.songs") + F.col("high.songs")
+    least_unshared = sum(
+        F.bit_count(F.col("low.signature")[word].bitwiseXOR(F.col("high.signature")[word]))
+        for word in range(_SIGNATURE_WORDS)
+    )
+    most_shared = F.least("low.songs", (both_sizes - least_unshared) / 2)
     return (
-        pairs.where(F.col("low.songs") >= min_jaccard * F.col("high.songs"))
-        .select("low.user_id", "high.user_id", F.col("low.songs") + F.col("high.songs"))
+        pairs.where(most_shared / (both_sizes - most_shared) >= min_jaccard)
+        .select("low.user_id", "high.user_id", both_sizes)
         .toDF("leader", "other_leader", "both_sizes")
         .distinct()
     )
@@ -123,11 +141,12 @@ def _pairs_in_crowds(crowds: DataFrame, heard: DataFrame, min_jaccard: float) ->
     smaller = larger.where(F.col("share") >= 2 * min_jaccard / (1 + min_jaccard))
 
     meeting = ["bucket", "song_id"]
-    pairs = lookup(
-        larger.select(*meeting, F.col("listener").alias("high")),
-        smaller.select(*meeting, F.col("listener").alias("low")),
+    tiles = tiles_between(
+        smaller.select(*meeting, F.col("listener").alias("left")),
+        larger.select(*meeting, F.col("listener").alias("right")),
         meeting,
     )
+    pairs = tiles.withColumn("low", F.explode("left")).withColumn("high", F.explode("right"))
     return pairs.where("low < high").select("low", "high")
 
 

@@ -11,7 +11,7 @@ from playmart.plans.queries import join_plays_catalog
 from playmart.similarity import colistening
 from playmart.similarity import queries as similarity
 from tests.awkward import write_delivery
-from tests.support import ask, assert_same_table, bag, event, run_sql, song
+from tests.support import ask, assert_same_table, bag, event, rows_per_task, run_sql, song
 
 
 def assert_defined(result, query, data_dir: str) -> None:
@@ -41,6 +41,28 @@ def test_giant_sessions_count_without_being_paired_up(spark, crowded_dir, name):
     assert_defined(result, getattr(similarity, name), crowded_dir)
 
 
+@pytest.mark.parametrize("giants", [40, 100])
+def test_many_overlapping_giants_are_paired_in_several_tasks(spark, tmp_path, monkeypatch, giants):
+    random = Random(giants)
+    sizes = [random.randrange(30, 110) for _ in range(giants)] + [4] * 50
+    tables = {
+        "song_catalog": [song(song_id=f"S{n}", title=f"T{n // 2}") for n in range(300)],
+        "activity_log": [
+            event(sessionId=session, song=f"T{n}")
+            for session, size in enumerate(sizes)
+            for n in random.sample(range(150), size)
+        ],
+    }
+    data_dir, tiled, tiles_between = write_delivery(tmp_path, tables), [], colistening.tiles_between
+    monkeypatch.setattr(colistening, "_TILE_MASKS", 70)
+    monkeypatch.setattr(
+        colistening, "tiles_between", lambda *sides: tiled.append(tiles_between(*sides)) or tiled[0]
+    )
+    result = colistening.similar_songs(join_plays_catalog(spark, data_dir), giant_items=20)
+    assert_defined(result, similarity.similar_songs, data_dir)
+    assert len(rows_per_task(tiled[0])) == 8
+
+
 def test_neighbours_are_exact_in_crowds_and_in_the_open(spark, tmp_path):
     random = Random(1)
     spreads = [0.0] * 40 + [0.00005] * 80 + [0.01] * 80 + [1.5] * 100

@@ -141,7 +141,7 @@ def test_buckets_crowded_by_hits_are_split_without_losing_pairs(spark, monkeypat
     found = bag(lookalikes.similar_listeners(frame(spark, heard, "user_id string, song_id string")))
     assert len(exact) == 300 and found <= bag(list(exact)) and len(found) >= 285
     assert max(bag(pair_up.call_args.args[0].select("bucket")).values()) <= lookalikes.CROWDED_ABOVE
-    assert verify.call_args.args[0].count() < math.comb(600, 2) / 2
+    assert verify.call_args.args[0].count() < math.comb(600, 2) / 4
 
 
 def test_a_sample_keeps_whole_histories(spark, data_dir):
