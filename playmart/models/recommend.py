@@ -3,15 +3,17 @@
 A song's score for a listener is the listener's share of its genre times the song's share of that
 genre's listening. Songs of one genre have the same order for everyone, so a listener's best unheard
 songs are found exactly from the first gaps in each genre's chart, without scoring the catalog.
+In genres that a listener never heard, scores follow overall popularity, so one chart of all songs
+stands for them all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.events import SESSION
 from playmart.functions.values import is_present
 from playmart.models.genres import communities_by_play_order
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.ordered import missing_runs
 from playmart.operators.ranking import number_rows, top_per_group
 from playmart.sources.scratch import materialize
@@ -19,10 +21,16 @@ from playmart.sources.scratch import materialize
 # Every listener is assumed to have heard this many more songs in the overall mix of genres.
 _PRIOR_SONGS = 5
 _NO_GENRE = -1
+_ALL_SONGS = -2
 
 
-def recommend_songs(facts: DataFrame, cutoff_ms: int, k: int = 10) -> DataFrame:
-    """For each listener, the `k` best songs that only others had played before the cutoff."""
+def recommend_songs(
+    facts: DataFrame, cutoff_ms: int, k: int = 10, clusters: int | None = None
+) -> DataFrame:
+    """For each listener, the `k` best songs that only others had played before the cutoff.
+
+    `clusters` is the most genres that can be learned; by default it follows the data.
+    """
     known = materialize(
         facts.where(F.col("start_time") < cutoff_ms)
         .where(is_present("user_id") & F.isnotnull("song_id"))
@@ -30,32 +38,41 @@ def recommend_songs(facts: DataFrame, cutoff_ms: int, k: int = 10) -> DataFrame:
     )
     artist = F.min("artist_id").alias("artist_id")
     heard = materialize(known.groupBy("user_id", "song_id").agg(artist))
-    charts = _genre_charts(heard, communities_by_play_order(known))
+    return best_unheard(heard, communities_by_play_order(known, clusters), k)
+
+
+def best_unheard(heard: DataFrame, communities: DataFrame, k: int) -> DataFrame:
+    """The `k` best songs for each listener, given who `heard` what and the artists' genres."""
+    charts = _genre_charts(heard, communities)
     ranks = materialize(lookup(heard, charts, ["song_id"]).select("user_id", "genre", "rank"))
-    tastes = _tastes(ranks, charts)
+    tastes = materialize(_promising(_tastes(ranks, charts), charts, k))
 
     # A rank just past the end of each chart makes the gap after the last heard song visible.
     keys = ["user_id", "genre"]
+    ranks = lookup(ranks, tastes, keys, "left_semi").select(*keys, "rank")
     gaps = missing_runs(ranks.union(tastes.select(*keys, "chart_size")), keys, "rank")
     first = F.col("first_missing")
     unheard = top_per_group(gaps, keys, [first], k).select(
         *keys, F.explode(F.sequence(first, F.least(first + k - 1, "last_missing"))).alias("rank")
     )
-    candidates = top_per_group(unheard, keys, ["rank"], k).join(tastes, keys)
-    scored = lookup(candidates, charts, ["genre", "rank"]).select(
-        "user_id", "song_id", (F.col("weight") * F.col("listeners")).alias("score")
+    candidates = materialize(top_per_group(unheard, keys, ["rank"], k).join(tastes, keys))
+    scored = (
+        salted_lookup(candidates, charts, ["genre", "rank"], spread_by="user_id")
+        .groupBy("user_id", "song_id")
+        .agg(F.max(F.col("weight") * F.col("listeners")).alias("score"))
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], k)
     return best.select("user_id", "position", "song_id", "score")
 
 
 def _genre_charts(heard: DataFrame, communities: DataFrame) -> DataFrame:
-    """Each song with its `genre`, its `listeners`, and its `rank` from 0 within the genre."""
+    """Each song with its `listeners` and its `rank` from 0, in its `genre` and among all songs."""
     songs = heard.groupBy("song_id").agg(
         F.count("*").alias("listeners"), F.min("artist_id").alias("artist_id")
     )
+    genres = F.array(F.coalesce("community", F.lit(_NO_GENRE)), F.lit(_ALL_SONGS))
     songs = lookup(songs, communities, ["artist_id"], "left").select(
-        "song_id", "listeners", F.coalesce("community", F.lit(_NO_GENRE)).alias("genre")
+        "song_id", "listeners", F.explode(genres).alias("genre")
     )
     numbered = number_rows(songs, ["genre", F.desc("listeners"), "song_id"])
     tops = numbered.groupBy("genre").agg(F.min("position").alias("top"))
@@ -64,26 +81,31 @@ def _genre_charts(heard: DataFrame, communities: DataFrame) -> DataFrame:
 
 
 def _tastes(ranks: DataFrame, charts: DataFrame) -> DataFrame:
-    """For each listener and each of the few genres, the `weight` of one listener of its songs."""
+    """For each chart that a listener has `heard` songs of, the `weight` of one listener there."""
     genres = charts.groupBy("genre").agg(
-        F.count("*").alias("chart_size"), F.sum("listeners").alias("volume")
-    )
-    all_genres = genres.agg(F.collect_list(F.struct(*genres.columns))).scalar()
-    all_volume = charts.agg(F.sum("listeners")).scalar()
-    listeners = (
-        ranks.groupBy("user_id", "genre")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("by_genre"),
-            F.sum("count").alias("songs"),
-        )
+        F.count("*").alias("chart_size"),
+        F.sum("listeners").alias("volume"),
+        F.max("listeners").alias("top_listeners"),
     )
-    in_genre = F.coalesce(F.try_element_at("by_genre", F.col("genre")), F.lit(0))
-    prior = _PRIOR_SONGS * F.col("volume") / all_volume
-    share = (in_genre + prior) / (F.col("songs") + _PRIOR_SONGS)
+    all_volume = charts.where(F.col("genre") == _ALL_SONGS).agg(F.sum("listeners")).scalar()
+    counts = ranks.groupBy("user_id", "genre").agg(F.count("*").alias("heard"))
+    songs = F.max("heard").over(Window.partitionBy("user_id"))
+    own = F.when(F.col("genre") == _ALL_SONGS, 0).otherwise(F.col("heard") / F.col("volume"))
+    weight = (own + _PRIOR_SONGS / all_volume) / (songs + _PRIOR_SONGS)
+    tastes = salted_lookup(counts, materialize(genres), ["genre"], spread_by="user_id")
+    return tastes.withColumn("weight", weight)
+
+
+def _promising(tastes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """Drop the charts whose very best song scores below a listener's `k`-th.
+
+    Among the first `heard` + `k` songs of a chart, `k` are unheard, so the last gives a floor.
+    """
+    deepest = tastes.withColumn("rank", F.col("heard") + k - 1)
+    floor = F.max(F.col("weight") * F.col("listeners")).over(Window.partitionBy("user_id"))
     return (
-        listeners.withColumn("genres", all_genres)
-        .select("*", F.inline("genres"))
-        .select("user_id", "genre", "chart_size", (share / F.col("volume")).alias("weight"))
+        salted_lookup(deepest, charts, ["genre", "rank"], "user_id", "left")
+        .withColumn("floor", F.coalesce(floor, F.lit(0)))
+        .where(F.col("weight") * F.col("top_listeners") >= F.col("floor"))
+        .select("user_id", "genre", "chart_size", "weight")
     )

@@ -22,6 +22,7 @@ from playmart.models import (
     release_years,
     segments,
 )
+from playmart.operators import embedding
 from playmart.sources.delivery import Delivery
 from tests.support import ask, bag, catalog_of, event, frame, log_of, song
 
@@ -212,6 +213,46 @@ def test_communities_are_the_planted_genres(planted_facts):
     assert {(size, count) for (*_, size), count in found.items()} == {(15, 15)}
 
 
+def test_a_reissue_gets_the_vector_and_community_of_its_original(planted_facts):
+    original = planted_facts.where("song_id = 'a1-1'")
+    reissued = original.withColumns({"song_id": F.lit("z-reissue"), "artist_id": F.lit("z")})
+    facts = planted_facts.union(reissued)
+    vectors = {row.song_id: row.vector for row in genres.song_vectors(facts, 4).collect()}
+    assert len(vectors) == 226 and vectors["z-reissue"] == vectors["a1-1"]
+    communities = dict(genres.artist_communities(facts).select("artist_id", "community").collect())
+    assert len(communities) == 76 and communities["z"] == communities["a1"]
+
+
+def test_the_number_of_communities_follows_the_data(spark):
+    cliques = [(f"{g}-{a}", f"{g}-{b}", 1) for g in range(70) for a in range(5) for b in range(a)]
+    edges = embedding.undirected(frame(spark, cliques, "src string, dst string, weight long"))
+    nodes = embedding.find_communities(edges).collect()
+    found = {(node.split("-")[0], number) for node, number in nodes}
+    assert len(found) == 70 and len({number for _, number in found}) > 60
+
+
+def test_pruned_recommendations_equal_scoring_the_whole_catalog(spark):
+    random = Random(0)
+    heard = {(f"u{u}", int(90 ** random.random())) for u in range(60) for _ in range(1 + u)}
+    listeners = Counter(title for _, title in heard)
+    volumes = Counter(title % 7 for _, title in heard)
+    expected = []
+    for user in sorted({user for user, _ in heard}):
+        own = Counter(title % 7 for listener, title in heard if listener == user)
+        weights = {g: (own[g] / volumes[g] + 5 / len(heard)) / (own.total() + 5) for g in volumes}
+        unheard = (title for title in listeners if (user, title) not in heard)
+        best = sorted((-weights[title % 7] * listeners[title], str(title)) for title in unheard)[:4]
+        expected += [(user, place, title) for place, (_, title) in enumerate(best, 1)]
+
+    rows = [(user, str(title), str(title % 7)) for user, title in heard]
+    found = recommend.best_unheard(
+        frame(spark, rows, "user_id string, song_id string, artist_id string"),
+        frame(spark, [(str(g), g) for g in range(6)], "artist_id string, community int"),
+        k=4,
+    )
+    assert bag(found.drop("score")) == bag(expected)
+
+
 @pytest.mark.parametrize(
     "name",
     [
