@@ -14,15 +14,17 @@ from playmart.operators.ranking import number_rows, top_per_group, top_rows
 
 
 def top_songs(songplays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` most played songs, with their title and number of listeners."""
-    counts = (
-        songplays.where(F.isnotnull("song_id"))
-        .groupBy("song_id")
-        .agg(F.count("*").alias("plays"), count_listeners().alias("listeners"))
+    """The `k` most played songs. Titles and listeners are looked up for these alone."""
+    counts = songplays.where(F.isnotnull("song_id")).groupBy("song_id").count()
+    top = F.broadcast(top_rows(counts.toDF("song_id", "plays"), [F.desc("plays"), "song_id"], k))
+    heard, listed = songplays.select("song_id", "user_id"), songs.select("song_id", "title")
+    return (
+        heard.unionByName(listed, allowMissingColumns=True)
+        .join(top, "song_id")
+        .groupBy("position", "song_id", "plays")
+        .agg(F.min("title").alias("title"), count_listeners().alias("listeners"))
+        .select("position", "song_id", "title", "plays", "listeners")
     )
-    titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
-    top = top_rows(counts.join(titles, "song_id", "left"), [F.desc("plays"), "song_id"], k)
-    return top.select("position", "song_id", "title", "plays", "listeners")
 
 
 def weekly_chart(songplays: DataFrame, size: int = 40) -> DataFrame:

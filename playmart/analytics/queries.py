@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import breakdown, charts, listeners, sessions, usage
+from playmart.analytics import breakdown, charts, listeners, sessions, subscribers, usage
 from playmart.plans.star import Star, build_star, select_facts, select_plays
 from playmart.sources.delivery import Delivery
 
@@ -101,6 +101,11 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.upgrade_funnel(Delivery(spark, data_dir).log)
 
 
+def daily_subscriber_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying subscribers at the end of each day, and who joined, upgraded, downgraded or left."""
+    return subscribers.daily_movements(Delivery(spark, data_dir).log)
+
+
 def song_before_plan_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last song played before each upgrade, downgrade and account closure."""
     return listeners.last_song_before_plan_change(Delivery(spark, data_dir).log)

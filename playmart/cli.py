@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.definitions import all_queries
 from playmart.maintenance.compaction import compact
-from playmart.maintenance.jobs import run_erasure, run_merge
-from playmart.plans import jobs, views
+from playmart.maintenance.erasure import IncompleteErasure
+from playmart.maintenance.jobs import run_erasure, run_merge, run_withdrawal
+from playmart.plans import all_fields, jobs, views, wide
 from playmart.plans.warehouse import UnfinishedOutput, Warehouse
 from playmart.quality.audits import key_report
 from playmart.schemas import STAR_TABLES
 from playmart.session import build_session
-from playmart.sources import exports, feeds
+from playmart.sources import exports, feeds, files
 from playmart.sources.layouts import STAR_LAYOUTS
 from playmart.sources.scratch import scratch_scope
 from playmart.streaming.counts import HourlyPlays, TrendingSongs
@@ -39,6 +40,15 @@ _STREAMS = {
     "users": UserStates,
     "feedback": PlayFeedback,
 }
+# Failures that a user can mend, and that are reported without a traceback.
+_USER_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    UnfinishedOutput,
+    IncompleteErasure,
+    feeds.HiddenFeedFiles,
+    PySparkException,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (FileExistsError, FileNotFoundError, UnfinishedOutput, PySparkException) as error:
+    except _USER_ERRORS as error:
         parser.exit(1, f"playmart: {error}\n")
 
 
@@ -76,6 +86,10 @@ def _build_parser() -> ArgumentParser:
         command.add_argument("--keep-duplicates", action="store_true", help="in the dimensions")
     for name, job in _MAINTENANCE_JOBS.items():
         add(name, _summary(job), _maintain, _feed_arguments())
+    withdraw = add("withdraw", _summary(run_withdrawal), _withdraw, _feed_arguments())
+    withdraw.add_argument("files", nargs="+", help="paths or patterns below the input root")
+    add("wide", "Publish the flat table `wide_songplays`.", _wide, _feed_arguments())
+    add("export", "Export the plays with every field of the log.", _export, _feed_arguments())
 
     stream = add("stream", "Update a table as log files arrive.", _stream, _feed_arguments())
     stream.add_argument("job", choices=_STREAMS)
@@ -86,7 +100,11 @@ def _build_parser() -> ArgumentParser:
     tidy = add("compact", "Merge the small files of a stored star.", _compact)
     for command in (sql, audit, tidy):
         command.add_argument("root", help="an output root of the jobs")
-    sql.add_argument("statement")
+    shared = _feed_arguments(with_output=False), _result_arguments()
+    feed_sql = add("feed-sql", _summary(views.query_feeds), _feed_sql, *shared)
+    for command in (sql, feed_sql):
+        command.add_argument("statement")
+    sql.add_argument("--feeds", help="an input root, to bind song_data and log_data as well")
 
     query = add("query", "Run a named query on a delivery folder.", _query, _result_arguments())
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `playmart list`")
@@ -95,10 +113,11 @@ def _build_parser() -> ArgumentParser:
     return parser
 
 
-def _feed_arguments() -> ArgumentParser:
+def _feed_arguments(with_output: bool = True) -> ArgumentParser:
     arguments = ArgumentParser(add_help=False)
     arguments.add_argument("input_root", help="holds the JSON feeds")
-    arguments.add_argument("output_root", help="holds the tables")
+    if with_output:
+        arguments.add_argument("output_root", help="holds the tables")
     arguments.add_argument("--catalog-pattern", default=feeds.CATALOG_FEED.pattern)
     arguments.add_argument("--log-pattern", default=feeds.LOG_FEED.pattern)
     arguments.add_argument("--bad-lines", choices=feeds.BAD_LINE_CHOICES, default="keep")
@@ -129,6 +148,23 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
     _MAINTENANCE_JOBS[args.command](spark, args.input_root, args.output_root, _job_options(args))
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    run_withdrawal(spark, args.input_root, args.output_root, args.files, _job_options(args))
+
+
+def _wide(spark: SparkSession, args: Namespace) -> None:
+    options = _job_options(args)
+    inputs = jobs.parse_feeds(spark, args.input_root, options.log_feed, options.catalog_feed)
+    wide.publish_wide(*inputs, files.join_path(args.output_root, "wide_songplays"))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    lines = feeds.read_lines(spark, args.input_root, args.log_pattern)
+    path = files.join_path(args.output_root, "csv", "plays_all_fields")
+    export = all_fields.export_plays(lines, path)
+    export.profile().orderBy("field").show(len(export.fields))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     options, job_type = _job_options(args), _STREAMS[args.job]
     if job_type is LogIngest:
@@ -145,7 +181,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     views.register_views(Warehouse(spark, args.root).read_star().tables())
-    _deliver(spark.sql(args.statement), args)
+    if args.feeds:
+        _deliver(views.query_feeds(spark, args.feeds, args.statement), args)
+    else:
+        _deliver(spark.sql(args.statement), args)
+
+
+def _feed_sql(spark: SparkSession, args: Namespace) -> None:
+    _deliver(views.query_feeds(spark, args.input_root, args.statement, _job_options(args)), args)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:

@@ -18,6 +18,10 @@ from playmart.sources.tables import ParquetTable
 USER_COLUMNS = {"users": "userid", "songplays": "user_id", "plays": "userId"}
 
 
+class IncompleteErasure(RuntimeError):
+    """Copies that the library does not manage may still hold the erased accounts."""
+
+
 class Erased(NamedTuple):
     """What `erase_accounts` did to one table."""
 
@@ -32,7 +36,11 @@ def closed_accounts(log: DataFrame) -> DataFrame:
 
 
 def erase_from_warehouse(warehouse: Warehouse, accounts: DataFrame) -> dict[str, Erased]:
-    """Erase the `accounts` from the users and the facts, and from any CSV exports."""
+    """Erase the `accounts` from the users and the facts, and from any CSV exports.
+
+    That includes what stopped jobs left staged or uncommitted. If a staging folder holds anything
+    else, the erasure is done but ends in `IncompleteErasure`, which names what to remove.
+    """
     tables = {name: warehouse.table(name) for name in USER_COLUMNS if name in schemas.STAR_TABLES}
     with scratch_scope(warehouse.spark):
         accounts = materialize(accounts)
@@ -40,6 +48,10 @@ def erase_from_warehouse(warehouse: Warehouse, accounts: DataFrame) -> dict[str,
         erased = side_by_side(warehouse.spark, erasures)
         for name, user_column in USER_COLUMNS.items():
             warehouse.revise_export(name, partial(_without, accounts, user_column))
+    stages = [table.stage for table in tables.values()]
+    stages += map(warehouse.export_stage, USER_COLUMNS)
+    if strays := [path for stage in stages for path in stage.strays()]:
+        raise IncompleteErasure(f"erased accounts may remain in {', '.join(strays)}")
     return dict(zip(tables, erased, strict=True))
 
 
@@ -52,7 +64,9 @@ def erase_accounts(table: ParquetTable, user_column: str, accounts: DataFrame) -
     stored = table.read()
     theirs = lookup(stored, accounts.toDF(user_column), [user_column], "left_semi")
     rows_before, accounts_removed = stored.count(), theirs.select(user_column).distinct().count()
-    if accounts_removed:
+    if table.has_uncommitted_files():
+        table.rewrite(_without(accounts, user_column, stored))
+    elif accounts_removed:
         touched = table.partitions_of(theirs)
         table.rewrite(_without(accounts, user_column, table.read(touched)), touched)
     return Erased(rows_before, table.read().count(), accounts_removed)

@@ -1,14 +1,19 @@
 """Jobs that change a published star in place, from the same JSON feeds that it was built from."""
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.maintenance import erasure, merges
+from playmart.functions.text import matches_glob
+from playmart.maintenance import erasure, merges, withdrawal
 from playmart.plans.jobs import JobOptions, parse_feeds
 from playmart.plans.warehouse import Warehouse
-from playmart.sources.feeds import read_feed
-from playmart.sources.scratch import scratch_scope
+from playmart.sources.feeds import read_feed, read_feed_by_file
+from playmart.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -41,3 +46,25 @@ def run_erasure(
     for name, erased in erasure.erase_from_warehouse(warehouse, closed).items():
         logger.info("erased %d accounts from %s", erased.accounts_removed, name)
     return warehouse
+
+
+def run_withdrawal(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    withdrawn: Sequence[str],
+    options: JobOptions = JobOptions(),
+) -> dict[str, DataFrame]:
+    """Take log files back out of the Parquet tables, keeping what other files also delivered.
+
+    `withdrawn` are paths below the input root, in which `*` and `?` may stand for parts of a name.
+    The files must still be there; take them out of the feed afterwards, or the next load brings
+    them back. The CSV exports stay as they are. Returns the rows that were spared, by table.
+    """
+    is_withdrawn = reduce(or_, (matches_glob("file_path", p) for p in withdrawn), F.lit(False))
+    log = read_feed_by_file(spark, input_root, options.log_feed)
+    log = materialize(log.withColumn("withdrawn", is_withdrawn).drop("file_path"))
+    (catalog,) = parse_feeds(spark, input_root, options.catalog_feed)
+    warehouse = Warehouse(spark, output_root, options.layout)
+    sides = log.where("withdrawn"), log.where("NOT withdrawn")
+    return withdrawal.withdraw_events(warehouse, *sides, catalog)

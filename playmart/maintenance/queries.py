@@ -4,18 +4,26 @@ Each load first stores the table from the first delivery in a new scratch folder
 change to what is stored.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.maintenance import erasure, merges, songs, users
+from playmart.maintenance import erasure, merges, songs, users, withdrawal
+from playmart.maintenance.jobs import run_withdrawal
 from playmart.operators.joins import lookup
+from playmart.operators.unions import union_all
 from playmart.plans import star
+from playmart.plans.jobs import parse_feeds
 from playmart.plans.warehouse import Warehouse
+from playmart.sources.archive import restore_feeds
 from playmart.sources.delivery import Delivery
+from playmart.sources.feeds import CATALOG_FEED, LOG_FEED
 from playmart.sources.layouts import Layout
-from playmart.sources.scratch import scratch_folder
+from playmart.sources.revisions import RevisedTable
+from playmart.sources.scratch import materialize, scratch_folder
 from playmart.sources.tables import ParquetTable
 
 
@@ -48,8 +56,9 @@ def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Delivery(spark, data_dir), Warehouse.in_scratch(spark).table("songs")
     rejected = ParquetTable(spark, f"{table.path}_rejected", Layout(schemas.SONGS))
     table.replace(star.build_songs(data.catalog))
-    changes = songs.upsert_songs(table, data.catalog_delta, rejected)
-    return _with_change(table.read(), changes, "song_id")
+    current = RevisedTable(table, ("song_id",))
+    changes = songs.upsert_songs(current, data.catalog_delta, rejected)
+    return _with_change(current.read(), changes, "song_id")
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +66,9 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Delivery(spark, data_dir)
     table = ParquetTable(spark, scratch_folder(spark, "users").path, users.CURRENT_USERS)
     table.replace(users.current_users(data.log))
-    changes = users.upsert_users(table, data.log_delta)
-    return _with_change(table.read(), changes, "user_id")
+    current = RevisedTable(table, ("user_id",))
+    changes = users.upsert_users(current, data.log_delta)
+    return _with_change(current.read(), changes, "user_id")
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +101,30 @@ def purge_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(report))
 
 
+def withdraw_log_files(
+    spark: SparkSession, data_dir: str, withdrawn: Sequence[str] = ("log-data/2020-12-0*",)
+) -> DataFrame:
+    """Take some log files back out of the stored star, and count each month's rows.
+
+    `rows_shared` are the rows that stay because a remaining file delivered them too.
+    """
+    data, warehouse = Delivery(spark, data_dir), Warehouse.in_scratch(spark)
+    input_root = restore_feeds(data.catalog_archive, data.log_archive)
+    tables = star.build_star(*parse_feeds(spark, input_root, LOG_FEED, CATALOG_FEED)).tables()
+    warehouse.store({name: tables[name] for name in withdrawal.LOG_TABLES})
+
+    def count_stored(label: str) -> DataFrame:
+        stored = {name: warehouse.read(name) for name in withdrawal.LOG_TABLES}
+        return withdrawal.count_by_month(stored, label)
+
+    before = materialize(count_stored("rows_before"))
+    shared = run_withdrawal(spark, input_root, warehouse.root, withdrawn)
+    counts = [before, count_stored("rows_after"), withdrawal.count_by_month(shared, "rows_shared")]
+    totals = (F.sum(label).alias(label) for label in ("rows_before", "rows_after", "rows_shared"))
+    report = union_all(counts).groupBy("table_name", "year", "month").agg(*totals)
+    return report.fillna(0, ["rows_after", "rows_shared"])
+
+
 def _with_change(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     labelled = lookup(rows, changes, [key], "left")
     return labelled.select(*rows.columns, F.coalesce("change", F.lit("unchanged")).alias("change"))

@@ -8,26 +8,25 @@ from playmart.functions.values import is_present
 from playmart.operators.joins import lookup
 from playmart.operators.unions import stack
 from playmart.plans.star import build_songs
+from playmart.sources.revisions import RevisedTable
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import ParquetTable
 
 
-def upsert_songs(songs: ParquetTable, delivery: DataFrame, rejected: ParquetTable) -> DataFrame:
+def upsert_songs(songs: RevisedTable, delivery: DataFrame, rejected: ParquetTable) -> DataFrame:
     """Let the delivered rows of each `song_id` replace all its stored rows.
 
     Rows without an id go to the table `rejected`. Returns `song_id` and `change` (`inserted` or
-    `updated`) for the ids whose rows are now different.
+    `updated`) for the ids whose rows are now different. Only their rows are written.
     """
-    songs.finish_rewrite()
-    stored, delivered = songs.read(), materialize(build_songs(delivery))
+    delivered = materialize(build_songs(delivery))
     rejected.append_missing(delivered.where(F.isnull("song_id")))
 
-    accepted = delivered.where(F.isnotnull("song_id"))
-    delivered_ids = accepted.select("song_id").distinct()
-    replaced = lookup(stored, delivered_ids, ["song_id"], "left_semi")
+    accepted = songs.base.layout.as_stored(delivered.where(F.isnotnull("song_id")))
+    replaced = songs.rows_of(accepted.select("song_id").distinct())
     changes = materialize(
         stack({"stored": replaced, "delivered": accepted}, "side")
-        .groupBy(*stored.columns)
+        .groupBy(*accepted.columns)
         .agg(
             F.bool_or(F.col("side") == "stored").alias("stored"),
             F.bool_or(F.col("side") == "delivered").alias("delivered"),
@@ -41,7 +40,7 @@ def upsert_songs(songs: ParquetTable, delivery: DataFrame, rejected: ParquetTabl
         .where(F.isnotnull("change"))
     )
     if not changes.isEmpty():
-        songs.rewrite(lookup(stored, delivered_ids, ["song_id"], "left_anti").unionByName(accepted))
+        songs.revise(lookup(accepted, changes, ["song_id"], "left_semi"))
     return changes
 
 

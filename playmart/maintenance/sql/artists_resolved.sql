@@ -1,19 +1 @@
-WITH votes AS (
-    SELECT *, count(*) OVER (PARTITION BY artist_id, artist_name) AS for_name,
-           count(*) OVER (PARTITION BY artist_id, artist_location) AS for_location,
-           count(*) OVER (PARTITION BY artist_id, artist_latitude, artist_longitude) AS for_point,
-           artist_latitude BETWEEN -90 AND 90 AND artist_longitude BETWEEN -180 AND 180 AS on_earth
-    FROM (SELECT DISTINCT * FROM song_catalog WHERE artist_id <> '')
-)
-SELECT artist_id,
-       first(artist_name ORDER BY for_name DESC, artist_name) FILTER (artist_name <> '') AS name,
-       first(artist_location ORDER BY for_location DESC, artist_location)
-           FILTER (artist_location <> '') AS location,
-       first(artist_latitude ORDER BY for_point DESC, artist_latitude, artist_longitude)
-           FILTER (on_earth) AS latitude,
-       first(artist_longitude ORDER BY for_point DESC, artist_latitude, artist_longitude)
-           FILTER (on_earth) AS longitude,
-       count(DISTINCT song_id) AS songs,
-       count(DISTINCT nullif(artist_name, '')) AS name_variants
-FROM votes
-GROUP BY artist_id
+SELECT * FROM resolved_artists

@@ -7,9 +7,9 @@ from playmart.events import timed_user_events
 from playmart.functions.epoch import HOUR_MS
 from playmart.operators.ordered import Running, scan, with_previous
 from playmart.schemas import LONG, STRING, WAREHOUSE_NAMES, schema_of
-from playmart.sources.layouts import Layout, by_bucket
+from playmart.sources.layouts import Layout
+from playmart.sources.revisions import RevisedTable
 from playmart.sources.scratch import materialize
-from playmart.sources.tables import ParquetTable
 
 CURRENT_USERS = Layout(
     schema_of(
@@ -20,7 +20,6 @@ CURRENT_USERS = Layout(
         level=STRING,
         last_seen=LONG,
     ),
-    by_bucket("user_id", 16),
     sort_by="user_id",
 )
 
@@ -40,21 +39,23 @@ def current_users(log: DataFrame) -> DataFrame:
     )
 
 
-def upsert_users(users: ParquetTable, delivery: DataFrame) -> DataFrame:
+def upsert_users(users: RevisedTable, delivery: DataFrame) -> DataFrame:
     """Update stored `current_users` from new events; a late event never overwrites a newer one.
 
-    Returns `user_id` and `change` (`inserted` or `updated`) for the users whose row changed.
+    Returns `user_id` and `change` (`inserted` or `updated`) for the users whose row changed. Only
+    their rows are written.
     """
-    users.finish_rewrite()
-    stored = users.read().select("user_id", F.struct(*_RECENCY).alias("stored"))
+    delivered = materialize(current_users(delivery))
+    theirs = users.rows_of(delivered.select("user_id"))
+    stored = theirs.select("user_id", F.struct(*_RECENCY).alias("stored"))
     changed = materialize(
-        current_users(delivery)
-        .join(stored, "user_id", "left")
+        delivered.join(stored, "user_id", "left")
         .where(F.isnull("stored") | (F.struct(*_RECENCY) > F.col("stored")))
         .withColumn("change", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
         .drop("stored")
     )
-    users.upsert(changed, "user_id")
+    if not changed.isEmpty():
+        users.revise(changed)
     return changed.select("user_id", "change")
 
 

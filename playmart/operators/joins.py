@@ -113,10 +113,19 @@ def prefilter(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table.join(hashes, row_hash == F.col("_wanted"), "left_semi")
 
 
+def rows_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The `rows` that equal one of `others` in all their columns, nulls being equal."""
+    return _join_equal_rows(rows, others, "left_semi")
+
+
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The `rows` that equal none of `others` in all their columns, nulls being equal."""
+    return _join_equal_rows(rows, others, "left_anti")
+
+
+def _join_equal_rows(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     equal = (F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in rows.columns)
-    return rows.alias("rows").join(others.alias("others"), reduce(and_, equal), "left_anti")
+    return rows.alias("rows").join(others.alias("others"), reduce(and_, equal), how)
 
 
 def _broadcast_threshold(table: DataFrame) -> int:

@@ -1,7 +1,7 @@
 """Building and publishing the star from a delivery folder.
 
-Queries that store something write to a new scratch folder and return what they read back. The
-jobs run with the monthly layout, whose number of folders does not grow with the data.
+Queries that store something write to a new scratch folder and return what they read back. But for
+`keyed_refresh`, jobs run with the monthly layout, in which more rows make no more folders.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from playmart import schemas
 from playmart.functions import epoch
 from playmart.functions.values import present_or_null
 from playmart.operators.unions import stack
-from playmart.plans import jobs, star, views
+from playmart.plans import all_fields, jobs, star, views, wide
 from playmart.plans.warehouse import Warehouse
 from playmart.sources import exports, feeds
 from playmart.sources.archive import restore_feeds
@@ -50,6 +50,16 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.count_outputs()
 
 
+def keyed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star with a folder per artist and per user, and count each partition's rows."""
+    data, output_root = Delivery(spark, data_dir), Warehouse.in_scratch(spark).root
+    with scratch_scope(spark):
+        input_root = restore_feeds(data.catalog_archive, data.log_archive)
+        warehouse = jobs.run_full_refresh(spark, input_root, output_root)
+    folders = ["year", "month", "artist_id", "userid"]
+    return warehouse.count_partitions().select("table_name", *folders, "row_count")
+
+
 def scan_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JSON catalog with its declared schema, showing the lines that do not fit."""
     root = restore_feeds(Delivery(spark, data_dir).catalog_archive)
@@ -149,6 +159,21 @@ def export_plays_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_csv(spark, path, schemas.LOG)
 
 
+def export_plays_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the plays as CSV with every field of the JSON log, and report on each column."""
+    root = restore_feeds(Delivery(spark, data_dir).log_archive)
+    lines = feeds.read_lines(spark, root, feeds.LOG_FEED.pattern)
+    return all_fields.export_plays(lines, scratch_folder(spark, "plays").path).profile()
+
+
+def sql_over_raw_feeds(
+    spark: SparkSession, data_dir: str, sql: str = views.TRAFFIC_BY_PAGE
+) -> DataFrame:
+    """Answer SQL straight over the JSON feeds; by default, the traffic by page and sign-in."""
+    data = Delivery(spark, data_dir)
+    return views.query_feeds(spark, restore_feeds(data.catalog_archive, data.log_archive), sql)
+
+
 def sql_over_star_views(
     spark: SparkSession, data_dir: str, sql: str = views.PLAYS_BY_ARTIST_HOME
 ) -> DataFrame:
@@ -175,6 +200,12 @@ def publish_compact_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.count_files()
 
 
+def publish_wide_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one flat table of facts with their song, artist, listener and calendar attributes."""
+    data = Delivery(spark, data_dir)
+    return wide.publish_wide(data.log, data.catalog, scratch_folder(spark, "wide").path).read()
+
+
 def fact_by_start_time(spark: SparkSession, data_dir: str, layout: str = "daily") -> DataFrame:
     """Store the eight-column fact table for lookup by start time, and read it back.
 

@@ -1,3 +1,3 @@
-SELECT songplays.*, hour, day, week, weekday
+SELECT songplays.* REPLACE (time.month AS month, time.year AS year), hour, day, week, weekday
 FROM songplays JOIN time USING (start_time)
-WHERE songplays.year = 2020 AND songplays.month = 12
+WHERE time.year = 2020 AND time.month = 12

@@ -20,6 +20,27 @@ WITH plays AS (
 ), artists AS (
     SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
     FROM song_catalog
+), resolved_artists AS (
+    WITH votes AS (
+        SELECT *, count(*) OVER (PARTITION BY artist_id, artist_name) AS for_name,
+               count(*) OVER (PARTITION BY artist_id, artist_location) AS for_location,
+               count(*) OVER (PARTITION BY artist_id, artist_latitude, artist_longitude)
+                   AS for_point,
+               abs(artist_latitude) <= 90 AND abs(artist_longitude) <= 180 AS on_earth
+        FROM (SELECT DISTINCT * FROM song_catalog WHERE artist_id <> '')
+    )
+    SELECT artist_id,
+           first(artist_name ORDER BY for_name DESC, artist_name) FILTER (artist_name <> '') AS name,
+           first(artist_location ORDER BY for_location DESC, artist_location)
+               FILTER (artist_location <> '') AS location,
+           first(artist_latitude ORDER BY for_point DESC, artist_latitude, artist_longitude)
+               FILTER (on_earth) AS latitude,
+           first(artist_longitude ORDER BY for_point DESC, artist_latitude, artist_longitude)
+               FILTER (on_earth) AS longitude,
+           count(DISTINCT song_id) AS songs,
+           count(DISTINCT nullif(artist_name, '')) AS name_variants
+    FROM votes
+    GROUP BY artist_id
 ), users AS (
     SELECT DISTINCT userId AS userid, firstName, lastName, gender, level FROM activity_log
 ), time AS (
@@ -75,8 +96,9 @@ WITH plays AS (
                 THEN line END AS bad_line
     FROM json_lines
     WHERE feed = 'catalog' AND selected AND NOT blank
-), log_records AS (
-    SELECT doc ->> 'artist' AS artist,
+), filed_log_records AS (
+    SELECT file_path,
+           doc ->> 'artist' AS artist,
            doc ->> 'auth' AS auth,
            doc ->> 'firstName' AS firstName,
            doc ->> 'gender' AS gender,
@@ -108,6 +130,8 @@ WITH plays AS (
                 THEN line END AS bad_line
     FROM json_lines
     WHERE feed = 'log' AND selected AND NOT blank
+), log_records AS (
+    SELECT * EXCLUDE (file_path) FROM filed_log_records
 ), feed_songplays AS (
     SELECT DISTINCT ts AS start_time, month(epoch_ms(ts))::INT AS month,
            year(epoch_ms(ts))::INT AS year, userId AS user_id, level, song_id, artist_id,

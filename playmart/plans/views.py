@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from playmart.plans.jobs import JobOptions
 from playmart.plans.star import build_star
+from playmart.sources.feeds import read_feed
 
 # Where the artists that people hear come from. An artist can have several rows in `artists`, so
 # homes are made distinct first. Plays are counted per artist and listener before the join, which
@@ -28,6 +30,34 @@ FROM heard JOIN homes USING (artist_id)
 GROUP BY artist_location
 """
 
+# What traffic the raw log holds. Events are counted per track before they meet the catalog, so a
+# hit is one row in the join, and a track with several songs is counted through the first of them.
+TRAFFIC_BY_PAGE = """
+WITH traffic AS (
+    SELECT page, auth, count(*) AS events, count(DISTINCT nullif(userId, '')) AS users
+    FROM log_data
+    GROUP BY page, auth
+), tracks AS (
+    SELECT page, auth, artist, song, length, count(*) AS events
+    FROM log_data
+    GROUP BY page, auth, artist, song, length
+), listed AS (
+    SELECT artist_name AS artist, title AS song, duration AS length, song_id,
+           row_number() OVER (PARTITION BY artist_name, title, duration ORDER BY song_id) AS place
+    FROM song_data
+    WHERE artist_name IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL
+    GROUP BY artist_name, title, duration, song_id
+), matched AS (
+    SELECT page, auth, sum(events) FILTER (WHERE place = 1) AS events,
+           count(DISTINCT song_id) AS songs
+    FROM tracks JOIN listed USING (artist, song, length)
+    GROUP BY page, auth
+)
+SELECT traffic.*, coalesce(matched.events, 0) AS matched_events, coalesce(songs, 0) AS songs
+FROM traffic
+LEFT JOIN matched ON traffic.page <=> matched.page AND traffic.auth <=> matched.auth
+"""
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make tables queryable by name in their session. A name that is in use is bound anew."""
@@ -39,3 +69,12 @@ def query_star(log: DataFrame, catalog: DataFrame, sql: str) -> DataFrame:
     """Answer `sql` over `song_data`, `log_data` and the five tables built from them."""
     register_views({"song_data": catalog, "log_data": log, **build_star(log, catalog).tables()})
     return log.sparkSession.sql(sql)
+
+
+def query_feeds(
+    spark: SparkSession, input_root: str, sql: str, options: JobOptions = JobOptions()
+) -> DataFrame:
+    """Answer SQL straight over the JSON feeds, as `song_data` and `log_data`."""
+    feeds = {"song_data": options.catalog_feed, "log_data": options.log_feed}
+    register_views({name: read_feed(spark, input_root, feed) for name, feed in feeds.items()})
+    return spark.sql(sql)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.concurrency import side_by_side
+from playmart.functions.epoch import SECOND_MS
 from playmart.functions.values import present_or_null
 from playmart.operators.joins import lookup
 from playmart.operators.unions import stack
@@ -22,6 +23,7 @@ from playmart.sources import exports, files
 from playmart.sources.files import join_path
 from playmart.sources.layouts import STAR_LAYOUTS, by_columns
 from playmart.sources.scratch import materialize, scratch_folder, scratch_scope
+from playmart.sources.staging import Stage
 from playmart.sources.tables import ParquetTable
 
 # What can be exported as CSV: the star, and the deduplicated play events.
@@ -71,6 +73,14 @@ class Warehouse:
         """The folder of a CSV export."""
         return join_path(self.root, "csv", name)
 
+    def export_stage(self, name: str) -> Stage:
+        """Where the rows of a CSV export wait while it is revised."""
+
+        def copy_in(rows: DataFrame, _plan: None) -> None:
+            exports.write_csv(rows, self.export_path(name), replace=True)
+
+        return Stage(self.spark, self.export_path(name), EXPORT_SCHEMAS[name], copy_in)
+
     def finished_paths(self, name: str) -> list[str]:
         """The existing folders of an output, unless a stopped job left it half written."""
         if self._state(name).get("unfinished"):
@@ -90,14 +100,12 @@ class Warehouse:
             side_by_side(self.spark, (partial(self._publish, *table) for table in tables.items()))
 
     def revise_export(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a CSV export, if there is one, by a `change` of its rows."""
-        layout = self._finished_layout(name)
-        if not files.exists(self.spark, self.export_path(name)):
-            return
-        with scratch_scope(self.spark):
-            rows = materialize(change(self.read_export(name)))
-            with self._replacing([name], layout):
-                exports.write_csv(rows, self.export_path(name), replace=True)
+        """Replace a CSV export, if there is one, by a `change` of its rows; a stop loses none."""
+        self._finished_layout(name)
+        stage = self.export_stage(name)
+        stage.finish()
+        if files.exists(self.spark, self.export_path(name)):
+            stage.rewrite(change(self.read_export(name)))
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table with its original types and column order."""
@@ -106,6 +114,8 @@ class Warehouse:
     def read_export(self, name: str) -> DataFrame:
         """A CSV export with its original types."""
         self._finished_layout(name)
+        if (stage := self.export_stage(name)).is_ready():
+            return stage.read()[0]
         return exports.read_csv(self.spark, self.export_path(name), EXPORT_SCHEMAS[name])
 
     def read_star(self) -> Star:
@@ -113,13 +123,20 @@ class Warehouse:
         return Star(**{name: self.read(name) for name in schemas.STAR_TABLES})
 
     def read_month(self, year: int, month: int) -> DataFrame:
-        """One UTC month of facts with their time attributes. No other month's files are touched."""
+        """The facts of one UTC month of the time table, with its calendar parts.
+
+        No other month's files are touched, except that the time table counts the last second
+        before 1970 to January 1970, whose facts are then fetched from the month before.
+        """
         songplays, time = self.table("songplays"), self.table("time")
         if songplays.layout.folders != by_columns("year", "month"):
             raise ValueError(f"the {self.layout} layout has no folders by month")
         attributes = ["hour", "day", "week", "weekday"]
-        instants = time.read([(year, month)]).select("start_time", *attributes)
-        facts = lookup(songplays.read([(year, month)]), instants, ["start_time"], "left")
+        facts = songplays.read([(year, month)])
+        if (year, month) == (1970, 1):
+            last_second = F.col("start_time") > -SECOND_MS
+            facts = facts.union(songplays.read([(1969, 12)]).where(last_second))
+        facts = lookup(facts.drop("year", "month"), time.read([(year, month)]), ["start_time"])
         return facts.select(*schemas.SONGPLAYS.names, *attributes)
 
     def count_tables(self) -> DataFrame:
@@ -148,6 +165,12 @@ class Warehouse:
             .agg(F.sum("rows").alias("row_count"), F.count("*").alias("file_count"))
         )
 
+    def count_partitions(self) -> DataFrame:
+        """The rows in each partition of the five Parquet tables, with its folder values."""
+        tables = {name: self.table(name) for name in schemas.STAR_TABLES}
+        values = stack({name: _folder_values(table) for name, table in tables.items()})
+        return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
+
     def _table(self, name: str, layout: str) -> ParquetTable:
         return ParquetTable(self.spark, join_path(self.root, name), STAR_LAYOUTS[layout][name])
 
@@ -158,6 +181,7 @@ class Warehouse:
             rows = rows if lossless else materialize(rows)
             table.replace(rows)
             rows = table.read() if lossless else rows
+        self.export_stage(name).give_up()
         exports.write_csv(rows, self.export_path(name), replace=True)
 
     @contextmanager
@@ -189,6 +213,11 @@ class Warehouse:
         return join_path(self.root, "_state", name)
 
 
+def _folder_values(table: ParquetTable) -> DataFrame:
+    values = table.layout.folder_values()
+    return table.read().withColumns(values).select(*values)
+
+
 def _count_rows_and_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     def keys_of(name: str) -> DataFrame:
         rows = tables[name]

@@ -31,8 +31,12 @@ def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PE
 
     A long file is written as several pieces, so that no task holds more than `lines_per_piece`
     lines at once. Pieces keep the folder, the start and the ending of the name (`day.json`,
-    `day-piece1.json`), so file patterns select them as they would the whole. Spark's own writers
-    cannot name files, which is why this goes through Arrow's file systems.
+    `day-piece1.json`), so file patterns select them as they would the whole. A name that Spark
+    would hide, such as `_day.json`, gets the prefix `file`.
+
+    Spark's own writers cannot name files, so this goes through Arrow's file systems. Those do not
+    read Hadoop's credentials: on an object store, executors need a role or the store's usual
+    environment variables, and on HDFS they need libhdfs.
     """
     # Arrow calls Hadoop's `s3a` scheme `s3`, and takes local paths without a scheme.
     target = files.qualified(archive.sparkSession, root).replace("s3a://", "s3://", 1)
@@ -50,6 +54,8 @@ def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PE
             raise ValueError(f"archived path leaves the root: {file_path}")
         file_system, base = FileSystem.from_uri(target)
         folder, name = posixpath.split(posixpath.join(base, file_path))
+        if name.startswith(("_", ".")):
+            name = f"file{name}"
         if piece:
             stem, dot, ending = name.partition(".")
             name = f"{stem}-piece{piece}{dot}{ending}"

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playmart.sources.scratch import materialize, scratch_folder
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -27,6 +29,16 @@ def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
+def write_csv_as(rows: DataFrame, header: list[str], path: str) -> None:
+    """`write_csv` under other column names, which may differ only in case."""
+    if len({name.lower() for name in header}) < len(header):
+        # Spark writes such names only in a case-sensitive session, which the caller's must not be.
+        folder, session = scratch_folder(rows.sparkSession, "rows"), rows.sparkSession.newSession()
+        session.conf.set("spark.sql.caseSensitive", True)
+        rows = session.read.schema(materialize(rows, folder).schema).parquet(folder.path)
+    write_csv(rows.toDF(*header), path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back with its types."""
     # Spark reads both an empty field and the text `nullValue` as null. By default that text is

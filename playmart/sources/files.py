@@ -43,6 +43,25 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ())
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that match a glob pattern and are not empty."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    found = file_system.globStatus(hadoop_path) or ()
+    return [file.getPath().toString() for file in found if file.isFile() and file.getLen()]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder; 0 if there is none."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength() if exists(spark, path) else 0
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file, creating the folders that the copy needs."""
+    ends = (*resolve(spark, path), *resolve(spark, new_path))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, hadoop_path = resolve(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from playmart import schemas
-from playmart.functions.epoch import DAY_MS, epoch_day, utc_month, utc_year
+from playmart.functions.epoch import DAY_MS, HOUR_MS, epoch_day, floor_div, utc_month, utc_year
 from playmart.functions.values import present_or_null
 
 # The folder values of one partition, for layouts that have few partitions.
@@ -20,9 +20,8 @@ Partition = tuple[int | None, ...]
 _BOUNDED_FOLDERS = ("year", "month", "epoch_day", "bucket", "batch")
 # The folder value that Spark writes for null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Rows that are more scattered than this, or beyond any date, are looked for in all files.
-_MAX_DAY_RANGES = 64
-_MAX_DAY = 2**31
+# Scattered periods are looked for in at most so many ranges of time.
+_MAX_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -67,6 +66,26 @@ def by_bucket(key: str, buckets: int) -> tuple[Folder, ...]:
     return (Folder("bucket", key, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets))),)
 
 
+def periods_of(rows: DataFrame, period: Column) -> list[int]:
+    """The distinct numbers of the hours, days or other periods of some rows, in order."""
+    return sorted(number for (number,) in rows.select(period).dropna().distinct().collect())
+
+
+def may_touch(start: Column, end: Column, periods: list[int], period_ms: int) -> Column:
+    """A test that every span passes that reaches one of the sorted, numbered `periods`.
+
+    It compares bare columns with constants, so that a scan can skip files and row groups by it.
+    """
+    if not periods:
+        return F.lit(False)
+    gaps = ((before, after) for before, after in zip(periods, periods[1:]) if after - before > 1)
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    edges = [periods[0], *(edge for gap in widest for edge in gap), periods[-1]]
+    lows = (max(first * period_ms, -(2**63)) for first in edges[::2])
+    highs = (min((last + 1) * period_ms - 1, 2**63 - 1) for last in edges[1::2])
+    return reduce(or_, ((end >= low) & (start <= high) for low, high in zip(lows, highs)))
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's columns, its partition folders and the column by which each file is sorted.
@@ -130,16 +149,11 @@ class Layout:
 
     def near(self, rows: DataFrame) -> Column:
         """A test that any stored copy of `rows` passes, by which a scan can skip whole files."""
-        if not self.whole_days:
-            return F.lit(True)
-        time = F.col(self.sort_by)
-        days = {day for (day,) in rows.select(epoch_day(time)).dropna().distinct().collect()}
-        firsts = sorted(day for day in days if day - 1 not in days)
-        lasts = sorted(day for day in days if day + 1 not in days)
-        if len(firsts) > _MAX_DAY_RANGES or any(abs(day) > _MAX_DAY for day in days):
+        if not self.whole_days and self.folders != by_day(self.sort_by):
             return F.lit(True)
-        ranges = (time.between(a * DAY_MS, (b + 1) * DAY_MS - 1) for a, b in zip(firsts, lasts))
-        return reduce(or_, ranges, time.isNull())
+        time, period_ms = F.col(self.sort_by), DAY_MS if self.whole_days else HOUR_MS
+        periods = periods_of(rows, floor_div(time, period_ms))
+        return time.isNull() | may_touch(time, time, periods, period_ms)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows with their folder values, spread over tasks and sorted for writing."""
@@ -167,7 +181,7 @@ class Layout:
             .agg(F.map_from_entries(F.collect_list(F.struct("partition", "files"))))
         )
         files = F.coalesce(F.try_element_at(large.scalar(), partition), F.lit(1))
-        dealt = rows.withColumn("_file", F.spark_partition_id() % files)
+        dealt = rows.withColumn("_file", F.pmod(F.xxhash64(*self.schema.names), files))
         # Many small folders take long to write, so Spark must not merge their tasks by size.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return dealt.repartition(tasks, *self.folder_names, "_file").drop("_file")

@@ -3,10 +3,8 @@
 A table has one writer at a time.
 """
 
-import json
-import logging
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +13,8 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import prefilter, rows_not_in
 from playmart.sources import files
 from playmart.sources.layouts import Layout, Partition
-from playmart.sources.scratch import OwnFolder, cached
-
-logger = logging.getLogger(__name__)
+from playmart.sources.scratch import cached
+from playmart.sources.staging import Stage
 
 
 @dataclass(frozen=True)
@@ -28,9 +25,14 @@ class ParquetTable:
     path: str
     layout: Layout
 
+    @property
+    def stage(self) -> Stage:
+        """Where rows wait during a `rewrite`."""
+        return Stage(self.spark, self.path, self.layout.schema, self._copy_in)
+
     def exists(self) -> bool:
         """Whether the table has been written, even if with no rows."""
-        return files.exists(self.spark, self.path) or self._stopped_rewrite() is not None
+        return files.exists(self.spark, self.path) or self.stage.is_ready()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, with the original types and column order.
@@ -59,6 +61,10 @@ class ParquetTable:
         per_file = self._scan(None).groupBy(*self.layout.folder_names, "_metadata.file_path", size)
         return per_file.agg(F.count("*").alias("rows"))
 
+    def has_uncommitted_files(self) -> bool:
+        """Whether a killed write left files in the folder. They go when the table is replaced."""
+        return bool(files.matching(self.spark, f"{self.path}/{{_temporary/*/*,.spark-staging-*}}"))
+
     def partitions_of(self, rows: DataFrame) -> list[Partition] | None:
         """The partitions in which `rows` belong; None, for all, if there is a folder per key."""
         if not self.layout.has_few_partitions:
@@ -68,9 +74,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, whatever its earlier layout. `rows` must not read the table."""
-        if stage := self._stopped_rewrite():
-            self._close(stage)
-            logger.warning("gave up a stopped rewrite; its copy in %s can be removed", stage)
+        self.stage.give_up()
         self._write(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[Partition] = ()) -> None:
@@ -106,24 +110,6 @@ class ParquetTable:
             self.append(self.missing(rows, partitions))
         return partitions
 
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Let `rows` replace the stored rows with their `key`, which must decide the partition."""
-        rows = rows.select(*self.layout.schema.names)
-        self.merge(rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
-
-    def merge(self, rows: DataFrame, into: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions in which `rows` belong by `into` of their stored rows.
-
-        A new table is just `rows`. This is safe to repeat if merging twice is the same as merging
-        once, as with a maximum or a set union.
-        """
-        if not self.exists():
-            self.append(rows)
-            return
-        self.finish_rewrite()
-        partitions = self.partitions_of(rows)
-        self.rewrite(into(self.read(partitions)), partitions)
-
     def rewrite(self, rows: DataFrame, partitions: list[Partition] | None = None) -> None:
         """Replace some partitions, or the whole table, by rows computed from the table itself.
 
@@ -131,53 +117,24 @@ class ParquetTable:
         in, readers see the staged rows and the next writer completes the copy. Call
         `finish_rewrite` before reading the rows from which `rows` are computed.
         """
-        if partitions == []:
-            return
-        if self._stopped_rewrite():
-            raise RuntimeError(f"an earlier rewrite of {self.path} must be finished first")
-        stage = OwnFolder(self.spark, self._staging_root, "rewrite")
-        rows.select(*self.layout.schema.names).write.parquet(f"{stage.path}/rows")
-        plan = json.dumps(partitions if self.layout.folders else None)
-        files.write_text(self.spark, f"{stage.path}/_DRAFT", plan)
-        files.rename(self.spark, f"{stage.path}/_DRAFT", f"{stage.path}/_READY")
-        self._copy_in(stage.path)
-        stage.remove()
+        if partitions != []:
+            self.stage.rewrite(rows, partitions if self.layout.folders else None)
 
     def finish_rewrite(self) -> None:
-        """Complete a `rewrite` that was stopped, if there is one."""
-        if stage := self._stopped_rewrite():
-            self._copy_in(stage)
-            logger.warning("finished a stopped rewrite; its copy in %s can be removed", stage)
-
-    @property
-    def _staging_root(self) -> str:
-        return f"{files.join_path(self.path)}.staged"
-
-    def _stopped_rewrite(self) -> str | None:
-        markers = files.matching(self.spark, f"{self._staging_root}/*/_READY")
-        return markers[0].removesuffix("/_READY") if markers else None
+        """Complete a `rewrite` that was stopped, if there is one, and leave no row staged."""
+        self.stage.finish()
 
-    def _staged(self, stage: str) -> tuple[DataFrame, list[Partition] | None]:
-        rows = self.spark.read.schema(self.layout.schema).parquet(f"{stage}/rows")
-        return rows, json.loads(files.read_text(self.spark, f"{stage}/_READY"))
-
-    def _copy_in(self, stage: str) -> None:
-        rows, partitions = self._staged(stage)
+    def _copy_in(self, rows: DataFrame, partitions: list[Partition] | None) -> None:
         if partitions is None:
             self._write(rows, "overwrite")
         else:
             self._write_partitions(rows, partitions)
-        self._close(stage)
-
-    def _close(self, stage: str) -> None:
-        files.rename(self.spark, f"{stage}/_READY", f"{stage}/_DONE")
 
     def _read_with_folders(self, partitions: Iterable[Partition] | None) -> DataFrame:
         partitions = None if partitions is None else set(partitions)
-        stage = self._stopped_rewrite()
-        if stage is None:
+        if not self.stage.is_ready():
             return self._scan(partitions)
-        rows, replaced = self._staged(stage)
+        rows, replaced = self.stage.read()
         rows = rows.withColumns(self.layout.folder_values())
         if replaced is not None:
             rows = rows.unionByName(self._scan(partitions).where(~self.layout.belongs_in(replaced)))

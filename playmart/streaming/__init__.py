@@ -2,6 +2,7 @@
 
 Events can be weeks late and are never dropped, so no watermark could ever clear Spark's state
 store. These jobs keep their memory in Parquet tables partitioned by time instead. A batch appends
-the rows that are not stored yet and recomputes the periods that it touches. Both steps give the
-same result when repeated, so a batch that is replayed after a stop loses and doubles nothing.
+the events that are not stored yet, recomputes the hours, songs or sessions that it touches, and
+writes just those as a revision. All steps give the same result when repeated, so a batch that is
+replayed after a stop loses and doubles nothing.
 """

@@ -4,27 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.events import count_listeners, is_play, sum_seconds
-from playmart.functions.epoch import DAY_MS, HOUR_MS, floor_to
+from playmart.functions.epoch import HOUR_MS
 from playmart.operators.distinct import FINGERPRINT, condense
+from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
 from playmart.plans.star import catalog_for, condensed_facts, fact_inputs
 from playmart.schemas import DOUBLE, LOG, LONG, STRING, schema_of
 from playmart.sources.layouts import Layout, by_day, by_month
 from playmart.sources.scratch import materialize
-from playmart.streaming.job import StreamJob, days_around
+from playmart.streaming.job import StreamJob, rows_of_periods, touched_periods, with_neighbours
 
 # Of a play or fact that was seen, the jobs keep what they count and enough to recognize it again.
 PLAYS = Layout(
-    schema_of(ts=LONG, level=STRING, userId=STRING, length=DOUBLE, **FINGERPRINT), by_day("ts")
+    schema_of(ts=LONG, level=STRING, userId=STRING, length=DOUBLE, **FINGERPRINT),
+    by_day("ts"),
+    sort_by="ts",
+)
+FACTS = Layout(
+    schema_of(start_time=LONG, song_id=STRING, **FINGERPRINT),
+    by_day("start_time"),
+    sort_by="start_time",
 )
-FACTS = Layout(schema_of(start_time=LONG, song_id=STRING, **FINGERPRINT), by_day("start_time"))
 HOURS = Layout(
     schema_of(hour_start=LONG, level=STRING, plays=LONG, listeners=LONG, seconds=DOUBLE),
     by_month("hour_start"),
 )
+SLOTS = Layout(schema_of(slot_start=LONG, song_id=STRING, plays=LONG), by_day("slot_start"))
 WINDOWS = Layout(schema_of(window_start=LONG, song_id=STRING, plays=LONG), by_day("window_start"))
 
 SLIDE_MS = 6 * HOUR_MS
+SLOTS_PER_WINDOW = 4
 
 
 class HourlyPlays(StreamJob):
@@ -33,62 +42,71 @@ class HourlyPlays(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.plays = self.table("seen_plays", PLAYS)
-        self.hours = self.table("hours", HOURS)
+        self.hours = self.revised_table("hours", HOURS, "hour_start")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         plays = stream.where(is_play() & F.isnotnull("ts")).select(*LOG.names)
         return condense(plays, PLAYS.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.plays.append_missing(batch.distinct())
-        hours = materialize(
-            self.plays.read(days)
-            .groupBy(floor_to("ts", HOUR_MS).alias("hour_start"), "level")
+        plays = materialize(batch.distinct())
+        self.plays.append_missing(plays)
+        self.hours.revise(
+            rows_of_periods(self.plays, touched_periods(plays, [], "ts", HOUR_MS), "ts", HOUR_MS)
+            .groupBy((F.col("period") * HOUR_MS).alias("hour_start"), "level")
             .agg(
                 F.count("*").alias("plays"),
                 count_listeners("userId").alias("listeners"),
                 sum_seconds().alias("seconds"),
             )
         )
-        self.hours.upsert(hours, "hour_start")
 
     def result(self) -> DataFrame:
         """The stored hours."""
-        return self.hours.read_or_empty()
+        return self.hours.read()
 
 
 class TrendingSongs(StreamJob):
-    """Plays per song in windows of 24 hours that start every six hours, from log events."""
+    """Plays per song in windows of 24 hours that start every six hours, from log events.
+
+    A batch recounts its own songs in its own six-hour slots, and adds up their windows from the
+    stored counts of the slots.
+    """
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame, k: int = 5):
         super().__init__(spark, root)
         self.catalog = catalog.where(F.isnotnull("song_id"))
         self.k = k
         self.facts = self.table("seen_facts", FACTS)
-        self.windows = self.table("windows", WINDOWS)
+        self.slots = self.revised_table("slots", SLOTS, "slot_start", "song_id")
+        self.windows = self.revised_table("windows", WINDOWS, "window_start", "song_id")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return fact_inputs(stream.where(F.isnotnull("ts")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = condensed_facts(batch, catalog_for(batch, self.catalog), "start_time", "song_id")
-        # A fact lies in windows that start on its own day or on the day before.
-        start_days = days_around(self.facts.append_missing(facts), before=1)
-        slots = (
-            self.facts.read(days_around(start_days, after=1))
-            .groupBy(floor_to("start_time", SLIDE_MS).alias("slot"), "song_id")
-            .count()
+        facts = materialize(facts)
+        self.facts.append_missing(facts)
+        start, reach = F.col("period") * SLIDE_MS, SLOTS_PER_WINDOW - 1
+        touched = touched_periods(facts, ["song_id"], "start_time", SLIDE_MS)
+        self.slots.revise(
+            rows_of_periods(self.facts, touched, "start_time", SLIDE_MS)
+            .groupBy(start.alias("slot_start"), "song_id")
+            .agg(F.count("*").alias("plays"))
+        )
+        needed = with_neighbours(touched, reach, reach)
+        in_windows = rows_of_periods(self.slots, needed, "slot_start", SLIDE_MS).withColumn(
+            "period", F.explode(F.sequence(F.col("period") - reach, "period"))
         )
-        starts = F.sequence(F.col("slot") - (DAY_MS - SLIDE_MS), F.col("slot"), F.lit(SLIDE_MS))
-        self.windows.replace_partitions(
-            slots.withColumn("window_start", F.explode(starts))
-            .where(WINDOWS.belongs_in(start_days))
-            .groupBy("window_start", "song_id")
-            .agg(F.sum("count").alias("plays"))
+        self.windows.revise(
+            lookup(in_windows, with_neighbours(touched, before=reach), touched.columns, "left_semi")
+            .groupBy(start.alias("window_start"), "song_id")
+            .agg(F.sum("plays").alias("plays"))
         )
 
     def result(self) -> DataFrame:
         """The `k` most played songs of each window."""
         order = [F.desc("plays"), "song_id"]
-        top = top_per_group(self.windows.read_or_empty(), ["window_start"], order, self.k)
+        top = top_per_group(self.windows.read(), ["window_start"], order, self.k)
         return top.select("window_start", "position", "song_id", "plays")

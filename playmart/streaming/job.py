@@ -1,14 +1,17 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.functions.epoch import DAY_MS, floor_div
+from playmart.operators.joins import lookup, prefilter
 from playmart.sources.files import join_path
-from playmart.sources.layouts import Layout, Partition
-from playmart.sources.scratch import scratch_scope
+from playmart.sources.layouts import Layout, may_touch, periods_of
+from playmart.sources.revisions import RevisedTable
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.tables import ParquetTable
 
 
@@ -55,7 +58,32 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return ParquetTable(self.spark, join_path(self.root, name), layout)
 
+    def revised_table(self, name: str, layout: Layout, *key: str) -> RevisedTable:
+        """One of the job's tables whose rows are replaced by key."""
+        return RevisedTable(self.table(name, layout), key)
 
-def days_around(days: Iterable[Partition], before: int = 0, after: int = 0) -> list[Partition]:
-    """Partitions by day, together with their neighbours."""
-    return sorted({(day + shift,) for (day,) in days for shift in range(-before, after + 1)})
+
+def touched_periods(rows: DataFrame, keys: list[str], time: str, period_ms: int) -> DataFrame:
+    """The distinct `keys` of some rows with the number of the `period` of their time, stored."""
+    return materialize(rows.select(*keys, floor_div(time, period_ms).alias("period")).distinct())
+
+
+def with_neighbours(touched: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """`touched_periods`, together with some periods on either side of each."""
+    around = F.sequence(F.col("period") - before, F.col("period") + after)
+    return touched.withColumn("period", F.explode(around)).distinct()
+
+
+def rows_of_periods(
+    table: ParquetTable | RevisedTable, wanted: DataFrame, time: str, period_ms: int
+) -> DataFrame:
+    """The rows of a table by day that have one of the `wanted` keys and periods, with `period`.
+
+    Other days are not listed, other periods are skipped by Parquet's statistics, and other keys
+    are dropped before any shuffle.
+    """
+    periods = periods_of(wanted, F.col("period"))
+    days = sorted({(period * period_ms // DAY_MS,) for period in periods})
+    rows = table.read(days).where(may_touch(F.col(time), F.col(time), periods, period_ms))
+    rows = prefilter(rows.withColumn("period", floor_div(time, period_ms)), wanted)
+    return lookup(rows, wanted, wanted.columns, "left_semi")

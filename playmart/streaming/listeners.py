@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from playmart import events
 from playmart.events import SESSION, is_play, names_track, timed_user_events
-from playmart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, epoch_day, floor_div
+from playmart.functions.epoch import HOUR_MS, MINUTE_MS, floor_div
+from playmart.operators.joins import lookup, prefilter, rows_not_in
 from playmart.operators.ordered import as_of_within, merge_spans
 from playmart.schemas import LONG, STRING, schema_of
-from playmart.sources.layouts import Layout, by_bucket, by_day, by_month
+from playmart.sources.layouts import Layout, by_day, may_touch, periods_of
 from playmart.sources.scratch import materialize
-from playmart.streaming.job import StreamJob, days_around
+from playmart.streaming.job import StreamJob, rows_of_periods, touched_periods, with_neighbours
 
 USER_STATES = Layout(
     schema_of(
@@ -20,16 +21,15 @@ USER_STATES = Layout(
         last_level=schema_of(ts=LONG, level=STRING),
         last_play=schema_of(ts=LONG, artist=STRING, song=STRING),
     ),
-    by_bucket("user_id", 16),
     sort_by="user_id",
 )
 INSTANTS = Layout(schema_of(user_id=STRING, ts=LONG), by_day("ts"), sort_by="ts")
 SPANS = Layout(
     schema_of(user_id=STRING, start_time=LONG, end_time=LONG, plays=LONG), by_day("start_time")
 )
-LOOSE_ENDS = Layout(
-    schema_of(user_id=STRING, start_time=LONG, end_time=LONG, plays=LONG, day=LONG),
-    by_month("start_time"),
+PIECES = Layout(
+    schema_of(user_id=STRING, hour_start=LONG, start_time=LONG, end_time=LONG, plays=LONG),
+    by_day("hour_start"),
 )
 SESSION_EVENTS = Layout(
     schema_of(user_id=STRING, session_id=LONG, ts=LONG, page=STRING, artist=STRING, song=STRING),
@@ -61,7 +61,7 @@ class UserStates(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.users = self.table("user_states", USER_STATES)
+        self.users = self.revised_table("user_states", USER_STATES, "user_id")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return timed_user_events(stream).select(
@@ -73,12 +73,15 @@ class UserStates(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(self._combine(batch))
-        self.users.merge(changed, lambda stored: self._combine(stored.unionByName(changed)))
+        delivered = materialize(self._combine(batch))
+        stored = materialize(self.users.rows_of(delivered.select("user_id")))
+        changed = materialize(rows_not_in(self._combine(stored.unionByName(delivered)), stored))
+        if not changed.isEmpty():
+            self.users.revise(changed)
 
     def result(self) -> DataFrame:
         """The stored users."""
-        return self.users.read_or_empty().select(
+        return self.users.read().select(
             "user_id",
             "first_seen",
             "last_seen",
@@ -97,52 +100,63 @@ class ListeningSessions(StreamJob):
     """Each user's runs of plays without a silence of over 30 minutes, from log events.
 
     A late play can extend a session or unite two, however long they are. So that this never means
-    rereading a user's history, each day's plays are cut into pieces on their own. The few pieces
-    that come close to midnight are kept as `loose_ends`, and only those are joined across days.
+    rereading their plays, each user's hours are stored as at most two `pieces`. A batch cuts its
+    own users' hours anew, and joins again only the pieces of the sessions that reach those hours.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.instants = self.table("seen_instants", INSTANTS)
-        self.loose_ends = self.table("loose_ends", LOOSE_ENDS)
-        self.sessions = self.table("sessions", SPANS)
+        self.pieces = self.revised_table("session_pieces", PIECES, "user_id", "hour_start")
+        self.sessions = self.revised_table("sessions", SPANS, "user_id", "start_time")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return timed_user_events(stream).where(is_play()).select("user_id", "ts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.instants.append_missing(batch.distinct())
-        pieces = materialize(self._cut_days(self.instants.read(days)))
-        near_midnight = (F.pmod("start_time", F.lit(DAY_MS)) < SESSION_GAP_MS) | (
-            F.pmod("end_time", F.lit(DAY_MS)) >= DAY_MS - SESSION_GAP_MS
+        instants = materialize(batch.distinct())
+        self.instants.append_missing(instants)
+        touched = touched_periods(instants, ["user_id"], "ts", HOUR_MS)
+        self.pieces.revise(self._cut(rows_of_periods(self.instants, touched, "ts", HOUR_MS)))
+
+        outdated = materialize(self._sessions_near(touched))
+        hour_start = F.col("period") * HOUR_MS
+        extents = materialize(
+            self._by_hour(outdated, margin=0).union(
+                touched.select("user_id", hour_start, hour_start + (HOUR_MS - 1), "period")
+            )
         )
-        self.loose_ends.upsert(pieces.where(near_midnight), "day")
-        joined = merge_spans(self.loose_ends.read(), ["user_id"], "plays", SESSION_GAP_MS)
-        overnight = materialize(joined)
-
-        # A changed day can lengthen a session that began earlier, or swallow one of the next day.
-        spanned = F.sequence(epoch_day("start_time"), epoch_day("end_time"))
-        changed = F.lit([day for (day,) in days]).cast("array<long>")
-        reaching = overnight.where(F.arrays_overlap(spanned, changed))
-        start_days = {*days_around(days, after=1), *self.sessions.partitions_of(reaching)}
-
-        pieces = pieces.unionByName(self._cut_days(self.instants.read(start_days - set(days))))
-        within_day = pieces.where(~near_midnight).drop("day")
-        rows = within_day.unionByName(overnight.where(SPANS.belongs_in(start_days)))
-        self.sessions.replace_partitions(rows, start_days)
+        hours = extents.select(*touched.columns).distinct()
+        pieces = rows_of_periods(self.pieces, hours, "hour_start", HOUR_MS)
+        # The first and last hour of a session can also hold a piece of one that stays as it is.
+        inside = lookup(pieces, extents.toDF("user_id", "first", "last", "period"), touched.columns)
+        inside = inside.where("start_time BETWEEN first AND last").select(*SPANS.schema.names)
+        sessions = merge_spans(inside.distinct(), ["user_id"], "plays", SESSION_GAP_MS)
+        self.sessions.revise(sessions, removed=outdated)
 
     def result(self) -> DataFrame:
         """The stored sessions, including those that may still go on."""
-        return self.sessions.read_or_empty()
+        return self.sessions.read()
+
+    def _sessions_near(self, touched: DataFrame) -> DataFrame:
+        """The stored sessions that come within an hour of their user's touched hours."""
+        hours = periods_of(with_neighbours(touched.select("period"), 1, 1), F.col("period"))
+        is_near = may_touch(F.col("start_time"), F.col("end_time"), hours, HOUR_MS)
+        theirs = prefilter(self.sessions.read().where(is_near), touched.select("user_id"))
+        near = lookup(self._by_hour(theirs, margin=1), touched, touched.columns, "left_semi")
+        return near.drop("period").distinct()
+
+    @staticmethod
+    def _by_hour(sessions: DataFrame, margin: int) -> DataFrame:
+        first, last = (floor_div(end, HOUR_MS) for end in ("start_time", "end_time"))
+        hours = F.explode(F.sequence(first - margin, last + margin)).alias("period")
+        return sessions.select("user_id", "start_time", "end_time", hours)
 
     @staticmethod
-    def _cut_days(instants: DataFrame) -> DataFrame:
-        spans = instants.select("user_id", "ts", "ts", F.lit(1)).toDF(*SPANS.schema.names)
-        # An hour holds a bounded number of instants, and leaves at most two spans for the day.
-        for period, period_ms in (("hour", HOUR_MS), ("day", DAY_MS)):
-            spans = spans.withColumn(period, floor_div("start_time", period_ms))
-            spans = merge_spans(spans, ["user_id", period], "plays", SESSION_GAP_MS)
-        return spans
+    def _cut(instants: DataFrame) -> DataFrame:
+        spans = instants.select("user_id", F.col("period") * HOUR_MS, "ts", "ts", F.lit(1))
+        keys = ["user_id", "hour_start"]
+        return merge_spans(spans.toDF(*PIECES.schema.names), keys, "plays", SESSION_GAP_MS)
 
 
 class PlayFeedback(StreamJob):
@@ -155,20 +169,23 @@ class PlayFeedback(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.events = self.table("seen_session_events", SESSION_EVENTS)
-        self.reactions = self.table("reactions", REACTIONS)
+        self.reactions = self.revised_table("reactions", REACTIONS, *SESSION, "reaction_time")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         wanted = names_track() | F.col("page").isin(events.LIKE, events.DISLIKE)
         return events.session_events(stream).where(wanted).select(*SESSION_EVENTS.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A play just before midnight can be what a reaction of the next day refers to.
-        days = days_around(self.events.append_missing(batch.distinct()), after=1)
-        stored = self.events.read(days_around(days, before=1))
-        plays = stored.where(is_play()).drop("page")
-        reactions = stored.where(~is_play() & SESSION_EVENTS.belongs_in(days))
+        delivered = materialize(batch.distinct())
+        self.events.append_missing(delivered)
+        # A play can change reactions of its own period and the next, which look one period back.
+        touched = touched_periods(delivered, SESSION, "ts", REACTION_DELAY_MS)
+        needed, affected = with_neighbours(touched, 1, 1), with_neighbours(touched, after=1)
+        stored = materialize(rows_of_periods(self.events, needed, "ts", REACTION_DELAY_MS))
+        plays = stored.where(is_play()).select(*SESSION, "ts", "artist", "song")
+        reactions = lookup(stored.where(~is_play()), affected, touched.columns, "left_semi")
         reactions = reactions.select(*SESSION, "ts", "page")
-        self.reactions.replace_partitions(
+        self.reactions.revise(
             as_of_within(reactions, plays, SESSION, "ts", REACTION_DELAY_MS).select(
                 *SESSION,
                 F.col("ts").alias("reaction_time"),
@@ -181,4 +198,4 @@ class PlayFeedback(StreamJob):
 
     def result(self) -> DataFrame:
         """The stored reactions."""
-        return self.reactions.read_or_empty()
+        return self.reactions.read()

@@ -65,6 +65,8 @@ ODD_LINES = [
     '{"ts": 5} and more',
     '{"ts": 5}{"ts": 6}',
     "{'ts': 5}",
+    '{"userId": "a", "page": "NextSong"}, "ts": 5',
+    '{"ts": 5}], "more": [{"ts": 6}',
     '{"ts":\r5, "year":\r5}\r',
     ' {"ts": "soon", "year": "long ago", "page": "NextSong", "title": "kept"} ',
     '{"ts": 1.5, "year": 99999999999999999999, "length": 7, "duration": 7}',

@@ -35,7 +35,9 @@ class Stopped(Exception):
 
 def sample_dir(name: str) -> str:
     """One of the sample delivery folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(root) / name)
 
 
 def song(**values) -> dict:

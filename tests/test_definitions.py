@@ -18,6 +18,7 @@ WITH_EMPTY_CASE = [
     "check_schema",
     "check_star_keys",
     "purge_closed_accounts",
+    "withdraw_log_files",
     "song_flow_rank",
     "artist_identity_groups",
     "stream_log_ingest",

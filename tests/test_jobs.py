@@ -15,6 +15,7 @@ from playmart.functions.epoch import DAY_MS
 from playmart.plans import jobs
 from playmart.plans.warehouse import EXPORT_SCHEMAS, UnfinishedOutput, Warehouse
 from playmart.sources import exports
+from playmart.sources.tables import ParquetTable
 from tests.support import (
     NEW_YEAR,
     Stopped,
@@ -175,6 +176,48 @@ def test_a_stored_star_answers_sql_and_an_audit(spark, source, target, tmp_path,
     assert bag(audit.select("orphan_facts")) == {(0,): 4}
 
 
+def test_the_feeds_answer_sql_with_or_without_a_star(spark, source, target, capsys):
+    # Three events name a title that is listed twice, and one a title that is listed once.
+    pairs = "SELECT count(*) || ' pairs' FROM log_data JOIN song_data ON song = title"
+    cli.main(["feed-sql", source, pairs])
+    assert "7 pairs" in capsys.readouterr().out
+    jobs.run_full_refresh(spark, source, target, jobs.JobOptions("monthly"))
+    unmatched = "SELECT song FROM log_data ANTI JOIN songplays ON ts = start_time"
+    cli.main(["sql", target, unmatched, "--feeds", source])
+    assert "Unlisted" in capsys.readouterr().out
+
+
+def test_the_wide_table_and_the_full_export_are_commands(spark, source, target, capsys):
+    cli.main(["wide", source, target])
+    wide = spark.read.parquet(f"{target}/wide_songplays").select("title", "artist_name", "month")
+    assert bag(wide) == bag([("Alpha", "Ann", 1), ("Two\nlines", None, 12)])
+    cli.main(["export", source, target])
+    assert "userAgent" in capsys.readouterr().out and data_files(f"{target}/csv/plays_all_fields")
+
+
+@pytest.mark.parametrize("layout", ["keyed", "monthly"])
+def test_a_stopped_withdrawal_ends_like_a_load_without_the_file(
+    spark, source, target, stop_at, layout
+):
+    expected = contents(jobs.run_full_refresh(spark, source, target, jobs.JobOptions(layout)))
+    wrong = [event(), event(ts=NEW_YEAR + 7, userId=None), event(ts=0, userId="9")]
+    write_lines(Path(source, "log-data/_wrong 1+1.json"), wrong)
+    warehouse = jobs.run_full_refresh(spark, source, target, jobs.JobOptions(layout))
+    december = data_files(f"{target}/songplays/year=2020/month=12")
+    assert contents(warehouse) != expected
+
+    command = ["withdraw", source, target, "log-data/_wrong 1+?.json"]
+    stop_at(ParquetTable, "_copy_in", call=2)
+    with pytest.raises(Stopped):
+        cli.main(command)
+    cli.main(command)
+    assert contents(warehouse) == expected
+    assert data_files(f"{target}/songplays/year=2020/month=12") == december
+    files = data_files(target)
+    cli.main(command)
+    assert data_files(target) == files
+
+
 def test_streams_share_an_output_root(spark, source, target):
     for job in ("songplays", "ingest"):
         cli.main(["stream", source, target, job])

@@ -1,5 +1,7 @@
 """Incremental loads change only what they must, and can be repeated."""
 
+from pathlib import Path
+
 import pytest
 
 from playmart import schemas
@@ -7,7 +9,9 @@ from playmart.functions.epoch import DAY_MS
 from playmart.maintenance import compaction, erasure, merges, songs, users
 from playmart.plans import star
 from playmart.plans.warehouse import Warehouse
+from playmart.sources import files as storage
 from playmart.sources.layouts import Layout
+from playmart.sources.revisions import RevisedTable
 from playmart.sources.tables import ParquetTable
 from tests.support import (
     NEW_YEAR,
@@ -97,10 +101,19 @@ def test_a_stopped_song_upsert_is_completed_by_the_next(spark, tmp_path, stop_at
     table.replace(star.build_songs(catalog_of(spark, stored)))
     delivery = catalog_of(spark, [song(year=1), song(song_id="new"), song(song_id=None, year=2)])
 
+    current = RevisedTable(table, ("song_id",))
+    stop_at(storage, "write_text")
+    with pytest.raises(Stopped):
+        songs.upsert_songs(current, delivery, rejected)
+    assert bag(current.read()) == bag(table.read())
+    changes = songs.upsert_songs(current, delivery, rejected)
+    assert bag(changes) == bag([("S1", "updated"), ("new", "inserted")])
+
     stop_at(ParquetTable, "_copy_in")
     with pytest.raises(Stopped):
-        songs.upsert_songs(table, delivery, rejected)
-    assert songs.upsert_songs(table, delivery, rejected).isEmpty()
+        current.fold()
+    assert songs.upsert_songs(current, delivery, rejected).isEmpty()
+    current.fold()
     expected = [("S1", 1), ("kept", 2001), ("new", 2001), (None, 2001)]
     assert bag(table.read().select("song_id", "year")) == bag(expected)
     assert bag(rejected.read().select("song_id", "year")) == bag([(None, 2)])
@@ -112,9 +125,25 @@ def test_a_late_event_does_not_overwrite_a_user(spark, tmp_path):
     times = {"a": 4, "b": 5, "c": 1, "": 9, "untimed": None}
     delivery = log_of(spark, [event(userId=u, ts=ts, level="paid") for u, ts in times.items()])
 
-    assert bag(users.upsert_users(table, delivery)) == bag([("b", "updated"), ("c", "inserted")])
-    files = data_files(table.path)
-    assert users.upsert_users(table, delivery).isEmpty()
-    assert data_files(table.path) == files
-    levels = table.read().select("user_id", "level")
+    current = RevisedTable(table, ("user_id",))
+    assert bag(users.upsert_users(current, delivery)) == bag([("b", "updated"), ("c", "inserted")])
+    files = data_files(tmp_path)
+    assert users.upsert_users(current, delivery).isEmpty()
+    assert data_files(tmp_path) == files
+    levels = current.read().select("user_id", "level")
     assert bag(levels) == bag([("a", "free"), ("b", "paid"), ("c", "paid")])
+
+
+def test_an_upsert_of_a_hundred_songs_leaves_the_stored_bytes_alone(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), "monthly").table("songs")
+    table.replace(catalog_of(spark, [song(song_id=f"S{n}") for n in range(20_000)]))
+    current, before = RevisedTable(table, ("song_id",)), data_files(tmp_path)
+    delivery = catalog_of(spark, [song(song_id=f"S{200 * n}", year=1) for n in range(100)])
+    rejected = ParquetTable(spark, str(tmp_path / "rejected"), Layout(schemas.SONGS))
+
+    assert songs.upsert_songs(current, delivery, rejected).count() == 100
+    after = data_files(tmp_path)
+    sizes = {name: Path(tmp_path, name).stat().st_size for name in after}
+    assert before.items() < after.items()
+    assert sum(sizes[name] for name in before) > 0.9 * sum(sizes.values())
+    assert bag(current.read().select("year")) == {(1,): 100, (2001,): 19_900}

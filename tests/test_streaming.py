@@ -9,23 +9,28 @@ from pyspark.errors import StreamingQueryException
 from playmart import schemas
 from playmart.definitions import sql_definition
 from playmart.events import LIKE
-from playmart.functions.epoch import DAY_MS, MINUTE_MS
+from playmart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS
 from playmart.sources.delivery import Delivery
 from playmart.sources.feeds import LOG_FEED, stream_lines
 from playmart.sources.files import stream_reader
+from playmart.sources.revisions import RevisedTable
 from playmart.sources.tables import ParquetTable
-from playmart.streaming import queries
+from playmart.streaming import counts, listeners, queries
 from playmart.streaming.counts import HourlyPlays, TrendingSongs
 from playmart.streaming.ingest import LiveSongplays, LogIngest
+from playmart.streaming.job import rows_of_periods
 from playmart.streaming.listeners import ListeningSessions, PlayFeedback, UserStates
 from tests import awkward
 from tests.support import (
     NEW_YEAR,
     assert_same_table,
     bag,
+    catalog_of,
+    data_files,
     event,
     log_of,
     run_sql,
+    song,
     to_arrow,
     write_lines,
 )
@@ -61,7 +66,8 @@ def test_disorder_and_a_stop_change_nothing(spark, tmp_path, awkward_dir, stop_a
     pq.write_table(to_arrow(events[:900], schemas.LOG), inbox / "first.parquet")
     run()
     pq.write_table(to_arrow(events[800:], schemas.LOG), inbox / "second.parquet")
-    stop_at(ParquetTable, "_write", after=True)
+    first_write = (RevisedTable, "revise") if job_type is UserStates else (ParquetTable, "_write")
+    stop_at(*first_write, after=True)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     assert_same_table(run().toArrow(), run_sql(awkward_dir, sql_definition(QUERIES[job_type])))
@@ -106,3 +112,31 @@ def test_a_late_play_corrects_a_reaction_of_the_next_day(spark, tmp_path):
     unattributed = bag([(*reaction, None, None, None)])
     assert feed(job, [event(page=LIKE), event(ts=oldest - 1)]) == unattributed
     assert feed(job, [event(ts=oldest)]) == bag([(*reaction, oldest, "Ann", "Alpha")])
+
+
+def test_a_session_next_to_a_changed_one_stays_whole(spark, tmp_path):
+    job, minutes = ListeningSessions(spark, str(tmp_path)), [40, 65, 110, 135, 160, 185, 210, 235]
+    feed(job, [event(ts=minute * MINUTE_MS) for minute in minutes])
+    spans = [("7", 40 * MINUTE_MS, 65 * MINUTE_MS, 2), ("7", 110 * MINUTE_MS, 260 * MINUTE_MS, 7)]
+    assert feed(job, [event(ts=260 * MINUTE_MS)]) == bag(spans)
+
+
+@pytest.mark.parametrize("job_type", [HourlyPlays, TrendingSongs, ListeningSessions, PlayFeedback])
+def test_a_late_event_costs_nothing_of_other_history(spark, tmp_path, monkeypatch, job_type):
+    catalog = catalog_of(spark, [song(), song(song_id="S2", title="Other")])
+    job = job_type(spark, str(tmp_path), *[catalog] * (job_type is TrendingSongs))
+    hours = [NEW_YEAR + hour * HOUR_MS for hour in range(24 * 12)]
+    history = [event(ts=ts, userId=user, song="Other") for ts in hours for user in "abc"]
+    before = feed(job, [*history, event(ts=hours[100]), event(ts=hours[100] + 9, page=LIKE)])
+    stored, reprocessed = data_files(tmp_path), []
+
+    def counting(*arguments):
+        rows = rows_of_periods(*arguments)
+        reprocessed.append(rows.count())
+        return rows
+
+    for module in (counts, listeners):
+        monkeypatch.setattr(module, "rows_of_periods", counting)
+    assert feed(job, [event(ts=hours[100] + 5)]) != before
+    assert 0 < sum(reprocessed) <= 5
+    assert stored.items() < data_files(tmp_path).items()

@@ -10,7 +10,9 @@ from playmart.functions.epoch import DAY_MS
 from playmart.plans import star
 from playmart.plans.warehouse import Warehouse
 from playmart.schemas import INT, STRING, schema_of
+from playmart.sources import files, revisions
 from playmart.sources.layouts import STAR_LAYOUTS, Layout, by_columns
+from playmart.sources.revisions import RevisedTable
 from playmart.sources.tables import ParquetTable
 from tests.support import (
     NEW_YEAR,
@@ -71,6 +73,18 @@ def test_a_month_is_read_without_the_files_of_others(spark, tmp_path, small_star
     assert warehouse.read_month(1999, 1).isEmpty()
 
 
+def test_the_last_second_before_1970_is_read_with_january(spark, tmp_path):
+    log = log_of(spark, [event(ts=ts) for ts in (-1000, -999, -1, 0)])
+    warehouse = Warehouse(spark, str(tmp_path), "monthly")
+    warehouse.store(star.build_star(log, catalog_of(spark, [song()])).tables())
+    december, january = (
+        bag(warehouse.read_month(*month).select("start_time", "month", "day", "hour"))
+        for month in ((1969, 12), (1970, 1))
+    )
+    assert december == bag([(-1000, 12, 31, 23)])
+    assert january == bag([(ts, 1, 1, 0) for ts in (-999, -1, 0)])
+
+
 @pytest.mark.parametrize(
     ("layout", "name", "column", "value", "folder", "rows"),
     [
@@ -92,7 +106,7 @@ def test_a_moment_is_found_in_one_folder(
 def test_files_follow_the_size_of_each_partition(spark, tmp_path, rows_of):
     table = ParquetTable(spark, str(tmp_path), replace(BY_YEAR, rows_per_file=100))
     rows = [(2019, str(n)) for n in range(350)] + ROWS
-    table.replace(rows_of(rows))
+    table.replace(rows_of(rows).coalesce(1))
     assert len(data_files(tmp_path / "year=2019")) == 3
     assert len(data_files(tmp_path)) == 6
     assert bag(table.read()) == bag(rows)
@@ -160,3 +174,22 @@ def test_replacing_overrules_a_stopped_rewrite(table, rows_of, stop_at):
     flat = replace(table, layout=Layout(BY_YEAR.schema))
     flat.replace(rows_of([(1, "new")]))
     assert bag(flat.read()) == bag([(1, "new")])
+
+
+def test_revisions_merge_and_fold_without_changing_rows(table, rows_of, stop_at, monkeypatch):
+    monkeypatch.setattr(revisions, "MAX_REVISIONS", 2)
+    current, spared = RevisedTable(table, ("year",)), data_files(f"{table.path}/year=2021")
+    current.revise(rows_of([(2020, "old"), (2022, "gone")]))
+    current.revise(rows_of([(2020, "new")]), removed=rows_of([(2020, None), (2022, None)]))
+    stop_at(files, "rename", after=True)
+    with pytest.raises(Stopped):
+        current.revise(rows_of([(2023, "d")]))
+    expected = [(2020, "new"), (2021, "c"), (2023, "d"), (None, None)]
+    assert bag(current.read()) == bag(expected) and bag(table.read()) == bag(ROWS)
+    assert bag(current.read([(2020,), (2022,)])) == bag(expected[:1])
+
+    monkeypatch.setattr(revisions, "FOLD_BYTES", 0)
+    current.revise(rows_of([(2023, "d")]))
+    assert bag(current.read()) == bag(table.read()) == bag(expected)
+    assert not data_files(f"{table.path}.revisions")
+    assert data_files(f"{table.path}/year=2021") == spared
