@@ -5,7 +5,7 @@ text has its whole sequence as one shingle. Two texts link when their intersecti
 `percent` of their union.
 
 Equal sets are joined once, through the smallest id that has them. Sets whose prefixes share a
-shingle meet in the *cell* of the smallest id that holds this shingle, so any two that link have a
+shingle meet in the *cell* of the first set that holds this shingle, so any two that link have a
 cell in common. A cell is one signature tree. Its subtrees of bounded size, the *tiles*, are
 traversed inside tasks, and the levels above them by joins, so a cell may be of any size.
 """
@@ -22,12 +22,12 @@ from playmart.llm.batches import arrow_schema, as_table
 from playmart.llm.shingles import shingle_sets
 from playmart.llm.signature_tree import SignatureJoin, could_link
 from playmart.operators.graphs import connected_components
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, prefilter
 from playmart.operators.ranking import number_rows
 from playmart.sources.scratch import Iterate, materialize
 
-# A set weighs at least this much in a tile, which bounds the number of its leaves.
-_LEAST_WEIGHT = 200
+# Bounds the pairs that a task compares when nothing can be pruned.
+_TILE_SETS = 128
 # A node above the tiles has up to 2**_FAN_BITS children, and a bitmap of hashed shingles.
 _FAN_BITS = 3
 _UPPER_BITS = 32_768
@@ -57,9 +57,13 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     links = join.links(members, tiles.select("cell", before, "tile"), spanning=True)
     roots = connected_components(links)
 
+    # What is left are the cells of three or more tiles that are not yet one component.
     large_cells = tiles.where(F.col("tile") == 2).select("cell")
-    if not large_cells.isEmpty():
-        members = join.tile(_with_component(lookup(join.members, large_cells, ["cell"]), roots))
+    members = materialize(_with_component(lookup(join.members, large_cells, ["cell"]), roots))
+    is_divided = (F.min("component") < F.max("component")).alias("is_divided")
+    divided = members.groupBy("cell").agg(is_divided).where("is_divided").select("cell")
+    if not divided.isEmpty():
+        members = join.tile(lookup(members, divided, ["cell"]))
         links = join.links(members, join.tile_pairs(members, spanning=True), spanning=True)
         roots = connected_components(links.select("src", "dst").union(roots.select("node", "root")))
 
@@ -92,49 +96,44 @@ class _Join:
 
     def __init__(self, documents: DataFrame, similarity: Similarity):
         self._similarity = similarity
-        sets = materialize(shingle_sets(documents, similarity.shingle_words, similarity.percent))
+        sets = shingle_sets(documents, similarity.shingle_words, similarity.percent)
+        sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
         # Equal sets share all their shingles, so each of them has a prefix.
-        may_link = F.col("doc_id").isNotNull() & (F.size("prefix") > 0)
+        may_link = F.col("doc_id").isNotNull() & (F.col("n_shared") > 0)
         candidates = sets.where(may_link)
-        firsts = materialize(candidates.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-        copies = lookup(candidates, firsts.toDF("fingerprint", "first"), ["fingerprint"])
+        first = F.min(F.struct("doc_id", "set_id", "size", F.col("n_shared").alias("weight")))
+        firsts = candidates.groupBy("fingerprint").agg(first.alias("first"))
+        firsts = materialize(firsts.select("fingerprint", "first.*"))
+        names = firsts.select("fingerprint", F.col("doc_id").alias("representative"))
         self.membership = (
-            copies.select("doc_id", "size", "first")
+            lookup(candidates, names, ["fingerprint"])
+            .select("doc_id", F.col("size").alias("n_shingles"), "representative")
             .union(sets.where(~may_link).select("doc_id", "size", "doc_id"))
-            .toDF("doc_id", "n_shingles", "representative")
         )
 
-        key = ["fingerprint", "doc_id"]
-        self._sets = materialize(
-            lookup(candidates, firsts, key, "left_semi")
-            .dropDuplicates(key)
-            .withColumn("n_shared", F.shiftright(F.octet_length("shared"), 3))
-        )
-        holders = self._sets.select("doc_id", F.explode("prefix").alias("shingle"))
+        prefixes = candidates.join(firsts, "set_id", "left_semi")
+        holders = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
         cells = (
             holders.groupBy("shingle")
-            .agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
+            .agg(F.min("set_id").alias("cell"), F.count("*").alias("holders"))
             .where(F.col("holders") > 1)
         )
-        weights = self._sets.groupBy("doc_id").agg(
-            F.min("size").alias("size"), F.sum("n_shared").alias("weight")
-        )
-        members = lookup(holders, cells, ["shingle"]).select("cell", "doc_id").distinct()
-        self.members = materialize(members.join(weights, "doc_id"))
+        members = lookup(holders, cells, ["shingle"]).select("cell", "set_id").distinct()
+        self.members = materialize(members.join(firsts.drop("fingerprint"), "set_id"))
+        self._shingles = candidates.select("set_id", "shared")
 
     def tile(self, members: DataFrame) -> DataFrame:
         """Cut each cell, in order of component and size, into tiles that are numbered from 0."""
         limit = self._similarity.tile_shingles
-        weight = F.least(F.greatest("weight", F.lit(_LEAST_WEIGHT)), F.lit(limit))
+        weight = F.least(F.greatest("weight", F.lit(limit // _TILE_SETS)), F.lit(limit))
         # Sets that are alone in their components are ordered among themselves by size.
         group = F.nullif("component", "doc_id")
         weighed = materialize(members.withColumns({"weight": weight, "group": group}))
-        numbered = number_rows(weighed, ["cell", "group", "size", "doc_id"], filled="weight")
+        numbered = number_rows(weighed, ["cell", "group", "size", "set_id"], filled="weight")
         numbered = numbered.withColumn("before", F.col("filled") - F.col("weight"))
         origins = numbered.groupBy("cell").agg(F.min("before").alias("origin"))
         tile = F.expr(f"(before - origin) div {limit}").alias("tile")
-        tiled = lookup(numbered, origins, ["cell"]).select("cell", tile, "doc_id", "component")
-        return materialize(tiled)
+        return materialize(lookup(numbered, origins, ["cell"]).select(*members.columns, tile))
 
     def links(self, members: DataFrame, tile_pairs: DataFrame, spanning: bool) -> DataFrame:
         """Traverse each (cell, tile, tile) in a task, and return the links that are found."""
@@ -153,8 +152,7 @@ class _Join:
 
         sides = F.explode(F.array_distinct(F.array("left", "right")))
         wanted = tile_pairs.toDF("cell", "left", "right").withColumn("tile", sides)
-        sets = self._sets.select("doc_id", "size", "shared")
-        meetings = lookup(members.join(wanted, ["cell", "tile"]), sets, ["doc_id"])
+        meetings = self._with_shingles(members.join(wanted, ["cell", "tile"]), members)
         return meetings.groupBy("cell", "left", "right").applyInArrow(traverse, schema)
 
     def tile_pairs(self, members: DataFrame, spanning: bool) -> DataFrame:
@@ -211,9 +209,13 @@ class _Join:
             )
             return as_table(zip(node), target)
 
-        sets = lookup(members, self._sets.select("doc_id", "size", "shared"), ["doc_id"])
+        sets = self._with_shingles(members, members)
         return materialize(sets.groupBy("cell", "tile").applyInArrow(summarize, schema))
 
+    def _with_shingles(self, rows: DataFrame, members: DataFrame) -> DataFrame:
+        """Attach the bulky shingles last, and only those of the `members`."""
+        return rows.join(prefilter(self._shingles, members.select("set_id")), "set_id")
+
 
 def _parents(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("cell", F.shiftright("node", _FAN_BITS).alias("node")).agg(

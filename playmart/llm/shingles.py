@@ -32,7 +32,7 @@ def shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -> Data
 
     - `prefix`: its rarest shingles, so many that two sets that are `percent` similar must have one
       in common, less those that no other row has;
-    - `shared`: all its shingles that another row may have, packed; empty if the prefix is.
+    - `shared`: its `n_shared` shingles that another row may have, packed; none without a prefix.
     """
     blocks = store_blocks(documents.select("doc_id", whole_text()), split_lower_case)
     buckets = blocks.positions // SHINGLES_PER_BUCKET + 1
@@ -68,11 +68,15 @@ def shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -> Data
             sets.lengths,
             [xxhash.xxh3_128_digest(hashes[row]) for row in sets.rows()],
             pa.LargeListArray.from_arrays(Ragged(prefix, prefix_sizes).offsets, prefix),
+            shared.lengths,
             as_binary(Ragged(hashes[shared.values], shared.lengths)),
         )
 
     totals = relay(relay(blocks.table, send_counts), add_counts)
-    schema = "doc_id long, size long, fingerprint binary, prefix array<long>, shared binary"
+    schema = (
+        "doc_id long, size long, fingerprint binary, prefix array<long>,"
+        " n_shared long, shared binary"
+    )
     return receive(totals, describe, schema, beside=blocks.table)
 
 

@@ -47,7 +47,7 @@ def families() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("tile_shingles", [400_000, 500])
+@pytest.mark.parametrize("tile_shingles", [400_000, 250])
 def test_groups_equal_all_pairs(spark, monkeypatch, tile_shingles):
     monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 3000)
     texts = families()
@@ -58,7 +58,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch, tile_shingles):
 
 def test_every_link_between_different_sets_is_returned(spark):
     texts, firsts = families(), {}
-    links, membership = similar_pairs(documents_of(spark, texts), Similarity(tile_shingles=700))
+    links, membership = similar_pairs(documents_of(spark, texts), Similarity(tile_shingles=400))
     sets = [frozenset(shingles_of(text)) for text in texts]
     expected = [(i, len(s), firsts.setdefault(s, i) if s else i) for i, s in enumerate(sets)]
     assert bag(membership) == bag(expected)
