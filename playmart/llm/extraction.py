@@ -9,6 +9,7 @@ so that short paragraphs between and around them are kept.
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -28,6 +29,7 @@ def _names(text: str) -> frozenset[str]:
 
 # Tags by what they mean for a page's text.
 _CONTAINERS = _names("article aside body center div footer form header main nav section td")
+_WHOLE_PAGE = ("", "body")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _BLOCKS = (
     _CONTAINERS
@@ -55,8 +57,20 @@ _FURNITURE_WORDS = _names(
 # Class names that describe a state of the page, such as `has-sidebar`, and not the element.
 _STATE_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ARTICLE_NAME = re.compile("article|entry|post|story", re.IGNORECASE)
+# The heading of readers' comments, in English, German, French and Spanish.
+_DISCUSSION = re.compile(
+    r"(?:\w+ )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)[ ():\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A form that holds all lines, and at least so many, is the frame of the page.
+_LINES_OF_A_PAGE = 5
+# A line with a link and fewer other characters than this is a byline or a control.
+_LINK_LINE_CHARS = 30
+# How much more a container counts after a title, and how much less if it is full of such lines.
+_FAVOUR = 20
 # A Gaussian with a standard deviation of one line.
 _RADIUS = 3
 _KERNEL = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2)
@@ -120,7 +134,10 @@ class _Line(NamedTuple):
 
 @dataclass(slots=True)
 class _Element:
-    """An element with its lines, and the numbers of the container and article that it is in."""
+    """An element with its lines, and the numbers of the containers and the article around it.
+
+    Containers have the same `path` if they and all around them agree in tag and class.
+    """
 
     tag: str
     style: str
@@ -128,39 +145,51 @@ class _Element:
     parent: int
     home: int
     article: int
+    path: int
     first: int
     end: int = 0
 
 
 class _Page(HTMLParser):
-    """The lines and elements of a page, gathered from the parser's events. Element 0 is the page."""
+    """A page's lines and elements, gathered from the parser's events. Element 0 is the page."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        self.elements = [_Element("", "", False, 0, 0, 0, 0)]
-        self._open, self._open_tags = [0], Counter()
-        self._parts, self._linked, self._tags, self._in_link = [], 0, 0, False
-        # The depth of the outermost open element whose text is not shown, or not in its line.
-        self._muted_at = 0
+        self.elements = [_Element("", "", False, 0, 0, 0, 0, 0)]
+        self._open, self._open_tags, self._paths = [0], Counter(), {}
+        self._parts, self._linked, self._tags = [], 0, 0
+        # How many elements were open when a link began, or text that is no part of its line; or 0.
+        self._link_at = self._muted_at = 0
         # The parser refuses marked sections that it does not know; browsers take them as comments.
         self.feed(html.replace("<![", "<! ["))
         self.close()
         self._close_from(0)
 
+    def lines_in(self, elements: Iterable[_Element]) -> np.ndarray:
+        """Mark the lines of any of the elements."""
+        edges = np.zeros(len(self.lines) + 1, np.int64)
+        for element in elements:
+            edges[element.first] += 1
+            edges[element.end] -= 1
+        return edges.cumsum()[:-1] > 0
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS and self._open_tags["p"] and not self._muted_at:
             self._close("p")
         if tag in _BLOCKS or tag == "br":
             self._end_line()
         self._tags += 1
-        self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
         if tag in _VOID or tag in ("html", "head"):
             return
 
         values = {name: value or "" for name, value in attrs}
+        if tag == "a" and "href" in values:
+            self._link_at = len(self._open)
+        # The names of a page, a heading or a piece of code describe their content, not their role.
+        tells_role = tag != "body" and tag not in _HEADINGS and not self._open_tags["pre"]
         is_hidden = tag in _UNSEEN or "hidden" in values or _is_styled_away(values)
-        is_furniture = tag != "body" and (tag in _FURNITURE_TAGS or _is_named_furniture(values))
+        is_furniture = tag in _FURNITURE_TAGS or tells_role and _is_named_furniture(values)
         mutes = tag != "body" and (is_hidden or is_furniture and tag not in _BLOCKS)
         if tag in _BLOCKS or mutes or self._open_tags[tag]:
             self._push(tag, values, is_furniture)
@@ -169,7 +198,8 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._link_at = 0
         if self._open_tags[tag]:
             self._close(tag)
         elif tag in _BLOCKS:
@@ -178,7 +208,7 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._muted_at:
             self._parts.append(data)
-            self._linked += len(data) + 1 if self._in_link else 0
+            self._linked += len(data) + 1 if self._link_at else 0
 
     def _push(self, tag: str, values: dict[str, str], is_furniture: bool) -> None:
         number, parent = len(self.elements), self.elements[self._open[-1]]
@@ -186,7 +216,9 @@ class _Page(HTMLParser):
         home = number if tag in _CONTAINERS else parent.home
         article = number if is_article else parent.article
         style, first = values.get("class", ""), len(self.lines)
-        self.elements.append(_Element(tag, style, is_furniture, parent.home, home, article, first))
+        path = self._paths.setdefault((self.elements[parent.home].path, tag, style), number)
+        places = (parent.home, home, article, path, first)
+        self.elements.append(_Element(tag, style, is_furniture, *places))
         self._open.append(number)
         self._open_tags[tag] += 1
 
@@ -200,13 +232,14 @@ class _Page(HTMLParser):
         closing = [self.elements[number] for number in self._open[depth:]]
         if depth <= self._muted_at:
             self._muted_at = 0
+        if depth < self._link_at:
+            self._link_at = 0
         if depth == 0 or closing[0].tag in _BLOCKS:
             self._end_line()
         del self._open[depth:]
         for element in closing:
             element.end = len(self.lines)
             self._open_tags[element.tag] -= 1
-            self._in_link &= element.tag not in _FURNITURE_TAGS and element.tag != "li"
 
     def _end_line(self) -> None:
         if self._parts and not self._muted_at:
@@ -233,59 +266,111 @@ def _is_named_furniture(values: dict[str, str]) -> bool:
 
 def _eligible_lines(page: _Page, plain: np.ndarray) -> np.ndarray:
     """Lines outside the furniture, and inside an article if the page declares one with text."""
-
-    def inside(elements) -> np.ndarray:
-        edges = np.zeros(len(plain) + 1, np.int64)
-        for element in elements:
-            edges[element.first] += 1
-            edges[element.end] -= 1
-        return edges.cumsum()[:-1] > 0
-
-    titles, main = (inside(e for e in page.elements if e.tag == tag) for tag in ("h1", "main"))
-    text_before, titles_before, main_before = map(offsets_of, (plain, titles, main))
-
-    def wraps_page(element: _Element) -> bool:
-        """Whether a form or an oddly named container is really the frame of the whole page."""
-        first, end = element.first, element.end
-        if not element.article and main_before[end] > main_before[first]:
-            return True
-        has_most = 2 * (text_before[end] - text_before[first]) > text_before[-1]
-        return has_most and titles_before[end] > titles_before[first] and element.tag != "header"
-
-    furniture = [e for e in page.elements if e.is_furniture and not wraps_page(e)]
+    elements = page.elements
+    titles, main = (page.lines_in(e for e in elements if e.tag == tag) for tag in ("h1", "main"))
+    text_in, titles_in, main_in = map(_sum_within, (plain, titles, main))
+
+    def is_furniture(element: _Element) -> bool:
+        lines = element.end - element.first
+        if not element.is_furniture:
+            is_section = element.tag in ("div", "section") and lines > 1 and not titles_in(element)
+            return is_section and bool(_DISCUSSION.fullmatch(page.lines[element.first].text))
+        # A form or an oddly named container may really be the frame of the whole page.
+        has_most = 2 * text_in(element) > text_in(elements[0])
+        return not (
+            (main_in(element) and not element.article)
+            or (has_most and titles_in(element) and element.tag != "header")
+            or (element.tag == "form" and lines == len(plain) >= _LINES_OF_A_PAGE)
+        )
+
+    furniture = list(filter(is_furniture, elements))
     # The title in an article's own header belongs to the article.
-    around = inside(e for e in furniture if not e.article)
-    eligible = ~around & (titles | ~inside(furniture))
-    declared = eligible & inside(e for n, e in enumerate(page.elements) if n and e.article == n)
+    around = page.lines_in(e for e in furniture if not (e.article or _ARTICLE_NAME.search(e.style)))
+    eligible = ~around & (titles | ~page.lines_in(furniture))
+    declared = eligible & page.lines_in(e for n, e in enumerate(elements) if n and e.article == n)
     return declared if plain[declared].any() else eligible
 
 
 def _region(
     page: _Page, homes: np.ndarray, sizes: np.ndarray, plain: np.ndarray, content: np.ndarray
 ) -> np.ndarray:
-    """The lines of the article, grown from the container with the most content.
+    """The lines of the smallest container, or declared article, that holds the body and its title.
 
-    That is the declared article around it. Without one, it runs from the title, or else the first
-    container of the same kind with content, to the last. Lists of links inside are left out.
+    Other containers in it are left out if they are mostly links. Before the title and after the
+    body it is enough that a third of their lines are, or that nothing but the page holds them.
     """
     elements = page.elements
-    votes, own_plain, own_size = (
-        np.bincount(homes, amounts, len(elements)) for amounts in (content, plain, sizes)
-    )
     titles = [e for e in elements if e.tag == "h1" and plain[e.first : e.end].any()]
-    votes[[title.home for title in titles]] *= 2
-    core_number = int(votes.argmax())
-    core = elements[core_number]
-    if core.article:
-        first, end = elements[core.article].first, elements[core.article].end
-    else:
-        kind = (core.parent, core.tag, core.style)
-        with_content = (elements[n] for n in np.flatnonzero(2 * votes > own_size))
-        parts = [core, *(e for e in with_content if (e.parent, e.tag, e.style) == kind)]
-        first, end = min(part.first for part in parts), max(part.end for part in parts)
-        nearest = max((title.first for title in titles if title.first < end), default=first)
-        if nearest >= elements[core.parent].first:
-            first = min(first, nearest)
-    in_region = np.zeros(len(homes), bool)
-    in_region[first:end] = True
-    return in_region & ((2 * own_plain >= own_size)[homes] | (homes == core_number))
+    is_link = (plain < sizes) & (plain < _LINK_LINE_CHARS)
+    size_in, plain_in, links_in = map(_sum_within, (sizes, plain, is_link))
+
+    def is_noisy(element: _Element) -> bool:
+        return 3 * links_in(element) >= element.end - element.first
+
+    weights = np.array([1 / _FAVOUR if is_noisy(element) else 1 for element in elements])
+    body = _body_lines(elements, homes, plain, content, titles, weights)
+    first, last = np.flatnonzero(body)[[0, -1]]
+    frame = elements[homes[first]]
+    title = max((title.first for title in titles if title.first < first), default=first)
+    # Far above the body, with only the page around both, a title is the name of the site.
+    if _around(elements, frame, title, last).tag not in _WHOLE_PAGE or first - title == 1:
+        first = title
+    frame = _around(elements, frame, first, last)
+    if elements[frame.article].tag == "article":
+        frame = elements[frame.article]
+
+    body_in = _sum_within(body)
+
+    def is_foreign(element: _Element) -> bool:
+        if body_in(element) or element.tag not in _CONTAINERS and element.tag != "ul":
+            return False
+        if element.end <= first or element.first > last:
+            return frame.tag in _WHOLE_PAGE or is_noisy(element)
+        return 2 * plain_in(element) < size_in(element) and element.tag not in ("td", "ul")
+
+    return page.lines_in([frame]) & ~page.lines_in(filter(is_foreign, elements))
+
+
+def _body_lines(
+    elements: list[_Element],
+    homes: np.ndarray,
+    plain: np.ndarray,
+    content: np.ndarray,
+    titles: list[_Element],
+    weights: np.ndarray,
+) -> np.ndarray:
+    """The lines of the container with the most content, and of those with content on its path.
+
+    Comments can outweigh a short article, so the container in which the text after a title begins
+    is favoured. So is the next one, if the title has no more than a lead and a byline beside it.
+    A container that wins and holds the title too is the whole body.
+    """
+    votes, sizes = (np.bincount(homes, amounts, len(elements)) for amounts in (content, plain))
+    written, scores = np.flatnonzero(plain), votes * weights
+    for title in titles:
+        head = elements[title.home]
+        after_title, after_head = np.searchsorted(written, [title.end, head.end])
+        if after_title < after_head:
+            opening = homes[written[after_title]]
+            scores[opening] = _FAVOUR * sizes[opening]
+        is_inner = elements[head.parent].tag not in _WHOLE_PAGE
+        if is_inner and after_head - after_title <= 2 and after_head < len(written):
+            following = homes[written[after_head]]
+            scores[following] = _FAVOUR * sizes[following] * weights[following]
+    core = int(scores.argmax())
+    if any(title.home == core for title in titles):
+        return (homes == core) & (plain > 0)
+    is_alike = np.array([element.path for element in elements]) == elements[core].path
+    return (is_alike & (votes > 0))[homes] & (plain > 0) | (homes == core)
+
+
+def _around(elements: list[_Element], container: _Element, first: int, last: int) -> _Element:
+    """The innermost container, from this one outward, that holds both lines."""
+    while container.first > first or container.end <= last:
+        container = elements[container.parent]
+    return container
+
+
+def _sum_within(amounts: np.ndarray) -> Callable[[_Element], int]:
+    before = offsets_of(amounts).tolist()
+    return lambda element: before[element.end] - before[element.first]
