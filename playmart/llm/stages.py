@@ -4,7 +4,7 @@ Each takes a session, the documents that the stage before it kept, and the corpu
 the last return the columns that they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import jaccard, packing, quality, secret_scan
@@ -20,7 +20,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Rows that share an id, null included, stay only if each of them is kept.
     """
     verdicts = quality.judge_documents(docs, Delivery(spark, data_dir).read("labels"))
-    return _without(docs, verdicts.where(~F.col("kept")))
+    rejected = verdicts.where(~F.col("kept")).select(_name()).distinct()
+    rows = docs.select(_name(), F.struct("*").alias("row"))
+    return lookup(rows, rejected, ["name"], "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,10 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     with each other only for equal text.
     """
     groups = jaccard.near_duplicate_groups(docs)
-    kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
-    unnamed_text = F.when(F.col("doc_id").isNull(), F.sha2(whole_text(), 256))
-    rows = kept.select("doc_id", unnamed_text.alias("digest"), F.struct("*").alias("row"))
-    return top_per_group(rows, ["doc_id", "digest"], ["row.text"], 1).select("row.*")
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(_name())
+    rows = docs.select(_name(if_null=F.sha2(whole_text(), 256)), F.struct("*").alias("row"))
+    # Repeats of an id are dropped before the shuffle, which then serves the join as well.
+    single = top_per_group(rows, ["name"], ["row.text"], 1)
+    return single.join(copies, "name", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +54,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id is not in `dropped`, with null as an id like any other."""
-    key = [F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0))]
-    rows = docs.select(*key, F.struct("*")).toDF("unnamed", "name", "row")
-    names = dropped.select(*key).toDF("unnamed", "name").distinct()
-    return lookup(rows, names, names.columns, "left_anti").select("row.*")
+def _name(if_null: Column | str = "") -> Column:
+    """The id as text that is never null, so that rows without one can be joined too."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.lit(if_null)).alias("name")
