@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import Ragged, as_binary, bytes_of
 from playmart.llm.batches import limit_batch_bytes, whole_text
-from playmart.llm.parcels import Inbox, Parcel, receive, reply_places
+from playmart.llm.parcels import Inbox, Mail, Parcels, answer_places, receive
 from playmart.llm.vocabularies import BYTE_BPE, read_vocabulary
 from playmart.llm.words import (
     Words,
@@ -67,23 +67,21 @@ def encode_documents(documents: DataFrame, ranks_file: str = BYTE_BPE) -> DataFr
     joined back to the blocks and put together by position. Positions never cross the network, and
     a frequent word crosses it once per block.
 
-    Null text gives no ids. Repeated rows and null ids are passed through; other columns are ignored.
+    Null text gives no ids. Repeated rows and null ids pass through, and other columns are ignored.
     """
     single_words = RankFile(ranks_file, pattern=r"(?s).+")
     blocks = store_blocks(documents.select("doc_id", whole_text()), split_pre_tokens)
     buckets = blocks.word_buckets
 
-    def encode_distinct(bucket, distinct, slots, parts) -> Iterator[Parcel]:
-        spelled = distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+    def encode_distinct(bucket: int, mail: Mail, asked: Words) -> Iterator[Parcels]:
+        spelled = asked.vocabulary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         encoded = pa.array(map(single_words.encode, spelled), pa.large_list(pa.uint32()))
-        for block, part in parts.items():
-            asked = encoded.take(slots[part])
-            ids = Ragged(asked.flatten().to_numpy(), asked.value_lengths().to_numpy())
-            yield Parcel(block, bucket, "ids", pack_rows(ids))
+        ids = Ragged(encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy())
+        yield Parcels(mail.senders, bucket, "ids", pack_rows(ids, asked.texts))
 
     def reassemble(_: int, inbox: Inbox):
         asked_at = word_buckets(unpack_words(inbox["vocabulary"]), buckets)
-        values, lengths = unpack_rows(inbox["ids"]).take(reply_places(asked_at))
+        values, lengths = unpack_rows(inbox["ids"]).take(answer_places(asked_at))
         ids = unpack_rows(inbox["texts"]).expand(Ragged(values.astype("<u4"), lengths))
         return block_documents(inbox)["doc_id"], ids.lengths, as_binary(ids)
 

@@ -24,19 +24,18 @@ from playmart.llm.arrays import GOLDEN, Ragged, inverse_of, scramble, sum_by
 from playmart.llm.batches import whole_text
 from playmart.llm.parcels import (
     Inbox,
-    Parcel,
+    Mail,
+    Parcels,
     about,
     amounts,
     gather,
-    pack,
+    keep,
     receive,
     relay,
-    reply,
     scatter,
     settle,
-    unpack,
-    unpack_all,
 )
+from playmart.llm.payloads import pack, pack_each
 from playmart.llm.seating import PitmanYor, rekey
 from playmart.llm.words import (
     Words,
@@ -152,23 +151,23 @@ class _Steps:
     buckets: int
     shards: int
 
-    def number_words(self, bucket, distinct, slots, parts) -> Iterator[Parcel]:
+    def number_words(self, bucket: int, mail: Mail, asked: Words) -> Iterator[Parcels]:
         """A bucket gives each word an id, and keeps a key for the word's random draws."""
-        yield Parcel(bucket, bucket, "keys", pack(word_hashes(distinct).astype(np.uint32)))
-        ids = np.arange(len(distinct)) * self.buckets + bucket
-        yield from reply(bucket, "ids", parts, slots, ids)
+        yield keep(bucket, "keys", pack(word_hashes(asked.vocabulary).astype(np.uint32)))
+        ids = np.arange(len(asked.vocabulary)) * self.buckets + bucket
+        yield mail.answer(bucket, "ids", asked.texts, ids)
 
-    def send_pairs(self, block: int, inbox: Inbox) -> Iterator[Parcel]:
+    def send_pairs(self, block: int, inbox: Inbox) -> Iterator[Parcels]:
         """A block sends its distinct pairs, with how often each occurs in training texts."""
         texts = _Block(inbox, self.buckets, self.shards)
         in_training = np.repeat(~texts.held_out, texts.tokens.lengths)
         counts = sum_by(texts.pair_slots, in_training, len(texts.dishes))
         contexts, dishes = texts.ids[texts.contexts], texts.ids[texts.dishes]
-        return scatter(block, "pairs", texts.shards, contexts, dishes, counts)
+        yield scatter(block, "pairs", texts.shards, contexts, dishes, counts)
 
-    def count_pairs(self, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+    def count_pairs(self, shard: int, inbox: Inbox) -> Iterator[Parcels]:
         """A shard keeps its repeated pairs and who asked for them, and tallies the rest by word."""
-        (contexts, dishes, counts), parts = unpack_all(inbox["pairs"])
+        (contexts, sizes), (dishes, _), (counts, _) = inbox["pairs"].open()
         distinct, slots = np.unique(_pair_keys(contexts, dishes), return_inverse=True)
         examples = np.empty(len(distinct), np.int64)
         examples[slots] = np.arange(len(slots))
@@ -178,37 +177,37 @@ class _Steps:
         repeated = np.flatnonzero(counts > 1)
         repeated = repeated[np.lexsort((dishes[repeated], contexts[repeated]))]
         ids, *sides = _index_pairs(contexts[repeated], dishes[repeated])
-        yield Parcel(shard, shard, "repeated", pack(ids, *sides, counts[repeated]))
+        yield keep(shard, "repeated", pack(ids, *sides, counts[repeated]))
         places = np.zeros(len(counts), np.int64)
         places[repeated] = np.arange(len(repeated))
-        for block, part in parts.items():
-            seen = np.minimum(counts[slots[part]], 2)
-            yield Parcel(shard, block, "asked", pack(seen, places[slots[part][seen == 2]]))
+        seen = Ragged(np.minimum(counts, 2)[slots], sizes)
+        asked = pack_each(seen, Ragged(places[slots], sizes).where(seen.values == 2))
+        yield Parcels(np.full(len(asked), shard), inbox["pairs"].senders, "asked", asked)
 
         ids, as_context, as_dish = _index_pairs(contexts, dishes)
         tallies = ((as_dish, counts), (as_context, counts == 1), (as_dish, counts == 1))
-        yield from self._tell_words(shard, "tallies", ids, tallies)
+        yield self._tell_words(shard, "tallies", ids, tallies)
 
-    def count_words(self, bucket: int, inbox: Inbox) -> Iterator[Parcel]:
+    def count_words(self, bucket: int, inbox: Inbox) -> Iterator[Parcels]:
         """A bucket adds up each word's count, and its single pairs as context and as dish."""
-        (keys,), _ = unpack_all(inbox["keys"])
-        (ids, *tallies), _ = unpack_all(inbox["tallies"])
+        (keys,) = inbox["keys"].columns()
+        ids, *tallies = inbox["tallies"].columns()
         counts, *singles = (sum_by(ids // self.buckets, tally, len(keys)) for tally in tallies)
         known = np.count_nonzero(counts)
-        yield Parcel(bucket, bucket, "lexicon", pack(keys, counts, *singles), known)
-        yield Parcel(bucket, bucket, "tokens", amount=counts.sum())
+        yield keep(bucket, "lexicon", pack(keys, counts, *singles), known)
+        yield keep(bucket, "tokens", amount=counts.sum())
 
-    def seat_pairs(self, sweep: int, root: _Root, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+    def seat_pairs(self, sweep: int, root: _Root, shard: int, inbox: Inbox) -> Iterator[Parcels]:
         """A shard draws the tables of its repeated pairs, and reports them by word."""
-        (ids, contexts, dishes, _), _ = unpack_all(inbox["repeated"])
+        ids, contexts, dishes, _ = inbox["repeated"].columns()
         tables = self._pair_tables(sweep, root, inbox)
-        return self._tell_words(shard, "tables", ids, ((contexts, tables), (dishes, tables)))
+        yield self._tell_words(shard, "tables", ids, ((contexts, tables), (dishes, tables)))
 
-    def seat_root(self, sweep: int, root: _Root, bucket: int, inbox: Inbox) -> Iterator[Parcel]:
+    def seat_root(self, sweep: int, root: _Root, bucket: int, inbox: Inbox) -> Iterator[Parcels]:
         """A bucket adds up the tables, seats them as the root's customers, and tells the shards."""
-        (keys, _, context_tables, customers), _ = unpack_all(inbox["lexicon"])
-        reported, parts = unpack_all(inbox["tables"])
-        ids, as_context, as_dish = reported or [np.zeros(0, np.int64)] * 3
+        keys, _, context_tables, customers = inbox["lexicon"].columns()
+        reported = inbox["tables"].open() or [Ragged(*np.zeros((2, 0), np.int64))] * 3
+        (ids, sizes), (as_context, _), (as_dish, _) = reported
         entries, prior = ids // self.buckets, self.settings.root
         context_tables += sum_by(entries, as_context, len(keys))
         customers += sum_by(entries, as_dish, len(keys))
@@ -219,29 +218,30 @@ class _Steps:
         else:
             tables = prior.first_tables(customers)
 
-        seating = (context_tables, customers, tables)
-        yield from reply(bucket, f"totals {sweep}", parts, entries, keys, *seating)
-        yield Parcel(bucket, bucket, f"sample {sweep}", pack(*seating))
-        yield Parcel(bucket, bucket, "customers", amount=customers.sum())
-        yield Parcel(bucket, bucket, "tables", amount=tables.sum())
+        seating, slots = (context_tables, customers, tables), Ragged(entries, sizes)
+        yield inbox["tables"].answer(bucket, f"totals {sweep}", slots, keys, *seating)
+        yield keep(bucket, f"sample {sweep}", pack(*seating))
+        yield keep(bucket, "customers", amount=customers.sum())
+        yield keep(bucket, "tables", amount=tables.sum())
 
-    def answer_pairs(self, roots: list[_Root], shard: int, inbox: Inbox) -> Iterator[Parcel]:
+    def answer_pairs(self, roots: list[_Root], shard: int, inbox: Inbox) -> Iterator[Parcels]:
         """A shard tells the blocks each pair's count, and its tables beyond one in all samples."""
-        (*_, counts), _ = unpack_all(inbox["repeated"])
+        *_, counts = inbox["repeated"].columns()
         further = sum(self._pair_tables(s, roots[s - 1], inbox) - 1 for s in self.settings.sampled)
-        for block, payload in inbox["asked"].items():
-            seen, places = unpack(payload)
-            answer = np.stack([seen, np.zeros_like(seen)])
-            answer[:, seen == 2] = counts[places], further[places]
-            yield Parcel(block, shard, "pair seating", pack(*answer))
+        (seen, sizes), (places, _) = inbox["asked"].open()
+        # Slots 0 and 1 stand for all pairs that training saw never or once.
+        seen[seen == 2] = 2 + places
+        table = np.append([0, 1], counts), np.append([0, 0], further)
+        yield inbox["asked"].answer(shard, "pair seating", Ragged(seen, sizes), *table)
 
-    def answer_words(self, bucket: int, inbox: Inbox) -> Iterator[Parcel]:
+    def answer_words(self, bucket: int, inbox: Inbox) -> Iterator[Parcels]:
         """A bucket tells the blocks each word's count, and its seating in each sample."""
-        (ids,), parts = unpack_all(inbox["ids"])
-        (_, counts, *_), _ = unpack_all(inbox["lexicon"])
-        samples = (unpack_all(inbox[f"sample {sweep}"])[0] for sweep in self.settings.sampled)
+        ((ids, sizes),) = inbox["ids"].open()
+        _, counts, *_ = inbox["lexicon"].columns()
+        samples = (inbox[f"sample {sweep}"].columns() for sweep in self.settings.sampled)
         seating = (column for sample in samples for column in sample)
-        return reply(bucket, "word seating", parts, ids // self.buckets, counts, *seating)
+        slots = Ragged(ids // self.buckets, sizes)
+        yield inbox["ids"].answer(bucket, "word seating", slots, counts, *seating)
 
     def score(self, roots: list[_Root], _: int, inbox: Inbox):
         """A block averages the predictions for its pairs, and adds up their logarithms by text."""
@@ -271,7 +271,7 @@ class _Steps:
 
     def _pair_tables(self, sweep: int, root: _Root, inbox: Inbox) -> np.ndarray:
         """The tables of a shard's repeated pairs in a sweep, given the `root` before it."""
-        (ids, contexts, dishes, counts), _ = unpack_all(inbox["repeated"])
+        ids, contexts, dishes, counts = inbox["repeated"].columns()
         prior = self.settings.contexts
         if sweep == 0 or len(counts) == 0:
             return prior.first_tables(counts)
@@ -286,7 +286,7 @@ class _Steps:
         uniform = 1 / (root.words + 1)
         return self.settings.root.predict(customers, tables, root.customers, root.tables, uniform)
 
-    def _tell_words(self, shard: int, topic: str, ids: np.ndarray, sums) -> Iterator[Parcel]:
+    def _tell_words(self, shard: int, topic: str, ids: np.ndarray, sums) -> Parcels:
         columns = [sum_by(places, values, len(ids)) for places, values in sums]
         return scatter(shard, topic, ids % self.buckets, ids, *columns)
 

@@ -30,9 +30,9 @@ def cut_documents(
 ) -> DataFrame:
     """Tokenize each text, end it with `end_id`, and cut it wherever it fills a whole sequence.
 
-    A piece has `doc_id`, `start` (the ids of its document before it), `length`, `ids` (little-endian
-    unsigned 32-bit integers) and `doc_tokens`. Null or empty text gives a piece of just `end_id`.
-    Repeated rows and null ids are passed through, and other columns are ignored.
+    A piece has `doc_id`, `start` (the ids of its document before it), `length`, `ids` (as
+    little-endian unsigned 32-bit integers) and `doc_tokens`. Null or empty text gives a piece of
+    just `end_id`. Repeated rows and null ids pass through, and other columns are ignored.
     """
     tokenizer = WordBpe(tokenizer_file)
 

@@ -1,115 +1,94 @@
 """Shuffling arrays instead of rows.
 
 A Spark row for each word costs several times the text that it came from. So a task first reduces
-its keys to the distinct ones, and then sends all that go to the same group as one row with a
-compressed array: a parcel. Spark groups the parcels, and replies come back in the order asked.
+its keys to the distinct ones, and then sends all that go to the same group as one row with packed
+arrays: a parcel. Spark groups the parcels, and replies come back in the order asked. The more
+groups there are, the fewer keys share a parcel; at worst this is a shuffle with a row for each key.
 """
 
-import struct
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import inverse_of, run_starts
+from playmart.llm.arrays import Ragged, inverse_of, run_starts
 from playmart.llm.batches import arrow_schema, as_table
+from playmart.llm.payloads import pack_each, unpack_each
 from playmart.sources.scratch import scratch_folder
 
 PARCELS = "receiver long, sender long, topic string, payload binary, amount long"
 
-# The payloads of one receiver by topic and sender, with the senders in ascending order.
-Inbox = dict[str, dict[int, bytes]]
 
+class Parcels(NamedTuple):
+    """Rows of a parcel table. `amount` is a figure that can be summed without unpacking."""
 
-class Parcel(NamedTuple):
-    """One row of a parcel table. `amount` is a figure that can be summed without unpacking."""
-
-    receiver: int
-    sender: int
+    receivers: np.ndarray
+    senders: np.ndarray | int
     topic: str
-    payload: bytes = b""
+    payloads: pa.Array
     amount: int = 0
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress arrays of whole numbers, which must not be negative unless they have 64 bits.
+class Mail(NamedTuple):
+    """The parcels of one receiver and topic, in ascending order of their senders."""
 
-    Bytes of equal significance are stored together, and a sorted array as its differences.
-    """
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    header, body = [bytes([len(columns)])], []
-    for column in columns:
-        values = np.ascontiguousarray(column).view(f"<u{column.itemsize}")
-        is_sorted = bool(np.all(values[1:] >= values[:-1]))
-        if is_sorted:
-            values = np.diff(values, prepend=values.dtype.type(0))
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        header.append(struct.pack("<IB?", len(values), width, is_sorted))
-        for plane in values.view(np.uint8).reshape(-1, values.itemsize).T[:width]:
-            body.append(compressor.compress(plane.tobytes()))
-            body.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*header, *body, compressor.flush()])
-
-
-def unpack(payload: bytes) -> list[np.ndarray]:
-    """The arrays that were packed, as 64-bit integers."""
-    body_start = 1 + payload[0] * struct.calcsize("<IB?")
-    body = zstandard.ZstdDecompressor().decompressobj().decompress(payload[body_start:])
-    planes, columns = np.frombuffer(body, np.uint8), []
-    for size, width, is_sorted in struct.iter_unpack("<IB?", payload[1:body_start]):
-        column = np.zeros(size, "<i8")
-        for byte in range(width):
-            column.view(np.uint8)[byte::8], planes = planes[:size], planes[size:]
-        columns.append(np.cumsum(column) if is_sorted else column)
-    return columns
-
-
-def unpack_all(payloads: dict[int, bytes]) -> tuple[list[np.ndarray], dict[int, slice]]:
-    """The arrays of all senders end to end, and each sender's part of the first array."""
-    unpacked, parts, end = [unpack(payload) for payload in payloads.values()], {}, 0
-    for sender, columns in zip(payloads, unpacked):
-        parts[sender] = slice(end, end := end + len(columns[0]))
-    return [np.concatenate(column) for column in zip(*unpacked)], parts
-
-
-def by_receiver(receivers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each receiver with the indexes, in order, of the entries that go to it."""
-    order = _sending_order(receivers)
-    starts = np.flatnonzero(run_starts(receivers[order]))
-    return zip(receivers[order[starts]].tolist(), np.split(order, starts[1:]))
-
-
-def scatter(
-    sender: int, topic: str, receivers: np.ndarray, *columns: np.ndarray
-) -> Iterator[Parcel]:
-    """Send each entry of the columns to its receiver."""
-    for receiver, entries in by_receiver(receivers):
-        yield Parcel(receiver, sender, topic, pack(*(column[entries] for column in columns)))
+    senders: np.ndarray
+    payloads: pa.Array
+
+    def open(self) -> list[Ragged]:
+        """The columns that were sent, with a row for each sender."""
+        return unpack_each(self.payloads)
+
+    def columns(self) -> list[np.ndarray]:
+        """The columns that were sent, end to end."""
+        return [column.values for column in self.open()]
+
+    def answer(self, sender: int, topic: str, slots: Ragged, *table: np.ndarray) -> Parcels:
+        """Answer each entry with the row of `table` at its slot; `slots` has a row per sender."""
+        columns = (Ragged(column[slots.values], slots.lengths) for column in table)
+        return Parcels(self.senders, sender, topic, pack_each(*columns))
+
+
+# What one receiver got, by topic.
+Inbox = dict[str, Mail]
+
+
+def keep(owner: int, topic: str, payload: bytes = b"", amount: int = 0) -> Parcels:
+    """A parcel that a receiver sends to itself, for a later step."""
+    return Parcels(np.array([owner]), owner, topic, pa.array([payload]), amount)
 
 
-def reply(
-    sender: int, topic: str, parts: dict[int, slice], slots: np.ndarray, *table: np.ndarray
-) -> Iterator[Parcel]:
-    """Answer each entry that was received with the row of `table` at the entry's slot."""
-    for asker, part in parts.items():
-        yield Parcel(asker, sender, topic, pack(*(column[slots[part]] for column in table)))
+def route(receivers: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """The distinct receivers of some entries, and the indexes of the entries that go to each."""
+    # Narrow integers are sorted by counting.
+    narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    starts = np.flatnonzero(run_starts(narrow[order]))
+    return receivers[order[starts]], Ragged(order, np.diff(starts, append=len(order)))
+
+
+def scatter(sender: int, topic: str, receivers: np.ndarray, *columns: np.ndarray) -> Parcels:
+    """Send each entry of the columns to its receiver."""
+    distinct, entries = route(receivers)
+    dealt = (Ragged(column[entries.values], entries.lengths) for column in columns)
+    return Parcels(distinct, sender, topic, pack_each(*dealt))
 
 
-def gather(replies: dict[int, bytes], receivers: np.ndarray) -> list[np.ndarray]:
-    """The replies to a `scatter`, in the order of its entries."""
-    places = reply_places(receivers)
-    return [column[places] for column in unpack_all(replies)[0]]
+def gather(answers: Mail, receivers: np.ndarray) -> list[np.ndarray]:
+    """The answers to a `scatter`, in the order of its entries."""
+    places = answer_places(receivers)
+    return [column[places] for column in answers.columns()]
 
 
-def reply_places(receivers: np.ndarray) -> np.ndarray:
-    """Where the answer to each entry lies when all replies are laid end to end."""
-    return inverse_of(_sending_order(receivers))
+def answer_places(receivers: np.ndarray) -> np.ndarray:
+    """Where the answer to each entry lies when all answers are laid end to end."""
+    return inverse_of(route(receivers)[1].values)
 
 
 def receive(
@@ -125,10 +104,11 @@ def receive(
     target = arrow_schema(schema)
 
     def open_group(key: tuple, *tables: pa.Table) -> pa.Table:
-        inbox = defaultdict(dict)
-        rows = (row for table in tables for row in table.to_pylist())
-        for row in sorted(rows, key=lambda row: row["sender"]):
-            inbox[row["topic"]][row["sender"]] = row["payload"]
+        inbox = defaultdict(lambda: Mail(np.zeros(0, np.int64), pa.array([], pa.binary())))
+        rows = pa.concat_tables(tables, promote_options="default").sort_by("sender")
+        for topic in rows["topic"].unique():
+            mail = rows.filter(pc.equal(rows["topic"], topic))
+            inbox[topic.as_py()] = Mail(mail["sender"].to_numpy(), mail["payload"].combine_chunks())
         return as_table(handle(key[0].as_py(), inbox), target)
 
     groups = parcels.groupBy("receiver")
@@ -140,11 +120,16 @@ def receive(
 
 def relay(
     parcels: DataFrame,
-    handle: Callable[[int, Inbox], Iterable[Parcel]],
+    handle: Callable[[int, Inbox], Iterable[Parcels]],
     beside: DataFrame | None = None,
 ) -> DataFrame:
     """`receive` for a step that sends parcels on."""
-    return receive(parcels, lambda receiver, inbox: zip(*handle(receiver, inbox)), PARCELS, beside)
+    return receive(parcels, lambda *group: to_columns(*handle(*group)), PARCELS, beside)
+
+
+def to_columns(*parcels: Parcels) -> Iterable[pa.Array]:
+    """Parcels as the columns of `PARCELS`."""
+    return map(pa.concat_arrays, zip(*map(_columns_of, parcels)))
 
 
 def settle(parcels: DataFrame) -> DataFrame:
@@ -175,7 +160,10 @@ def amounts(parcels: DataFrame) -> dict[str, int]:
     return defaultdict(int, map(tuple, parcels.groupBy("topic").sum("amount").collect()))
 
 
-def _sending_order(receivers: np.ndarray) -> np.ndarray:
-    # Narrow integers are sorted by counting.
-    narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
-    return np.argsort(narrow, kind="stable")
+def _columns_of(parcels: Parcels) -> list[pa.Array]:
+    count = len(parcels.receivers)
+    receivers, senders, amount = (
+        pa.array(np.full(count, numbers, np.int64))
+        for numbers in (parcels.receivers, parcels.senders, parcels.amount)
+    )
+    return [receivers, senders, pa.repeat(parcels.topic, count), parcels.payloads, amount]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import arrow_schema, as_table, map_batches
-from playmart.llm.parcels import pack, unpack
+from playmart.llm.payloads import pack, unpack
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import materialize
 
@@ -147,7 +147,8 @@ def build_index(
 
     part = F.pmod(F.xxhash64("vec_id"), F.lit(part_counts.tolist())[F.col("pivot")])
     groups = keyed.withColumn("part", part).groupBy("pivot", "part")
-    parts, extents = materialize(groups.applyInArrow(sort_part, schema)), np.zeros((len(centres), 3))
+    parts = materialize(groups.applyInArrow(sort_part, schema))
+    extents = np.zeros((len(centres), 3))
     limits = F.min("inner"), F.max("outer"), F.max("longest")
     for pivot, *extent in parts.groupBy("pivot").agg(*limits).collect():
         extents[pivot] = extent

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from playmart.llm.arrays import Ragged, as_binary, ranges, run_starts, scramble
 from playmart.llm.batches import whole_text
-from playmart.llm.parcels import Inbox, Parcel, gather, receive, relay, reply, scatter, unpack_all
+from playmart.llm.parcels import Inbox, Parcels, gather, receive, relay, scatter
 from playmart.llm.words import (
     block_documents,
     split_lower_case,
@@ -42,16 +42,16 @@ def shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -> Data
     def addresses(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.divmod((hashes // hashes_per_code).astype(np.int64), codes_per_bucket)
 
-    def send_counts(block: int, inbox: Inbox) -> Iterator[Parcel]:
+    def send_counts(block: int, inbox: Inbox) -> Iterator[Parcels]:
         hashes, sets = _block_sets(inbox, shingle_words)
         receivers, codes = addresses(hashes)
-        return scatter(block, "counts", receivers, codes, np.bincount(sets.values))
+        yield scatter(block, "counts", receivers, codes, np.bincount(sets.values))
 
-    def add_counts(bucket: int, inbox: Inbox) -> Iterator[Parcel]:
-        (codes, counts), parts = unpack_all(inbox["counts"])
-        _, slots = np.unique(codes, return_inverse=True)
-        totals = np.bincount(slots, counts).astype(np.int64)
-        return reply(bucket, "totals", parts, slots, totals)
+    def add_counts(bucket: int, inbox: Inbox) -> Iterator[Parcels]:
+        codes, counts = inbox["counts"].open()
+        _, slots = np.unique(codes.values, return_inverse=True)
+        totals = np.bincount(slots, counts.values).astype(np.int64)
+        yield inbox["counts"].answer(bucket, "totals", Ragged(slots, codes.lengths), totals)
 
     def describe(_: int, inbox: Inbox):
         hashes, sets = _block_sets(inbox, shingle_words)

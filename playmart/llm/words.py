@@ -15,15 +15,17 @@ from playmart.llm.batches import map_batches
 from playmart.llm.parcels import (
     PARCELS,
     Inbox,
-    Parcel,
+    Mail,
+    Parcels,
     about,
     amounts,
-    by_receiver,
-    pack,
+    keep,
     relay,
+    route,
     settle,
-    unpack_all,
+    to_columns,
 )
+from playmart.llm.payloads import pack, pack_each
 
 # How many entries of the blocks' vocabularies meet in one group.
 WORDS_PER_BUCKET = 400_000
@@ -89,10 +91,11 @@ def store_blocks(documents: DataFrame, split: Callable[[pa.Array], Words]) -> Bl
         others, sink = batch.drop_columns(["text"]), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, others.schema) as writer:
             writer.write_batch(others)
-        return zip(
-            Parcel(block, block, "documents", sink.getvalue().to_pybytes()),
-            Parcel(block, block, "vocabulary", pack_rows(bytes_of(vocabulary)), len(vocabulary)),
-            Parcel(block, block, "texts", pack_rows(texts), len(texts.values)),
+        spelled = bytes_of(vocabulary)
+        return to_columns(
+            keep(block, "documents", sink.getvalue().to_pybytes()),
+            keep(block, "vocabulary", pack(*spelled), len(vocabulary)),
+            keep(block, "texts", pack(*texts), len(texts.values)),
         )
 
     table = settle(map_batches(documents, to_block, PARCELS))
@@ -102,50 +105,44 @@ def store_blocks(documents: DataFrame, split: Callable[[pa.Array], Words]) -> Bl
 
 def block_documents(inbox: Inbox) -> pa.RecordBatch:
     """The columns that were stored beside a block's texts."""
-    (payload,) = inbox["documents"].values()
-    return pa.ipc.open_stream(payload).read_next_batch()
+    return pa.ipc.open_stream(inbox["documents"].payloads[0].as_py()).read_next_batch()
 
 
 def meet_words(
-    blocks: Blocks,
-    answer: Callable[[int, pa.Array, np.ndarray, dict[int, slice]], Iterable[Parcel]],
+    blocks: Blocks, answer: Callable[[int, Mail, Words], Iterable[Parcels]]
 ) -> DataFrame:
     """Shuffle the blocks' vocabularies so that each distinct word of the corpus is seen once.
 
-    `answer` gets a bucket's number, its distinct words, the slot among them of each entry that was
-    sent, and each block's part of those entries.
+    `answer` gets a bucket's number, its mail, and its distinct words with the slots of those that
+    each block sent.
     """
     buckets = blocks.word_buckets
 
-    def send_vocabulary(block: int, inbox: Inbox) -> Iterator[Parcel]:
+    def send_vocabulary(block: int, inbox: Inbox) -> Iterator[Parcels]:
         vocabulary = unpack_words(inbox["vocabulary"])
-        for bucket, slots in by_receiver(word_buckets(vocabulary, buckets)):
-            yield Parcel(bucket, block, "words", pack_rows(bytes_of(vocabulary.take(slots))))
+        receivers, slots = route(word_buckets(vocabulary, buckets))
+        yield Parcels(receivers, block, "words", pack_rows(bytes_of(vocabulary), slots))
 
-    def answer_bucket(bucket: int, inbox: Inbox) -> Iterable[Parcel]:
-        asked, parts, end = [], {}, 0
-        for block, payload in inbox["words"].items():
-            asked.append(unpack_words({block: payload}))
-            parts[block] = slice(end, end := end + len(asked[-1]))
-        distinct = pc.dictionary_encode(pa.concat_arrays(asked))
-        return answer(bucket, distinct.dictionary, distinct.indices.to_numpy(), parts)
+    def answer_bucket(bucket: int, inbox: Inbox) -> Iterable[Parcels]:
+        letters, lengths = inbox["words"].open()
+        asked = as_binary(Ragged(letters.values.astype(np.uint8), lengths.values))
+        return answer(bucket, inbox["words"], index_words(asked, lengths.lengths))
 
-    sent = relay(about(blocks.table, "vocabulary"), send_vocabulary)
-    return relay(sent, answer_bucket)
+    return relay(relay(about(blocks.table, "vocabulary"), send_vocabulary), answer_bucket)
 
 
-def pack_rows(rows: Ragged) -> bytes:
-    """Ragged rows as a payload."""
-    return pack(rows.lengths, rows.values)
+def pack_rows(table: Ragged, slots: Ragged) -> pa.Array:
+    """For each row of `slots`, a payload with the rows of `table` that it numbers."""
+    values, lengths = table.take(slots.values)
+    return pack_each(Ragged(values, slots.total(lengths)), Ragged(lengths, slots.lengths))
 
 
-def unpack_rows(payloads: dict[int, bytes]) -> Ragged:
+def unpack_rows(mail: Mail) -> Ragged:
     """The rows of all payloads, which may be none."""
-    lengths, values = unpack_all(payloads)[0] or [np.zeros(0, np.int64)] * 2
-    return Ragged(values, lengths)
+    return Ragged(*(mail.columns() or [np.zeros(0, np.int64)] * 2))
 
 
-def unpack_words(payloads: dict[int, bytes]) -> pa.Array:
+def unpack_words(mail: Mail) -> pa.Array:
     """Packed rows of bytes as a binary array."""
-    values, lengths = unpack_rows(payloads)
+    values, lengths = unpack_rows(mail)
     return as_binary(Ragged(values.astype(np.uint8), lengths))

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -50,7 +51,8 @@ def test_gibbs_sweeps_reach_the_posterior_over_seatings():
     state = np.ones((chains, 2), np.int64)
     for sweep in range(15):
         appeal = prior.draw_appeal(state.sum(axis=1), seating.rekey(np.arange(chains), 2 * sweep))
-        weights, keys = np.outer(appeal, parent), seating.rekey(np.arange(2 * chains), 2 * sweep + 1)
+        weights = np.outer(appeal, parent)
+        keys = seating.rekey(np.arange(2 * chains), 2 * sweep + 1)
         state = prior.draw_tables(np.tile([4, 2], chains), weights.ravel(), keys).reshape(-1, 2)
     seen = Counter(map(tuple, state.tolist()))
     for tables, chance in posterior.items():
@@ -103,7 +105,7 @@ def test_word_order_is_learned_alike_in_any_partitioning(spark, monkeypatch):
     assert 2 < ordered.perplexity < 3 and shuffled.score < shuffled.base_score < ordered.score
 
     monkeypatch.setattr(words, "WORDS_PER_BUCKET", 30)
-    spread = score_documents(documents, held_out, Settings(sweeps=2, samples=2, tokens_per_shard=150))
+    spread = score_documents(documents, held_out, replace(SHORT_CHAIN, tokens_per_shard=150))
     assert spread.orderBy("doc_id").collect() == together
 
 

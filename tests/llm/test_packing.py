@@ -69,13 +69,15 @@ def test_the_sample_is_packed_whole_and_tightly(spark, medium_dir, ids_of):
 def test_odd_rows_are_found_again_in_the_sequences(spark, ids_of):
     texts = [*ODD_TEXTS, prose(1, 3000), *["the same row"] * 50, "no id"]
     names = [*range(len(ODD_TEXTS) + 1), *[99] * 50, None]
-    cut = packing.cut_documents(with_clashing_columns(documents_of(spark, texts, names)), capacity=48)
+    documents = with_clashing_columns(documents_of(spark, texts, names))
+    cut = packing.cut_documents(documents, capacity=48)
     packed = packing.pack_pieces(cut, capacity=48, pieces_per_group=40)
     sequences = {s.sequence_id: s for s in packing.assemble_sequences(packed, 48, 7).collect()}
 
     pieces, found = packed.collect(), defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        found[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        ids = sequences[piece.sequence_id].ids
+        found[piece.doc_id] += ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
     assert found == {i: ids_of(text).tobytes() * names.count(i) for i, text in zip(names, texts)}
     for name, load in sequence_loads(pieces).items():
         padding = np.frombuffer(sequences[name].ids, "<u4")[load:].tolist()
@@ -84,10 +86,8 @@ def test_odd_rows_are_found_again_in_the_sequences(spark, ids_of):
 
 def test_packing_does_not_depend_on_the_partitioning(spark):
     documents = documents_of(spark, [prose(i, 5 + i % 30) for i in range(80)])
-    first, second = (
-        bag(packing.pack_pieces(packing.cut_documents(documents.repartition(n), capacity=64), 64, 30))
-        for n in (1, 5)
-    )
+    pieces = packing.cut_documents(documents, capacity=64)
+    first, second = (bag(packing.pack_pieces(pieces.repartition(n), 64, 30)) for n in (1, 5))
     assert first == second
 
 

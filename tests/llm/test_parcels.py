@@ -5,29 +5,38 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from playmart.llm import parcels, words
+from playmart.llm import parcels, payloads, words
 from playmart.llm.arrays import Ragged
 from playmart.llm.language_model import Settings, _Steps
 from tests.llm.corpus import documents_of, prose
 from tests.support import final_plan
 
+NUMBERS = st.lists(st.integers(-(2**63), 2**63 - 1))
 
-@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1)), max_size=4), st.booleans())
-def test_packing_is_lossless(columns, in_order):
-    columns = [sorted(column) if in_order else column for column in columns]
-    payload = parcels.pack(*(np.array(column, np.int64) for column in columns))
-    assert [column.tolist() for column in parcels.unpack(payload)] == columns
+
+@given(st.lists(st.tuples(NUMBERS, NUMBERS.map(sorted), st.booleans()), min_size=1))
+def test_plain_and_compressed_payloads_are_lossless_in_any_mix(rows):
+    *columns, compressed = zip(*rows)
+    ragged = [Ragged(np.array(sum(c, []), np.int64), np.array(list(map(len, c)))) for c in columns]
+    mixed = [
+        payloads.pack(*(column.rows()[row] for column in ragged)) if compressed[row] else plain
+        for row, plain in enumerate(payloads.pack_each(*ragged).to_pylist())
+    ]
+    unpacked = payloads.unpack_each(pa.array(mixed))
+    assert [tuple(row.tolist() for row in column.rows()) for column in unpacked] == columns
 
 
 @given(st.lists(st.integers(0, 300), min_size=1))
-def test_replies_come_back_in_the_order_asked(receivers):
+def test_answers_come_back_in_the_order_asked(receivers):
     receivers, entries = np.array(receivers), np.arange(len(receivers))
-    echoes = {sent.receiver: sent.payload for sent in parcels.scatter(0, "", receivers, entries)}
-    assert parcels.gather(echoes, receivers)[0].tolist() == entries.tolist()
+    sent = parcels.scatter(0, "echo", receivers, entries)
+    (answers,) = parcels.gather(parcels.Mail(sent.receivers, sent.payloads), receivers)
+    assert answers.tolist() == entries.tolist()
 
 
 def test_ragged_rows_expand_through_a_table():

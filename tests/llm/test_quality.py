@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import quality, queries
+from playmart.sources.delivery import Delivery
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
 from tests.support import bag, final_plan, frame
@@ -89,8 +90,8 @@ def test_without_usable_labels_only_the_base_test_rejects(spark):
 
 
 def test_accuracy_on_labels_that_calibration_never_saw(spark, large_dir):
-    documents, labels = (spark.read.parquet(f"{large_dir}/{t}.parquet") for t in ("documents", "labels"))
-    verdicts = quality.judge_documents(documents, labels.where("doc_id % 3 > 0"))
+    documents, labels = map(Delivery(spark, large_dir).read, ("documents", "labels"))
+    verdicts = quality.judge_documents(documents.repartition(8), labels.where("doc_id % 3 > 0"))
     unseen = verdicts.where("NOT base_failed").join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.2

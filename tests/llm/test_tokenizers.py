@@ -1,7 +1,7 @@
 """Both tokenizers give exactly what their libraries give."""
 
 import base64
-import hashlib
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -103,14 +103,14 @@ def test_odd_rows_are_encoded_like_the_library_and_decoded(spark, monkeypatch, b
 
 def test_round_trip_digests_of_the_sample(spark, small_dir, byte_ids):
     expected = [
-        (i, len(ids := byte_ids(text)), *(hashlib.sha256(x).hexdigest() for x in (ids, text.encode())))
+        (i, len(ids := byte_ids(text)), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
         for i, text in corpus.sample_texts(spark, small_dir).items()
     ]
     assert bag(queries.byte_bpe_round_trip(spark, small_dir)) == bag(expected)
 
 
 def test_unknown_ids_are_not_decoded_in_silence(spark):
-    assert bag(byte_bpe.decode_documents(frame(spark, [(None,)], "ids binary"))) == bag([(None, b"")])
+    assert byte_bpe.decode_documents(frame(spark, [(None,)], "ids binary")).first().decoded == b""
     with pytest.raises(PythonException, match="not in the vocabulary"):
         byte_bpe.decode_documents(frame(spark, [(b"\xff" * 4,)], "ids binary")).collect()
 
