@@ -1,6 +1,7 @@
 """Analysts' SQL over the inputs and the star."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,9 @@ FROM traffic
 LEFT JOIN matched ON traffic.page <=> matched.page AND traffic.auth <=> matched.auth
 """
 
+# Views belong to the whole session, so threads take turns at binding and resolving them.
+_BINDING = Lock()
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make tables queryable by name in their session. A name that is in use is bound anew."""
@@ -67,8 +71,8 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 
 def query_star(log: DataFrame, catalog: DataFrame, sql: str) -> DataFrame:
     """Answer `sql` over `song_data`, `log_data` and the five tables built from them."""
-    register_views({"song_data": catalog, "log_data": log, **build_star(log, catalog).tables()})
-    return log.sparkSession.sql(sql)
+    tables = {"song_data": catalog, "log_data": log, **build_star(log, catalog).tables()}
+    return _answer(log.sparkSession, tables, sql)
 
 
 def query_feeds(
@@ -76,5 +80,11 @@ def query_feeds(
 ) -> DataFrame:
     """Answer SQL straight over the JSON feeds, as `song_data` and `log_data`."""
     feeds = {"song_data": options.catalog_feed, "log_data": options.log_feed}
-    register_views({name: read_feed(spark, input_root, feed) for name, feed in feeds.items()})
-    return spark.sql(sql)
+    tables = {name: read_feed(spark, input_root, feed) for name, feed in feeds.items()}
+    return _answer(spark, tables, sql)
+
+
+def _answer(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
+    with _BINDING:
+        register_views(tables)
+        return spark.sql(sql)
