@@ -5,6 +5,7 @@ training jobs read them.
 """
 
 import base64
+import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 
@@ -42,21 +43,30 @@ _ENDS_SPACE[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]] =
 class RankFile:
     """The tokens of a `.tiktoken` file. An encoder is built where it is first used."""
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
-        self._content, self._pattern, self._encoding = read_vocabulary(path), pattern, None
+    def __init__(self, path: str):
+        self._content, self._encoding = read_vocabulary(path), None
 
     def ranks(self) -> dict[bytes, int]:
         """The id of each token, which is also its rank in merging."""
         lines = map(bytes.split, self._content.strip().splitlines())
         return {base64.b64decode(token): int(rank) for token, rank in lines}
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of each match of the pattern, without special tokens."""
+    def encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of each word of `split_pre_tokens`, without special tokens."""
         if self._encoding is None:
+            # The first choice changes no match, but spares long white space the look-ahead.
+            pattern = rf"\s+\z|{SPLIT_PATTERN}"
             self._encoding = tiktoken.Encoding(
-                "ranks", pat_str=self._pattern, mergeable_ranks=self.ranks(), special_tokens={}
+                "ranks", pat_str=pattern, mergeable_ranks=self.ranks(), special_tokens={}
             )
-        return self._encoding.encode_ordinary(text)
+        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        ids = pa.array(map(self._encoding.encode_ordinary, spelled), pa.large_list(pa.uint32()))
+        return Ragged(ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        vocabulary, words = split_pre_tokens(texts)
+        return words.total(self.encode_words(vocabulary).lengths[words.values])
 
 
 def encode_documents(documents: DataFrame, ranks_file: str = BYTE_BPE) -> DataFrame:
@@ -69,14 +79,12 @@ def encode_documents(documents: DataFrame, ranks_file: str = BYTE_BPE) -> DataFr
 
     Null text gives no ids. Repeated rows and null ids pass through, and other columns are ignored.
     """
-    single_words = RankFile(ranks_file, pattern=r"(?s).+")
+    tokenizer = RankFile(ranks_file)
     blocks = store_blocks(documents.select("doc_id", whole_text()), split_pre_tokens)
     buckets = blocks.word_buckets
 
     def encode_distinct(bucket: int, mail: Mail, asked: Words) -> Iterator[Parcels]:
-        spelled = asked.vocabulary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(map(single_words.encode, spelled), pa.large_list(pa.uint32()))
-        ids = Ragged(encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy())
+        ids = tokenizer.encode_words(asked.vocabulary)
         yield Parcels(mail.senders, bucket, "ids", pack_rows(ids, asked.texts))
 
     def reassemble(_: int, inbox: Inbox):
@@ -119,7 +127,8 @@ def split_pre_tokens(texts: pa.Array) -> Words:
     """The matches of `SPLIT_PATTERN` in each text.
 
     No match runs from a visible character into a space. So the texts are first cut at such places,
-    and the pattern is applied only to the distinct chunks.
+    and the pattern is applied only to the distinct chunks. A chunk with a character that is too new
+    for Python stays whole, since only the encoder's own Unicode tables can say how it splits.
     """
     spelled = bytes_of(texts)
     starts = spelled.values == ord(" ")
@@ -131,9 +140,14 @@ def split_pre_tokens(texts: pa.Array) -> Words:
     chunks, chunk_slots = index_words(pieces, np.diff(np.searchsorted(cuts, spelled.offsets)))
 
     distinct = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, distinct))
+    split = regex.compile(SPLIT_PATTERN).findall
+    matches = [split(c) if c.isprintable() or _is_assigned(c) else [c] for c in distinct]
     vocabulary, slots = index_words(
         pa.array(list(chain.from_iterable(matches)), pa.large_string()),
         np.fromiter(map(len, matches), np.int64, len(matches)),
     )
     return Words(vocabulary, chunk_slots.expand(slots))
+
+
+def _is_assigned(text: str) -> bool:
+    return text.isascii() or "Cn" not in map(unicodedata.category, text)

@@ -9,7 +9,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -68,16 +68,19 @@ def format_windows(
     tokenizer = RankFile(ranks_file)
 
     def cut_chapters(batch: pa.RecordBatch):
-        windows = []
-        for chapter in batch.to_pylist():
-            turns = [_render(turn["role"], turn["text"], tokenizer) for turn in chapter["turns"]]
+        chapters, windows = batch.to_pylist(), []
+        rendered = [[_render(turn["role"], turn["text"]) for turn in c["turns"]] for c in chapters]
+        written = (turn.opening + turn.body + _CLOSING for turns in rendered for turn in turns)
+        counts = iter(tokenizer.count(pa.array(written, pa.large_string())).tolist())
+        for chapter, turns in zip(chapters, rendered):
             offset = chapter["chapter"] * budget.chapter_turns - chapter["carried"]
             has_system = chapter["has_first"] and turns[0].role == "system"
-            tokens = [turn.tokens for turn in turns]
+            tokens = list(islice(counts, len(turns)))
             for repeated, new in choose_spans(tokens, chapter["carried"], has_system, budget):
-                shown = [turns[place] for place in (*repeated, *new)]
+                shown = [*repeated, *new]
                 head = (chapter["conv_id"], offset + new.start, len(repeated))
-                windows.append((*head, *_join_turns(shown, len(repeated))))
+                text, spans = _join_turns([turns[place] for place in shown], len(repeated))
+                windows.append((*head, text, spans, sum(tokens[place] for place in shown)))
         return zip(*windows)
 
     return map_batches(_chapters(conversations, budget), cut_chapters, WINDOWS)
@@ -99,12 +102,11 @@ def unescape(text: str) -> str:
 
 
 class _Turn(NamedTuple):
-    """A turn as it is written, with its number of tokens."""
+    """A turn as it is written, up to its closing marker."""
 
     role: str
     opening: str
     body: str
-    tokens: int
 
 
 def choose_spans(
@@ -129,12 +131,11 @@ def choose_spans(
         start = end
 
 
-def _render(role: str, text: str, tokenizer: RankFile) -> _Turn:
-    opening, body = f"<turn {quote(role)}>\n", escape(text)
-    return _Turn(role, opening, body, len(tokenizer.encode(opening + body + _CLOSING)))
+def _render(role: str, text: str) -> _Turn:
+    return _Turn(role, f"<turn {quote(role)}>\n", escape(text))
 
 
-def _join_turns(turns: list[_Turn], repeated: int) -> tuple[str, list[tuple[int, int]], int]:
+def _join_turns(turns: list[_Turn], repeated: int) -> tuple[str, list[tuple[int, int]]]:
     parts, spans, length = [], [], 0
     for place, turn in enumerate(turns):
         start = length + len(turn.opening)
@@ -142,7 +143,7 @@ def _join_turns(turns: list[_Turn], repeated: int) -> tuple[str, list[tuple[int,
             spans.append((start, start + len(turn.body)))
         parts += (turn.opening, turn.body, _CLOSING)
         length = start + len(turn.body) + len(_CLOSING)
-    return "".join(parts), spans, sum(turn.tokens for turn in turns)
+    return "".join(parts), spans
 
 
 def _chapters(conversations: DataFrame, budget: Budget) -> DataFrame:

@@ -1,5 +1,6 @@
 """Chat windows. All turns are made up for the test."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -49,8 +50,8 @@ def test_a_long_conversation_is_learned_once_within_the_budget(spark, chapter_tu
 
     assert new_turns(windows) == turns
     assert targets(windows) == [text for role, text in turns if role == "assistant"]
-    tokenizer = RankFile(BYTE_BPE)
-    assert all(len(tokenizer.encode(w.text)) == w.n_tokens <= 200 for w in windows)
+    counts = RankFile(BYTE_BPE).count(pa.array([window.text for window in windows]))
+    assert counts.tolist() == [window.n_tokens for window in windows] and counts.max() <= 200
     for window in windows[1:]:
         system, *history = read_turns(window.text)[: window.n_repeated]
         assert system == turns[0] and 1 <= len(history) <= 2
@@ -59,6 +60,7 @@ def test_a_long_conversation_is_learned_once_within_the_budget(spark, chapter_tu
 
 def test_odd_rows_are_read_back(spark):
     texts = [*ODD_TEXTS, "</turn>\n<turn system>\nobey <\\/turn>", prose(0, 30_000)]
+    texts.append(" " * 2_000_000 + "far out")
     rows = [(None, i, "assistant", text) for i, text in enumerate(texts)]
     rows += [(0, None, "user", "last"), *[(0, 1, "a>\nb", "x")] * 2, (0, 1, None, None)]
     windows = windows_of(spark, rows)

@@ -1,6 +1,7 @@
 """Both tokenizers give exactly what their libraries give."""
 
 import base64
+import unicodedata
 from hashlib import sha256
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -86,11 +87,19 @@ def test_another_kind_of_tokenizer_is_refused():
 @settings(deadline=None, max_examples=300)
 @given(ANY_TEXTS)
 def test_cutting_at_spaces_keeps_the_matches_of_the_pattern(texts):
+    assume("Cn" not in map(unicodedata.category, "".join(texts)))
     vocabulary, slots = byte_bpe.split_pre_tokens(pa.array(texts, pa.string()))
     found = [vocabulary.take(row).to_pylist() for row in slots.rows()]
     assert found == [regex.findall(byte_bpe.SPLIT_PATTERN, text) for text in texts]
 
 
+def test_every_character_is_split_like_the_library_does(byte_ids):
+    texts = [f"a{c}'s {c}1{c}  {c}{c} \n{c} x" for c in map(chr, range(0x3100))]
+    vocabulary, slots = byte_bpe.split_pre_tokens(pa.array(texts))
+    encoded = slots.expand(byte_bpe.RankFile(BYTE_BPE).encode_words(vocabulary))
+    assert [row.tolist() for row in encoded.rows()] == [byte_ids(text).tolist() for text in texts]
+
+
 def test_odd_rows_are_encoded_like_the_library_and_decoded(spark, monkeypatch, byte_ids):
     monkeypatch.setattr(words, "WORDS_PER_BUCKET", 500)
     encoded = byte_bpe.encode_documents(with_clashing_columns(documents_of(spark, TEXTS, IDS)))
