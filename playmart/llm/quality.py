@@ -157,7 +157,13 @@ def certify_slacks(holdout: DataFrame, risk: Risk) -> tuple[DataFrame, int]:
     )
     downward = Window.partitionBy("stratum").orderBy(F.desc("excess"))
     lost, caught = (F.sum(name).over(downward) - F.col(name) for name in ("good", "bad"))
-    option = F.struct((risk.loss_ratio * lost - caught).alias("cost"), "excess", lost.alias("lost"))
+    # Like a proposed cutoff, a loosened one lies halfway to the lowest value that it rejects.
+    halfway = F.floor((F.col("excess") + F.lag("excess", default=_STEPS).over(downward)) / 2)
+    option = F.struct(
+        (risk.loss_ratio * lost - caught).alias("cost"),
+        F.when(F.col("excess") > 0, halfway).otherwise(0).alias("slack"),
+        lost.alias("lost"),
+    )
     strata = (
         pooled.withColumn("option", option)
         .groupBy("stratum")
@@ -167,7 +173,7 @@ def certify_slacks(holdout: DataFrame, risk: Risk) -> tuple[DataFrame, int]:
         )
     )
     certified = F.filter("options", lambda option: option["lost"] <= F.col("tolerated"))
-    slack = F.coalesce(F.array_min(certified)["excess"], F.lit(_STEPS))
+    slack = F.when(F.col("tolerated") < 0, _STEPS).otherwise(F.array_min(certified)["slack"])
     slacks = materialize(strata.select("stratum", slack.alias("slack")))
     rest = slacks.where(F.col("stratum").isNull()).first()
     return slacks, rest.slack if rest else _STEPS
