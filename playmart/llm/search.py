@@ -96,7 +96,7 @@ class PivotIndex:
                 for start in range(0, len(asking), _BLOCK_QUERIES):
                     rows = asking[start : start + _BLOCK_QUERIES]
                     block = pack(ids[rows], floors[rows], vectors[rows].ravel())
-                    blocks.append((pivot, 1 if nearest_only else part_counts[pivot], block))
+                    blocks.append((pivot, part_counts[pivot], block))
             return zip(*blocks)
 
         def scan(batch: pa.RecordBatch):
@@ -105,7 +105,9 @@ class PivotIndex:
             return map(np.concatenate, zip(*found))
 
         routed = map_batches(queries, route, "pivot long, parts long, queries binary")
-        visits = routed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        any_part = F.pmod(F.xxhash64("queries"), "parts")
+        each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        visits = routed.withColumn("part", any_part if nearest_only else each_part)
         # Few bytes stand for much work here, so the number of tasks is not left to their size.
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         meetings = visits.repartition(tasks, "pivot", "part").join(self.parts, ["pivot", "part"])
