@@ -59,12 +59,13 @@ def erase_accounts(table: ParquetTable, user_column: str, accounts: DataFrame) -
     """Rewrite a table so that none of its files holds a row of the `accounts`.
 
     Partitions by period that hold no such row keep their files, and so does a table without any.
+    Only where a stopped job left copies of rows is the whole table rewritten.
     """
     table.finish_rewrite()
     stored = table.read()
     theirs = lookup(stored, accounts.toDF(user_column), [user_column], "left_semi")
     rows_before, accounts_removed = stored.count(), theirs.select(user_column).distinct().count()
-    if table.has_uncommitted_files():
+    if table.has_leftovers():
         table.rewrite(_without(accounts, user_column, stored))
     elif accounts_removed:
         touched = table.partitions_of(theirs)

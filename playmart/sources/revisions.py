@@ -1,6 +1,7 @@
 """Upserts that write only what they change."""
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from playmart.operators.joins import lookup, prefilter
 from playmart.schemas import LONG
 from playmart.sources import files
 from playmart.sources.layouts import Partition
-from playmart.sources.staging import write_empty_table
 from playmart.sources.tables import ParquetTable
 
 MAX_REVISIONS = 32
@@ -26,6 +26,8 @@ class RevisedTable:
     A key's current rows are those of its latest revision. The `key` columns must decide the
     partition, and rows with a null in them cannot be revised. Other tools see changes in the base
     table after a `fold`, which happens by itself once it is cheap compared with the changes.
+    Fold before changing the base table in any other way. The folders of folded revisions are
+    used again for new ones, so there are never more than a few dozen.
     """
 
     base: ParquetTable
@@ -61,35 +63,35 @@ class RevisedTable:
         self._add(change)
 
         spark, folders = self.base.spark, self._revisions()
-        size = files.total_bytes(spark, self._root)
+        size = sum(files.total_bytes(spark, folder) for folder in folders.values())
         if size > FOLD_BYTES and size > FOLD_SHARE * files.total_bytes(spark, self.base.path):
             self.fold()
         elif len(folders) > MAX_REVISIONS:
-            self._add(self._latest(folders))
+            self._add(self._latest(folders, None))
             self._retire(folders)
 
     def fold(self) -> None:
         """Rewrite the partitions that have revisions, so that the base table is current."""
         self.base.finish_rewrite()
         if folders := self._revisions():
-            partitions = self.base.partitions_of(self._latest(folders))
+            partitions = self.base.partitions_of(self._latest(folders, None))
             self.base.rewrite(self.read(partitions), partitions)
             self._retire(folders)
-            write_empty_table(self.base.spark, self._root)
 
     @property
     def _root(self) -> str:
         return f"{files.join_path(self.base.path)}.revisions"
 
-    def _revisions(self) -> list[str]:
-        """The folders of the revisions that count, oldest first."""
-        markers = files.matching(self.base.spark, f"{self._root}/revision=*/_LIVE")
-        return sorted((marker.removesuffix("/_LIVE") for marker in markers), key=_number)
+    def _revisions(self) -> dict[int, str]:
+        """The folders of the revisions that count by their numbers, oldest first."""
+        markers = files.matching(self.base.spark, f"{self._root}/*/_LIVE-*")
+        parts = (marker.rpartition("/_LIVE-") for marker in markers)
+        return dict(sorted((int(number), folder) for folder, _, number in parts))
 
-    def _latest(self, folders: list[str], partitions: list[Partition] | None = None) -> DataFrame:
+    def _latest(self, folders: dict[int, str], partitions: list[Partition] | None) -> DataFrame:
         extra = StructField("removed", BooleanType()), StructField("revision", LONG)
         reader = self.base.spark.read.schema(StructType([*self.base.layout.schema, *extra]))
-        rows = reader.option("basePath", self._root).parquet(*folders)
+        rows = reader.parquet(*folders.values())
         if partitions is not None:
             rows = rows.where(self.base.layout.belongs_in(partitions))
         if len(folders) > 1:
@@ -98,15 +100,15 @@ class RevisedTable:
         return rows.drop("revision")
 
     def _add(self, change: DataFrame) -> None:
-        folder = f"{self._root}/revision={max(map(_number, self._revisions()), default=0) + 1}"
-        change.hint("rebalance").write.mode("overwrite").parquet(folder)
-        files.write_text(self.base.spark, f"{folder}/_LIVE", "")
-
-    def _retire(self, folders: list[str]) -> None:
+        live = self._revisions()
+        taken = {folder.rpartition("/")[2] for folder in live.values()}
+        folder = f"{self._root}/{next(name for name in map(str, count()) if name not in taken)}"
+        number = max(live, default=0) + 1
+        numbered = change.withColumn("revision", F.lit(number).cast(LONG))
+        numbered.hint("rebalance").write.mode("overwrite").parquet(folder)
+        files.write_text(self.base.spark, f"{folder}/_LIVE-{number}", "")
+
+    def _retire(self, folders: dict[int, str]) -> None:
         """Going oldest first, a stop never lets an older revision hide a newer one."""
-        for folder in folders:
-            files.rename(self.base.spark, f"{folder}/_LIVE", f"{folder}/_RETIRED")
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+        for number, folder in folders.items():
+            files.rename(self.base.spark, f"{folder}/_LIVE-{number}", f"{folder}/_RETIRED")

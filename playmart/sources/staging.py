@@ -14,8 +14,9 @@ from playmart.sources import files
 class Stage:
     """The one staging table of an output, in `<output>.staged/rows`.
 
-    Rows are written there, marked as ready, and handed with their `plan` to `copy_in`. The table is
-    then replaced by an empty one. After a stop at any point, `finish` leads to the same end.
+    Rows are written there, marked as ready, and handed with their `plan` to `copy_in`. A rewrite
+    that ends leaves the table empty. The copy of one that was stopped stays until the next rewrite
+    replaces it.
     """
 
     spark: SparkSession
@@ -40,19 +41,24 @@ class Stage:
         files.write_text(self.spark, f"{self._path}/_DRAFT", json.dumps(plan))
         files.rename(self.spark, f"{self._path}/_DRAFT", f"{self._path}/_READY")
         self.finish()
+        # Partitioned and without rows, a table has no data file at all.
+        writer = self.spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path)
 
     def finish(self) -> None:
-        """Copy in any ready rows, and leave no row staged."""
+        """Copy in the ready rows, if there are any."""
         if self.is_ready():
             self.copy_in(*self.read())
-        self.give_up()
+            self.give_up()
 
     def give_up(self) -> None:
-        """Leave no row staged, whether or not it was copied in."""
+        """Let ready rows no longer count."""
         if self.is_ready():
             files.rename(self.spark, f"{self._path}/_READY", f"{self._path}/_DONE")
-        if files.matching(self.spark, f"{self._path}/{{part-*,_temporary,_DONE}}"):
-            write_empty_table(self.spark, self._path)
+
+    def has_leftovers(self) -> bool:
+        """Whether a stopped rewrite left rows here."""
+        return bool(files.matching(self.spark, f"{self._path}/{{part-*,_temporary}}"))
 
     def strays(self) -> list[str]:
         """Anything else in the staging folder. The library neither reads nor removes it."""
@@ -62,9 +68,3 @@ class Stage:
     @property
     def _path(self) -> str:
         return f"{files.join_path(self.output)}.staged/rows"
-
-
-def write_empty_table(spark: SparkSession, path: str) -> None:
-    """Replace one of the library's working tables by one without any data file."""
-    writer = spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)

@@ -61,9 +61,10 @@ class ParquetTable:
         per_file = self._scan(None).groupBy(*self.layout.folder_names, "_metadata.file_path", size)
         return per_file.agg(F.count("*").alias("rows"))
 
-    def has_uncommitted_files(self) -> bool:
-        """Whether a killed write left files in the folder. They go when the table is replaced."""
-        return bool(files.matching(self.spark, f"{self.path}/{{_temporary/*/*,.spark-staging-*}}"))
+    def has_leftovers(self) -> bool:
+        """Whether a stopped job left staged or uncommitted rows, which a whole rewrite replaces."""
+        uncommitted = f"{self.path}/{{_temporary/*/*,.spark-staging-*}}"
+        return self.stage.has_leftovers() or bool(files.matching(self.spark, uncommitted))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition] | None:
         """The partitions in which `rows` belong; None, for all, if there is a folder per key."""
@@ -121,7 +122,7 @@ class ParquetTable:
             self.stage.rewrite(rows, partitions if self.layout.folders else None)
 
     def finish_rewrite(self) -> None:
-        """Complete a `rewrite` that was stopped, if there is one, and leave no row staged."""
+        """Complete a `rewrite` that was stopped, if there is one."""
         self.stage.finish()
 
     def _copy_in(self, rows: DataFrame, partitions: list[Partition] | None) -> None:

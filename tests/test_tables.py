@@ -191,5 +191,9 @@ def test_revisions_merge_and_fold_without_changing_rows(table, rows_of, stop_at,
     monkeypatch.setattr(revisions, "FOLD_BYTES", 0)
     current.revise(rows_of([(2023, "d")]))
     assert bag(current.read()) == bag(table.read()) == bag(expected)
-    assert not data_files(f"{table.path}.revisions")
     assert data_files(f"{table.path}/year=2021") == spared
+
+    folders = data_folders(f"{table.path}.revisions")
+    current.revise(rows_of([(2024, "e")]))
+    assert bag(current.read()) == bag([*expected, (2024, "e")])
+    assert data_folders(f"{table.path}.revisions") == folders
