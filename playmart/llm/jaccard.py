@@ -119,7 +119,7 @@ class _Join:
             .where(F.col("holders") > 1)
         )
         members = lookup(holders, cells, ["shingle"]).select("cell", "set_id").distinct()
-        self.members = materialize(members.join(firsts.drop("fingerprint"), "set_id"))
+        self.members = materialize(_merge_cells(members).join(firsts.drop("fingerprint"), "set_id"))
         self._shingles = candidates.select("set_id", "shared")
 
     def tile(self, members: DataFrame) -> DataFrame:
@@ -217,6 +217,16 @@ class _Join:
         return rows.join(prefilter(self._shingles, members.select("set_id")), "set_id")
 
 
+def _merge_cells(members: DataFrame) -> DataFrame:
+    """Merge each cell into the first cell that its own first set is in.
+
+    Copies that share an edit with a few others would else be sent to one more cell for every edit.
+    """
+    onward = members.groupBy("set_id").agg(F.min("cell")).toDF("cell", "onward")
+    merged = lookup(members, onward, ["cell"]).select(F.col("onward").alias("cell"), "set_id")
+    return merged.distinct()
+
+
 def _parents(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("cell", F.shiftright("node", _FAN_BITS).alias("node")).agg(
         F.bitmap_or_agg("bitmap").alias("bitmap"),

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playmart.llm import queries, shingles
+from playmart.llm import jaccard, queries, shingles
 from playmart.llm.arrays import Ragged
 from playmart.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
 from playmart.llm.signature_tree import SignatureJoin
@@ -73,6 +73,12 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     assert [row.component_id for row in groups.collect()] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_copies_with_shared_edits_lie_in_few_cells(spark):
+    chance, words = random.Random(0), [f"w{i}" for i in range(3000)]
+    texts = [" ".join(w for w in words if chance.random() > 0.01) for _ in range(200)]
+    assert jaccard._Join(documents_of(spark, texts), Similarity()).members.count() < 3 * len(texts)
+
+
 def test_repeated_rows_and_null_ids(spark):
     documents = documents_of(spark, ["a b"] * 4 + ["c"], [5, 5, -2, None, None])
     expected = [(5, 1, -2), (5, 1, -2), (-2, 1, -2), (None, 1, None), (None, 1, None)]
