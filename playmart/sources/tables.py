@@ -4,7 +4,7 @@ A table has one writer at a time.
 """
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +111,19 @@ class ParquetTable:
             self.append(self.missing(rows, partitions))
         return partitions
 
+    def merge(self, rows: DataFrame, into: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions in which `rows` belong by `into` of their stored rows.
+
+        A new table is just `rows`. This is safe to repeat if merging twice is the same as merging
+        once, as with a maximum or a set union.
+        """
+        if not self.exists():
+            self.append(rows)
+            return
+        self.finish_rewrite()
+        partitions = self.partitions_of(rows)
+        self.rewrite(into(self.read(partitions)), partitions)
+
     def rewrite(self, rows: DataFrame, partitions: list[Partition] | None = None) -> None:
         """Replace some partitions, or the whole table, by rows computed from the table itself.
 
