@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.events import PLAY
-from playmart.functions.jsonlines import ANY_FIELDS, as_written, parse_lines
+from playmart.functions.jsonlines import ANY_FIELDS, parse_lines
 from playmart.quality.feed_checks import schema_drift
 from playmart.sources import exports
 
@@ -53,17 +53,16 @@ def export_plays(lines: DataFrame, path: str) -> Export:
     # A file needs a column, also when there is not a single field.
     written = types or {"page": "string"}
     columns = (_typed(*field).alias(f"c{place}") for place, field in enumerate(written.items()))
-    records = parse_lines(lines, ANY_FIELDS).where(F.col("record")["page"] == PLAY)
-    plays = records.select(*columns).distinct()
+    records = parse_lines(lines, ANY_FIELDS, text_fields=[f for f in types if types[f] == "string"])
+    plays = records.where(F.col("record")["page"] == PLAY).select(*columns).distinct()
     exports.write_csv_as(plays, list(written), path)
     return Export(list(types), exports.read_csv(lines.sparkSession, path, plays.schema))
 
 
 def _typed(field: str, column_type: str) -> Column:
     text = F.col("record")[field]
-    if column_type in ("array", "struct"):
-        return _canonical_json(text)
-    return as_written(text, field) if column_type == "string" else text.try_cast(column_type)
+    is_nested = column_type in ("array", "struct")
+    return _canonical_json(text) if is_nested else text.try_cast(column_type)
 
 
 def _canonical_json(text: Column) -> Column:
