@@ -24,7 +24,7 @@ from playmart.llm.signature_tree import SignatureJoin, could_link
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import lookup, prefilter
 from playmart.operators.ranking import number_rows
-from playmart.sources.scratch import Iterate, materialize
+from playmart.sources.scratch import Iterate, materialize, scratch_folder, scratch_scope
 
 # Bounds the pairs that a task compares when nothing can be pruned.
 _TILE_SETS = 128
@@ -96,8 +96,11 @@ class _Join:
 
     def __init__(self, documents: DataFrame, similarity: Similarity):
         self._similarity = similarity
-        sets = shingle_sets(documents, similarity.shingle_words, similarity.percent)
-        sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+        # The blocks from which the sets are computed go as soon as these are stored.
+        folder = scratch_folder(documents.sparkSession, "sets")
+        with scratch_scope(documents.sparkSession):
+            sets = shingle_sets(documents, similarity.shingle_words, similarity.percent)
+            sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), folder)
         # Equal sets share all their shingles, so each of them has a prefix.
         may_link = F.col("doc_id").isNotNull() & (F.col("n_shared") > 0)
         candidates = sets.where(may_link)
