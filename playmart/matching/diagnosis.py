@@ -26,7 +26,7 @@ def unmatched_tracks(log: DataFrame, catalog: DataFrame) -> DataFrame:
     artists = listed.select("artist", F.lit(True).alias("artist_known")).distinct()
 
     plays = condensed_plays(log, *TRACK)
-    tracks = count_tracks(salted_lookup(plays, catalog_tracks(catalog), TRACK, "ts", "left_anti"))
+    tracks = count_tracks(salted_lookup(plays, catalog_tracks(catalog), TRACK, "left_anti"))
     tracks = lookup(tracks, titles, ["artist", "song"], "left")
     tracks = lookup(tracks, artists, ["artist"], "left")
     reason = (
@@ -50,7 +50,7 @@ def ambiguous_tracks(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(F.col("song_count") > 1)
     )
     plays = condensed_plays(log, *TRACK)
-    theirs = salted_lookup(plays, ambiguous.select(*TRACK), TRACK, "ts", "left_semi")
+    theirs = salted_lookup(plays, ambiguous.select(*TRACK), TRACK, "left_semi")
     return ambiguous.join(count_tracks(theirs), TRACK, "left").select(
         *(F.col(log_name).alias(name) for name, log_name in TRACK_NAMES.items()),
         "song_count",

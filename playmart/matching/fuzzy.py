@@ -25,7 +25,7 @@ def suggest_titles(log: DataFrame, catalog: DataFrame, max_edits: int = 2) -> Da
     listed = catalog.withColumnRenamed("artist_name", "artist")
     known = listed.select("artist", F.col("title").alias("song")).distinct()
     plays = condensed_plays(log, *named).where(all_known(*named))
-    unlisted = salted_lookup(plays, known, named, "ts", "left_anti")
+    unlisted = salted_lookup(plays, known, named, "left_anti")
     typed = count_tracks(unlisted, named).withColumn("text", F.lower("song"))
     titles = (
         listed.where(all_known("artist", "title", "song_id"))

@@ -57,7 +57,7 @@ def best_unheard(heard: DataFrame, communities: DataFrame, k: int) -> DataFrame:
     )
     candidates = materialize(top_per_group(unheard, keys, ["rank"], k).join(tastes, keys))
     scored = (
-        salted_lookup(candidates, charts, ["genre", "rank"], spread_by="user_id")
+        salted_lookup(candidates, charts, ["genre", "rank"])
         .groupBy("user_id", "song_id")
         .agg(F.max(F.col("weight") * F.col("listeners")).alias("score"))
     )
@@ -92,7 +92,7 @@ def _tastes(ranks: DataFrame, charts: DataFrame) -> DataFrame:
     songs = F.max("heard").over(Window.partitionBy("user_id"))
     own = F.when(F.col("genre") == _ALL_SONGS, 0).otherwise(F.col("heard") / F.col("volume"))
     weight = (own + _PRIOR_SONGS / all_volume) / (songs + _PRIOR_SONGS)
-    tastes = salted_lookup(counts, materialize(genres), ["genre"], spread_by="user_id")
+    tastes = salted_lookup(counts, materialize(genres), ["genre"])
     return tastes.withColumn("weight", weight)
 
 
@@ -104,7 +104,7 @@ def _promising(tastes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     deepest = tastes.withColumn("rank", F.col("heard") + k - 1)
     floor = F.max(F.col("weight") * F.col("listeners")).over(Window.partitionBy("user_id"))
     return (
-        salted_lookup(deepest, charts, ["genre", "rank"], "user_id", "left")
+        salted_lookup(deepest, charts, ["genre", "rank"], "left")
         .withColumn("floor", F.coalesce(floor, F.lit(0)))
         .where(F.col("weight") * F.col("top_listeners") >= F.col("floor"))
         .select("user_id", "genre", "chart_size", "weight")

@@ -7,7 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import uniform_hash
+from playmart.functions.values import named
+from playmart.sources.scratch import materialize
 
 ROWS_PER_SALT = 200_000
 MAX_SALTS = 65_536
@@ -63,35 +64,36 @@ def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join raw events to a table, when some keys are known to be very frequent among the events.
 
     A small `table` is broadcast. Otherwise the keys of a sample are counted first; the rows of each
-    frequent key are dealt over several partitions by the column `spread_by`, and only the table
-    rows of those keys are copied to them. The sample decides where rows meet, never which ones do.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    frequent key are dealt over several partitions by a hash of all their columns, and only the
+    table rows of those keys are copied to them. The sample decides where rows meet, never which
+    ones do. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
+    row_hash = F.xxhash64(*map(named, rows.columns))
     rows, table = _with_key_hash(rows, table, keys)
     share = min(SAMPLED_PER_SALT / rows_per_salt, 1.0)
     needed = F.ceil(F.count("*") / (share * rows_per_salt))
-    hot_keys = F.broadcast(
-        rows.where(uniform_hash(spread_by) < share)
+    hot_keys = (
+        rows.select("_key_hash")
+        .sample(share, seed=0)
         .groupBy("_key_hash")
         .agg(F.least(needed, F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_SALTED_KEYS)
     )
+    # A sample that is drawn again may differ, and both sides must agree on the salts.
+    hot_keys = F.broadcast(materialize(hot_keys))
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot_keys, "_key_hash", "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread_by), salts)
-    )
+    dealt = rows.join(hot_keys, "_key_hash", "left").withColumn("_salt", F.pmod(row_hash, salts))
     copied = table.join(hot_keys, "_key_hash", "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

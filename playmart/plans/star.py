@@ -191,7 +191,7 @@ def _play_side(log: DataFrame) -> DataFrame:
 
 def _with_songs(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     songs = catalog_tracks(catalog, "song_id", "artist_id")
-    return salted_lookup(plays, songs, TRACK, spread_by="start_time").drop(*TRACK)
+    return salted_lookup(plays, songs, TRACK).drop(*TRACK)
 
 
 def _play_instants(log: DataFrame) -> DataFrame:

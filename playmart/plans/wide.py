@@ -55,6 +55,6 @@ def publish_wide(log: DataFrame, catalog: DataFrame, path: str) -> ParquetTable:
     with scratch_scope(log.sparkSession):
         rows = materialize(build_songplays(log, catalog))
         for key, attributes in dimensions.items():
-            rows = salted_lookup(rows, materialize(attributes), [key], "start_time", "left")
+            rows = salted_lookup(rows, materialize(attributes), [key], "left")
         table.replace(rows.withColumns(parts))
     return table

@@ -68,7 +68,7 @@ def key_report(star: Star) -> DataFrame:
 def reconcile_by_day(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each UTC day, the number of rows at each step from the raw log to the fact table."""
     listed = catalog_tracks(catalog).withColumn("listed", F.lit(True))
-    plays = salted_lookup(condensed_plays(log, *TRACK), listed, TRACK, "ts", "left")
+    plays = salted_lookup(condensed_plays(log, *TRACK), listed, TRACK, "left")
     plays = distinct_then_select(plays, "ts", "listed")
     day = utc_date("ts").alias("day")
     steps = union_all(

@@ -58,7 +58,7 @@ def test_lookups_equal_a_plain_join(spark, no_broadcast, how):
     table = frame(spark, entries, "key double, value int")
     expected = bag(rows.join(table, "key", how).drop("key"))
     assert bag(joins.lookup(rows, table, ["key"], how).drop("key")) == expected
-    salted = joins.salted_lookup(rows, table, ["key"], "id", how, rows_per_salt=10)
+    salted = joins.salted_lookup(rows, table, ["key"], how, rows_per_salt=10)
     assert bag(salted.drop("key")) == expected
 
 
@@ -70,7 +70,16 @@ def test_lookups_refuse_keys_of_different_types(spark):
 def test_salting_spreads_a_hot_key(spark, no_broadcast, fixed_partitions, skewed):
     table = spark.range(1_000).toDF("key")
     assert max(rows_per_task(skewed.join(table, "key"))) > 10_000
-    salted = joins.salted_lookup(skewed, table, ["key"], "id", rows_per_salt=200)
+    salted = joins.salted_lookup(skewed, table, ["key"], rows_per_salt=200)
+    assert max(rows_per_task(salted)) < 5_500
+
+
+def test_salting_spreads_rows_that_no_single_column_tells_apart(
+    spark, no_broadcast, fixed_partitions, skewed
+):
+    flags = (F.getbit("id", F.lit(bit)).alias(f"flag.{bit}") for bit in range(12))
+    rows = skewed.select("key", F.lit(None).cast("long").alias("ts"), *flags)
+    salted = joins.salted_lookup(rows, spark.range(1_000).toDF("key"), ["key"], rows_per_salt=200)
     assert max(rows_per_task(salted)) < 5_500
 
 
