@@ -61,6 +61,8 @@ def format_windows(
     and recent history. Its new turns start at position `first_turn` of the conversation, from 0.
     `loss_spans` cover the texts of its new assistant turns, in code points of `text`, so that each
     is learned once. `n_tokens` is above the budget only if one turn, with the system turn, is.
+    A conversation of several chapters `is_split` over tasks. The windows of any other come in one
+    unbroken run and in order, so that work on whole conversations needs no further shuffle.
 
     Null roles and texts are empty. Rows are ordered by turn, with null last, and then by role and
     text; repeated rows stay. Rows with a null id form one conversation. Other columns are ignored.
@@ -83,7 +85,9 @@ def format_windows(
                 windows.append((*head, text, spans, sum(tokens[place] for place in shown)))
         return zip(*windows)
 
-    return map_batches(_chapters(conversations, budget), cut_chapters, WINDOWS)
+    whole, split = (map_batches(c, cut_chapters, WINDOWS) for c in _chapters(conversations, budget))
+    # With a constant on each side, a filter on it spares Spark the whole other side.
+    return whole.withColumn("is_split", F.lit(False)).union(split.select("*", F.lit(True)))
 
 
 def read_turns(window: str) -> list[tuple[str, str]]:
@@ -146,8 +150,11 @@ def _join_turns(turns: list[_Turn], repeated: int) -> tuple[str, list[tuple[int,
     return "".join(parts), spans
 
 
-def _chapters(conversations: DataFrame, budget: Budget) -> DataFrame:
-    """The `turns` of each chapter in order, of which the first are `carried` from earlier ones."""
+def _chapters(conversations: DataFrame, budget: Budget) -> tuple[DataFrame, DataFrame]:
+    """The chapters of the conversations that have only one, and those of all others.
+
+    A chapter has its `turns` in order, of which the first are `carried` from earlier chapters.
+    """
     size = budget.chapter_turns
     rows = conversations.select(
         F.col("conv_id").isNull().alias("unnamed"),
@@ -159,7 +166,8 @@ def _chapters(conversations: DataFrame, budget: Budget) -> DataFrame:
     key = ["unnamed", "name"]
     long_ones = materialize(rows.groupBy(*key).count().where(F.col("count") > size).drop("count"))
     # A short conversation is its own first chapter, so its rows need no numbers.
-    short = lookup(rows, long_ones, key, "left_anti").select(*key, "turn", F.lit(0), F.lit(0))
+    short = lookup(rows, long_ones, key, "left_anti")
+    short = short.withColumns({"chapter": F.lit(0), "place": F.lit(0)})
 
     numbered = number_rows(lookup(rows, long_ones, key, "left_semi"), [*key, "turn"])
     extents = numbered.groupBy(*key).agg(
@@ -175,12 +183,9 @@ def _chapters(conversations: DataFrame, budget: Budget) -> DataFrame:
         .select(*key, "turn", "chapter", place.alias("place"))
     )
     conv_id = F.when(~F.col("unnamed"), F.col("name")).alias("conv_id")
-    return (
-        spread.union(short)
-        .groupBy(conv_id, "chapter")
-        .agg(
-            F.count_if(F.col("place") < size * F.col("chapter")).alias("carried"),
-            (F.min("place") == 0).alias("has_first"),
-            F.sort_array(F.collect_list("turn")).alias("turns"),
-        )
+    contents = (
+        F.count_if(F.col("place") < size * F.col("chapter")).alias("carried"),
+        (F.min("place") == 0).alias("has_first"),
+        F.sort_array(F.collect_list("turn")).alias("turns"),
     )
+    return tuple(turns.groupBy(conv_id, "chapter").agg(*contents) for turns in (short, spread))

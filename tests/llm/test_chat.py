@@ -1,5 +1,7 @@
 """Chat windows. All turns are made up for the test."""
 
+from itertools import groupby
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -76,5 +78,15 @@ def test_a_later_system_turn_is_not_pinned(spark):
     assert [window.n_repeated for window in windows] == [0] * 8
 
 
+def test_windows_of_a_single_chapter_come_together_and_in_order(spark):
+    rows = [(i, turn, "user", prose(turn, 8)) for i in range(1, 12) for turn in range(i)]
+    table = frame(spark, rows, CONVERSATIONS).repartition(3)
+    windows = format_windows(table, Budget(tokens=40, chapter_turns=8))
+    assert {w.conv_id for w in windows.where("is_split").collect()} == {9, 10, 11}
+    runs = groupby(windows.where("NOT is_split").collect(), lambda window: window.conv_id)
+    expected = [(i, [("user", prose(turn, 8)) for turn in range(i)]) for i in range(1, 9)]
+    assert sorted((conv_id, new_turns(run)) for conv_id, run in runs) == expected
+
+
 def test_an_empty_table_gives_no_windows(spark):
     assert windows_of(spark, []) == []
