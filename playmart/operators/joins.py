@@ -23,7 +23,7 @@ MAX_PREFILTER_ROWS = 2_000_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of numbers and text is small enough to copy to every executor.
+    """Whether a table of numbers, text and bytes is small enough to copy to every executor.
 
     It is if Spark's estimate is within `spark.sql.autoBroadcastJoinThreshold`. Estimates come from
     compressed files, so a somewhat larger table is measured against `MAX_BROADCAST_BYTES`. A
@@ -34,7 +34,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return True
     if threshold < 0 or estimate > MAX_BROADCAST_BYTES / 4:
         return False
-    texts = (F.octet_length(name) for name, data_type in table.dtypes if data_type == "string")
+    texts = (F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary"))
     row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(16 * len(table.columns)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
