@@ -58,6 +58,8 @@ _FURNITURE_WORDS = _names(
 _STATE_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_NAME = re.compile("article|entry|post|story", re.IGNORECASE)
+# Class names of an article's parts, such as `lead` or `entry-content`, but not `text-muted`.
+_PART_NAME = re.compile(r"(?:body|content|intro|lead|standfirst|text)(?!\S)", re.IGNORECASE)
 # The heading of readers' comments, in English, German, French and Spanish.
 _DISCUSSION = re.compile(
     r"(?:\w+ )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)[ ():\d]*",
@@ -309,9 +311,14 @@ def _region(
 
     weights = np.array([1 / _FAVOUR if is_noisy(element) else 1 for element in elements])
     body = _body_lines(elements, homes, plain, content, titles, weights)
+    parts = [e for e in elements if _PART_NAME.search(e.style) and plain_in(e) and not is_noisy(e)]
+    body |= page.lines_in(_adjoining(elements, parts, body)) & (plain > 0) & ~is_link
     first, last = np.flatnonzero(body)[[0, -1]]
     frame = elements[homes[first]]
-    title = max((title.first for title in titles if title.first < first), default=first)
+    # Right above the body, a heading of any level belongs to it.
+    above = (e.first for e in elements if e.tag in _HEADINGS and e.end == first and plain_in(e))
+    first = min(above, default=first)
+    title = max((title.first for title in titles if title.first <= first), default=first)
     # Far above the body, with only the page around both, a title is the name of the site.
     if _around(elements, frame, title, last).tag not in _WHOLE_PAGE or first - title == 1:
         first = title
@@ -364,6 +371,18 @@ def _body_lines(
     return (is_alike & (votes > 0))[homes] & (plain > 0) | (homes == core)
 
 
+def _adjoining(
+    elements: list[_Element], parts: list[_Element], body: np.ndarray
+) -> Iterable[_Element]:
+    """The named `parts` that touch the body, within a container that is less than the page."""
+    first, last = np.flatnonzero(body)[[0, -1]]
+    for part in parts:
+        parent = elements[part.parent]
+        is_shared = parent.first <= first and last < parent.end and parent.tag not in _WHOLE_PAGE
+        if is_shared and (part.end == first or part.first == last + 1):
+            yield part
+
+
 def _around(elements: list[_Element], container: _Element, first: int, last: int) -> _Element:
     """The innermost container, from this one outward, that holds both lines."""
     while container.first > first or container.end <= last:
