@@ -22,7 +22,7 @@ from playmart.llm.batches import arrow_schema, as_table
 from playmart.llm.shingles import shingle_sets
 from playmart.llm.signature_tree import SignatureJoin, could_link
 from playmart.operators.graphs import connected_components
-from playmart.operators.joins import lookup, prefilter
+from playmart.operators.joins import lookup, prefilter, salted_lookup
 from playmart.operators.ranking import number_rows
 from playmart.sources.scratch import Iterate, materialize, scratch_folder, scratch_scope
 
@@ -67,8 +67,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         links = join.links(members, join.tile_pairs(members, spanning=True), spanning=True)
         roots = connected_components(links.select("src", "dst").union(roots.select("node", "root")))
 
-    rows = _with_component(join.membership, roots, "representative")
-    return rows.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+    components = _with_component(join.firsts, roots).select("fingerprint", "component")
+    return join.label_rows(materialize(components), "component_id")
 
 
 def similar_pairs(
@@ -82,17 +82,20 @@ def similar_pairs(
     join = _Join(documents, similarity)
     members = join.tile(join.members.withColumn("component", F.lit(0)))
     links = join.links(members, join.tile_pairs(members, spanning=False), spanning=False)
-    return links.distinct(), join.membership
+    representatives = join.firsts.select("fingerprint", "doc_id")
+    return links.distinct(), join.label_rows(representatives, "representative")
 
 
-def _with_component(rows: DataFrame, roots: DataFrame, node: str = "doc_id") -> DataFrame:
-    known = roots.select(F.col("node").alias(node), "root")
-    found = lookup(rows, known, [node], "left")
-    return found.withColumn("component", F.coalesce("root", node)).drop("root")
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    found = lookup(rows, roots.select(F.col("node").alias("doc_id"), "root"), ["doc_id"], "left")
+    return found.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
 class _Join:
-    """The stored sets of a corpus, the `members` of its cells, and the steps that compare them."""
+    """The stored sets of a corpus, and the steps that compare them.
+
+    `firsts` has the first row of each distinct set that may link, and `members` their cells.
+    """
 
     def __init__(self, documents: DataFrame, similarity: Similarity):
         self._similarity = similarity
@@ -107,12 +110,7 @@ class _Join:
         first = F.min(F.struct("doc_id", "set_id", "size", F.col("n_shared").alias("weight")))
         firsts = candidates.groupBy("fingerprint").agg(first.alias("first"))
         firsts = materialize(firsts.select("fingerprint", "first.*"))
-        names = firsts.select("fingerprint", F.col("doc_id").alias("representative"))
-        self.membership = (
-            lookup(candidates, names, ["fingerprint"])
-            .select("doc_id", F.col("size").alias("n_shingles"), "representative")
-            .union(sets.where(~may_link).select("doc_id", "size", "doc_id"))
-        )
+        self.firsts, self._candidates, self._loners = firsts, candidates, sets.where(~may_link)
 
         prefixes = candidates.join(firsts, "set_id", "left_semi")
         holders = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
@@ -123,7 +121,16 @@ class _Join:
         )
         members = lookup(holders, cells, ["shingle"]).select("cell", "set_id").distinct()
         self.members = materialize(_merge_cells(members).join(firsts.drop("fingerprint"), "set_id"))
-        self._shingles = candidates.select("set_id", "shared")
+
+    def label_rows(self, labels: DataFrame, name: str) -> DataFrame:
+        """Give each row the label of its set, from (fingerprint, label), or else its own id.
+
+        This is the only step that joins on a key which exact copies share, so that key is salted.
+        """
+        rows = self._candidates.select("fingerprint", "set_id", "doc_id", "size")
+        labelled = salted_lookup(rows, labels.toDF("fingerprint", name), ["fingerprint"])
+        loners = self._loners.select("doc_id", "size", "doc_id")
+        return labelled.select("doc_id", F.col("size").alias("n_shingles"), name).union(loners)
 
     def tile(self, members: DataFrame) -> DataFrame:
         """Cut each cell, in order of component and size, into tiles that are numbered from 0."""
@@ -217,7 +224,8 @@ class _Join:
 
     def _with_shingles(self, rows: DataFrame, members: DataFrame) -> DataFrame:
         """Attach the bulky shingles last, and only those of the `members`."""
-        return rows.join(prefilter(self._shingles, members.select("set_id")), "set_id")
+        shingles = self._candidates.select("set_id", "shared")
+        return rows.join(prefilter(shingles, members.select("set_id")), "set_id")
 
 
 def _merge_cells(members: DataFrame) -> DataFrame:
