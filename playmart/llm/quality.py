@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import whole_text
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, prefilter
 from playmart.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -63,8 +63,32 @@ def judge_documents(
     bad, and a repeated row is judged each time but counts once as evidence.
     """
     signals = materialize(text_signals(documents, stratum))
+    verdicts = _with_verdicts(signals, signals, labels, risk)
+    return verdicts.select("doc_id", *BASE_COLUMNS, "base_failed", "kept", "worst_rule")
+
+
+def filter_documents(
+    documents: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()
+) -> DataFrame:
+    """The rows that `judge_documents` keeps, with all their columns.
+
+    The rules are calibrated on the labelled rows first and then applied as the table is read, so
+    no text is shuffled or stored. Rows that share an id, or have none, are judged one by one.
+    """
+    wanted = labels.select(F.col("doc_id").try_cast(documents.schema["doc_id"].dataType))
+    labelled = prefilter(documents.select("doc_id", "text", stratum), wanted.toDF("doc_id"))
+    evidence = materialize(text_signals(labelled, stratum))
+    # A generator keeps the optimizer from copying the signals' expressions into the filter.
+    signals = _rows_with_signals(documents, stratum).select(F.inline(F.array(F.struct("*"))))
+    return _with_verdicts(signals, evidence, labels, risk).where("kept").select("row.*")
+
+
+def _with_verdicts(
+    signals: DataFrame, evidence: DataFrame, labels: DataFrame, risk: Risk
+) -> DataFrame:
+    """Judge `signals` by rules calibrated on `evidence`, which has those of all labelled rows."""
     known = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")).dropna()
-    labelled = materialize(signals.where(~F.col("base_failed")).join(known, "doc_id").distinct())
+    labelled = materialize(evidence.where(~F.col("base_failed")).join(known, "doc_id").distinct())
     proposes = F.pmod(F.xxhash64("doc_id"), F.lit(risk.folds)) == 0
 
     worst = _worst_rule(propose_cutoffs(labelled.where(proposes), risk.loss_ratio))
@@ -74,9 +98,7 @@ def judge_documents(
     fails_rule = worst["excess"] > F.coalesce("slack", F.lit(pooled_slack))
     rejected = F.when(F.col("base_failed"), False).otherwise(fails_rule)
     return lookup(signals, slacks, ["stratum"], "left").select(
-        "doc_id",
-        *BASE_COLUMNS,
-        "base_failed",
+        "*",
         (~F.col("base_failed") & ~rejected).alias("kept"),
         F.when(rejected, worst["rule"]).alias("worst_rule"),
     )
@@ -89,9 +111,14 @@ def text_signals(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     that equal an earlier line, and `n_repeat_words` the words inside any run of three that occurs
     more than once. `base_failed` marks texts of under 50 words, or with over half of them repeated.
     """
+    return _rows_with_signals(documents, stratum).drop("row")
+
+
+def _rows_with_signals(documents: DataFrame, stratum: str) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     # As JSON, a null stratum is a value like any other.
-    rows = documents.select("doc_id", F.to_json(F.array(stratum)).alias("stratum"), whole_text())
+    name = F.to_json(F.array(stratum)).alias("stratum")
+    rows = documents.select("doc_id", name, whole_text(), F.struct("*").alias("row"))
     split = rows.withColumns(
         {
             "words": F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""),
@@ -111,7 +138,7 @@ def text_signals(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     # Each array is a column of its own, since Spark would compute an inlined one for every element.
     keyed = split.withColumn("keys", _triple_keys(words))
     signals = keyed.withColumn("triples", _suspect_triples(words, F.col("keys"))).select(
-        "doc_id", "stratum", *(count.cast("long").alias(name) for name, count in counts.items())
+        "doc_id", "stratum", "row", *(n.cast("long").alias(signal) for signal, n in counts.items())
     )
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return signals.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)

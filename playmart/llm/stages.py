@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from playmart.llm import jaccard, packing, quality, secret_scan
 from playmart.llm.batches import whole_text
-from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
 from playmart.sources.delivery import Delivery
 
@@ -17,12 +16,9 @@ from playmart.sources.delivery import Delivery
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the quality rules keep, calibrated on the folder's `labels`.
 
-    Rows that share an id, null included, stay only if each of them is kept.
+    Each row is judged on its own, also if its id is null or repeated.
     """
-    verdicts = quality.judge_documents(docs, Delivery(spark, data_dir).read("labels"))
-    rejected = verdicts.where(~F.col("kept")).select(_name()).distinct()
-    rows = docs.select(_name(), F.struct("*").alias("row"))
-    return lookup(rows, rejected, ["name"], "left_anti").select("row.*")
+    return quality.filter_documents(docs, Delivery(spark, data_dir).read("labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -89,6 +89,25 @@ def test_without_usable_labels_only_the_base_test_rejects(spark):
     assert quality.judge_documents(documents_of(spark, []), frame(spark, [], LABELS)).isEmpty()
 
 
+def test_the_filter_keeps_whole_rows_each_on_its_own(spark):
+    texts = [prose(0, 60), "too short", prose(1, 60), None, prose(0, 60)]
+    documents = with_clashing_columns(documents_of(spark, texts, [1, 1, None, None, 1]))
+    kept = quality.filter_documents(documents, frame(spark, [], LABELS))
+    assert kept.dtypes == documents.dtypes
+    assert bag(kept) == bag(documents.where(F.length("text") > 50)) and kept.count() == 3
+
+
+def test_the_filter_agrees_with_the_verdicts_and_shuffles_no_text(spark, configure, large_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "256k"})
+    documents, labels = map(Delivery(spark, large_dir).read, ("documents", "labels"))
+    verdicts = quality.judge_documents(documents, labels)
+    assert not verdicts.where("worst_rule IS NOT NULL").isEmpty()
+    narrow_ids = labels.withColumn("doc_id", F.col("doc_id").cast("int"))
+    kept = quality.filter_documents(documents, narrow_ids).select("doc_id")
+    assert bag(kept) == bag(verdicts.where("kept").select("doc_id"))
+    assert "hashpartitioning" not in final_plan(kept)
+
+
 def test_accuracy_on_labels_that_calibration_never_saw(spark, large_dir):
     documents, labels = map(Delivery(spark, large_dir).read, ("documents", "labels"))
     verdicts = quality.judge_documents(documents.repartition(8), labels.where("doc_id % 3 > 0"))
