@@ -22,9 +22,9 @@ from playmart.models import (
     release_years,
     segments,
 )
-from playmart.operators import embedding
+from playmart.operators import embedding, smoothing
 from playmart.sources.delivery import Delivery
-from tests.support import ask, bag, catalog_of, event, frame, log_of, song
+from tests.support import ask, bag, catalog_of, event, final_plan, frame, log_of, song
 
 CHURN_CUTOFF = midnight_ms(date(2020, 12, 28))
 LISTENING_CUTOFF = midnight_ms(date(2021, 1, 11))
@@ -265,3 +265,35 @@ def test_pruned_recommendations_equal_scoring_the_whole_catalog(spark):
 )
 def test_nothing_is_learned_from_nothing(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).collect() == []
+
+
+@pytest.fixture
+def dense_edges(spark):
+    random = Random(0)
+    pairs = [(a, b, random.randint(1, 3)) for a in range(120) for b in range(a) if (a * b) % 5]
+    return embedding.undirected(frame(spark, pairs, "src long, dst long, weight long"))
+
+
+def test_smoothing_by_blocks_equals_the_matrix_product(dense_edges, monkeypatch):
+    monkeypatch.setattr(smoothing, "BLOCK_BYTES", 25_000)
+    monkeypatch.setattr(smoothing, "_PER_PARCEL", 50)
+    graph = smoothing.split_graph(dense_edges, dimensions=2)
+    start = F.array(F.lit(1.0), F.col("node").cast("double")).alias("vector")
+    smoothed = graph.smooth(graph.nodes.select("block", "place", start), steps=2)
+    found = dict(graph.nodes.join(smoothed, ["block", "place"]).select("node", "vector").collect())
+
+    nodes, weights = sorted(found), np.zeros((120, 120))
+    for src, dst, weight in dense_edges.collect():
+        weights[src, dst] = weight
+    scales = np.sqrt(weights.sum(axis=1) + 0.3 * weights.sum() / len(nodes))
+    step = weights / np.outer(scales, scales) + 0.1 * np.eye(120)
+    expected = step @ step @ np.column_stack([np.ones(120), np.arange(120)])
+    assert len(graph.sizes) == 5 and len(nodes) == 96
+    assert np.allclose([found[node] for node in nodes], expected[nodes], rtol=1e-12, atol=0)
+
+
+def test_vectors_are_not_shuffled_once_per_link(spark, no_broadcast, dense_edges):
+    graph = smoothing.split_graph(dense_edges, dimensions=1)
+    vectors = graph.nodes.select("block", "place", F.array(F.lit(1.0)).alias("vector"))
+    assert graph.links.count() == len(graph.sizes) ** 2
+    assert "Join" not in final_plan(graph.smooth(vectors, steps=1))
