@@ -167,9 +167,8 @@ class Warehouse:
 
     def count_partitions(self) -> DataFrame:
         """The rows in each partition of the five Parquet tables, with its folder values."""
-        tables = {name: self.table(name) for name in schemas.STAR_TABLES}
-        values = stack({name: _folder_values(table) for name, table in tables.items()})
-        return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
+        counts = stack({name: self.table(name).count_partitions() for name in schemas.STAR_TABLES})
+        return counts.select(*counts.drop("rows").columns, F.col("rows").alias("row_count"))
 
     def _table(self, name: str, layout: str) -> ParquetTable:
         return ParquetTable(self.spark, join_path(self.root, name), STAR_LAYOUTS[layout][name])
@@ -213,11 +212,6 @@ class Warehouse:
         return join_path(self.root, "_state", name)
 
 
-def _folder_values(table: ParquetTable) -> DataFrame:
-    values = table.layout.folder_values()
-    return table.read().withColumns(values).select(*values)
-
-
 def _count_rows_and_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     def keys_of(name: str) -> DataFrame:
         rows = tables[name]

@@ -19,7 +19,7 @@ Partition = tuple[int | None, ...]
 # Folders that are numbered periods or buckets; more rows do not make more of them.
 _BOUNDED_FOLDERS = ("year", "month", "epoch_day", "bucket", "batch")
 # The folder value that Spark writes for null.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Scattered periods are looked for in at most so many ranges of time.
 _MAX_RANGES = 32
 
@@ -139,7 +139,7 @@ class Layout:
     def path_of(self, partition: Partition) -> str:
         """A partition's folder below the table."""
         return "/".join(
-            f"{name}={_NULL_FOLDER if value is None else value}"
+            f"{name}={NULL_FOLDER if value is None else value}"
             for name, value in zip(self.folder_names, partition, strict=True)
         )
 
@@ -188,7 +188,7 @@ class Layout:
 
     def _path_of_row(self) -> Column:
         levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(NULL_FOLDER)))
             for name, value in self.folder_values().items()
         )
         return F.concat_ws("/", *levels)

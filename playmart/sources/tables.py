@@ -7,11 +7,11 @@ import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import prefilter, rows_not_in
-from playmart.sources import files
+from playmart.sources import files, key_folders
 from playmart.sources.layouts import Layout, Partition
 from playmart.sources.scratch import cached
 from playmart.sources.staging import Stage
@@ -61,6 +61,14 @@ class ParquetTable:
         per_file = self._scan(None).groupBy(*self.layout.folder_names, "_metadata.file_path", size)
         return per_file.agg(F.count("*").alias("rows"))
 
+    def count_partitions(self) -> DataFrame:
+        """One row for each partition that holds rows: its folder values and its `rows`."""
+        if (root := self._mounted_key_folders()) and self.exists() and not self.stage.is_ready():
+            return key_folders.count_folders(self.spark, self.layout, root)
+        values = self.layout.folder_values()
+        counts = self.read().withColumns(values).groupBy(*values).agg(F.count("*").alias("rows"))
+        return counts.where(F.col("rows") > 0)
+
     def has_leftovers(self) -> bool:
         """Whether a stopped job left staged or uncommitted rows, which a whole rewrite replaces."""
         uncommitted = f"{self.path}/{{_temporary/*/*,.spark-staging-*}}"
@@ -176,8 +184,26 @@ class ParquetTable:
             for folder in stale - set(self._existing_folders(self.partitions_of(rows))):
                 no_rows.write.mode("overwrite").parquet(folder)
 
+    def _mounted_key_folders(self) -> str | None:
+        """The plain path of a table with a folder per text key on a mounted file system."""
+        if self.layout.text_folders:
+            scheme, _, path = files.qualified(self.spark, self.path).partition(":")
+            if scheme == "file":
+                return path
+        return None
+
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
-        writer = self.layout.arrange(rows).write.mode(mode).partitionBy(*self.layout.folder_names)
+        is_whole = (mode, overwrite_scope) == ("overwrite", "static")
+        if is_whole and (root := self._mounted_key_folders()):
+            no_rows = self._scan([]).write.mode(mode)
+            self._save(no_rows.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False))
+            key_folders.write_folders(rows, self.layout, root)
+            files.write_text(self.spark, files.join_path(self.path, "_SUCCESS"), "")
+        else:
+            self._save(self.layout.arrange(rows).write.mode(mode), overwrite_scope)
+
+    def _save(self, writer: DataFrameWriter, overwrite_scope: str = "static") -> None:
+        writer = writer.partitionBy(*self.layout.folder_names)
         # Hadoop commits every finished task that it finds under the attempt's number, also those
         # that a killed job left behind. A number of its own keeps them out of this write.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -10,7 +10,7 @@ from playmart.functions.epoch import DAY_MS
 from playmart.plans import star
 from playmart.plans.warehouse import Warehouse
 from playmart.schemas import INT, STRING, schema_of
-from playmart.sources import files, revisions
+from playmart.sources import files, key_folders, revisions
 from playmart.sources.layouts import STAR_LAYOUTS, Layout, by_columns
 from playmart.sources.revisions import RevisedTable
 from playmart.sources.tables import ParquetTable
@@ -197,3 +197,32 @@ def test_revisions_merge_and_fold_without_changing_rows(table, rows_of, stop_at,
     current.revise(rows_of([(2024, "e")]))
     assert bag(current.read()) == bag([*expected, (2024, "e")])
     assert data_folders(f"{table.path}.revisions") == folders
+
+
+def test_tasks_write_and_count_the_same_folders_per_key_as_spark(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    keys = [None, "", "7", "007", "%41", "..", "_a", *(f"a{chr(c)}b" for c in range(1, 128))]
+    layout = Layout(schema_of(year=INT, key=STRING, n=INT), by_columns("year", "key"))
+    records = [(0, key, n) for key in keys for n in range(3)] + [(None, "7", None)]
+    rows = frame(spark, records, layout.schema)
+    rows.write.partitionBy("year", "key").parquet(str(tmp_path / "plain"))
+    table = ParquetTable(spark, f"file:{tmp_path}/by key", layout)
+    table.replace(frame(spark, [(1, "stale", 0)], layout.schema))
+    table.replace(rows)
+
+    assert data_folders(tmp_path / "by key") == data_folders(tmp_path / "plain")
+    assert not list((tmp_path / "by key").rglob(".part-*"))
+    assert bag(table.read()) == bag(layout.as_stored(rows))
+    counts = table.count_partitions()
+    assert bag(counts) == bag(layout.as_stored(rows).groupBy("year", "key").count())
+    assert not counts.inputFiles()
+
+
+def test_folders_per_key_are_marked_as_complete_only_at_the_end(spark, tmp_path, rows_of, stop_at):
+    table = ParquetTable(spark, str(tmp_path), replace(BY_YEAR, folders=by_columns("name")))
+    table.replace(rows_of([]))
+    assert (tmp_path / "_SUCCESS").exists() and table.count_partitions().isEmpty()
+    stop_at(key_folders, "write_folders", after=True)
+    with pytest.raises(Stopped):
+        table.replace(rows_of(ROWS))
+    assert not (tmp_path / "_SUCCESS").exists()
