@@ -5,10 +5,12 @@ from dataclasses import replace
 
 import pytest
 
-from playmart.plans.star import build_star
+from playmart.operators import partitioning
+from playmart.plans.star import build_star, build_time, select_facts
 from playmart.quality import audits, conformance
 from playmart.schemas import DOUBLE, LONG, STRING, schema_of
-from tests.support import bag, catalog_of, event, frame, log_of, song
+from playmart.sources.scratch import materialize
+from tests.support import bag, catalog_of, event, frame, log_of, rows_per_task, song
 
 
 def test_the_schema_report_shows_missing_and_mistyped_columns(spark):
@@ -49,3 +51,12 @@ def test_the_key_audit_finds_orphans_and_inflation(spark):
     assert bag(report.select("dimension", "orphan_facts", "paired_rows")) == bag(
         [("songs", 2, 0), ("artists", 0, 2), ("users", 0, 4), ("time", 0, 2)]
     )
+
+
+@pytest.mark.parametrize("plays", [2_000, 8_000])
+def test_more_plays_make_more_tasks_of_keys_and_not_larger_ones(spark, monkeypatch, plays):
+    monkeypatch.setattr(partitioning, "INPUT_BYTES_PER_TASK", 1_000)
+    log = materialize(log_of(spark, [event(ts=ts) for ts in range(plays)]).coalesce(1))
+    for keys in (build_time(log), select_facts(log, catalog_of(spark, [song()]), "start_time")):
+        sizes = rows_per_task(keys)
+        assert sum(sizes) == plays and max(sizes) < 400
