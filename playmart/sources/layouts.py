@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from playmart import schemas
 from playmart.functions.epoch import DAY_MS, HOUR_MS, epoch_day, floor_div, utc_month, utc_year
 from playmart.functions.values import present_or_null
+from playmart.sources.file_sizing import deal_to_files
 
 # The folder values of one partition, for layouts that have few partitions.
 Partition = tuple[int | None, ...]
@@ -92,7 +93,8 @@ class Layout:
 
     With `whole_days`, `sort_by` is a time and a day's rows are kept together, so that the files of
     a month cover different days. With `rows_per_file`, rows are counted before they are written,
-    and a partition gets up to one file per full `rows_per_file`. Otherwise Spark sizes the files.
+    and a partition gets one file per full `rows_per_file`, or more if its rows are too wide for a
+    task to sort that many. Otherwise Spark sizes the files.
     """
 
     schema: StructType
@@ -106,6 +108,11 @@ class Layout:
         """Whether the partitions can be listed and handled one by one, however large the table."""
         return all(name in _BOUNDED_FOLDERS for name in self.folder_names)
 
+    @property
+    def measures_rows(self) -> bool:
+        """Whether `arrange` puts the rows in scratch space, to size the files by their bytes."""
+        return bool(self.rows_per_file) and self.has_few_partitions
+
     @property
     def folder_names(self) -> list[str]:
         """The partition columns, outermost first."""
@@ -159,7 +166,9 @@ class Layout:
         """The rows with their folder values, spread over tasks and sorted for writing."""
         placed = rows.select(*self.schema.names).withColumns(self.folder_values())
         # Rebalancing brings the rows of a key together, and splits a key that is too large.
-        if self.rows_per_file:
+        if self.measures_rows:
+            placed = deal_to_files(placed, self.folder_names, self.sort_by, self.rows_per_file)
+        elif self.rows_per_file:
             placed = self._one_task_per_file(placed)
         elif self.whole_days:
             dated = placed.withColumn("_day", epoch_day(self.sort_by))

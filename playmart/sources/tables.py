@@ -5,6 +5,7 @@ A table has one writer at a time.
 
 import secrets
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import prefilter, rows_not_in
 from playmart.sources import files, key_folders
 from playmart.sources.layouts import Layout, Partition
-from playmart.sources.scratch import cached
+from playmart.sources.scratch import cached, scratch_scope
 from playmart.sources.staging import Stage
 
 
@@ -200,7 +201,8 @@ class ParquetTable:
             key_folders.write_folders(rows, self.layout, root)
             files.write_text(self.spark, files.join_path(self.path, "_SUCCESS"), "")
         else:
-            self._save(self.layout.arrange(rows).write.mode(mode), overwrite_scope)
+            with scratch_scope(self.spark) if self.layout.measures_rows else nullcontext():
+                self._save(self.layout.arrange(rows).write.mode(mode), overwrite_scope)
 
     def _save(self, writer: DataFrameWriter, overwrite_scope: str = "static") -> None:
         writer = writer.partitionBy(*self.layout.folder_names)

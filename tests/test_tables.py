@@ -10,7 +10,7 @@ from playmart.functions.epoch import DAY_MS
 from playmart.plans import star
 from playmart.plans.warehouse import Warehouse
 from playmart.schemas import INT, STRING, schema_of
-from playmart.sources import files, key_folders, revisions
+from playmart.sources import file_sizing, files, key_folders, revisions
 from playmart.sources.layouts import STAR_LAYOUTS, Layout, by_columns
 from playmart.sources.revisions import RevisedTable
 from playmart.sources.tables import ParquetTable
@@ -24,6 +24,7 @@ from tests.support import (
     event,
     frame,
     log_of,
+    rows_per_task,
     song,
 )
 
@@ -226,3 +227,20 @@ def test_folders_per_key_are_marked_as_complete_only_at_the_end(spark, tmp_path,
     with pytest.raises(Stopped):
         table.replace(rows_of(ROWS))
     assert not (tmp_path / "_SUCCESS").exists()
+
+
+def test_wide_rows_get_more_files_unless_these_would_be_tiny(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sizing, "SORTED_BYTES", 100_000)
+    monkeypatch.setattr(file_sizing, "LEAST_FILE_BYTES", 20_000)
+    varied = spark.range(4_000).selectExpr("2020 AS year", "sha2(string(id), 256) AS name")
+    alike = spark.range(4_000).selectExpr("2021 AS year", "lpad(id % 50, 64, 'x') AS name")
+    table = ParquetTable(spark, str(tmp_path), replace(BY_YEAR, rows_per_file=10_000))
+    table.replace(varied.union(alike))
+    assert [len(data_files(tmp_path / f"year={year}")) for year in (2020, 2021)] == [4, 1]
+    assert bag(table.read()) == bag(varied.union(alike))
+    assert max(rows_per_task(table.layout.arrange(varied))) < 1_200
+
+
+def test_no_task_sorts_the_rows_of_several_files(rows_of):
+    rows = rows_of([(2020, str(n)) for n in range(2_000)])
+    assert len(rows_per_task(replace(BY_YEAR, rows_per_file=100).arrange(rows))) == 20
