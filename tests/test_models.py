@@ -297,3 +297,10 @@ def test_vectors_are_not_shuffled_once_per_link(spark, no_broadcast, dense_edges
     vectors = graph.nodes.select("block", "place", F.array(F.lit(1.0)).alias("vector"))
     assert graph.links.count() == len(graph.sizes) ** 2
     assert "Join" not in final_plan(graph.smooth(vectors, steps=1))
+
+
+def test_learning_vectors_broadcasts_none_of_them(dense_edges, monkeypatch):
+    original, broadcast = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcast.append(rows) or original(rows))
+    plan = final_plan(embedding.embed_nodes(dense_edges, dimensions=4, steps=2))
+    assert not broadcast and "Broadcast" not in plan
