@@ -45,7 +45,7 @@ def best_unheard(heard: DataFrame, communities: DataFrame, k: int) -> DataFrame:
     """The `k` best songs for each listener, given who `heard` what and the artists' genres."""
     charts = _genre_charts(heard, communities)
     ranks = materialize(lookup(heard, charts, ["song_id"]).select("user_id", "genre", "rank"))
-    tastes = materialize(_promising(_tastes(ranks, charts), charts, k))
+    tastes = materialize(_promising(materialize(_tastes(ranks, charts)), charts, k))
 
     # A rank just past the end of each chart makes the gap after the last heard song visible.
     keys = ["user_id", "genre"]
@@ -57,7 +57,7 @@ def best_unheard(heard: DataFrame, communities: DataFrame, k: int) -> DataFrame:
     )
     candidates = materialize(top_per_group(unheard, keys, ["rank"], k).join(tastes, keys))
     scored = (
-        salted_lookup(candidates, charts, ["genre", "rank"])
+        _with_chart_entries(candidates, charts)
         .groupBy("user_id", "song_id")
         .agg(F.max(F.col("weight") * F.col("listeners")).alias("score"))
     )
@@ -104,8 +104,19 @@ def _promising(tastes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     deepest = tastes.withColumn("rank", F.col("heard") + k - 1)
     floor = F.max(F.col("weight") * F.col("listeners")).over(Window.partitionBy("user_id"))
     return (
-        salted_lookup(deepest, charts, ["genre", "rank"], "left")
+        _with_chart_entries(deepest, charts, "left")
         .withColumn("floor", F.coalesce(floor, F.lit(0)))
         .where(F.col("weight") * F.col("top_listeners") >= F.col("floor"))
         .select("user_id", "genre", "chart_size", "weight")
     )
+
+
+def _with_chart_entries(rows: DataFrame, charts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to the song at their `genre` and `rank`.
+
+    The charts grow with the catalog, but listeners ask for few of their ranks, and only those are
+    copied to the executors.
+    """
+    place = ["genre", "rank"]
+    asked = materialize(lookup(charts, rows.select(*place).distinct(), place, "left_semi"))
+    return salted_lookup(rows, asked, place, how)

@@ -22,7 +22,7 @@ from playmart.models import (
     release_years,
     segments,
 )
-from playmart.operators import embedding, smoothing
+from playmart.operators import embedding, joins, smoothing
 from playmart.sources.delivery import Delivery
 from tests.support import ask, bag, catalog_of, event, final_plan, frame, log_of, song
 
@@ -304,3 +304,20 @@ def test_learning_vectors_broadcasts_none_of_them(dense_edges, monkeypatch):
     monkeypatch.setattr(F, "broadcast", lambda rows: broadcast.append(rows) or original(rows))
     plan = final_plan(embedding.embed_nodes(dense_edges, dimensions=4, steps=2))
     assert not broadcast and "Broadcast" not in plan
+
+
+def test_only_the_chart_entries_that_listeners_ask_for_are_broadcast(spark, monkeypatch):
+    sizes = []
+
+    def counting(rows, table, *arguments):
+        sizes.append(table.count())
+        return joins.salted_lookup(rows, table, *arguments)
+
+    monkeypatch.setattr(recommend, "salted_lookup", counting)
+    rows = [(f"u{title // 2}", str(title), "a") for title in range(400)]
+    found = recommend.best_unheard(
+        frame(spark, rows, "user_id string, song_id string, artist_id string"),
+        frame(spark, [("a", 0)], "artist_id string, community int"),
+        k=3,
+    )
+    assert found.count() == 200 * 3 and max(sizes) <= 10
