@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from playmart.events import count_listeners, is_play, sum_seconds
 from playmart.functions.epoch import HOUR_MS
 from playmart.operators.distinct import FINGERPRINT, condense
-from playmart.operators.joins import lookup
+from playmart.operators.partitioning import spread
 from playmart.operators.ranking import top_per_group
+from playmart.operators.unions import union_all
 from playmart.plans.star import catalog_for, condensed_facts, fact_inputs
 from playmart.schemas import DOUBLE, LOG, LONG, STRING, schema_of
 from playmart.sources.layouts import Layout, by_day, by_month
 from playmart.sources.scratch import materialize
-from playmart.streaming.job import StreamJob, rows_of_periods, touched_periods, with_neighbours
+from playmart.streaming.job import StreamJob, rows_of_periods, touched_periods
 
 # Of a play or fact that was seen, the jobs keep what they count and enough to recognize it again.
 PLAYS = Layout(
@@ -95,14 +96,15 @@ class TrendingSongs(StreamJob):
             .groupBy(start.alias("slot_start"), "song_id")
             .agg(F.count("*").alias("plays"))
         )
-        needed = with_neighbours(touched, reach, reach)
-        in_windows = rows_of_periods(self.slots, needed, "slot_start", SLIDE_MS).withColumn(
-            "period", F.explode(F.sequence(F.col("period") - reach, "period"))
-        )
+        slots = rows_of_periods(self.slots, touched, "slot_start", SLIDE_MS, reach)
+        marked = union_all([slots.drop("slot_start"), touched.withColumn("changed", F.lit(True))])
+        # A song has one count per slot however popular it is, so its windows need no more shuffle.
         self.windows.revise(
-            lookup(in_windows, with_neighbours(touched, before=reach), touched.columns, "left_semi")
+            spread(marked, "song_id")
+            .withColumn("period", F.explode(F.sequence(F.col("period") - reach, "period")))
             .groupBy(start.alias("window_start"), "song_id")
-            .agg(F.sum("plays").alias("plays"))
+            .agg(F.sum("plays").alias("plays"), F.bool_or("changed").alias("changed"))
+            .where("changed")
         )
 
     def result(self) -> DataFrame:

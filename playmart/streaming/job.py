@@ -14,6 +14,8 @@ from playmart.sources.revisions import RevisedTable
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.tables import ParquetTable
 
+_REACHES_PER_STRETCH = 16
+
 
 class StreamJob(ABC):
     """Keeps tables below `root` up to date. A job started again on the same root resumes.
@@ -75,15 +77,32 @@ def with_neighbours(touched: DataFrame, before: int = 0, after: int = 0) -> Data
 
 
 def rows_of_periods(
-    table: ParquetTable | RevisedTable, wanted: DataFrame, time: str, period_ms: int
+    table: ParquetTable | RevisedTable, wanted: DataFrame, time: str, period_ms: int, reach: int = 0
 ) -> DataFrame:
     """The rows of a table by day that have one of the `wanted` keys and periods, with `period`.
 
-    Other days are not listed, other periods are skipped by Parquet's statistics, and other keys
-    are dropped before any shuffle.
+    With `reach`, so many periods on either side of each are wanted too. Other days are not listed,
+    other periods are skipped by Parquet's statistics, and other keys are dropped before any shuffle.
     """
-    periods = periods_of(wanted, F.col("period"))
+    around = F.sequence(F.col("period") - reach, F.col("period") + reach)
+    reached = wanted.withColumn("period", F.explode(around)) if reach else wanted
+    periods = periods_of(reached, F.col("period"))
     days = sorted({(period * period_ms // DAY_MS,) for period in periods})
     rows = table.read(days).where(may_touch(F.col(time), F.col(time), periods, period_ms))
-    rows = prefilter(rows.withColumn("period", floor_div(time, period_ms)), wanted)
+    rows = prefilter(rows.withColumn("period", floor_div(time, period_ms)), reached)
+    if reach:
+        return _within_reach(rows, wanted, reach)
     return lookup(rows, wanted, wanted.columns, "left_semi")
+
+
+def _within_reach(rows: DataFrame, wanted: DataFrame, reach: int) -> DataFrame:
+    """Both sides meet by stretches of periods, so a wanted one is shuffled at most twice."""
+    width = _REACHES_PER_STRETCH * reach
+    ends = F.array(*(floor_div(F.col("period") + shift, width) for shift in (-reach, reach)))
+    stretches = wanted.withColumn("stretch", F.explode(F.array_distinct(ends)))
+    is_near = [
+        *(F.col(f"rows.{key}") == F.col(f"wanted.{key}") for key in wanted.drop("period").columns),
+        floor_div("rows.period", width) == F.col("wanted.stretch"),
+        F.abs(F.col("rows.period") - F.col("wanted.period")) <= reach,
+    ]
+    return rows.alias("rows").join(stretches.alias("wanted"), is_near, "left_semi")

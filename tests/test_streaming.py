@@ -28,6 +28,8 @@ from tests.support import (
     catalog_of,
     data_files,
     event,
+    final_plan,
+    frame,
     log_of,
     run_sql,
     song,
@@ -140,3 +142,17 @@ def test_a_late_event_costs_nothing_of_other_history(spark, tmp_path, monkeypatc
     assert feed(job, [event(ts=hours[100] + 5)]) != before
     assert 0 < sum(reprocessed) <= 5
     assert stored.items() < data_files(tmp_path).items()
+
+
+def test_periods_within_reach_are_found_without_listing_each_neighbour(
+    spark, tmp_path, no_broadcast
+):
+    slots = [(p * counts.SLIDE_MS, name, 1) for p in range(-4, 54) for name in "ab"]
+    table = ParquetTable(spark, str(tmp_path), counts.SLOTS)
+    table.replace(frame(spark, slots, counts.SLOTS.schema))
+    wanted = [("a", 0), ("a", 1), ("a", 47), ("b", 20), ("c", 5)]
+    keys = frame(spark, wanted, "song_id string, period long")
+    found = rows_of_periods(table, keys, "slot_start", counts.SLIDE_MS, reach=3)
+    expected = {(name, period + shift) for name, period in wanted[:-1] for shift in range(-3, 4)}
+    assert bag(found.select("song_id", "period")) == bag(list(expected))
+    assert "Aggregate" not in final_plan(found)
