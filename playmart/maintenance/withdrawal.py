@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import prefilter, rows_in, rows_not_in
 from playmart.operators.unions import stack
-from playmart.plans.star import build_star
+from playmart.plans import star
 from playmart.plans.warehouse import Warehouse
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import ParquetTable
@@ -24,13 +24,13 @@ def withdraw_events(
     rerun removes only what is still there. Of the remaining events, only those that share a time or
     a user with a withdrawn one are looked at.
     """
-    doubted, shared = build_star(withdrawn, catalog).tables(), {}
+    shared = {}
     for name, column in LOG_TABLES.items():
         table = warehouse.table(name)
-        suspects = materialize(table.layout.as_stored(doubted[name]))
+        suspects = materialize(table.layout.as_stored(_yielded(name, withdrawn, catalog)))
         related = prefilter(remaining, withdrawn.select(column))
-        confirmed = table.layout.as_stored(build_star(related, catalog).tables()[name])
-        shared[name] = materialize(rows_in(confirmed, suspects))
+        confirmed = table.layout.as_stored(_yielded(name, related, catalog))
+        shared[name] = materialize(rows_in(confirmed, _shuffled(suspects)))
         _keep_only(table, suspects, shared[name])
     return shared
 
@@ -44,13 +44,27 @@ def count_by_month(tables: dict[str, DataFrame], label: str) -> DataFrame:
     return stack(periods).groupBy("table_name", "year", "month").agg(F.count("*").alias(label))
 
 
+def _yielded(name: str, events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that some events give to one of the `LOG_TABLES`."""
+    if name == "songplays":
+        plays = materialize(star.fact_inputs(events))
+        return star.build_songplays(plays, star.catalog_for(plays, catalog))
+    return star.build_time(events) if name == "time" else star.build_users(events)
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting whole rows, which take many times the size of their files."""
+    return rows.hint("merge")
+
+
 def _keep_only(table: ParquetTable, suspects: DataFrame, confirmed: DataFrame) -> None:
     """Of the stored rows that equal one of the `suspects`, keep the `confirmed` ones."""
     table.finish_rewrite()
     stored = table.read(table.partitions_of(suspects)).where(table.layout.near(suspects))
     # Folders by key store empty and null ids alike, so equal rows have to be counted.
-    surplus = materialize(rows_in(prefilter(stored, suspects), suspects).exceptAll(confirmed))
+    doubted = rows_in(prefilter(stored, suspects), _shuffled(suspects))
+    surplus = materialize(doubted.exceptAll(confirmed))
     if not surplus.isEmpty():
         touched = table.partitions_of(surplus)
-        others = rows_not_in(table.read(touched), surplus)
-        table.rewrite(others.unionByName(rows_in(confirmed, surplus)), touched)
+        others = rows_not_in(table.read(touched), _shuffled(surplus))
+        table.rewrite(others.unionByName(rows_in(confirmed, _shuffled(surplus))), touched)

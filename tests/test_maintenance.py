@@ -6,7 +6,7 @@ import pytest
 
 from playmart import schemas
 from playmart.functions.epoch import DAY_MS
-from playmart.maintenance import compaction, erasure, merges, songs, users
+from playmart.maintenance import compaction, erasure, merges, songs, users, withdrawal
 from playmart.plans import star
 from playmart.plans.warehouse import Warehouse
 from playmart.sources import files as storage
@@ -147,3 +147,23 @@ def test_an_upsert_of_a_hundred_songs_leaves_the_stored_bytes_alone(spark, tmp_p
     assert before.items() < after.items()
     assert sum(sizes[name] for name in before) > 0.9 * sum(sizes.values())
     assert bag(current.read().select("year")) == {(1,): 100, (2001,): 19_900}
+
+
+def test_a_withdrawal_matches_only_the_songs_of_its_events(spark, tmp_path, configure, monkeypatch):
+    catalog = catalog_of(spark, [song(song_id=f"S{n // 2}", title=str(n)) for n in range(200)])
+    withdrawn = log_of(spark, [event(song="0"), event(song="2", ts=NEW_YEAR + 1)])
+    remaining = log_of(spark, [event(song="1"), event(song="4", ts=NEW_YEAR + 2)])
+    warehouse = Warehouse(spark, str(tmp_path), "monthly")
+    warehouse.store(star.build_star(withdrawn.union(remaining), catalog).tables())
+    original, sizes = star.build_songplays, []
+
+    def counting(log, offered):
+        sizes.append(offered.count())
+        return original(log, offered)
+
+    monkeypatch.setattr(star, "build_songplays", counting)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    shared = withdrawal.withdraw_events(warehouse, withdrawn, remaining, catalog)
+    assert bag(warehouse.read("songplays").select("song_id")) == bag([("S0",), ("S2",)])
+    assert bag(shared["songplays"].select("song_id")) == bag([("S0",)])
+    assert sizes == [2, 1]
