@@ -101,6 +101,38 @@ def salted_lookup(
     return joined.drop("_key_hash", "_salt")
 
 
+def split_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `salted_lookup` for rows that cost less to read twice than to shuffle.
+
+    Of a `table` that is too large to broadcast, the part with the keys that are most frequent in a
+    sample of the rows is broadcast all the same. Only the rows with other keys are shuffled.
+    """
+    if _broadcast_threshold(table) < 0:
+        return salted_lookup(rows, table, keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys))
+
+    key_hash = F.xxhash64(*keys)
+    frequent = materialize(
+        rows.select(key_hash.alias("_frequent"))
+        .sample(SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0)
+        .groupBy("_frequent")
+        .count()
+        .orderBy(F.desc("count"), "_frequent")
+        .limit(MAX_SALTED_KEYS)
+        .drop("count")
+    )
+
+    def part(side: DataFrame, how: str) -> DataFrame:
+        return side.join(F.broadcast(frequent), key_hash == F.col("_frequent"), how)
+
+    popular = materialize(part(table, "left_semi"))
+    if not fits_broadcast(popular):
+        return salted_lookup(rows, table, keys)
+    others = lookup(part(rows, "left_anti"), table, keys)
+    return rows.join(F.broadcast(popular), list(keys)).unionByName(others)
+
+
 def prefilter(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """A part of `table` that holds every row that agrees with a row of `wanted` in its columns.
 

@@ -15,7 +15,7 @@ from playmart.events import is_play
 from playmart.functions import epoch
 from playmart.functions.values import all_known, content_key
 from playmart.operators.distinct import condense, distinct_then_select
-from playmart.operators.joins import prefilter, salted_lookup
+from playmart.operators.joins import prefilter, split_lookup
 from playmart.operators.partitioning import spread
 
 # A play carries no song id. These catalog columns must equal these log columns, exactly.
@@ -192,7 +192,7 @@ def _play_side(log: DataFrame) -> DataFrame:
 
 def _with_songs(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     songs = catalog_tracks(catalog, "song_id", "artist_id")
-    return salted_lookup(plays, songs, TRACK).drop(*TRACK)
+    return split_lookup(plays, songs, TRACK).drop(*TRACK)
 
 
 def _play_instants(log: DataFrame) -> DataFrame:

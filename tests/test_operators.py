@@ -239,3 +239,21 @@ def test_page_rank_equals_the_textbook_iteration(spark):
 
     edges = frame(spark, [(*e, w) for e, w in weights.items()], "src long, dst long, weight long")
     assert dict(graphs.page_rank(edges, steps=7).collect()) == pytest.approx(scores)
+
+
+def test_rows_with_frequent_keys_meet_a_large_table_without_a_shuffle(spark, monkeypatch):
+    keys = [None, 0.0, -0.0, math.nan, 7.0, 8.5] * 2_000 + [float(n) for n in range(10, 500)]
+    rows = frame(spark, list(enumerate(keys)), "id long, key double")
+    entries = [None, 0.0, math.nan, 7.0, 7.0, *map(float, range(100, 1_000))]
+    table = frame(spark, list(enumerate(entries)), "value int, key double")
+    original, shuffled = joins.lookup, []
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(joins, "lookup", counting)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda part: part.count() < 100)
+    joined = joins.split_lookup(rows, table, ["key"])
+    assert bag(joined.drop("key")) == bag(rows.join(table, "key").drop("key"))
+    assert 0 < sum(shuffled) <= 490
