@@ -57,7 +57,7 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = loop.advance(scores)
-        passed = sized_lookup(links, scores, ["src"], size * _BYTES_PER_SCORE)
+        passed = sized_lookup(links, scores, ["src"], steps * size * _BYTES_PER_SCORE)
         scores = passed.groupBy(F.col("dst").alias("src")).agg(received)
     return nodes.join(scores.withColumnRenamed("src", "id"), "id").select("node", "score")
 

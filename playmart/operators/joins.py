@@ -52,12 +52,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def sized_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], loop_bytes: int
 ) -> DataFrame:
-    """`lookup` for the steps of a loop, which has counted its state and knows how large it is."""
-    if _broadcast_threshold(table) >= 0 and table_bytes <= MAX_BROADCAST_BYTES / 4:
+    """`lookup` for the steps of a loop, which knows the size of all its states added up.
+
+    Each broadcast is first gathered on one machine, so it is that sum which must be within Spark's
+    threshold. Left to itself, Spark would judge each step alone.
+    """
+    if loop_bytes <= _broadcast_threshold(table):
         return rows.join(F.broadcast(table), list(keys))
-    return lookup(rows, table, keys)
+    return lookup(rows, table.hint("shuffle_hash"), keys)
 
 
 def salted_lookup(

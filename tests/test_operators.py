@@ -257,3 +257,11 @@ def test_rows_with_frequent_keys_meet_a_large_table_without_a_shuffle(spark, mon
     joined = joins.split_lookup(rows, table, ["key"])
     assert bag(joined.drop("key")) == bag(rows.join(table, "key").drop("key"))
     assert 0 < sum(shuffled) <= 490
+
+
+def test_page_rank_counts_all_its_steps_against_the_broadcast_threshold(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    ring = spark.range(1_000).selectExpr("id AS src", "(id + 1) % 1000 AS dst", "1L AS weight")
+    scores = graphs.page_rank(ring, steps=5)
+    assert final_plan(scores).count("ShuffledHashJoin") == 5
+    assert [score for _, score in scores.collect()] == pytest.approx([0.001] * 1_000)
