@@ -30,7 +30,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the known shapes."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the known shapes.
+
+    A span covers the whole match of its shape, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -40,7 +43,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     shapes = [shape.kind for shape in secret_scan.SHAPES]
-    return secret_scan.find_secrets(_documents(spark, data_dir).select("doc_id", "text")).select(
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    return secret_scan.find_secrets(documents, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
         F.sha2(as_text(of_kinds(*shapes)), 256).alias("base_sha256"),

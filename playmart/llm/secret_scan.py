@@ -60,15 +60,20 @@ ALLOW_LIST = (
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
 
-def find_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, whole_matches: bool = False
+) -> DataFrame:
     """Set the column `secrets` to the spans of all secrets in `text`, without a shuffle.
 
     A span has `start` and `end` in code points, the end being exclusive, and a `kind` from `SHAPES`
     or `CHARACTER_CLASSES`. Spans are ordered by start and then by kind as listed there; those of
     different kinds may overlap. A candidate string that wholly matches a pattern of `allow_list`
     is never reported for its entropy. Null text has no spans, and all rows and columns are kept.
+
+    The span of an assignment is its value. With `whole_matches` it starts at the assigned name.
     """
-    scanner, spans_type = _Scanner(allow_list), arrow_schema(f"spans {SPANS}").types[0]
+    scanner = _Scanner(allow_list, whole_matches)
+    spans_type = arrow_schema(f"spans {SPANS}").types[0]
 
     @F.arrow_udf(SPANS)
     def scan(texts: pa.Array) -> pa.Array:
@@ -122,7 +127,8 @@ def window_entropies(text: str, window: int) -> Iterator[float]:
 
 
 class _Scanner:
-    def __init__(self, allow_list: Sequence[str]):
+    def __init__(self, allow_list: Sequence[str], whole_matches: bool = False):
+        self._reported_group = 0 if whole_matches else 1
         self._allowed = [re.compile(pattern) for pattern in allow_list]
         self._candidate = re.compile(_CANDIDATE)
         self._shapes = [(shape, re.compile(shape.pattern, re.ASCII)) for shape in SHAPES]
@@ -136,7 +142,7 @@ class _Scanner:
     def _scan(self, text: str) -> list[tuple[int, int, str]]:
         candidates = [match.span() for match in self._candidate.finditer(text)]
         spans = [
-            (*match.span(1), shape.kind)
+            (*match.span(self._reported_group), shape.kind)
             for shape, pattern in self._shapes
             for region in ([(0, len(text))] if shape.kind == "assign" else candidates)
             for match in pattern.finditer(text, *region)

@@ -20,11 +20,11 @@ HEX_KEY = "3f9a1c7e5b2d8046af31c9e7b5d20864"
 MIXED_KEY = "q7ZxK2mVb9TfLw4RjH8sNc1YdG6pUe3A"
 
 
-def known_shapes(text: str) -> list[tuple[int, int, str]]:
+def known_shapes(text: str, group: int = 1) -> list[tuple[int, int, str]]:
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     shapes = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
-        (*match.span(1), kind)
+        (*match.span(group), kind)
         for kind, pattern, length in shapes
         for match in re.finditer(pattern, text)
         if len(match[1]) >= length
@@ -98,11 +98,27 @@ def test_redaction_keeps_rows_and_everything_but_the_secrets(spark):
     assert bag(redact_secrets(documents).select("doc_id", "text")) == bag(expected)
 
 
+def test_the_report_spans_whole_assignments_but_measures_their_values(spark, tmp_path):
+    expected = {
+        "🙂 Password = 'hunter22'": "assign:2:22",
+        "api_key=abcde secret:abcdef": "assign:14:27",
+        f"token={'f' * 24}": "assign:0:30,hex:6:30",
+        "password = short": "",
+    }
+    documents_of(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
+    assert [row.n_assign for row in rows] == [1, 1, 1, 0]
+
+
 def test_the_report_on_the_sample(spark, medium_dir):
     texts, rows = sample_texts(spark, medium_dir), queries.secret_spans(spark, medium_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        base = [f"{kind}:{start}:{end}" for start, end, kind in known_shapes(texts[row.doc_id])]
+        matches = known_shapes(texts[row.doc_id], group=0)
+        base = [f"{kind}:{start}:{end}" for start, end, kind in matches]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(base)
         assert set(base) <= set(row.spans.split(",")) and bool(base) == bool(row.spans)
