@@ -10,6 +10,11 @@ from playmart.sources.scratch import cached
 
 _ROWS_PER_PARTITION = 25_000
 _MAX_PARTITIONS = 4_096
+# Once k * k * dimensions reaches this, MLlib's row solver works out the distances between all
+# centres in k tasks, and gathers them on one machine in every step. Its block solver needs none.
+_BLOCK_SOLVER_FROM = 1_000_000
+# The distances from a block of points to all centres, which one task holds.
+_DISTANCES_MB = 8
 
 
 def in_stable_order(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -32,4 +37,14 @@ def fit_kmeans(points: DataFrame, keys: Sequence[str], k: int, steps: int) -> KM
         return None
     kmeans = KMeans(k=k, initMode="random", maxIter=steps, tol=1e-3, seed=0, weightCol="weight")
     with cached(in_stable_order(points, keys, count)) as training:
+        dimensions = len(training.first().features)
+        if k * k * dimensions >= _BLOCK_SOLVER_FROM and _has_distinct_starts(kmeans, training):
+            kmeans.setSolver("block").setMaxBlockSizeInMB(_DISTANCES_MB * dimensions / k)
+        else:
+            kmeans.setSolver("row")
         return kmeans.fit(training).setPredictionCol("cluster")
+
+
+def _has_distinct_starts(kmeans: KMeans, training: DataFrame) -> bool:
+    """Whether all k centres start in different places, without which the block solver fails."""
+    return len(kmeans.fit(training, {kmeans.maxIter: 0}).clusterCenters()) == kmeans.getK()

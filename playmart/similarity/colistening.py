@@ -29,9 +29,12 @@ MIN_SHARED = 2
 _TILE_MASKS = 1_000
 
 
-def session_members(facts: DataFrame, item: str) -> DataFrame:
-    """The distinct non-null values of the column `item` in each session, materialized."""
-    members = facts.where(in_session() & F.isnotnull(item)).select(*SESSION, item)
+def session_members(facts: DataFrame, item: str, *attributes: str) -> DataFrame:
+    """The distinct non-null values of the column `item` in each session, materialized.
+
+    `attributes` are further columns to keep, which must depend on the item alone.
+    """
+    members = facts.where(in_session() & F.isnotnull(item)).select(*SESSION, item, *attributes)
     return materialize(members.distinct())
 
 

@@ -9,6 +9,8 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -22,7 +24,7 @@ from playmart.models import (
     release_years,
     segments,
 )
-from playmart.operators import embedding, joins, smoothing
+from playmart.operators import embedding, joins, learning, smoothing
 from playmart.sources.delivery import Delivery
 from tests.support import ask, bag, catalog_of, event, final_plan, frame, log_of, song
 
@@ -321,3 +323,42 @@ def test_only_the_chart_entries_that_listeners_ask_for_are_broadcast(spark, monk
         k=3,
     )
     assert found.count() == 200 * 3 and max(sizes) <= 10
+
+
+def weighted_points(spark, count: int, distinct: int, dimensions: int = 100):
+    vectors = np.random.default_rng(0).normal(size=(distinct, dimensions)).tolist()
+    rows = [(node, vectors[node % distinct], 1.0 + node % 3) for node in range(count)]
+    points = frame(spark, rows, "node long, features array<double>, weight double")
+    return points.withColumn("features", array_to_vector(F.col("features")))
+
+
+def test_many_centres_are_not_compared_in_a_task_for_each(spark):
+    points = weighted_points(spark, 600, 600, dimensions=16).coalesce(1)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "many centres")
+    try:
+        learning.fit_kmeans(points, ["node"], k=260, steps=2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many centres"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 8
+
+
+@pytest.mark.parametrize(("count", "distinct"), [(600, 600), (600, 150), (90, 90)])
+def test_many_centres_equal_those_of_the_default_solver(spark, count, distinct):
+    points = weighted_points(spark, count, distinct)
+    plain = KMeans(k=120, initMode="random", maxIter=2, tol=1e-3, seed=0, weightCol="weight")
+    plain.setSolver("row")
+    expected = plain.fit(learning.in_stable_order(points, ["node"], count)).clusterCenters()
+    found = learning.fit_kmeans(points, ["node"], k=120, steps=2).clusterCenters()
+    assert np.allclose(found, expected, rtol=0, atol=1e-12)
+
+
+def test_tied_ids_are_placed_without_a_broadcast_of_all_nodes(spark):
+    plays = [("u", 1, 0, "a"), ("u", 1, 0, "z"), ("u", 1, 1, "b")]
+    facts = frame(spark, plays, "user_id string, session_id long, start_time long, item string")
+    learned = frame(spark, [("a", 0), ("b", 1)], "node string, community int")
+    placed = genres._with_tied_ids(learned, facts, "item")
+    assert "Broadcast" not in final_plan(placed)
+    assert bag(placed) == bag([("a", 0), ("b", 1), ("z", 0)])
