stream_trending_songs: reuse what a batch has already computed

Symptom: Each batch was read four times, and the facts and slot counts that it had just stored were read back and joined to its own keys.
Evidence: At 2.0M log rows it read 26,053,612 rows in 20 scans and 45 stages, shuffled 410 MB and broadcast up to 67 MB, in 46 CPU seconds.
Fix: Days that a batch opens take its own counts, and only days with earlier facts are recounted. The hashes of the played tracks are stored once, and a new table's partitions are listed instead of scanned. The window step sizes its tasks by the four windows of each slot.
Effect: at 1 GB of input CPU 847 -> 683 s, shuffle 4.92 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.26 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3553 -> 2777 s, shuffle 29.21 -> 20.52 GB, spill 2.80 -> 2.26 GB, read 23.52 -> 19.36 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 973 -> 1309 MB; with hot keys, at 1 GB of input CPU 768 -> 594 s, shuffle 4.32 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,6 +20,8 @@ SAMPLED_PER_SALT = 2_000
 MAX_BROADCAST_BYTES = 256 * 1024**2
 # Bounds the broadcast set of hashes in `prefilter` to about a hundred megabytes.
 MAX_PREFILTER_ROWS = 2_000_000
+# Rows with a larger estimate are probably too many, and are counted before any hash is stored.
+MAX_TALLIED_BYTES = MAX_BROADCAST_BYTES // 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -137,18 +139,27 @@ def split_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(popular), list(keys)).unionByName(others)
 
 
-def prefilter(table: DataFrame, wanted: DataFrame) -> DataFrame:
+def prefilter(table: DataFrame, wanted: DataFrame, reused: bool = False) -> DataFrame:
     """A part of `table` that holds every row that agrees with a row of `wanted` in its columns.
 
     When a few new rows meet a large table, their hashes thin out the table as it is read, so the
     join that follows shuffles little. In any other case the table is returned whole.
+
+    If the part is `reused`, one pass over `wanted` counts its rows and stores their hashes, which
+    would otherwise be computed anew for each use.
     """
-    is_large = 0 <= _broadcast_threshold(table) < _estimated_bytes(table)
-    if not is_large or wanted.count() > MAX_PREFILTER_ROWS:
+    if not 0 <= _broadcast_threshold(table) < _estimated_bytes(table):
         return table
     row_hash = F.xxhash64(*wanted.columns)
-    hashes = F.broadcast(wanted.select(row_hash.alias("_wanted")).distinct())
-    return table.join(hashes, row_hash == F.col("_wanted"), "left_semi")
+    hashes = wanted.select(row_hash.alias("_wanted"))
+    if reused and _estimated_bytes(wanted) <= MAX_TALLIED_BYTES:
+        hashes = materialize(hashes.groupBy("_wanted").count())
+        size = hashes.agg(F.sum("count")).first()[0] or 0
+    else:
+        hashes, size = hashes.distinct(), wanted.count()
+    if size > MAX_PREFILTER_ROWS:
+        return table
+    return table.join(F.broadcast(hashes), row_hash == F.col("_wanted"), "left_semi")
 
 
 def rows_in(rows: DataFrame, others: DataFrame) -> DataFrame:

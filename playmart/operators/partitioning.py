@@ -10,20 +10,21 @@ INPUT_BYTES_PER_TASK = 8 * 1024**2
 _MAX_TASKS = 50_000
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
     """Bring together the rows that agree in `keys`, or in all columns, in tasks of bounded size.
 
     Spark merges shuffle partitions by their compressed size, which puts millions of narrow rows in
-    one task. That is too many for a task that keeps them in hash tables or multiplies them.
+    one task. That is too many for a task that keeps them in hash tables or multiplies them. Where
+    each row is known to become `growth` rows, there are so many times more tasks.
     """
-    return rows.repartition(_task_count(rows), *map(named, keys or rows.columns))
+    return rows.repartition(_task_count(rows, growth), *map(named, keys or rows.columns))
 
 
-def _task_count(rows: DataFrame) -> int:
+def _task_count(rows: DataFrame, growth: int) -> int:
     spark, sources = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
     # A source of unknown size reports this default.
     if size >= spark._jconf.defaultSizeInBytes():
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(ceil(size / INPUT_BYTES_PER_TASK), _MAX_TASKS)
+    needed = min(ceil(size * growth / INPUT_BYTES_PER_TASK), _MAX_TASKS)
     return max(needed, spark.sparkContext.defaultParallelism)

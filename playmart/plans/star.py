@@ -144,10 +144,13 @@ def fact_inputs(log: DataFrame) -> DataFrame:
     return log.where(is_play()).select(*TRACK, *columns)
 
 
-def catalog_for(delivery: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A part of the catalog that holds all that a delivery of log events can match."""
+def catalog_for(delivery: DataFrame, catalog: DataFrame, reused: bool = False) -> DataFrame:
+    """A part of the catalog that holds all that a delivery of log events can match.
+
+    With `reused`, further uses of the part do not read a small delivery again; see `prefilter`.
+    """
     played = delivery.where(is_play()).select(*TRACK).toDF(*TRACK_NAMES)
-    return prefilter(catalog, played)
+    return prefilter(catalog, played, reused)
 
 
 def with_calendar(rows: DataFrame, time: str) -> DataFrame:

@@ -37,6 +37,13 @@ def existing_children(spark: SparkSession, folder: str, names: list[str]) -> lis
     return [join_path(folder, name) for name in found]
 
 
+def folder_values(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The values of the partition folders `<name>=<value>` directly below `folder`."""
+    file_system, hadoop_path = resolve(spark, folder)
+    children = (child.getPath().getName() for child in file_system.listStatus(hadoop_path))
+    return [child.partition("=")[2] for child in children if child.startswith(f"{name}=")]
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, hadoop_path = resolve(spark, pattern)

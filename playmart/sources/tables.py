@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import prefilter, rows_not_in
 from playmart.sources import files, key_folders
-from playmart.sources.layouts import Layout, Partition
+from playmart.sources.layouts import NULL_FOLDER, Layout, Partition
 from playmart.sources.scratch import cached, scratch_scope
 from playmart.sources.staging import Stage
 
@@ -82,6 +82,23 @@ class ParquetTable:
         values = rows.select(*self.layout.folder_values().values())
         return [tuple(partition) for partition in values.distinct().collect()]
 
+    def stored_partitions(self) -> list[Partition] | None:
+        """The partitions that have a folder; None, for all, if there is a folder per key.
+
+        No file is opened. This is for the table's writer, as it completes a stopped `rewrite`.
+        """
+        if not self.layout.has_few_partitions:
+            return None
+        self.finish_rewrite()
+        found = {(): self.path} if self.exists() else {}
+        for name in self.layout.folder_names:
+            found = {
+                (*outer, None if value == NULL_FOLDER else int(value)): f"{path}/{name}={value}"
+                for outer, path in found.items()
+                for value in files.folder_values(self.spark, path, name)
+            }
+        return list(found)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, whatever its earlier layout. `rows` must not read the table."""
         self.stage.give_up()
@@ -114,6 +131,8 @@ class ParquetTable:
         """
         if not self.exists():
             self.append(rows)
+            if self.layout.folders:
+                return self.stored_partitions()
             return self.partitions_of(self.read())
         with cached(rows):
             partitions = self.partitions_of(rows)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.events import count_listeners, is_play, sum_seconds
-from playmart.functions.epoch import HOUR_MS
+from playmart.functions.epoch import DAY_MS, HOUR_MS
 from playmart.operators.distinct import FINGERPRINT, condense
 from playmart.operators.partitioning import spread
 from playmart.operators.ranking import top_per_group
 from playmart.operators.unions import union_all
 from playmart.plans.star import catalog_for, condensed_facts, fact_inputs
 from playmart.schemas import DOUBLE, LOG, LONG, STRING, schema_of
-from playmart.sources.layouts import Layout, by_day, by_month
+from playmart.sources.layouts import Layout, by_day, by_month, may_touch
 from playmart.sources.scratch import materialize
 from playmart.streaming.job import StreamJob, rows_of_periods, touched_periods
 
@@ -35,6 +35,7 @@ WINDOWS = Layout(schema_of(window_start=LONG, song_id=STRING, plays=LONG), by_da
 
 SLIDE_MS = 6 * HOUR_MS
 SLOTS_PER_WINDOW = 4
+SLOTS_PER_DAY = DAY_MS // SLIDE_MS
 
 
 class HourlyPlays(StreamJob):
@@ -70,8 +71,8 @@ class HourlyPlays(StreamJob):
 class TrendingSongs(StreamJob):
     """Plays per song in windows of 24 hours that start every six hours, from log events.
 
-    A batch recounts its own songs in its own six-hour slots, and adds up their windows from the
-    stored counts of the slots.
+    A batch counts its own songs in its own six-hour slots, and adds up their windows. Stored facts
+    and slots are read only for the days that had facts before; of the others it has them all.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame, k: int = 5):
@@ -86,22 +87,35 @@ class TrendingSongs(StreamJob):
         return fact_inputs(stream.where(F.isnotnull("ts")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = condensed_facts(batch, catalog_for(batch, self.catalog), "start_time", "song_id")
-        facts = materialize(facts)
+        catalog = catalog_for(batch, self.catalog, reused=True)
+        facts = materialize(condensed_facts(batch, catalog, "start_time", "song_id"))
+        # Listed before the append. A batch that is repeated finds its own days, and recounts them.
+        old_days = sorted(day for (day,) in self.facts.stored_partitions())
         self.facts.append_missing(facts)
-        start, reach = F.col("period") * SLIDE_MS, SLOTS_PER_WINDOW - 1
-        touched = touched_periods(facts, ["song_id"], "start_time", SLIDE_MS)
-        self.slots.revise(
-            rows_of_periods(self.facts, touched, "start_time", SLIDE_MS)
-            .groupBy(start.alias("slot_start"), "song_id")
+        period, reach = F.col("period"), SLOTS_PER_WINDOW - 1
+        start = period * SLIDE_MS
+        on_old_day = may_touch(period, period, old_days, SLOTS_PER_DAY)
+        near_old_day = may_touch(period - reach, period + reach, old_days, SLOTS_PER_DAY)
+
+        counted = touched_periods(facts, ["song_id"], "start_time", SLIDE_MS, count_as="plays")
+        touched = counted.drop("plays")
+        recounted = (
+            rows_of_periods(self.facts, touched.where(on_old_day), "start_time", SLIDE_MS)
+            .groupBy("song_id", "period")
             .agg(F.count("*").alias("plays"))
         )
-        slots = rows_of_periods(self.slots, touched, "slot_start", SLIDE_MS, reach)
-        marked = union_all([slots.drop("slot_start"), touched.withColumn("changed", F.lit(True))])
+        slots = union_all([recounted, counted.where(~on_old_day)])
+        self.slots.revise(slots.withColumn("slot_start", start))
+
+        bordering = touched.where(near_old_day)
+        stored = rows_of_periods(self.slots, bordering, "slot_start", SLIDE_MS, reach)
+        stored = stored.where(on_old_day).drop("slot_start")
+        own = counted.withColumn("plays", F.when(~on_old_day, F.col("plays")))
+        marked = union_all([stored, own.withColumn("changed", F.lit(True))])
         # A song has one count per slot however popular it is, so its windows need no more shuffle.
         self.windows.revise(
-            spread(marked, "song_id")
-            .withColumn("period", F.explode(F.sequence(F.col("period") - reach, "period")))
+            spread(marked, "song_id", growth=SLOTS_PER_WINDOW)
+            .withColumn("period", F.explode(F.sequence(period - reach, period)))
             .groupBy(start.alias("window_start"), "song_id")
             .agg(F.sum("plays").alias("plays"), F.bool_or("changed").alias("changed"))
             .where("changed")

@@ -65,9 +65,17 @@ class StreamJob(ABC):
         return RevisedTable(self.table(name, layout), key)
 
 
-def touched_periods(rows: DataFrame, keys: list[str], time: str, period_ms: int) -> DataFrame:
-    """The distinct `keys` of some rows with the number of the `period` of their time, stored."""
-    return materialize(rows.select(*keys, floor_div(time, period_ms).alias("period")).distinct())
+def touched_periods(
+    rows: DataFrame, keys: list[str], time: str, period_ms: int, count_as: str | None = None
+) -> DataFrame:
+    """The distinct `keys` of some rows with the number of the `period` of their time, stored.
+
+    With `count_as`, a column of that name holds the number of rows of each.
+    """
+    touched = rows.select(*keys, floor_div(time, period_ms).alias("period"))
+    if count_as:
+        return materialize(touched.groupBy(*touched.columns).agg(F.count("*").alias(count_as)))
+    return materialize(touched.distinct())
 
 
 def with_neighbours(touched: DataFrame, before: int = 0, after: int = 0) -> DataFrame:

@@ -3,7 +3,9 @@
 import json
 import math
 import os
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -154,6 +156,22 @@ def final_plan(rows: DataFrame) -> str:
     return executed_plan(rows)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return how many rows its tasks have read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    # Skipped stages, which read nothing, are the first that Spark forgets.
+    stages = filter(context.statusTracker().getStageInfo, {s for job in jobs for s in job.stageIds})
+    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_per_task(rows: DataFrame) -> list[int]:
     """How many rows each task of a query's last stage returns."""
     return list(bag(rows.select(F.spark_partition_id())).values())

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import HOUR_MS
-from playmart.operators import distinct, graphs, joins, ordered, pairs, ranking
+from playmart.operators import distinct, graphs, joins, ordered, pairs, partitioning, ranking
 from playmart.operators.ordered import Running
 from playmart.sources.scratch import materialize
 from tests.support import bag, final_plan, frame, rows_per_task
@@ -114,6 +114,24 @@ def test_prefilter_thins_a_large_table_only_for_few_rows(spark, configure, monke
     assert joins.prefilter(table, wanted) is table
 
 
+def test_a_reused_prefilter_does_not_go_back_to_the_wanted_rows(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    table = frame(spark, [(n,) for n in [None, *range(100)]], "key long")
+    wanted = materialize(frame(spark, [(None,), (5,), (5,), (500,)], "key long"))
+    part = joins.prefilter(table, wanted, reused=True)
+    assert bag(part) == bag([(None,), (5,)])
+    assert not set(part.inputFiles()) & set(wanted.inputFiles())
+    assert joins.prefilter(table, wanted.limit(0), reused=True).isEmpty()
+    monkeypatch.setattr(joins, "MAX_PREFILTER_ROWS", 3)
+    assert joins.prefilter(table, wanted, reused=True) is table
+
+
+def test_rows_that_will_be_multiplied_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "INPUT_BYTES_PER_TASK", 8)
+    once, fourfold = (partitioning.spread(spark.range(1_000), growth=n) for n in (1, 4))
+    assert fourfold.rdd.getNumPartitions() == 4 * once.rdd.getNumPartitions()
+
+
 @FEW_EXAMPLES
 @given(
     st.lists(

@@ -1,5 +1,7 @@
 """Streaming results do not depend on the order of arrival, on batch boundaries or on stops."""
 
+from collections import Counter
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from playmart.sources.delivery import Delivery
 from playmart.sources.feeds import LOG_FEED, stream_lines
 from playmart.sources.files import stream_reader
 from playmart.sources.revisions import RevisedTable
+from playmart.sources.scratch import materialize
 from playmart.sources.tables import ParquetTable
 from playmart.streaming import counts, listeners, queries
 from playmart.streaming.counts import HourlyPlays, TrendingSongs
@@ -23,6 +26,7 @@ from playmart.streaming.listeners import ListeningSessions, PlayFeedback, UserSt
 from tests import awkward
 from tests.support import (
     NEW_YEAR,
+    Stopped,
     assert_same_table,
     bag,
     catalog_of,
@@ -31,6 +35,7 @@ from tests.support import (
     final_plan,
     frame,
     log_of,
+    rows_read,
     run_sql,
     song,
     to_arrow,
@@ -156,3 +161,38 @@ def test_periods_within_reach_are_found_without_listing_each_neighbour(
     expected = {(name, period + shift) for name, period in wanted[:-1] for shift in range(-3, 4)}
     assert bag(found.select("song_id", "period")) == bag(list(expected))
     assert "Aggregate" not in final_plan(found)
+
+
+def test_trends_do_not_read_back_the_days_that_a_batch_opens(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    job, plays = TrendingSongs(spark, str(tmp_path), catalog_of(spark, [song()])), 1_000
+    for day in (0, 1):
+        events = [event(ts=day * DAY_MS + minute * MINUTE_MS) for minute in range(plays)]
+        batch = job.narrow(materialize(log_of(spark, events)))
+        # Two passes over the batch and two over its facts, and a few rows of counts.
+        assert plays < rows_read(spark, partial(job.apply, batch, day)) < 4.1 * plays
+
+
+@pytest.mark.parametrize("last_step", [(ParquetTable, "append"), (RevisedTable, "revise")])
+def test_trends_add_up_across_old_and_new_days(spark, tmp_path, stop_at, last_step):
+    ids = {"Alpha": "S1", "Other": ""}
+    songs = [song(), song(), song(song_id="", title="Other"), song(song_id=None)]
+    job = TrendingSongs(spark, str(tmp_path), catalog_of(spark, songs))
+    ignored = [event(ts=None), event(song=None), event(page=None)]
+    first = [event(ts=hour * HOUR_MS, userId=None) for hour in (-1, 0, 0, 23, 48, 71)]
+    hours = (-25, 23, 24, 47, 72, 96, 200)
+    second = first[:2] + [event(ts=hour * HOUR_MS, song=name) for hour in hours for name in ids]
+
+    assert not feed(job, ignored)
+    stop_at(*last_step, after=True)
+    with pytest.raises(Stopped):
+        feed(job, first)
+    for events in (first, second + ignored):
+        feed(job, events)
+    facts = {(play["ts"], ids[play["song"]], play["userId"]) for play in first + second}
+    windows = Counter(
+        ((ts // counts.SLIDE_MS - back) * counts.SLIDE_MS, song_id)
+        for ts, song_id, _ in facts
+        for back in range(4)
+    )
+    assert bag(job.windows.read()) == bag([(*key, plays) for key, plays in windows.items()])

@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     log_of,
     rows_per_task,
+    rows_read,
     song,
 )
 
@@ -131,6 +132,13 @@ def test_appending_adds_only_what_is_missing(configure, table, rows_of, threshol
     assert before.items() < data_files(table.path).items()
 
 
+def test_a_first_append_names_its_partitions_without_reading_them(spark, tmp_path, rows_of):
+    table, named = ParquetTable(spark, str(tmp_path / "new"), BY_YEAR), []
+    assert table.stored_partitions() == []
+    assert rows_read(spark, lambda: named.extend(table.append_missing(rows_of(ROWS)))) == 0
+    assert bag(named) == bag([(2020,), (2021,), (None,)])
+
+
 def test_an_empty_key_is_not_appended_twice_to_folders_by_key(spark, tmp_path, rows_of):
     table = ParquetTable(spark, str(tmp_path / "t"), Layout(BY_YEAR.schema, by_columns("name")))
     for _ in range(2):
