@@ -53,7 +53,10 @@ def export_plays(lines: DataFrame, path: str) -> Export:
     # A file needs a column, also when there is not a single field.
     written = types or {"page": "string"}
     columns = (_typed(*field).alias(f"c{place}") for place, field in enumerate(written.items()))
-    records = parse_lines(lines, ANY_FIELDS, text_fields=[f for f in types if types[f] == "string"])
+    # Only a line that spells out the page, or has escaped letters, is worth parsing again.
+    candidates = lines.where(F.col("line").contains(PLAY) | F.col("line").contains("\\u"))
+    text_fields = [field for field in types if types[field] == "string"]
+    records = parse_lines(candidates, ANY_FIELDS, text_fields=text_fields)
     plays = records.where(F.col("record")["page"] == PLAY).select(*columns).distinct()
     exports.write_csv_as(plays, list(written), path)
     return Export(list(types), exports.read_csv(lines.sparkSession, path, plays.schema))

@@ -5,14 +5,16 @@ import csv
 import pytest
 
 from playmart import schemas
+from playmart.functions.jsonlines import parse_lines
 from playmart.plans import all_fields
 from playmart.plans import queries as plans
 from playmart.quality import queries as quality
+from playmart.quality.feed_checks import schema_drift
 from playmart.sources import feeds
 from playmart.sources.feeds import CATALOG_FEED, LOG_FEED
 from playmart.streaming import queries as streaming
 from tests.awkward import write_delivery
-from tests.support import ask, bag, frame, write_lines
+from tests.support import ask, bag, executed_plan, frame, write_lines
 
 BROKEN = [
     '{"userId":"a","page":"NextSong"},"ts":5',
@@ -63,6 +65,29 @@ def test_inference_takes_every_complete_object_and_nothing_else(spark, rare_dir)
     assert dict(drift.select("field", "inferred_type").collect()) == types
 
 
+def test_inference_tells_text_from_other_values_in_one_parse(spark):
+    lines = [
+        r'{"number":"1","list":"[1]","flag":"true","empty":"","colon:":"a:","quote\"d":"\\"}',
+        r'{ "" : 1, " lead":1.0, "twice":1, "twice":2e0, "none":null, "deep":{"a":["\""]}}',
+        '{"cut":"off',
+        '"text"',
+        "",
+        None,
+    ]
+    drift = schema_drift(frame(spark, [(line,) for line in lines * 2], "line string"), schemas.LOG)
+    texts = ["number", "list", "flag", "empty", "colon:", 'quote"d', "none"]
+    others = {"": "bigint", " lead": "double", "twice": "double", "deep": "struct"}
+    types = {row.field: row.inferred_type for row in drift.collect()}
+    assert types == dict.fromkeys(texts, "string") | others
+    assert executed_plan(drift).count("from_json") == 1
+
+
+def test_inference_sees_the_fields_beside_a_very_long_text(spark):
+    line = """concat('{"n":1,"text":"', repeat('x', 20000001 + int(id)), '"}') AS line"""
+    drift = schema_drift(spark.range(1).selectExpr(line), schemas.LOG)
+    assert bag(drift) == bag([("n", "bigint", None), ("text", "string", None)])
+
+
 def test_files_that_spark_hides_are_read_but_bookkeeping_is_not(spark, tmp_path):
     wanted = ["log-data/a.json", "log-data/_b.json", "log-data/.c.json", "song-data/A/B/C/_d"]
     others = ["log-data/_e.txt", "song-data/A/B/C/_SUCCESS", "song-data/A/B/C/.DS_Store"]
@@ -101,6 +126,22 @@ def test_the_full_export_compares_by_content_and_keeps_undeclared_fields(spark,
     assert rows == {("200", '{"a":[1],"b":2}'), ("ok", "")}
 
 
+def test_the_full_export_parses_only_possible_plays_again(spark, tmp_path, monkeypatch):
+    plays = ['{"page":"NextSong","n":1}', r'{"page":"Next\u0053ong","n":2}']
+    others = ['{"page":"Home","from":"NextSong"}', '{"page":"Home"}', '{"page":null}', "", None]
+    parsed = []
+
+    def recording(lines, *arguments, **options):
+        parsed.extend(line for (line,) in lines.collect())
+        return parse_lines(lines, *arguments, **options)
+
+    monkeypatch.setattr(all_fields, "parse_lines", recording)
+    source = frame(spark, [(line,) for line in plays * 2 + others], "line string")
+    export = all_fields.export_plays(source, str(tmp_path / "plays"))
+    assert bag(export.rows) == bag([(None, 1, "NextSong"), (None, 2, "NextSong")])
+    assert set(parsed) == {*plays, others[0]}
+
+
 def test_the_full_export_of_the_sample_agrees_with_the_declared_scan(spark, medium_dir):
     profile = {row.field: row for row in plans.export_plays_all_fields(spark, medium_dir).collect()}
     declared = {name for name in profile if profile[name].declared}
